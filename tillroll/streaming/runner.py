@@ -16,11 +16,18 @@ from tillroll.storage.files import Files
 DELIVERIES = 3
 FILES_PER_DELIVERY = 4
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     # A batch then uploads only the keys that it changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A mounted file system renames atomically and Hadoop keeps checksums for it already. Spark's defaults would start
+# some twenty helper processes there for every file of state.
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -70,7 +77,8 @@ def upsert_available(stream: DataFrame, output: str, keys: Sequence[str]) -> Dat
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
-    with _default_settings(spark, _STATE_SETTINGS):
+    is_mounted = Files(spark, output).qualified(output).startswith("file:")
+    with _default_settings(spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if is_mounted else {})):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/checkpoint")
     try:
         query.awaitTermination()
