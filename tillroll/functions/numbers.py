@@ -36,11 +36,6 @@ def cell_number(text: Column) -> Column:
     return F.when(text.rlike(_CELL_NUMBER), comma_to_point(text).try_cast("double"))
 
 
-def to_cents(amount: Column) -> Column:
-    """Whole cents, rounded half away from zero; null for amounts that are not finite or do not fit."""
-    return F.round(amount * 100).try_cast("bigint")
-
-
 def array_median(values: Column) -> Column:
     """Median of a short non-empty array; the mean of the middle two for an even count."""
     ordered, count = F.sort_array(values), F.size(values)

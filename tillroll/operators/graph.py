@@ -29,7 +29,8 @@ def connected_components(cliques: DataFrame) -> DataFrame:
 
     def followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = later.toDF("component", "onward")
-        return earlier.join(onward, "component", "left").select("id", F.coalesce("onward", "component").alias("component"))
+        component = F.coalesce("onward", "component")
+        return earlier.join(onward, "component", "left").select("id", component.alias("component"))
 
     return reduce(followed, reversed(merges))
 
@@ -55,18 +56,20 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each other node that a node of ``sources`` (``id``, ``source``) can reach: ``hops`` and the nearest ``source``.
+    """``hops`` to the nearest ``source`` for each other node that ``sources`` (``id``, ``source``) can reach.
 
     Among equally near sources the smallest value wins. This is a breadth-first search without a limit on depth,
     in which each pass keeps only the nodes that are still unreached.
     """
-    members = cliques.select(F.unhex(F.md5(F.col("members").cast("string"))).alias("clique"), F.explode("members").alias("id"))
+    clique = F.unhex(F.md5(F.col("members").cast("string")))
+    members = cliques.select(clique.alias("clique"), F.explode("members").alias("id"))
     state = members.join(sources, "id", "left")
     is_reached = F.col("source").isNotNull()
     levels = []
     for hops in count(1):
         offered = state.withColumn("offer", F.min("source").over(Window.partitionBy("clique"))).where(~is_reached)
-        state = materialize(offered.select("clique", "id", F.min("offer").over(Window.partitionBy("id")).alias("source")))
+        best_offer = F.min("offer").over(Window.partitionBy("id"))
+        state = materialize(offered.select("clique", "id", best_offer.alias("source")))
         levels.append(state.where(is_reached).select("id", F.lit(hops).alias("hops"), "source"))
         if levels[-1].isEmpty():
             break

@@ -112,7 +112,8 @@ def join_keywords(names: DataFrame, keywords: DataFrame, scope: Sequence[str] =
     anchors = needles.select(
         *scope, F.col("_needle").substr(1, _ANCHOR_CHARACTERS).alias("_anchor"), F.length("_needle").alias("_length")
     ).distinct()
-    widths = [row[0] for row in needles.select(F.least(F.length("_needle"), F.lit(_ANCHOR_CHARACTERS))).distinct().collect()]
+    anchor_width = F.least(F.length("_needle"), F.lit(_ANCHOR_CHARACTERS))
+    widths = [width for (width,) in needles.select(anchor_width).distinct().collect()]
 
     text = F.lower("item_name")
     named = names.where(F.col("item_name").isNotNull())

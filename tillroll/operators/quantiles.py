@@ -43,7 +43,8 @@ def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, quanti
     def holds(position: Column) -> Column:
         return (position >= F.col("_before")) & (position < F.col("_before") + F.col("_count"))
 
-    bands = with_positions(histogram.groupBy(*group_by, "_band").agg(F.sum("_count").alias("_count")), group_by, "_band", "_count")
+    band_counts = histogram.groupBy(*group_by, "_band").agg(F.sum("_count").alias("_count"))
+    bands = with_positions(band_counts, group_by, "_band", "_count")
     wanted = F.array(*(holds(nearest(place)) for place in places.values() for nearest in (F.floor, F.ceil)))
     wanted_bands = (
         bands.withColumn("_before", F.col("last_position") - F.col("_count"))

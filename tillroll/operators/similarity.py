@@ -35,10 +35,11 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def suffices(shared: Column) -> Column:
         return shared * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
 
-    differing = sum(F.bit_count(F.col(f"left_bits{word}").bitwiseXOR(F.col(f"right_bits{word}"))) for word in range(_BITMAP_WORDS))
+    differing = sum(F.expr(f"bit_count(left_bits{word} ^ right_bits{word})") for word in range(_BITMAP_WORDS))
     candidates = (
         tiled_join(side("left"), side("right"), ["token"])
-        .where(suffices(F.least("left_remaining", "right_remaining")) & suffices(F.shiftright(both_sizes - differing, 1)))
+        .where(suffices(F.least("left_remaining", "right_remaining")))
+        .where(suffices(F.shiftright(both_sizes - differing, 1)))
         .select("left_id", "right_id", "left_size", "right_size")
         .distinct()
     )
@@ -55,14 +56,16 @@ def _prefix_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The rare tokens of each set, with its size, its bitmap and the number of tokens ``remaining`` from there on."""
     tokens = sets.select("id", "is_left", F.explode("tokens").alias("token")).withColumn("token", F.xxhash64("token"))
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("sets"))
+    bit = "shiftleft(1L, int(token & 63))"
     bitmap = [
-        F.expr(f"bit_or(if(pmod(token >> 6, {_BITMAP_WORDS}) = {word}, shiftleft(1L, int(token & 63)), 0)) AS bits{word}")
+        F.expr(f"bit_or(if(pmod(token >> 6, {_BITMAP_WORDS}) = {word}, {bit}, 0)) AS bits{word}")
         for word in range(_BITMAP_WORDS)
     ]
+    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "token")))["token"]
     ordered = (
         lookup_join(tokens, frequencies, ["token"], "sets")
         .groupBy("id", "is_left")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "token")))["token"].alias("tokens"), F.count("*").alias("size"), *bitmap)
+        .agg(rarest_first.alias("tokens"), F.count("*").alias("size"), *bitmap)
     )
     return (
         fan_out(ordered)
@@ -87,10 +90,11 @@ def one_edit_cliques(names: DataFrame) -> DataFrame:
     positions = fan_out(names).withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name"))))
     shortened = positions.select("id", "position", *hashed(F.overlay("name", F.lit(""), "position", 1)))
     whole = names.select(F.col("id").alias("shorter"), *hashed(F.col("name")))
+    members, shorter = F.col("members"), F.col("shorter")
     return (
         shortened.join(whole, ["high", "low"], "left")
         .groupBy("high", "low", "position", "shorter")
         .agg(F.collect_list("id").alias("members"))
-        .select(F.when(F.col("shorter").isNull(), F.col("members")).otherwise(F.array_append("members", F.col("shorter"))).alias("members"))
+        .select(F.when(shorter.isNull(), members).otherwise(F.array_append(members, shorter)).alias("members"))
         .where(F.size("members") > 1)
     )

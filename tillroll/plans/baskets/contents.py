@@ -1,10 +1,12 @@
 """Receipts as baskets: their summaries, and the product types that share them."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.sets import element_pairs
+from tillroll.operators.itemsets import frequent_subsets
 from tillroll.plans.spending.purchases import read_classified_purchases, with_known_type
 from tillroll.storage.scratch import materialize
 
@@ -34,23 +36,20 @@ def summaries(classified: DataFrame) -> DataFrame:
 
 def type_baskets(classified: DataFrame) -> DataFrame:
     """Per receipt, the sorted set ``types`` of known types that it paid for. The dictionary bounds its size."""
-    return with_known_type(classified).groupBy(RECEIPT).agg(F.sort_array(F.collect_set("type")).alias("types")).select("types")
+    types = F.sort_array(F.collect_set("type"))
+    return with_known_type(classified).groupBy(RECEIPT).agg(types.alias("types")).select("types")
 
 
 def pair_lift(baskets: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
-    """Confidence and lift of the pairs of types that share at least ``min_baskets`` baskets.
-
-    Pairs are counted inside the task that forms them, so only a table of types by types is shuffled.
-    """
+    """Confidence and lift of the pairs of types that share at least ``min_baskets`` baskets."""
     baskets = materialize(baskets)
     total = baskets.count()
-    singles = baskets.select(F.explode("types").alias("type")).groupBy("type").count()
+    found = frequent_subsets(baskets, "types", min_baskets, max_size=2)
+    singles = found.where(F.size("subset") == 1).select(F.get("subset", 0), "count")
+    pairs = found.where(F.size("subset") == 2).select(F.get("subset", 0), F.get("subset", 1), "count")
     together, first, second = F.col("baskets"), F.col("first_baskets"), F.col("second_baskets")
     return (
-        element_pairs(baskets, "types")
-        .groupBy(F.col("first").alias("first_type"), F.col("second").alias("second_type"))
-        .agg(F.count("*").alias("baskets"))
-        .where(together >= min_baskets)
+        pairs.toDF("first_type", "second_type", "baskets")
         .join(singles.toDF("first_type", "first_baskets"), "first_type")
         .join(singles.toDF("second_type", "second_baskets"), "second_type")
         .select(
@@ -65,23 +64,18 @@ def pair_lift(baskets: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFr
     )
 
 
-def frequent_sets(baskets: DataFrame, min_baskets: int = MIN_SET_BASKETS, min_percent: int = MIN_SET_PERCENT) -> DataFrame:
+def frequent_sets(
+    baskets: DataFrame, min_baskets: int = MIN_SET_BASKETS, min_percent: int = MIN_SET_PERCENT
+) -> DataFrame:
     """All sets of types that lie in at least ``min_baskets`` baskets and ``min_percent`` percent of all."""
-    spark = baskets.sparkSession
     baskets = materialize(baskets)
     total = baskets.count()
-    needed = max(min_baskets, -(-total * min_percent // 100))
-    if total < needed:
-        found = spark.createDataFrame([], "items array<string>, freq bigint")
-    else:
-        # FP-growth rounds its share up to a count; half a basket of slack keeps float error out of that.
-        tasks = spark.sparkContext.defaultParallelism
-        found = FPGrowth(itemsCol="types", minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("types"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+    needed = max(min_baskets, math.ceil(Fraction(total * min_percent, 100)))
+    return frequent_subsets(baskets, "types", needed).select(
+        F.col("subset").alias("types"),
+        F.size("subset").alias("set_size"),
+        F.col("count").alias("baskets"),
+        F.try_divide("count", F.lit(total)).alias("support"),
     )
 
 

@@ -1,6 +1,6 @@
 """Giving purchases one category: by the shared dictionary, by a household's own, or as of the upload."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.keywords import Dictionary, join_keywords, keyword_rows, labels
@@ -9,6 +9,17 @@ from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize
 
 
+def all_matches(names: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """For each distinct ``item_name``, one row per matching keyword, best first; one row of 'Other' without any."""
+    match = F.col("match")
+    return (
+        dictionary.with_matches(names.select("item_name").distinct())
+        .select("item_name", F.posexplode_outer("matches").alias("match_no", "match"))
+        .withColumns({"entry_no": match["entry_no"], "keyword": match["keyword"], **labels(match)})
+        .drop("match")
+    )
+
+
 def longest_matches(names: DataFrame, dictionary: Dictionary) -> DataFrame:
     """For each distinct ``item_name``: how many keywords match, the longest of them, and its labels."""
     best = F.get("matches", 0)
@@ -32,11 +43,14 @@ def classify_per_household(lines: DataFrame, custom_entries: DataFrame, shared:
         .groupBy("household_id", "keyword")
         .agg(F.min(F.struct((-F.length("keyword")).alias("brevity"), "custom_id", "category", "type")).alias("own"))
     )
-    own_matches = join_keywords(bought.select(key), own_keywords, ["household_id"]).groupBy(key).agg(F.min("own").alias("own"))
+    own_matches = (
+        join_keywords(bought.select(key), own_keywords, ["household_id"]).groupBy(key).agg(F.min("own").alias("own"))
+    )
 
     own, common = F.col("own"), F.col("match")
     source = F.when(own.isNotNull(), "custom").when(common.isNotNull(), "shared").otherwise("none")
-    winner = F.when(own.isNotNull(), F.struct("own.category", "own.type")).otherwise(F.struct("match.category", "match.type"))
+    own_labels, shared_labels = F.struct("own.category", "own.type"), F.struct("match.category", "match.type")
+    winner = F.when(own.isNotNull(), own_labels).otherwise(shared_labels)
     return (
         shared.with_best_match(bought)
         .join(own_matches, key, "left")
@@ -65,18 +79,24 @@ def entry_versions(entries: DataFrame, edits: DataFrame) -> DataFrame:
 def classify_at_upload(lines: DataFrame, versions: Dictionary) -> DataFrame:
     """Label each line by the best match among the ``entry_versions`` that were in force at its upload."""
     at = F.unix_micros("uploaded_at")
-    in_force = F.filter(
-        "matches", lambda match: (F.coalesce(match["valid_from"], at) <= at) & (at < F.coalesce(match["valid_to"], at + 1))
-    )
+
+    def in_force(match: Column) -> Column:
+        return (F.coalesce(match["valid_from"], at) <= at) & (at < F.coalesce(match["valid_to"], at + 1))
+
     best = F.col("best")
     return (
         versions.with_matches(lines)
-        .select(*LINE_KEY, F.get(in_force, 0).alias("best"))
+        .select(*LINE_KEY, F.get(F.filter("matches", in_force), 0).alias("best"))
         .withColumns({"entry_no": best["entry_no"], **labels(best)})
         .drop("best")
     )
 
 
+def classify_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyword that each distinct item name contains: the rows that the name gets in the spending table."""
+    return all_matches(read_item_names(spark, data_dir), read_shared_dictionary(spark, data_dir, places=()))
+
+
 def classify_longest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One category and type for every distinct item name, by its longest matching keyword."""
     return longest_matches(read_item_names(spark, data_dir), read_shared_dictionary(spark, data_dir, places=()))
@@ -85,10 +105,12 @@ def classify_longest(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_with_custom_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's purchases, classified by its own entries first and the shared dictionary second."""
     custom_entries = read_table(spark, data_dir, "custom_categories")
-    return classify_per_household(read_purchases(spark, data_dir), custom_entries, read_shared_dictionary(spark, data_dir))
+    shared = read_shared_dictionary(spark, data_dir)
+    return classify_per_household(read_purchases(spark, data_dir), custom_entries, shared)
 
 
 def classify_as_of_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each line would have got from the dictionary in force when its file was uploaded."""
-    versions = entry_versions(read_table(spark, data_dir, "category_map"), read_table(spark, data_dir, "category_edits"))
+    entries, edits = read_table(spark, data_dir, "category_map"), read_table(spark, data_dir, "category_edits")
+    versions = entry_versions(entries, edits)
     return classify_at_upload(read_purchases(spark, data_dir), Dictionary(versions, read_item_names(spark, data_dir)))

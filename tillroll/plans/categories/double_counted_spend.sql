@@ -8,6 +8,7 @@ WITH once AS (
 )
 SELECT
     place, category, coalesce(once.terms, 0) AS rows_once, coalesce(repeated.terms, 0) AS rows_all,
-    coalesce(once.cents, 0) AS cents_once, coalesce(repeated.cents, 0) AS cents_all, cents_all - cents_once AS excess_cents
+    coalesce(once.cents, 0) AS cents_once, coalesce(repeated.cents, 0) AS cents_all,
+    cents_all - cents_once AS excess_cents
 FROM once
 FULL JOIN repeated USING (place, category)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.keywords import Dictionary, keyword_rows
 from tillroll.plans.spending.purchases import (
     LINE_KEY,
+    monthly_table,
     months_of,
     read_classified_purchases,
     store_spending_lines,
@@ -21,7 +22,7 @@ def keyword_problems(entries: DataFrame) -> DataFrame:
     listed = entries.select("*", F.posexplode_outer("keywords").alias("keyword_no", "keyword")).fillna(-1, "keyword_no")
 
     # Applying the dictionary to its own keywords shows which keyword lies inside which.
-    outer = keyword_rows(entries).select(F.struct("entry_no", "keyword_no").alias("place"), F.col("keyword").alias("item_name"))
+    outer = keyword_rows(entries).select(F.struct("entry_no", "keyword_no"), "keyword").toDF("place", "item_name")
     same_text = F.lower("inner.keyword") == F.lower("item_name")
     overlaps = (
         Dictionary(entries)
@@ -47,7 +48,11 @@ def keyword_problems(entries: DataFrame) -> DataFrame:
 
 def store_dictionary(table: StoredTable, entries: DataFrame) -> None:
     """Start a stored dictionary, which ``apply_edits`` changes and ``read_dictionary`` reads."""
-    unedited = {"edited_at": F.lit(None).cast("timestamp"), "edit_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+    unedited = {
+        "edited_at": F.lit(None).cast("timestamp"),
+        "edit_id": F.lit(None).cast("bigint"),
+        "deleted": F.lit(False),
+    }
     table.replace(entries.select(ENTRY_COLUMNS).withColumns(unedited))
 
 
@@ -98,5 +103,7 @@ def merge_category_edits(spark: SparkSession, data_dir: str, output: str | None
 def reclassify_spending(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct the categories of stored spending after the dictionary's edits, and report each changed line."""
     output = output or scratch_path(spark, "reclassified")
-    table = store_spending_lines(read_classified_purchases(spark, data_dir), f"{output}/spending_lines")
+    table = monthly_table(spark, f"{output}/spending_lines")
+    if not table.exists():
+        store_spending_lines(read_classified_purchases(spark, data_dir), table.path)
     return reclassify(table, merge_category_edits(spark, data_dir, f"{output}/dictionary").drop("edits"))

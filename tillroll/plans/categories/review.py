@@ -19,7 +19,9 @@ def totals_by_name(lines: DataFrame, *also_by: str) -> DataFrame:
 
 def conflicting_entries(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Pairs of entries that claim the same lines, with the lines, names and money in dispute."""
-    claims = F.transform("matches", lambda match: F.struct(match["entry_no"].alias("no"), labels(match)["category"].alias("category")))
+    claims = F.transform(
+        "matches", lambda match: F.struct(match["entry_no"].alias("no"), labels(match)["category"].alias("category"))
+    )
     # Names with the same claimants are summed up before any pair is formed.
     disputes = (
         dictionary.with_matches(totals_by_name(lines))
@@ -77,7 +79,11 @@ def costliest_unmatched(lines: DataFrame, dictionary: Dictionary, count: int = T
         .withColumn("name", plain_name(F.col("item_name")))
         .where(F.col("name").isNotNull())
         .groupBy("place", "name")
-        .agg(F.count("*").alias("lines"), F.count_distinct("household_id").alias("households"), F.sum("cents").alias("cents"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("household_id").alias("households"),
+            F.sum("cents").alias("cents"),
+        )
     )
     ranked = top_per_group(totals, ["place"], [F.desc("cents"), F.asc("name")], count)
     return ranked.select("place", "rank_no", "name", "lines", "households", "cents")

@@ -1,6 +1,8 @@
 -- uses: listed_keywords
 WITH listed AS (
-    SELECT entry_no, (generate_subscripts(keywords, 1) - 1)::INT AS keyword_no, unnest(keywords) AS keyword, category, type
+    SELECT
+        entry_no, (generate_subscripts(keywords, 1) - 1)::INT AS keyword_no, unnest(keywords) AS keyword,
+        category, type
     FROM category_map
     UNION ALL
     SELECT entry_no, -1, NULL, category, type FROM category_map WHERE coalesce(len(keywords), 0) = 0

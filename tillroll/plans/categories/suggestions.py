@@ -24,7 +24,8 @@ def suggestions(lines: DataFrame, dictionary: Dictionary, count: int = SUGGESTIO
     """
     names = materialize(dictionary.unmatched(totals_by_name(lines)))
     text = F.lower("item_name")
-    candidates = names.select(F.regexp_substr(text, F.lit(rf"\A\p{{L}}{{{KEYWORD_LETTERS}}}")).alias("keyword")).distinct()
+    opening = F.regexp_substr(text, F.lit(rf"\A\p{{L}}{{{KEYWORD_LETTERS}}}"))
+    candidates = names.select(opening.alias("keyword")).distinct()
     covers = (
         names.select("*", F.explode(F.array_distinct(character_grams(text, KEYWORD_LETTERS))).alias("keyword"))
         .join(candidates, "keyword", "left_semi")
@@ -36,7 +37,7 @@ def suggestions(lines: DataFrame, dictionary: Dictionary, count: int = SUGGESTIO
     open_lines = names.agg(F.sum("lines")).first()[0]
     covered = accumulate(pick.lines for pick in picks)
     report = [
-        {"round_no": number, "keyword": pick.choice, "lines": pick.lines, "cents": pick.cents, "open_lines": open_lines - so_far}
+        dict(round_no=number, keyword=pick.choice, lines=pick.lines, cents=pick.cents, open_lines=open_lines - so_far)
         for number, (pick, so_far) in enumerate(zip(picks, covered, strict=True), start=1)
     ]
     schema = "array<struct<round_no: int, keyword: string, lines: bigint, cents: bigint, open_lines: bigint>>"

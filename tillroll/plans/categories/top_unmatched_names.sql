@@ -1,5 +1,7 @@
 -- uses: purchases, name_matches
-SELECT place, (row_number() OVER (PARTITION BY place ORDER BY cents DESC, name))::INT AS rank_no, name, lines, households, cents
+SELECT
+    place, (row_number() OVER (PARTITION BY place ORDER BY cents DESC, name))::INT AS rank_no,
+    name, lines, households, cents
 FROM (
     SELECT
         place, trim(lower(item_name), ' ') AS name, count(*) AS lines,

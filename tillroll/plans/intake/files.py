@@ -1,25 +1,41 @@
 """Jobs on uploaded files: where each goes, what it holds, and which ones cannot be used."""
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup_join
 from tillroll.plans.spending.receipts import printed_dates
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources import csv_receipts, uploads
+from tillroll.sources.landing import LandingFolder
 from tillroll.sources.tables import read_spread, read_table
-from tillroll.storage.scratch import scratch_path
+from tillroll.storage.files import published
+from tillroll.storage.scratch import materialize, scratch_path
 
 _UPLOAD_DETAILS = ["household_id", "file_name", "uploaded_at"]
 
 
-def deliver(files: DataFrame, landing: str) -> DataFrame:
-    """Add the receipt files to ``<landing>/route=json`` and ``<landing>/route=csv``; return every file's route.
+def deliver(files: DataFrame, landing: str, archive: str | None = None) -> None:
+    """Add the receipt files that are neither in ``landing`` nor in its ``archive`` yet to the landing folder.
 
-    They are delivered in bundles, where a file is known by its id, so equal names do not collide.
+    A delivery is a new folder with ``route=json`` and ``route=csv`` in it, which appears whole or not at all. The
+    files travel in bundles, where each is known by its id, so equal names do not collide.
     """
-    routed = uploads.with_route(files)
-    routed.where(uploads.is_receipt_file()).drop("size_bytes").write.mode("append").partitionBy("route").parquet(landing)
-    return routed.select("file_id", "household_id", "route", "size_bytes")
+    spark = files.sparkSession
+    due = files.withColumn("route", uploads.route()).where(uploads.is_receipt_file())
+    known = [LandingFolder(spark, folder).bundled_ids() for folder in (landing, archive) if folder]
+    if delivered := [ids for ids in known if ids is not None]:
+        # Only ids are compared, so the content of a few new files is picked out without a shuffle.
+        new_ids = due.select("file_id").join(reduce(DataFrame.union, delivered), "file_id", "left_anti")
+        new_ids = materialize(new_ids.withColumn("_files", F.lit(1)))
+        if new_ids.isEmpty():
+            return
+        due = lookup_join(due, new_ids, ["file_id"], "_files").drop("_files")
+    with published(spark, f"{landing}/delivery-{uuid.uuid4().hex}") as draft:
+        due.write.partitionBy("route").parquet(draft)
 
 
 def body_lines(receipts: DataFrame) -> DataFrame:
@@ -64,7 +80,9 @@ def read_inspected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver each upload to its store's landing folder, or say why it is skipped."""
-    return deliver(read_table(spark, data_dir, "landing_files"), output or scratch_path(spark, "landing"))
+    files = read_table(spark, data_dir, "landing_files")
+    deliver(files, output or scratch_path(spark, "landing"))
+    return uploads.with_route(files).select("file_id", "household_id", "route", "size_bytes")
 
 
 def scan_json_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import empty_as_null
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.intake.files import deliver
+from tillroll.plans.sheet.appends import APPEND_ORDER
 from tillroll.plans.spending.exports import in_export_order
 from tillroll.plans.spending.normalize import DEFAULT_RULES, Rules, united_rows
 from tillroll.plans.spending.purchases import LINE_KEY
 from tillroll.schemas import SPENDING, SPENDING_FIELDS
 from tillroll.sinks.csv_export import read_export, write_export
+from tillroll.sinks.sheet import Sheet
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources import uploads
 from tillroll.sources.dictionary import read_dictionary
 from tillroll.sources.landing import LandingFolder
 from tillroll.sources.tables import read_spread, table_path
 from tillroll.storage.files import Files
-from tillroll.storage.scratch import materialize, scratch_path
+from tillroll.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +47,7 @@ class SpendingStore:
         """Quarantine the unusable files and append the others' rows. Repeating a label adds nothing."""
         if label in self.spending.parts():
             return
-        # Each file is parsed once. The text of an accepted JSON file is not needed afterwards.
-        needed = ~(uploads.is_accepted() & (F.col("route") == uploads.JSON))
-        inspected = uploads.inspect(files).where(uploads.is_receipt_file())
-        inspected = materialize(inspected.withColumn("content", F.when(needed, F.col("content"))))
-
+        inspected = uploads.inspect_once(files)
         rejected = uploads.rejected(inspected)
         if rules.fail_fast and (example := rejected.select("file_name", "reason").first()):
             raise ValueError(f"{example.file_name} cannot be used: {example.reason}")
@@ -95,12 +93,14 @@ def ingest_receipts(
     rules: Rules = DEFAULT_RULES,
     single_file: bool = False,
     chronological: bool = False,
+    sheet: str | None = None,
 ) -> DataFrame:
     """Process the files in ``landing`` and return this run's rows as its export holds them.
 
-    Without a usable file, no rows are returned and the table and export stay as they are. Files leave the
-    landing folder for the archive only when both are written. After a stop at any point, the next call
-    completes the same run; files that landed in between wait for the call after it.
+    The rows are appended to the spending table and, if one is given, to the stored ``sheet``. Without a usable
+    file, no rows are returned and all of these stay as they are. Files leave the landing folder for the archive
+    only when everything is written. After a stop at any point, the next call completes the same run; files that
+    landed in between wait for the call after it.
     """
     folder, store, runs = LandingFolder(spark, landing), SpendingStore(spark, output), RunLog(spark, f"{output}/runs")
     landed = folder.listing()
@@ -118,8 +118,10 @@ def ingest_receipts(
     store.add(folder.read(still_there(landed)), Dictionary(read_dictionary(spark, dictionary)), label, rules)
     has_results = label in store.spending.parts()
     if has_results:
-        rows = in_export_order(store.spending.read([label]), LINE_KEY, chronological)
-        write_export(rows, f"{output}/export", single_file)
+        rows = store.spending.read([label])
+        write_export(in_export_order(rows, LINE_KEY, chronological), f"{output}/export", single_file)
+        if sheet:
+            Sheet(spark, sheet).append(rows, APPEND_ORDER, f"{Files(spark, output).qualified(output)}/{label}")
     folder.archive(still_there(folder.listing()), f"{output}/archive/{label}")
     runs.close_run(label)
     return read_export(spark, f"{output}/export", SPENDING) if has_results else spark.createDataFrame([], SPENDING)
@@ -128,5 +130,5 @@ def ingest_receipts(
 def receipts_to_spending(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the uploaded files of both stores into the twelve-column spending table, export it and append it."""
     output = output or scratch_path(spark, "ingest")
-    deliver(read_spread(spark, data_dir, "landing_files"), f"{output}/landing")
+    deliver(read_spread(spark, data_dir, "landing_files"), f"{output}/landing", f"{output}/archive")
     return ingest_receipts(spark, f"{output}/landing", table_path(data_dir, "category_map"), output)

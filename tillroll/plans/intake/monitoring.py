@@ -3,10 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.keywords import Dictionary
 from tillroll.operators.ordering import least_so_far
 from tillroll.plans.intake.files import read_inspected
+from tillroll.plans.spending.normalize import united_rows
+from tillroll.plans.spending.purchases import read_shared_dictionary
+from tillroll.plans.spending.receipts import printed_dates
 from tillroll.schemas import STORE_A, STORE_B
-from tillroll.sources.uploads import CSV, JSON, is_accepted, is_receipt_file
+from tillroll.sources.tables import read_spread
+from tillroll.sources.uploads import (
+    CSV,
+    JSON,
+    inspect_once,
+    is_accepted,
+    is_receipt_file,
+    store_a_receipts,
+    store_b_lines,
+)
 from tillroll.storage.scratch import materialize
 
 RUN_INTERVAL = "8 hours"
@@ -37,15 +50,42 @@ def strict_gate(inspected: DataFrame) -> DataFrame:
 def failed_uploads(inspected: DataFrame) -> DataFrame:
     """Each rejected file, with the first accepted one that its household uploaded later under the same name."""
     columns = ["file_id", "household_id", "file_name", "reason"]
-    verdicts = materialize(inspected.where(is_receipt_file()).select(*columns, F.unix_micros("uploaded_at").alias("at")))
+    receipt_files = inspected.where(is_receipt_file())
+    verdicts = materialize(receipt_files.select(*columns, F.unix_micros("uploaded_at").alias("at")))
     accepted = F.col("reason").isNull()
     # Newest first; at one instant failures come first, so that only strictly later uploads precede them.
     newest_first = [F.desc("at"), accepted, "file_id"]
     fix = F.when(accepted, F.struct("at", "file_id"))
+    wait_seconds = F.expr("(fix.at - at) div 1000000")
     return (
         least_so_far(verdicts, ["household_id", "file_name"], newest_first, "fix", fix)
         .where(~accepted)
-        .select(*columns, F.col("fix.file_id").alias("fixed_by"), F.expr("(fix.at - at) div 1000000").alias("wait_seconds"))
+        .select(*columns, F.col("fix.file_id").alias("fixed_by"), wait_seconds.alias("wait_seconds"))
+    )
+
+
+def file_outcomes(files: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per upload, the ``spending_rows`` and ``amount_pln`` that it adds to the spending table, and its ``outcome``.
+
+    That is 'loaded', or why it adds nothing: its route, its reason for quarantine, 'undated' or 'no_sales'.
+    """
+    inspected = inspect_once(files)
+    added = (
+        united_rows(store_a_receipts(inspected), store_b_lines(inspected), dictionary)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("spending_rows"), F.sum("amount_pln").alias("amount_pln"))
+    )
+    if_absent = (
+        F.when(~is_receipt_file(), F.col("route"))
+        .when(~is_accepted(), F.col("reason"))
+        .when(F.size(printed_dates()) == 0, "undated")
+        .otherwise("no_sales")
+    )
+    return (
+        inspected.select("file_id", "household_id", "file_name", if_absent.alias("outcome"))
+        .join(added, "file_id", "left")
+        .withColumn("outcome", F.when(F.col("spending_rows").isNull(), F.col("outcome")).otherwise("loaded"))
+        .fillna(0)
     )
 
 
@@ -57,3 +97,9 @@ def gate_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which failed uploads were made good by a later one, and which are still open."""
     return failed_uploads(read_inspected(spark, data_dir))
+
+
+def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each uploaded file adds to the spending table, or why it adds nothing."""
+    dictionary = read_shared_dictionary(spark, data_dir, places=())
+    return file_outcomes(read_spread(spark, data_dir, "landing_files"), dictionary)

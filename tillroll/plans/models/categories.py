@@ -34,7 +34,7 @@ def most_frequent_category(examples: DataFrame, key: str) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The model for rows of ``item_name`` and ``category``: per ``fragment``, its ``votes`` and its number of ``names``.
+    """Learn from rows of ``item_name`` and ``category``: each ``fragment``'s ``votes`` and number of ``names``.
 
     A name counts once, with its most frequent label, so neither best sellers nor stray wrong labels dominate.
     """
@@ -104,7 +104,7 @@ def learn_item_categories(spark: SparkSession, data_dir: str, output: str | None
 
 
 def classify_new_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store, for review, a proposed category for each product that no keyword matches. The dictionary stays as it is."""
+    """Store a proposed category for each product that no keyword matches. The dictionary stays as it is."""
     table = StoredTable(spark, output or scratch_path(spark, "category-proposals"))
     table.replace(proposals(classify_longest(spark, data_dir), read_table(spark, data_dir, "name_labels")))
     return table.read()

@@ -16,7 +16,9 @@ LEVEL_WEEKS = 8
 TREND_WEEKS = 52
 
 
-def weekly_forecast(classified: DataFrame, start: date = FIRST_FORECAST_MONDAY, weeks: int = HORIZON_WEEKS) -> DataFrame:
+def weekly_forecast(
+    classified: DataFrame, start: date = FIRST_FORECAST_MONDAY, weeks: int = HORIZON_WEEKS
+) -> DataFrame:
     """Per category and week from ``start``: the forecast from earlier days only, and what was really spent."""
     week, cents = F.col("week"), F.col("cents")
     # Weeks are numbered from ``start``, so training weeks are negative. A week without lines adds 0 to every sum.

@@ -31,7 +31,8 @@ def product_features(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
         .agg((_exact_sum(F.log(F.greatest("unit_cents", F.lit(1)))) / F.count("*")).alias("log_price"))
         .withColumns({"known_kg": F.when(size > 0, size), "item_name": without_pack_size(F.col("name"))})
     )
-    family = F.concat(F.lower(F.trim(stem)).substr(1, FAMILY_CHARACTERS), F.when(stem.rlike(r"\d[xX]"), "*").otherwise(""))
+    multipack = F.when(stem.rlike(r"\d[xX]"), "*").otherwise("")
+    family = F.concat(F.lower(F.trim(stem)).substr(1, FAMILY_CHARACTERS), multipack)
     return dictionary.classify(stems).select(
         F.col("name").alias("item_name"), "known_kg", "log_price", "category", family.alias("family")
     )
@@ -69,7 +70,8 @@ def missing_sizes(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Estimates for the names without a size, and for a held-out fifth of the others, which shows the error."""
     products = materialize(product_features(daily, dictionary))
     trains = F.col("known_kg").isNotNull() & (F.length("item_name") % HOLD_OUT_EVERY != 0)
-    return with_estimate(products.where(trains), products.where(~trains)).select("item_name", "known_kg", "estimated_kg")
+    estimated = with_estimate(products.where(trains), products.where(~trains))
+    return estimated.select("item_name", "known_kg", "estimated_kg")
 
 
 def _exact_sum(value: Column) -> Column:

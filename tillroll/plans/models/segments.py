@@ -23,7 +23,10 @@ def segments(classified: DataFrame, count: int = SEGMENTS) -> DataFrame:
         .groupBy("household_id", "category")
         .count()
         .groupBy("household_id")
-        .agg(F.sum("count").alias("lines"), F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"))
+        .agg(
+            F.sum("count").alias("lines"),
+            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+        )
         .where(F.col("lines") >= MIN_LINES)
     )
     # The dictionary bounds the number of categories.
@@ -47,7 +50,8 @@ def segments(classified: DataFrame, count: int = SEGMENTS) -> DataFrame:
     means = assigned.groupBy("segment").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) * (share - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(means), "segment").select("household_id", "lines", "segment", distance.alias("distance"))
+    with_means = assigned.join(F.broadcast(means), "segment")
+    return with_means.select("household_id", "lines", "segment", distance.alias("distance"))
 
 
 def household_segments(spark: SparkSession, data_dir: str) -> DataFrame:

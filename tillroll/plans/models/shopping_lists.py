@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.constants import constant
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import top_per_group
 from tillroll.plans.spending.purchases import read_classified_purchases, with_day, with_known_type
 from tillroll.storage.scratch import materialize
@@ -33,23 +34,22 @@ def shopping_lists(classified: DataFrame, as_of: date = LIST_DATE, length: int =
         )
     )
     learned = habits.where(weight > 0)
-    # The dictionary bounds the number of types.
-    popularity = dict(learned.groupBy("type").agg(F.sum(weight)).collect())
-    overall = sum(popularity.values())
-    prior = constant({name: PRIOR_PURCHASES * value / overall for name, value in popularity.items()}, "map<string, double>")
+    popularity = materialize(learned.groupBy("type").agg(F.sum(weight).alias("shared"), F.count("*").alias("buyers")))
+    prior = F.col("shared") * PRIOR_PURCHASES / (popularity.agg(F.sum("shared")).first()[0] or 1)
 
     # Of the types that a household never bought, only the most popular can make its list.
-    favourites = constant(sorted(popularity, key=lambda name: (-popularity[name], name))[:length], "array<string>")
-    fillers = learned.select("household_id").distinct().select("*", F.explode(favourites), F.lit(0), F.lit(False))
+    favourites = [row.type for row in popularity.orderBy(F.desc("shared"), "type").take(length)]
+    each_favourite = F.explode(constant(favourites, "array<string>"))
+    fillers = learned.select("household_id").distinct().select("*", each_favourite, F.lit(0), F.lit(False))
     candidates = (
         habits.withColumn("eligible", weight > 0)
         .union(fillers.withColumn("eligible", F.lit(True)))
         .groupBy("household_id", "type")
         .agg(F.sum(weight).alias("weight"), *(F.bool_or(flag).alias(flag) for flag in ("bought_later", "eligible")))
         .where("eligible")
-        .withColumn("score", weight / _SCALE + F.try_element_at(prior, "type"))
     )
-    ranked = top_per_group(candidates, ["household_id"], [F.desc("score"), F.asc("type")], length)
+    scored = lookup_join(candidates, popularity, ["type"], "buyers").withColumn("score", weight / _SCALE + prior)
+    ranked = top_per_group(scored, ["household_id"], [F.desc("score"), F.asc("type")], length)
     return ranked.select("household_id", "rank_no", "type", "score", "bought_later")
 
 

@@ -22,16 +22,18 @@ def best_matches(names_a: DataFrame, names_b: DataFrame, threshold: Fraction = M
     Only letters and digits count, in lower case. Names that agree in those are searched for once.
     """
     sides = names_b.select(F.lit(True).alias("is_left"), "item_name").union(names_a.select(F.lit(False), "item_name"))
-    names = materialize(sides.distinct().withColumn("text", F.regexp_replace(F.lower("item_name"), r"[^\p{L}0-9]+", "")))
+    letters_and_digits = F.regexp_replace(F.lower("item_name"), r"[^\p{L}0-9]+", "")
+    names = materialize(sides.distinct().withColumn("text", letters_and_digits))
     distinct_texts = names.groupBy("is_left", "text").agg(F.min("item_name").alias("name_a"))
-    texts = with_row_id(fan_out(distinct_texts).withColumn("tokens", F.array_distinct(character_grams(F.col("text"), 3))))
-    texts = texts.withColumnRenamed(ROW_ID, "id")
+    trigrams = F.array_distinct(character_grams(F.col("text"), 3))
+    texts = with_row_id(fan_out(distinct_texts).withColumn("tokens", trigrams)).withColumnRenamed(ROW_ID, "id")
 
+    most_similar = F.min(F.struct(-F.col("similarity"), "name_a"))["name_a"]
     best = (
         jaccard_pairs(texts, threshold)
         .join(texts.select(F.col("id").alias("right_id"), "name_a"), "right_id")
         .groupBy(F.col("left_id").alias("id"))
-        .agg(F.min(F.struct(-F.col("similarity"), "name_a"))["name_a"].alias("name_a"), F.max("similarity").alias("similarity"))
+        .agg(most_similar.alias("name_a"), F.max("similarity").alias("similarity"))
     )
     return (
         names.where("is_left")

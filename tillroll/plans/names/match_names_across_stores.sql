@@ -8,7 +8,9 @@ WITH texts AS (
         FROM (SELECT *, unnest(range(1, length(text) - 1)) AS start FROM texts)
     )
 ), pairs AS (
-    SELECT b.item_name AS name_b, a.item_name AS name_a, count(*) / (any_value(a.size + b.size) - count(*)) AS similarity
+    SELECT
+        b.item_name AS name_b, a.item_name AS name_a,
+        count(*) / (any_value(a.size + b.size) - count(*)) AS similarity
     FROM trigrams b
     JOIN trigrams a USING (trigram)
     WHERE a.place = 'A' AND b.place = 'B'

@@ -17,7 +17,7 @@ MIN_NAME_LENGTH = 8
 
 
 def spellings(lines: DataFrame) -> DataFrame:
-    """Each long enough ``name`` with its number of ``lines``, and an ``id`` that ranks it by that, then by code point."""
+    """Each long enough ``name`` with its number of ``lines``, and an ``id``: its rank by that, then by code point."""
     counted = (
         lines.select("file_id", "line_no", "item_name")
         .distinct()
@@ -33,8 +33,11 @@ def variant_groups(lines: DataFrame) -> DataFrame:
     names = spellings(lines)
     components = connected_components(one_edit_cliques(names))
     members = materialize(names.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    groups = members.groupBy("component").agg(F.min_by("name", "id").alias("standard_name"), F.count("*").alias("group_size"))
-    return lookup_join(members, groups, ["component"], "group_size").select("name", "lines", "standard_name", "group_size")
+    groups = members.groupBy("component").agg(
+        F.min_by("name", "id").alias("standard_name"), F.count("*").alias("group_size")
+    )
+    grouped = lookup_join(members, groups, ["component"], "group_size")
+    return grouped.select("name", "lines", "standard_name", "group_size")
 
 
 def inherited_categories(lines: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -30,7 +30,8 @@ def price_gaps(name_pairs: DataFrame, daily: DataFrame) -> DataFrame:
     monthly = prices_by_month(daily)
 
     def prices_in(place: str, name: str, price: str) -> DataFrame:
-        return monthly.where(F.col("place") == place).select(F.col("item_name").alias(name), "month_start", F.col("price").alias(price))
+        in_store = monthly.where(F.col("place") == place)
+        return in_store.select(F.col("item_name").alias(name), "month_start", F.col("price").alias(price))
 
     a_cents, b_cents = F.col("a_cents"), F.col("b_cents")
     return (

@@ -39,7 +39,7 @@ def chained_index(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 
 def shrunken_packs(daily: DataFrame) -> DataFrame:
-    """Pairs of one store's names that differ only in size, where the smaller appeared after the larger was last sold."""
+    """Pairs of one store's names that differ only in size, where the smaller came after the larger was last sold."""
     name = F.col("item_name")
     packs = materialize(
         daily.groupBy(name)
@@ -51,13 +51,14 @@ def shrunken_packs(daily: DataFrame) -> DataFrame:
         )
         .withColumns({"kg": pack_kg(name), "stem": without_pack_size(name)})
     ).where(F.col("kg") > 0)
-    old = packs.select("stem", name, "kg", "last_day", "last_cents").toDF("stem", "old_name", "old_kg", "old_last_day", "old_cents")
-    new = packs.select("stem", name, "kg", "first_day", "first_cents").toDF("stem", "new_name", "new_kg", "new_first_day", "new_cents")
-    ratio = F.try_divide(F.col("new_cents") / F.col("new_kg"), F.col("old_cents") / F.col("old_kg"))
+    old = packs.selectExpr("stem", "item_name AS old_name", "kg AS old_kg", "last_day AS old_last_day", "last_cents")
+    new = packs.selectExpr("stem", "item_name AS new_name", "kg AS new_kg", "first_day AS new_first_day", "first_cents")
+    ratio = F.try_divide(F.col("first_cents") / F.col("new_kg"), F.col("last_cents") / F.col("old_kg"))
     return (
         precedence_join(old, new, ["stem"], "old_last_day", "new_first_day")
         .where(F.col("new_kg") < F.col("old_kg"))
-        .select("old_name", "new_name", "old_kg", "new_kg", "old_last_day", "new_first_day", ratio.alias("kg_price_ratio"))
+        .withColumn("kg_price_ratio", ratio)
+        .select("old_name", "new_name", "old_kg", "new_kg", "old_last_day", "new_first_day", "kg_price_ratio")
     )
 
 
@@ -65,7 +66,8 @@ def change_by_cause(lines: DataFrame, dictionary: Dictionary, years: tuple[int,
     """Split each category's change in spending between two years into price, volume, new and dropped products."""
     year = F.year("day")
     products = (
-        lines.where(year.isin(*years) & F.col("item_name").isNotNull() & (F.col("cents") > 0) & (F.col("amount_ps") > 0))
+        lines.where(year.isin(*years) & F.col("item_name").isNotNull())
+        .where((F.col("cents") > 0) & (F.col("amount_ps") > 0))
         .groupBy(PRODUCT)
         .agg(
             *(

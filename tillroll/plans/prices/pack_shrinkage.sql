@@ -10,7 +10,8 @@ WITH packs AS (
     GROUP BY item_name, strict_kg
 )
 SELECT
-    larger.item_name AS old_name, smaller.item_name AS new_name, larger.strict_kg AS old_kg, smaller.strict_kg AS new_kg,
+    larger.item_name AS old_name, smaller.item_name AS new_name,
+    larger.strict_kg AS old_kg, smaller.strict_kg AS new_kg,
     larger.last_day AS old_last_day, smaller.first_day AS new_first_day,
     smaller.first_price / nullif(larger.last_price, 0) AS kg_price_ratio
 FROM packs larger

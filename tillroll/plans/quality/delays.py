@@ -10,7 +10,9 @@ from tillroll.plans.spending.purchases import read_purchases, with_day, with_mon
 
 def delay_statistics(lines: DataFrame) -> DataFrame:
     """Per store and purchase month, exact quantiles of the days from purchase to upload."""
-    receipts = lines.groupBy("place", "file_id").agg(F.min("day").alias("day"), utc_day(F.min("uploaded_at")).alias("uploaded"))
+    receipts = lines.groupBy("place", "file_id").agg(
+        F.min("day").alias("day"), utc_day(F.min("uploaded_at")).alias("uploaded")
+    )
     histogram = (
         with_month(with_day(receipts))
         .groupBy("place", "month", F.datediff("uploaded", "day").alias("days"))

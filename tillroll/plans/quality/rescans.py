@@ -39,7 +39,9 @@ def rescanned_receipts(lines: DataFrame) -> DataFrame:
         .where(F.col("size") >= MIN_ITEMS)
     )
     kinds = materialize(
-        scans.groupBy("household_id", "content", "size", "bands").agg(F.min("file_id").alias("file_id"), F.count("*").alias("copies"))
+        scans.groupBy("household_id", "content", "size", "bands").agg(
+            F.min("file_id").alias("file_id"), F.count("*").alias("copies")
+        )
     )
 
     identical = kinds.where(F.col("copies") > 1).select(

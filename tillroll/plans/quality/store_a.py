@@ -18,7 +18,7 @@ def discount_audit(receipts: DataFrame) -> DataFrame:
         receipt_parts(receipts)
         .dropDuplicates(["file_id"])
         .select("file_id", F.posexplode(F.arrays_zip("sales", "discounts")).alias("line_no", "line"))
-        .select("file_id", line_no, F.col("line.sales").isNotNull().alias("is_sale"), F.col("line.discounts").alias("discount"))
+        .selectExpr("file_id", "line_no", "line.sales IS NOT NULL AS is_sale", "line.discounts AS discount")
     )
     # A receipt is a single source row, and rows are already partitioned by file: this window is small and local.
     in_receipt = Window.partitionBy("file_id").orderBy(line_no)
@@ -75,7 +75,10 @@ def copied_receipts(receipts: DataFrame) -> DataFrame:
     )
     groups = (
         files.groupBy("content")
-        .agg(F.min(F.struct("uploaded_at", "file_id", "household_id")).alias("original"), F.count("*").alias("group_size"))
+        .agg(
+            F.min(F.struct("uploaded_at", "file_id", "household_id")).alias("original"),
+            F.count("*").alias("group_size"),
+        )
         .where(F.col("group_size") > 1)
     )
     return (

@@ -45,7 +45,9 @@ def with_unit_price(lines: DataFrame) -> DataFrame:
     return priced.withColumn("unit_price", price / quantity)
 
 
-def misread_prices(lines: DataFrame, factor: float = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN) -> DataFrame:
+def misread_prices(
+    lines: DataFrame, factor: float = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN
+) -> DataFrame:
     """Lines whose unit price is more than ``factor`` times above or below the exact median of their item."""
     priced = materialize(with_unit_price(lines).select("file_id", "line_no", "item_name", "unit_price").distinct())
     medians = exact_quantiles(priced, ["item_name"], "unit_price", {"median_price": 0.5})

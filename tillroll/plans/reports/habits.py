@@ -24,10 +24,11 @@ MIN_PURCHASE_DAYS = 3
 def local_times(receipts: DataFrame, households: DataFrame) -> DataFrame:
     """Each store A receipt's date and time in its household's zone, or in UTC where that is not known."""
     zones = households.select("household_id", iana_zone(F.col("time_zone")).alias("zone"))
+    instant = first_instant(F.col("header.headerData.date"))
     utc, local = F.col("utc"), F.col("local")
     # Spark broadcasts the zones while they are small, and otherwise splits a large household's partition.
     return (
-        receipts.select("file_id", "household_id", utc_clock(first_instant(F.col("header.headerData.date"))).alias("utc"))
+        receipts.select("file_id", "household_id", utc_clock(instant).alias("utc"))
         .distinct()
         .join(zones, "household_id", "left")
         .fillna({"zone": "UTC"})

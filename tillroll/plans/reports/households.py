@@ -46,7 +46,9 @@ def daily_series(lines: DataFrame) -> DataFrame:
         with_day(lines)
         .groupBy("household_id", day)
         .agg(F.sum("cents").alias("cents"))
-        .withColumns({"total": F.sum("cents").over(in_order), "days_to_next": F.datediff(F.lead(day).over(in_order), day)})
+        .withColumns(
+            {"total": F.sum("cents").over(in_order), "days_to_next": F.datediff(F.lead(day).over(in_order), day)}
+        )
     )
     days_later = F.col("days_later")
     gapless = purchase_days.withColumn(

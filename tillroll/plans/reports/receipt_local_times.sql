@@ -8,7 +8,10 @@ WITH zoned AS (
     LEFT JOIN households USING (household_id)
     LEFT JOIN pg_timezone_names() known ON known.name = time_zone
     LEFT JOIN (
-        SELECT file_id, arg_min(instant, position) AS instant FROM receipt_dates WHERE instant IS NOT NULL GROUP BY file_id
+        SELECT file_id, arg_min(instant, position) AS instant
+        FROM receipt_dates
+        WHERE instant IS NOT NULL
+        GROUP BY file_id
     ) USING (file_id)
 )
 SELECT

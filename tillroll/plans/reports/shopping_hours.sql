@@ -7,5 +7,6 @@ SELECT
     place, weekday, hour, count(DISTINCT file_id) AS receipts, count(DISTINCT household_id) AS households,
     coalesce(sum(cents), 0)::BIGINT AS cents, sum(cents) / count(DISTINCT file_id) AS mean_receipt_cents
 FROM grid
-LEFT JOIN (SELECT *, isodow(day)::INT AS weekday, left(time, 2)::INT AS hour FROM purchases) USING (place, weekday, hour)
+LEFT JOIN (SELECT *, isodow(day)::INT AS weekday, left(time, 2)::INT AS hour FROM purchases)
+    USING (place, weekday, hour)
 GROUP BY ALL

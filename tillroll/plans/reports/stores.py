@@ -1,6 +1,6 @@
 """Spending over all households: totals with subtotals, and what discounts save."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.spending.purchases import read_classified_purchases, with_day, with_month
@@ -23,11 +23,15 @@ def rollup(classified: DataFrame) -> DataFrame:
         [cell + member for cell in cells for member in members], *ROLLUP_LEVELS, "store", "file_id", "household_id"
     ).agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"), F.sum("saved_cents").alias("saved_cents"))
 
-    lines_total, cents, saved_cents = (
-        F.sum(F.when(F.col("household_id").isNotNull(), F.col(name))).alias(name) for name in ("lines", "cents", "saved_cents")
-    )
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("household_id").isNotNull(), F.col(name))).alias(name)
+
     totals = distinct_members.groupBy(ROLLUP_LEVELS).agg(
-        lines_total, F.count("file_id").alias("receipts"), F.count("household_id").alias("households"), cents, saved_cents
+        total("lines"),
+        F.count("file_id").alias("receipts"),
+        F.count("household_id").alias("households"),
+        total("cents"),
+        total("saved_cents"),
     )
     depth = sum(F.col(level).isNotNull().cast("int") for level in ROLLUP_LEVELS)
     return totals.select(depth.alias("depth"), "*").fillna("*", ROLLUP_LEVELS)

@@ -23,8 +23,10 @@ def repeated_blocks(sheet: DataFrame) -> DataFrame:
 
     A block's digest combines the hashes of its rows with their places, so no block is gathered in one task.
     """
-    rows = number_runs(sheet.where(is_entry()), ["row_no"], BLOCK_CELLS).withColumn("cells", fingerprint(*SPENDING_COLUMNS))
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "run_offset", "cells")).alias(half) for half in ("high", "low")))
+    runs = number_runs(sheet.where(is_entry()), ["row_no"], BLOCK_CELLS)
+    rows = runs.withColumn("cells", fingerprint(*SPENDING_COLUMNS))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "run_offset", "cells")).alias(half) for half in ("high", "low"))
+    digest = F.struct(*halves)
     blocks = materialize(
         rows.groupBy("run_start", "household_id").agg(
             F.min("row_no").alias("first_row_no"),
@@ -46,7 +48,9 @@ def repeated_blocks(sheet: DataFrame) -> DataFrame:
     )
 
 
-def append_to_sheet(spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "receipts") -> DataFrame:
+def append_to_sheet(
+    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "receipts"
+) -> DataFrame:
     """Append both stores' spending rows after the sheet's last row, in batches of 500, once per ``delivery``."""
     sheet = Sheet(spark, output or scratch_path(spark, "sheet"))
     sheet.start_from(read_table(spark, data_dir, "sheet_rows"))

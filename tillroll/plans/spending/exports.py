@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import sheet_day
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import ROW_ID, number_in_groups, number_rows, with_row_id
-from tillroll.plans.spending.normalize import read_united_rows
-from tillroll.plans.spending.purchases import LINE_KEY, SPENDING_LINE_COLUMNS, read_classified_purchases, read_purchases
-from tillroll.schemas import SPENDING_COLUMNS
-from tillroll.sinks.csv_export import write_export, write_export_folders
+from tillroll.plans.spending.normalize import SUMMABLE_RULES, read_united_rows, united_rows
+from tillroll.plans.spending.purchases import (
+    LINE_KEY,
+    SPENDING_LINE_COLUMNS,
+    read_classified_purchases,
+    read_purchases,
+    read_shared_dictionary,
+)
+from tillroll.schemas import SPENDING, SPENDING_COLUMNS
+from tillroll.sinks.csv_export import read_export, write_export, write_export_folders
 from tillroll.sinks.sheet import BATCH_ROWS
+from tillroll.sources.tables import read_spread
 from tillroll.storage.scratch import materialize, scratch_path
 
 # The export is ordered by text, as a spreadsheet would order it: 01/02/2025 precedes 12/31/2024.
@@ -66,11 +73,25 @@ def export_by_household(classified: DataFrame, export: str, rows_per_file: int =
     )
 
 
-def unified_spending(spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False) -> DataFrame:
+def unified_spending(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Unite both stores' spending rows, sort them by date and time, and write the CSV export."""
     return export_with_ranks(read_united_rows(spark, data_dir), output or scratch_path(spark, "export"), single_file)
 
 
+def corrected_spending(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
+    """Export the twelve columns in calendar order, without repeated fetches, repeats per keyword or lost lines."""
+    export = output or scratch_path(spark, "corrected-export")
+    receipts_a = read_spread(spark, data_dir, "receipts_a").dropDuplicates(["file_id"])
+    lines_b = read_spread(spark, data_dir, "receipt_lines_b").dropDuplicates(["file_id", "line_no"])
+    rows = materialize(united_rows(receipts_a, lines_b, read_shared_dictionary(spark, data_dir), SUMMABLE_RULES))
+    write_export(in_export_order(rows, LINE_KEY, chronological=True), export, single_file)
+    return read_export(spark, export, SPENDING)
+
+
 def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ledger of all purchases in true time order, with a running total."""
     return ledger(read_purchases(spark, data_dir))

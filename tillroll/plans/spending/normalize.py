@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mass_a, pieces_a, pieces_b, weighed_kg
+from tillroll.functions.money import discount_flag, shown_cents_a, shown_cost_b
 from tillroll.functions.numbers import finite
 from tillroll.functions.times import date_text, iso_day, iso_instant, time_text, utc_clock
 from tillroll.operators.keywords import Dictionary
@@ -29,6 +30,8 @@ class Rules:
     place_b: str = STORE_B
     currency: str = HOME_CURRENCY
     ex_rate: int = 1
+    # The zone in which store A's instants are shown. Store B prints local times, which stay as they are.
+    time_zone: str = "UTC"
     # One row for every matching keyword, rather than one for the longest.
     every_match: bool = True
     # Keep a store A receipt whose header has no date.
@@ -40,23 +43,28 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+# Under these rules no purchase is left out, shown as free, or repeated for a second keyword.
+SUMMABLE_RULES = Rules(every_match=False, keep_undated=True, missing_discount_is_zero=True)
+
+
+def with_date_and_time(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the texts ``date`` and ``time`` for the instant in ``printed_date``; null where that is not valid."""
+    printed = F.col("printed_date")
+    utc = utc_clock(_checked(iso_instant(printed), printed, rules))
+    clock = F.convert_timezone(F.lit("UTC"), F.lit(rules.time_zone), utc)
+    return rows.withColumns({"date": date_text(clock.cast("date")), "time": time_text(clock)})
 
 
 def store_a_rows(receipts: DataFrame, dictionary: Dictionary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``LINEAGE`` and the twelve columns for each sale, header date and matching keyword."""
     each_date = F.explode_outer if rules.keep_undated else F.explode
-    clock = utc_clock(_checked(iso_instant(F.col("printed_date")), F.col("printed_date"), rules))
-    dated = (
-        receipt_parts(receipts)
-        .withColumn("printed_date", each_date("dates"))
-        .withColumns({"date": date_text(clock.cast("date")), "time": time_text(clock)})
-    )
-    quantity, total, discounted = F.col("quantity"), F.col("total"), F.col("discounted")
+    dated = with_date_and_time(receipt_parts(receipts).withColumn("printed_date", each_date("dates")), rules)
+    quantity, discounted = F.col("quantity"), F.col("discounted")
     measures = {
-        "cost": F.when(discounted, total - F.col("discount_value")).otherwise(total) / 100,
+        "cost": shown_cents_a(F.col("total"), discounted, F.col("discount_value")) / 100,
         "amount_ps": pieces_a(quantity),
         "mass_kg": mass_a(F.col("item_name"), quantity),
-        "discount": F.when(discounted, "yes").otherwise("no"),
+        "discount": discount_flag(discounted),
     }
     lines = sale_lines(dated, ["file_id", "household_id", "date", "time"]).withColumns(measures)
     return _spending_rows(lines, dictionary, rules, rules.place_a)
@@ -64,11 +72,11 @@ def store_a_rows(receipts: DataFrame, dictionary: Dictionary, rules: Rules = DEF
 
 def store_b_rows(lines: DataFrame, dictionary: Dictionary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``LINEAGE`` and the twelve columns for each line and matching keyword. ``price`` is the whole line's amount."""
-    quantity, saving = finite(F.col("quantity")), F.abs(finite(F.col("discount_value")))
+    quantity, saving = finite(F.col("quantity")), F.col("discount_value")
     if rules.missing_discount_is_zero:
-        saving = F.coalesce(saving, F.lit(0.0))
+        saving = F.coalesce(finite(saving), F.lit(0.0))
     measures = {
-        "cost": finite(F.col("price")) - saving,
+        "cost": shown_cost_b(F.col("price"), saving),
         "amount_ps": pieces_b(quantity),
         "mass_kg": weighed_kg(quantity),
         "date": date_text(_checked(iso_day(F.col("date")), F.col("date"), rules)),
@@ -90,12 +98,10 @@ def _checked(parsed: Column, text: Column, rules: Rules) -> Column:
 
 
 def _spending_rows(lines: DataFrame, dictionary: Dictionary, rules: Rules, place: str) -> DataFrame:
-    cost = F.coalesce("cost", F.lit(0.0))
     shared = {
-        "cost": cost,
         "currency": F.lit(rules.currency),
         "ex_rate": F.lit(rules.ex_rate),
-        "amount_pln": cost * rules.ex_rate,
+        "amount_pln": F.col("cost") * rules.ex_rate,
         "place": F.lit(place),
     }
     return dictionary.classify(lines, rules.every_match).withColumns(shared).select(*LINEAGE, *SPENDING_FIELDS)

@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mass_a, pieces_a, pieces_b, weighed_kg
-from tillroll.functions.numbers import finite, to_cents
+from tillroll.functions.money import paid_and_saved, to_cents
+from tillroll.functions.numbers import finite
 from tillroll.functions.times import first_instant, hour_minute, iso_day, month_text, time_text, utc_clock
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.spending.receipts import receipt_parts, sale_lines
 from tillroll.schemas import STORE_A, STORE_B, UNCLASSIFIED
 from tillroll.sinks.tables import StoredTable
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_spread, read_table
 from tillroll.storage.scratch import scratch_path
 
 BOTH_STORES = (STORE_A, STORE_B)
+STORE_TABLES = {STORE_A: "receipts_a", STORE_B: "receipt_lines_b"}
 LINE_KEY = ["place", "file_id", "line_no"]
 UNDATED = "undated"
 
@@ -38,7 +40,7 @@ def purchases_a(receipts: DataFrame) -> DataFrame:
         "place": F.lit(STORE_A),
         "amount_ps": pieces_a(quantity),
         "mass_kg": mass_a(F.col("item_name"), quantity),
-        **_money(F.col("total"), F.col("discount_value")),
+        **paid_and_saved(F.col("total"), F.col("discount_value")),
     }
     return sale_lines(dated, ["file_id", *_UPLOAD, "day", "time"]).withColumns(measures).select(_COLUMNS)
 
@@ -59,17 +61,11 @@ def purchases_b(lines: DataFrame) -> DataFrame:
         "time": hour_minute(F.col("time")),
         "amount_ps": pieces_b(quantity),
         "mass_kg": weighed_kg(quantity),
-        **_money(F.col("gross"), F.col("saving")),
+        **paid_and_saved(F.col("gross"), F.col("saving")),
     }
     return once.withColumns(measures).select(_COLUMNS)
 
 
-def _money(gross: Column, saving: Column) -> dict[str, Column]:
-    """A missing discount saves nothing; a line without an amount costs and saves nothing."""
-    saved = F.when(gross.isNotNull() & saving.isNotNull(), saving).otherwise(0)
-    return {"cents": F.coalesce(gross, F.lit(0)) - saved, "saved_cents": saved}
-
-
 def with_day(lines: DataFrame) -> DataFrame:
     """The lines that have a purchase day."""
     return lines.where(F.col("day").isNotNull())
@@ -96,15 +92,15 @@ def monthly_table(spark: SparkSession, path: str) -> StoredTable:
 
 def read_purchases(spark: SparkSession, data_dir: str, places: Sequence[str] = BOTH_STORES) -> DataFrame:
     """The stores' purchased lines with their upload, without categories."""
-    readers = {STORE_A: (purchases_a, "receipts_a"), STORE_B: (purchases_b, "receipt_lines_b")}
-    stores = [convert(read_table(spark, data_dir, table)) for convert, table in map(readers.get, places)]
+    convert = {STORE_A: purchases_a, STORE_B: purchases_b}
+    stores = [convert[place](read_spread(spark, data_dir, STORE_TABLES[place])) for place in places]
     return reduce(DataFrame.unionByName, stores)
 
 
 def read_item_names(spark: SparkSession, data_dir: str, places: Sequence[str] = BOTH_STORES) -> DataFrame:
     """The non-null ``item_name`` of every source row. Only that field is read."""
-    fields = {STORE_A: ("receipts_a", F.explode("body.sellLine.name")), STORE_B: ("receipt_lines_b", F.col("item_name"))}
-    stores = [read_table(spark, data_dir, table).select(name.alias("item_name")) for table, name in map(fields.get, places)]
+    names = {STORE_A: F.explode("body.sellLine.name").alias("item_name"), STORE_B: F.col("item_name")}
+    stores = [read_table(spark, data_dir, STORE_TABLES[place]).select(names[place]) for place in places]
     return reduce(DataFrame.union, stores).where(F.col("item_name").isNotNull())
 
 
@@ -120,13 +116,16 @@ def read_classified_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_spending_lines(classified: DataFrame, path: str) -> StoredTable:
-    """Write the lines as a table divided by purchase month, in place of whatever the table held."""
+    """Write the lines as a table divided by purchase month, in place of whatever the table held.
+
+    It also keeps each line's printed quantity and upload time, so that the reports can be computed from it.
+    """
     table = monthly_table(classified.sparkSession, path)
-    table.replace(with_month(classified.select(SPENDING_LINE_COLUMNS)))
+    table.replace(with_month(classified.select(*SPENDING_LINE_COLUMNS, "quantity", "uploaded_at")))
     return table
 
 
 def spending_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each purchased line exactly once, with one category, a real date and exact money."""
     path = output or scratch_path(spark, "spending-lines")
-    return store_spending_lines(read_classified_purchases(spark, data_dir), path).read().drop("month")
+    return store_spending_lines(read_classified_purchases(spark, data_dir), path).read().select(SPENDING_LINE_COLUMNS)

@@ -123,7 +123,8 @@ def upsert_replaced_files(
 ) -> DataFrame:
     """Store the early uploads, then merge in the later ones, so that a file uploaded again replaces its old lines."""
     table = CurrentSpending(spark, output or scratch_path(spark, "current-spending"))
-    versions = uploaded_versions(read_table(spark, data_dir, "receipts_a"), read_table(spark, data_dir, "receipt_lines_b"))
+    receipts_a, lines_b = read_table(spark, data_dir, "receipts_a"), read_table(spark, data_dir, "receipt_lines_b")
+    versions = uploaded_versions(receipts_a, lines_b)
     columns = [*LINE_KEY, "household_id", "file_name", "day", "cents", "category"]
     lines = materialize(read_classified_purchases(spark, data_dir).select(*columns, "uploaded_at"))
     early = F.col("uploaded_at") < first_load_before
@@ -139,5 +140,6 @@ def backfill_late_months(
     table = monthly_table(spark, output or scratch_path(spark, "monthly-totals"))
     lines = read_purchases(spark, data_dir).where(F.col("day") < closed_at.date())
     totals = materialize(monthly_totals(lines.withColumn("late", F.col("uploaded_at") >= closed_at), "late"))
-    close_months(table, totals.where(~F.col("late")))
+    if not table.exists():
+        close_months(table, totals.where(~F.col("late")))
     return restate_months(table, totals.where("late"))

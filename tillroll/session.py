@@ -12,6 +12,10 @@ SETTINGS = {
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share most of their stages. This lets them share the compiled code for those too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs about a millisecond per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

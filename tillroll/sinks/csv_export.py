@@ -5,11 +5,9 @@ is complete, so a failed write leaves the previous export as it was. Replaced ex
 ``<export>/previous``.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillroll.storage.files import Files
+from tillroll.storage.files import published
 
 # RFC 4180 quoting, with text written as it is. Empty text and null both give an empty field.
 CSV_OPTIONS = {
@@ -44,10 +42,5 @@ def read_export(spark: SparkSession, export: str, schema: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, export: str) -> None:
-    files = Files(spark, export)
-    draft = f"{export}/_draft-{uuid.uuid4().hex}"
-    writer.options(**CSV_OPTIONS).csv(draft)
-    if files.exists(current_export(export)):
-        number = max(map(int, files.names(f"{export}/previous")), default=0) + 1
-        files.move(current_export(export), f"{export}/previous/{number:06d}")
-    files.move(draft, current_export(export))
+    with published(spark, current_export(export)) as draft:
+        writer.options(**CSV_OPTIONS).csv(draft)

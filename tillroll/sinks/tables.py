@@ -53,6 +53,12 @@ class StoredTable:
         if label not in latest["parts"]:
             self._commit(latest, rows, latest["parts"], self._write(rows, label or f"append-{latest['version']}"))
 
+    def put(self, rows: DataFrame, label: str) -> None:
+        """Store ``rows`` as the part ``label``, in place of an earlier part with that label."""
+        latest = self._latest()
+        kept = {name: path for name, path in latest["parts"].items() if name != label}
+        self._commit(latest, rows, kept, self._write(rows, label))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and failed writes, for a retention job to drop while no job writes."""
         written = [name for name in self._files.names(self.path) if name.startswith("write=")]

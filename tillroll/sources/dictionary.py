@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import TABLES
 from tillroll.sinks.tables import StoredTable
-from tillroll.storage.files import Files
+from tillroll.storage.files import published
 
 ENTRY_COLUMNS = ["entry_no", "category", "type", "keywords"]
-MAX_JSON_ENTRIES = 100_000
+ENTRIES_PER_JSON_FILE = 100_000
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The entries at ``path``. A JSON entry without ``entry_no`` is numbered by its place in the array, from 1.
 
-    A JSON file that does not fit the schema fails the job: going on would label every purchase 'Other'.
+    JSON that does not fit the schema fails the job: going on would label every purchase 'Other'.
     """
     schema = TABLES["category_map"]
     if path.lower().endswith(".json"):
@@ -28,8 +28,13 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_dictionary(entries: DataFrame, path: str) -> None:
-    """Write a new file for people to edit: one JSON array, with an entry on each line."""
-    lines = entries.orderBy("entry_no").select(F.to_json(F.struct(*ENTRY_COLUMNS))).take(MAX_JSON_ENTRIES + 1)
-    if len(lines) > MAX_JSON_ENTRIES:
-        raise ValueError(f"more than {MAX_JSON_ENTRIES} entries do not fit one JSON file; keep them in a table")
-    Files(entries.sparkSession, path).create_text(path, "[\n" + ",\n".join(f"  {line}" for (line,) in lines) + "\n]\n")
+    """Write a folder with one file for people to edit: a JSON array with an entry on each line.
+
+    A dictionary beyond ``ENTRIES_PER_JSON_FILE`` is divided among several such files.
+    """
+    file_no = F.pmod(F.xxhash64("entry_no"), F.lit(entries.count() // ENTRIES_PER_JSON_FILE + 1))
+    line = F.struct("entry_no", F.to_json(F.struct(*ENTRY_COLUMNS)).alias("text"))
+    lines = F.array_join(F.sort_array(F.collect_list(line))["text"], ",\n  ")
+    arrays = entries.groupBy(file_no).agg(F.concat(F.lit("[\n  "), lines, F.lit("\n]")).alias("value"))
+    with published(entries.sparkSession, path) as draft:
+        arrays.select("value").write.option("maxRecordsPerFile", 1).text(draft)

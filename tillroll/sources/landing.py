@@ -52,6 +52,13 @@ class LandingFolder:
             uploads = uploads.unionByName(_as_uploads(self._spark.read.format("binaryFile").load(loose)))
         return spread_if_small(uploads, self._path)
 
+    def bundled_ids(self) -> DataFrame | None:
+        """The ``file_id`` of every upload in a bundle; None if the folder does not exist."""
+        if not self._files.exists(self._path):
+            return None
+        reader = self._spark.read.schema("file_id bigint")
+        return reader.parquet(self._path, recursiveFileLookup=True, pathGlobFilter=_BUNDLES)
+
     def stream(self, archive: str, files_per_batch: int | None = None) -> DataFrame:
         """The uploads as a stream. Spark moves a file to ``archive`` some time after its batch is committed."""
         self._files.make_folder(self._path)

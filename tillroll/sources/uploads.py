@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_blank
 from tillroll.sources import csv_receipts, json_receipts
+from tillroll.storage.scratch import materialize
 
 JSON, CSV = "json", "csv"
 MIME_TYPES = {JSON: "application/json", CSV: "text/csv"}
@@ -56,6 +57,12 @@ def inspect(uploads: DataFrame) -> DataFrame:
     )
 
 
+def inspect_once(uploads: DataFrame) -> DataFrame:
+    """``inspect``, stored for several readers. Only CSV files and rejected ones still need their ``content``."""
+    needed = (F.col("route") == CSV) | F.col("reason").isNotNull()
+    return materialize(inspect(uploads).withColumn("content", F.when(needed, F.col("content"))))
+
+
 def rejected(inspected: DataFrame) -> DataFrame:
     """The unusable receipt files, with their content and reason."""
     return inspected.where(F.col("reason").isNotNull()).drop("header", "body")

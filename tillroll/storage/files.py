@@ -1,6 +1,8 @@
 """The few file operations that jobs need beside Spark's readers and writers. None of them deletes."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isDirectory()
+
     def qualified(self, path: str) -> str:
         """``path`` in the absolute form, with scheme, in which Spark reports it."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -58,3 +63,19 @@ class Files:
         finally:
             stream.close()
         self.move(draft.toString(), path)
+
+
+@contextmanager
+def published(spark: SparkSession, target: str) -> Iterator[str]:
+    """A hidden path to write a folder to, which becomes ``target`` only if the block ends without an error.
+
+    Whatever was at ``target`` is kept, under a running number, in the folder ``previous`` beside it.
+    """
+    files = Files(spark, target)
+    parent = files.qualified(target).rpartition("/")[0]
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    if files.exists(target):
+        number = max(map(int, files.names(f"{parent}/previous")), default=0) + 1
+        files.move(target, f"{parent}/previous/{number:06d}")
+    files.move(draft, target)

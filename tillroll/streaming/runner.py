@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.schemas import TABLES
-from tillroll.sinks.tables import KeyedTable
+from tillroll.sinks.tables import KeyedTable, StoredTable
 from tillroll.sources.landing import stream_options
 from tillroll.sources.tables import read_table, table_path
-from tillroll.storage.files import Files
+from tillroll.storage.files import Files, published
 
-DELIVERIES = 3
-FILES_PER_DELIVERY = 4
+MIN_BATCHES = 3
+MIN_FILES_PER_BATCH = 4
+MAX_FILES_PER_BATCH = 5_000
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
@@ -25,7 +26,9 @@ _STATE_SETTINGS = {
 # A mounted file system renames atomically and Hadoop keeps checksums for it already. Spark's defaults would start
 # some twenty helper processes there for every file of state.
 _MOUNTED_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -36,22 +39,25 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, output: str) -> DataFrame:
-    """A whole input table as a stream of ``DELIVERIES`` batches, to bring a new job up to date with history.
+    """A whole input table as a stream of several batches, to bring a new job up to date with history.
 
-    A table of many files is read where it lies. One of too few is first copied, once, into the output folder.
+    A folder is read where it lies, so later runs pick up the files added to it. A stream cannot watch a single
+    file, so such a table is first divided, once, into a folder below ``output``.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     files = len(rows.inputFiles())
-    if files < DELIVERIES:
-        folder, files = f"{output}/deliveries/{table}", DELIVERIES * FILES_PER_DELIVERY
-        copy_once(rows.repartition(files), folder)
-    return read_stream(spark, folder, table, math.ceil(files / DELIVERIES))
+    if not Files(spark, folder).is_folder(folder):
+        folder = f"{output}/deliveries/{table}"
+        files = MIN_BATCHES * max(rows.rdd.getNumPartitions(), MIN_FILES_PER_BATCH)
+        if not Files(spark, folder).exists(folder):
+            with published(spark, folder) as draft:
+                rows.repartition(files).write.parquet(draft)
+    return read_stream(spark, folder, table, batch_size(files))
 
 
-def copy_once(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to ``folder``, unless an earlier run has completed that."""
-    if not Files(rows.sparkSession, folder).exists(f"{folder}/_SUCCESS"):
-        rows.write.mode("append").parquet(folder)
+def batch_size(waiting_files: int) -> int:
+    """How many files of a backlog one batch takes. A failure repeats one batch, so none takes it all."""
+    return max(1, min(math.ceil(waiting_files / MIN_BATCHES), MAX_FILES_PER_BATCH))
 
 
 def run_available(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -63,10 +69,11 @@ def run_available(stream: DataFrame, output: str, handle: Callable[[DataFrame, i
 
 
 def append_available(stream: DataFrame, output: str) -> DataFrame:
-    """Append the rows of each waiting batch to the Parquet table ``<output>/table`` exactly once, and return it."""
-    spark, table = stream.sparkSession, f"{output}/table"
-    _run(spark, stream.writeStream.format("parquet").option("path", table), output)
-    return spark.read.schema(stream.schema).parquet(table)
+    """Append the rows of each waiting batch to ``<output>/table`` exactly once, and return that table."""
+    table = StoredTable(stream.sparkSession, f"{output}/table")
+    # A repeated batch is written again, not skipped: Spark saves its state only while its rows are read.
+    run_available(stream, output, lambda rows, batch_no: table.put(rows, f"batch-{batch_no:06d}"))
+    return table.read() if table.exists() else stream.sparkSession.createDataFrame([], stream.schema)
 
 
 def upsert_available(stream: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:

@@ -44,7 +44,9 @@ def keep_budget_alerts(receipts_a: DataFrame, lines_b: DataFrame, households: Da
         .agg(by_day.alias("by_day"))
         .join(households.where(F.col("budget_cents").isNotNull()), "household_id")
     )
-    running = F.transform("by_day", lambda cents, index: F.when(cents.isNotNull(), array_total(F.slice("by_day", 1, index + 1))))
+    running = F.transform(
+        "by_day", lambda cents, index: F.when(cents.isNotNull(), array_total(F.slice("by_day", 1, index + 1)))
+    )
     over_budget = F.transform("running", lambda total: total > F.col("budget_cents"))
     days_before = (F.nullif(F.array_position(over_budget, True), F.lit(0)) - 1).cast("int")
     alerts = months.withColumn("running", running).select(
@@ -59,7 +61,11 @@ def keep_budget_alerts(receipts_a: DataFrame, lines_b: DataFrame, households: Da
 
 
 def keep_distinct_receipts(receipts_a: DataFrame, output: str) -> DataFrame:
-    """Append each household's store A receipts when they are first seen. The state holds only their digests."""
+    """Append each household's store A receipts when they are first seen. The state holds digests, not receipts.
+
+    Unlike ``dropDuplicates``, an aggregation merges the copies in each task before the shuffle, so a receipt that
+    arrives very often does not overload one task. A receipt is new while it has been seen in one batch only.
+    """
     receipts = receipts_a.select(
         "household_id",
         "file_id",
@@ -67,8 +73,13 @@ def keep_distinct_receipts(receipts_a: DataFrame, output: str) -> DataFrame:
         F.coalesce(F.array_size(F.array_compact("body.sellLine")), F.lit(0)).cast("bigint").alias("sell_lines"),
         array_total(F.col("body.sellLine.total")).alias("gross_cents"),
         fingerprint("header", "body").alias("content"),
+        F.current_timestamp().alias("batch_time"),
+    )
+    summary = ["first_date", "sell_lines", "gross_cents"]
+    seen = receipts.groupBy("household_id", "content", *summary).agg(
+        F.min("file_id").alias("file_id"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-    return append_available(receipts.dropDuplicates(["household_id", "content"]).drop("content"), output)
+    return append_available(seen.where("is_new").select("household_id", "file_id", *summary), output)
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

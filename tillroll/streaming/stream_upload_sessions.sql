@@ -1,6 +1,8 @@
 -- uses: route_files
 WITH marked AS (
-    SELECT *, uploaded_at > lag(uploaded_at) OVER (PARTITION BY household_id ORDER BY uploaded_at) + INTERVAL 30 MINUTE AS starts
+    SELECT
+        *, lag(uploaded_at) OVER (PARTITION BY household_id ORDER BY uploaded_at) + INTERVAL 30 MINUTE
+            < uploaded_at AS starts
     FROM landing_files
     JOIN route_files USING (file_id, household_id)
 )

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.keywords import Dictionary
 from tillroll.operators.sessions import time_slot, with_session
+from tillroll.plans.intake.files import deliver
 from tillroll.plans.intake.ingest import SpendingStore
 from tillroll.plans.intake.monitoring import run_window
 from tillroll.plans.spending.normalize import DEFAULT_RULES, Rules
 from tillroll.schemas import SPENDING
 from tillroll.sources.dictionary import read_dictionary
 from tillroll.sources.landing import LandingFolder
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import read_spread, table_path
 from tillroll.sources.uploads import is_receipt_file, with_route
 from tillroll.storage.scratch import scratch_path
-from tillroll.streaming.runner import DELIVERIES, FILES_PER_DELIVERY, copy_once, replay, run_available, upsert_available
+from tillroll.streaming.runner import batch_size, replay, run_available, upsert_available
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -31,7 +32,7 @@ def keep_spending_table(
 ) -> DataFrame:
     """Append the spending rows of every newly landed file exactly once, and return the whole table.
 
-    Unusable files go to ``<output>/quarantine``, and landed files to ``<output>/archive`` after their rows are committed.
+    Unusable files go to ``<output>/quarantine``; landed files go to ``<output>/archive`` once their rows are committed.
     """
     store, keywords = SpendingStore(spark, output), Dictionary(read_dictionary(spark, dictionary))
     uploads = LandingFolder(spark, landing).stream(f"{output}/archive", files_per_batch)
@@ -46,7 +47,11 @@ def keep_run_summary(uploads: DataFrame, output: str) -> DataFrame:
     totals = (
         with_route(uploads)
         .groupBy(run_window(), "route")
-        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"), F.max("size_bytes").alias("largest_bytes"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.max("size_bytes").alias("largest_bytes"),
+        )
     )
     summary = totals.select(F.col("window.start").alias("window_start"), *totals.drop("window").columns)
     return upsert_available(summary, output, ["window_start", "route"])
@@ -84,11 +89,10 @@ def keep_upload_sessions(uploads: DataFrame, output: str, gap: timedelta = SESSI
 def stream_ingest_receipts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pick up the uploaded receipt files delivery by delivery, and append their spending rows exactly once."""
     output = output or scratch_path(spark, "stream-ingest")
-    files = read_table(spark, data_dir, "landing_files")
-    bundles = max(len(files.inputFiles()), DELIVERIES * FILES_PER_DELIVERY)
-    copy_once(files if len(files.inputFiles()) == bundles else files.repartition(bundles), f"{output}/landing")
-    dictionary = table_path(data_dir, "category_map")
-    return keep_spending_table(spark, f"{output}/landing", dictionary, output, files_per_batch=-(-bundles // DELIVERIES))
+    landing, dictionary = f"{output}/landing", table_path(data_dir, "category_map")
+    deliver(read_spread(spark, data_dir, "landing_files"), landing, f"{output}/archive")
+    files_per_batch = batch_size(len(LandingFolder(spark, landing).listing()))
+    return keep_spending_table(spark, landing, dictionary, output, files_per_batch=files_per_batch)
 
 
 def stream_run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
