@@ -1,6 +1,5 @@
 """Jobs on uploaded files: where each goes, what it holds, and which ones cannot be used."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ def deliver(files: DataFrame, landing: str, archive: str | None = None) -> None:
         if new_ids.isEmpty():
             return
         due = lookup_join(due, new_ids, ["file_id"], "_files").drop("_files")
-    with published(spark, f"{landing}/delivery-{uuid.uuid4().hex}") as draft:
+    with published(spark, LandingFolder(spark, landing).new_delivery()) as draft:
         due.write.partitionBy("route").parquet(draft)
 
 

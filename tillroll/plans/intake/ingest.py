@@ -28,7 +28,7 @@ from tillroll.sinks.sheet import Sheet
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources import uploads
 from tillroll.sources.dictionary import read_dictionary
-from tillroll.sources.landing import LandingFolder
+from tillroll.sources.landing import LandedFile, LandingFolder
 from tillroll.sources.tables import read_spread, table_path
 from tillroll.storage.files import Files
 from tillroll.storage.scratch import scratch_path
@@ -69,16 +69,16 @@ class RunLog:
         self._files = Files(spark, folder)
         self._folder = folder
 
-    def open_run(self, landed: dict[str, int]) -> tuple[str, dict[str, int]] | None:
+    def open_run(self, landed: set[LandedFile]) -> tuple[str, set[LandedFile]] | None:
         """Label and files of the unfinished run, else of a new run over ``landed``; None if there is no work."""
         names = self._files.names(self._folder)
         label = f"run-{sum(name.endswith('.done') for name in names) + 1:06d}"
         claim = f"{self._folder}/{label}.json"
         if f"{label}.json" in names:
-            return label, json.loads(self._files.read_text(claim))
+            return label, set(map(LandedFile._make, json.loads(self._files.read_text(claim))))
         if not landed:
             return None
-        self._files.create_text(claim, json.dumps(landed))
+        self._files.create_text(claim, json.dumps(sorted(landed)))
         return label, landed
 
     def close_run(self, label: str) -> None:
@@ -110,19 +110,16 @@ def ingest_receipts(
         return spark.createDataFrame([], SPENDING)
     label, claimed = run
 
-    def still_there(listing: dict[str, int]) -> list[str]:
-        """A file that was overwritten since it was claimed is a new upload, and belongs to a later run."""
-        return [path for path, modified in claimed.items() if listing.get(path) == modified]
-
     log.info("%s takes %d files", label, len(claimed))
-    store.add(folder.read(still_there(landed)), Dictionary(read_dictionary(spark, dictionary)), label, rules)
+    # A file that was overwritten since it was claimed is a new upload, and belongs to a later run.
+    store.add(folder.read(claimed & landed), Dictionary(read_dictionary(spark, dictionary)), label, rules)
     has_results = label in store.spending.parts()
     if has_results:
         rows = store.spending.read([label])
         write_export(in_export_order(rows, LINE_KEY, chronological), f"{output}/export", single_file)
         if sheet:
             Sheet(spark, sheet).append(rows, APPEND_ORDER, f"{Files(spark, output).qualified(output)}/{label}")
-    folder.archive(still_there(folder.listing()), f"{output}/archive/{label}")
+    folder.archive(claimed & folder.listing(), f"{output}/archive/{label}")
     runs.close_run(label)
     return read_export(spark, f"{output}/export", SPENDING) if has_results else spark.createDataFrame([], SPENDING)
 

@@ -12,6 +12,8 @@ _CODE_FENCE = "```"
 _NUMBERS = [name for name, kind in CSV_FIELDS.items() if kind == "double"]
 # Fields are read as text, so Spark marks a line as corrupt only for having another number of them.
 _TEXT_FIELDS = ddl(dict.fromkeys([*CSV_FIELDS, "_corrupt"], "string"))
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+_PARSER_FIELDS = 20_480
 
 
 def problem(content: Column) -> Column:
@@ -71,8 +73,12 @@ def _number_lines(carried: list[str], files: DataFrame, lines: Column) -> DataFr
 
 
 def _split_fields(separator: str) -> Column:
+    """The fields of ``_line``. Surplus ones are dropped anyway, so a line that might have too many loses them first."""
+    line, field = F.col("_line"), f'(?:"[^"]*+")*+[^{separator}]*+'
+    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:{field}{separator}){{{len(CSV_FIELDS)}}}).*", "$1")
     options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": "_corrupt"}
-    return F.from_csv("_line", _TEXT_FIELDS, options)
+    readable = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(without_surplus)
+    return F.from_csv(readable, _TEXT_FIELDS, options)
 
 
 def _typed(lines: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ Other files, and names that start with a dot or an underscore, are left alone.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,36 +23,53 @@ from pyspark.sql import functions as F
 from tillroll.schemas import TABLES
 from tillroll.sources.tables import spread_if_small
 from tillroll.sources.uploads import CSV, JSON, MIME_TYPES
-from tillroll.storage.files import Files
+from tillroll.storage.files import Files, published
 
 _LOOSE = "*.[jJ][sS][oO][nN],*.[cC][sS][vV]"
 _BUNDLES = "*.parquet"
+_DELIVERY = "delivery-"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _MOVES_AT_ONCE = 16
 
 
+class LandedFile(NamedTuple):
+    """One state of a file. If the file is overwritten, it is listed as another."""
+
+    path: str
+    modified_millis: int
+    size: int
+
+
 class LandingFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._files = Files(spark, path)
         self._path = self._files.qualified(path)
 
-    def listing(self) -> dict[str, int]:
-        """The path of every loose receipt and bundle, with its modification time. No content is read."""
+    def new_delivery(self) -> str:
+        """A subfolder that has never been used, for files that land together."""
+        return f"{self._path}/{_DELIVERY}{uuid.uuid4().hex}"
+
+    def listing(self) -> set[LandedFile]:
+        """Every loose receipt and bundle. No content is read."""
         if not self._files.exists(self._path):
-            return {}
+            return set()
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = reader.load(self._path, pathGlobFilter=f"{{{_LOOSE},{_BUNDLES}}}")
-        return dict(found.select("path", F.unix_millis("modificationTime")).collect())
+        filled = set(map(LandedFile._make, found.select("path", F.unix_millis("modificationTime"), "length").collect()))
+        # Spark lists a file of no bytes, but gives no row for it.
+        empty = {unquote(uri.replace(":///", ":/", 1)) for uri in found.inputFiles()} - {file.path for file in filled}
+        return filled | {LandedFile(path, self._files.modified_millis(path), 0) for path in empty}
 
-    def read(self, paths: Sequence[str]) -> DataFrame:
+    def read(self, files: Collection[LandedFile]) -> DataFrame:
         """The uploads in the listed files."""
-        literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
-        bundles = [path for path in literal if path.endswith(".parquet")]
-        loose = [path for path in literal if not path.endswith(".parquet")]
+        literal = sorted(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file.path) for file in files if file.size)
+        bundles = [path for path in literal if _is_bundle(path)]
         uploads = self._spark.read.schema(TABLES["landing_files"]).parquet(*bundles)
-        if loose:
+        if loose := [path for path in literal if not _is_bundle(path)]:
             uploads = uploads.unionByName(_as_uploads(self._spark.read.format("binaryFile").load(loose)))
+        if (empty := self._empty_uploads(files)) is not None:
+            uploads = uploads.unionByName(empty)
         return spread_if_small(uploads, self._path)
 
     def bundled_ids(self) -> DataFrame | None:
@@ -60,28 +80,52 @@ class LandingFolder:
         return reader.parquet(self._path, recursiveFileLookup=True, pathGlobFilter=_BUNDLES)
 
     def stream(self, archive: str, files_per_batch: int | None = None) -> DataFrame:
-        """The uploads as a stream. Spark moves a file to ``archive`` some time after its batch is committed."""
+        """The uploads that have landed, as a stream. A file goes to ``archive`` some time after its batch is committed.
+
+        Spark knows a streamed file by its path alone and would skip one that lands again under its name. So the
+        stream watches only deliveries, and files that lie outside any are first gathered into a new one.
+        """
         self._files.make_folder(self._path)
+        self._gather([file for file in self.listing() if not file.path.startswith(f"{self._path}/{_DELIVERY}")])
         options = {
             "recursiveFileLookup": True,
             "cleanSource": "archive",
             "sourceArchiveDir": archive,
             **stream_options(files_per_batch),
         }
-        source = self._spark.readStream
-        bundles = source.load(self._path, "parquet", TABLES["landing_files"], pathGlobFilter=_BUNDLES, **options)
-        source = self._spark.readStream
-        loose = source.load(self._path, "binaryFile", _BINARY_FILE, pathGlobFilter=f"{{{_LOOSE}}}", **options)
-        return bundles.unionByName(_as_uploads(loose))
 
-    def archive(self, paths: Sequence[str], archive: str) -> None:
+        def watch(file_format: str, schema: str, names: str) -> DataFrame:
+            source = self._spark.readStream.options(pathGlobFilter=f"{{{names}}}", **options)
+            return source.load(f"{self._path}/{_DELIVERY}*", file_format, schema)
+
+        bundles = watch("parquet", TABLES["landing_files"], _BUNDLES)
+        return bundles.unionByName(_as_uploads(watch("binaryFile", _BINARY_FILE, _LOOSE)))
+
+    def archive(self, files: Collection[LandedFile], archive: str) -> None:
         """Move the listed files to the same relative paths below ``archive``."""
+        self._move(files, archive)
+
+    def _gather(self, files: Collection[LandedFile]) -> None:
+        if (empty := self._empty_uploads(files)) is not None:
+            with published(self._spark, self.new_delivery()) as draft:
+                empty.coalesce(1).write.parquet(draft)
+        self._move(files, self.new_delivery())
 
-        def move(path: str) -> None:
-            self._files.move(path, archive + path.removeprefix(self._path))
+    def _move(self, files: Collection[LandedFile], folder: str) -> None:
+        def move(file: LandedFile) -> None:
+            self._files.move(file.path, folder + file.path.removeprefix(self._path))
 
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, paths))
+            list(pool.map(move, files))
+
+    def _empty_uploads(self, files: Collection[LandedFile]) -> DataFrame | None:
+        """The loose files of no bytes, described from the listing so that they reach the quarantine."""
+        empty = [file for file in files if not file.size and not _is_bundle(file.path)]
+        if not empty:
+            return None
+        listed = self._spark.createDataFrame(empty, "path string, modified_millis bigint, size bigint")
+        described = {"modificationTime": F.timestamp_millis("modified_millis"), "content": F.lit("")}
+        return _as_uploads(listed.withColumns(described))
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, object]:
@@ -89,6 +133,10 @@ def stream_options(files_per_batch: int | None) -> dict[str, object]:
     return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
+def _is_bundle(path: str) -> bool:
+    return path.endswith(".parquet")
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
     """Describe loose files like bundled uploads. A file that lands again under its name gets a new id."""
     path = F.col("path")

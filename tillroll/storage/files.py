@@ -28,6 +28,9 @@ class Files:
         """Bytes in a file or below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified_millis(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without those that start with a dot; none if it is missing."""
         if not self.exists(folder):
