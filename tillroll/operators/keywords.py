@@ -59,35 +59,49 @@ class Dictionary:
 
     def with_matches(self, rows: DataFrame) -> DataFrame:
         """Add ``matches``: an array of the matching ``keyword_rows``, best first; empty if there are none."""
-        if self._inline is None:
-            return self._join_matches(rows)
-        keywords = constant([record for _, record in self._inline], ArrayType(self._keywords.schema))
-        ranks = _matching_ranks(F.lower("item_name"), [needle for needle, _ in self._inline])
-        columns = rows.columns
-        if self._expected_names is not None:
-            rows = rows.join(F.broadcast(_frequent_names(self._expected_names, ranks)), "item_name", "left")
-            ranks = F.coalesce("_ranks", ranks)
-        return rows.select(*columns, F.transform(ranks, lambda rank: F.get(keywords, rank)).alias("matches"))
+        matches = F.transform("_found", self._keyword)
+        return self._search(rows).withColumn("matches", matches).drop("_found")
+
+    def with_each_match(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``match``, best first, with ``match_no`` from 0. Both are null without any."""
+        return self._exploded(rows, F.col("_found"))
 
     def with_best_match(self, rows: DataFrame) -> DataFrame:
         """Add ``match``: the best of the matches, or null."""
         # A generator keeps later filters from being pushed down, where they would match each name again.
-        return self.with_matches(rows).withColumn("match", F.explode_outer(F.slice("matches", 1, 1))).drop("matches")
+        return self._exploded(rows, F.slice("_found", 1, 1)).drop("match_no")
 
     def classify(self, rows: DataFrame, every_match: bool = False) -> DataFrame:
         """Add ``category`` and ``type`` from the best match; with ``every_match``, repeat the row for each match."""
-        if every_match:
-            matched = self.with_matches(rows).withColumn("match", F.explode_outer("matches"))
-        else:
-            matched = self.with_best_match(rows)
-        return matched.withColumns(labels(F.col("match"))).drop("matches", "match")
+        matched = self.with_each_match(rows) if every_match else self.with_best_match(rows)
+        return matched.withColumns(labels(F.col("match"))).drop("match_no", "match")
 
     def unmatched(self, rows: DataFrame) -> DataFrame:
         """The rows with a non-null name that no keyword matches."""
         named = rows.where(F.col("item_name").isNotNull())
         return self.with_best_match(named).where(F.col("match").isNull()).drop("match")
 
-    def _join_matches(self, rows: DataFrame) -> DataFrame:
+    def _exploded(self, rows: DataFrame, found: Column) -> DataFrame:
+        each = self._search(rows).select(*rows.columns, F.posexplode_outer(found).alias("match_no", "match"))
+        return each.withColumn("match", self._keyword(F.col("match")))
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Add ``_found``, with an element for each match: its rank in an inline dictionary, else its whole row."""
+        if self._inline is None:
+            return self._search_by_join(rows)
+        ranks = _matching_ranks(F.lower("item_name"), [needle for needle, _ in self._inline])
+        if self._expected_names is None:
+            return rows.withColumn("_found", ranks)
+        prepared = rows.join(F.broadcast(_frequent_names(self._expected_names, ranks)), "item_name", "left")
+        return prepared.select(*rows.columns, F.coalesce("_ranks", ranks).alias("_found"))
+
+    def _keyword(self, found: Column) -> Column:
+        """The keyword's row for an element of ``_found``."""
+        if self._inline is None:
+            return found
+        return F.get(constant([row for _, row in self._inline], ArrayType(self._keywords.schema)), found)
+
+    def _search_by_join(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("this dictionary is too large to apply to a stream; classify inside foreachBatch")
         names = rows.groupBy("item_name").agg(F.count("*").alias("_rows"))
@@ -96,9 +110,9 @@ class Dictionary:
         found = (
             join_keywords(names.select("item_name"), self._keywords)
             .groupBy("item_name")
-            .agg(F.sort_array(F.collect_list(ranked))["match"].alias("matches"))
+            .agg(F.sort_array(F.collect_list(ranked))["match"].alias("_found"))
         )
-        by_name = names.join(found, "item_name", "left").withColumn("matches", F.coalesce("matches", F.array()))
+        by_name = names.join(found, "item_name", "left").withColumn("_found", F.coalesce("_found", F.array()))
         return lookup_join(rows, by_name, ["item_name"], "_rows").drop("_rows")
 
 

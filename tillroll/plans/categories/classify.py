@@ -13,8 +13,7 @@ def all_matches(names: DataFrame, dictionary: Dictionary) -> DataFrame:
     """For each distinct ``item_name``, one row per matching keyword, best first; one row of 'Other' without any."""
     match = F.col("match")
     return (
-        dictionary.with_matches(names.select("item_name").distinct())
-        .select("item_name", F.posexplode_outer("matches").alias("match_no", "match"))
+        dictionary.with_each_match(names.select("item_name").distinct())
         .withColumns({"entry_no": match["entry_no"], "keyword": match["keyword"], **labels(match)})
         .drop("match")
     )

@@ -41,15 +41,15 @@ def conflicting_entries(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
 def usage_by_keyword(lines: DataFrame, entries: DataFrame, expected_names: DataFrame | None = None) -> DataFrame:
     """For every keyword: the lines, names and households that it matches, and the lines that it wins."""
     key = ["entry_no", "keyword_no"]
-    matched = Dictionary(entries, expected_names).with_matches(lines.select("household_id", "item_name"))
+    matched = Dictionary(entries, expected_names).with_each_match(lines.select("household_id", "item_name"))
     usage = (
-        matched.select("household_id", "item_name", F.posexplode("matches").alias("standing", "match"))
+        matched.where(F.col("match_no").isNotNull())
         .groupBy("match.entry_no", "match.keyword_no")
         .agg(
             F.count("*").alias("matched_lines"),
             F.count_distinct("item_name").alias("matched_names"),
             F.count_distinct("household_id").alias("households"),
-            F.count_if(F.col("standing") == 0).alias("won_lines"),
+            F.count_if(F.col("match_no") == 0).alias("won_lines"),
         )
     )
     return keyword_rows(entries).select(*key, "keyword").join(usage, key, "left").fillna(0)
@@ -57,10 +57,9 @@ def usage_by_keyword(lines: DataFrame, entries: DataFrame, expected_names: DataF
 
 def overstatement(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per store and category, spending with each line counted once against once per matching keyword."""
-    matched = dictionary.with_matches(totals_by_name(lines, "place"))
-    wins = F.coalesce("standing", F.lit(0)) == 0
+    wins = F.coalesce("match_no", F.lit(0)) == 0
     return (
-        matched.select("*", F.posexplode_outer("matches").alias("standing", "match"))
+        dictionary.with_each_match(totals_by_name(lines, "place"))
         .groupBy("place", labels(F.col("match"))["category"].alias("category"))
         .agg(
             F.sum(F.when(wins, F.col("lines")).otherwise(0)).alias("rows_once"),

@@ -1,4 +1,7 @@
-"""Jobs on uploaded files: where each goes, what it holds, and which ones cannot be used."""
+"""Jobs on uploaded files: where each goes, what it holds, and which ones cannot be used.
+
+The jobs that read file content also take, as ``data_dir``, a plain folder of JSON and CSV receipts.
+"""
 
 from functools import reduce
 
@@ -9,8 +12,8 @@ from tillroll.operators.joins import lookup_join
 from tillroll.plans.spending.receipts import printed_dates
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources import csv_receipts, uploads
-from tillroll.sources.landing import LandingFolder
-from tillroll.sources.tables import read_spread, read_table
+from tillroll.sources.landing import LandingFolder, read_uploads
+from tillroll.sources.tables import read_table
 from tillroll.storage.files import published
 from tillroll.storage.scratch import materialize, scratch_path
 
@@ -74,7 +77,7 @@ def recover_from(quarantine: StoredTable, recovered: StoredTable) -> None:
 
 
 def read_inspected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.inspect(read_spread(spark, data_dir, "landing_files"))
+    return uploads.inspect(read_uploads(spark, data_dir))
 
 
 def route_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from tillroll.plans.spending.normalize import united_rows
 from tillroll.plans.spending.purchases import read_shared_dictionary
 from tillroll.plans.spending.receipts import printed_dates
 from tillroll.schemas import STORE_A, STORE_B
-from tillroll.sources.tables import read_spread
+from tillroll.sources.landing import read_uploads
 from tillroll.sources.uploads import (
     CSV,
     JSON,
@@ -102,4 +102,4 @@ def upload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each uploaded file adds to the spending table, or why it adds nothing."""
     dictionary = read_shared_dictionary(spark, data_dir, places=())
-    return file_outcomes(read_spread(spark, data_dir, "landing_files"), dictionary)
+    return file_outcomes(read_uploads(spark, data_dir), dictionary)

@@ -16,6 +16,12 @@ MIN_SIMILARITY = 0.7
 # A pair is missed with probability (1 - s^4)^20: 0.4% at a similarity s of 0.7, and 0.003% at 0.8.
 BANDS = 20
 HASHES_PER_BAND = 4
+# With all bands in one row, the aggregation's generated code is too long for the JVM to compile.
+_BANDS_PER_ROW = 5
+
+_SCAN = ["household_id", "file_id"]
+# Items, and whole scans, are compared by the two halves of a 128-bit hash.
+_HALVES = ["high", "low"]
 
 
 def rescanned_receipts(lines: DataFrame) -> DataFrame:
@@ -23,31 +29,22 @@ def rescanned_receipts(lines: DataFrame) -> DataFrame:
 
     Identical scans are merged before the search, which therefore does not slow down when one is copied often.
     """
-    scan = ["household_id", "file_id"]
-    items = materialize(
-        lines.where(F.col("item_name").isNotNull() & F.col("price").isNotNull())
-        .select(*scan, F.lower("item_name").alias("name"), "price")
-        .distinct()
-    )
-    hashed = items.withColumn("item", F.xxhash64("name", "price"))
-    minimums = [F.expr(f"min(xxhash64(item, {seed}))") for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = F.array(*(F.xxhash64(*minimums[band::BANDS]) for band in range(BANDS)))
-    content = F.struct(F.bit_xor("item").alias("high"), F.bit_xor(F.xxhash64("price", "name")).alias("low"))
+    item = [F.xxhash64(F.lit(half), F.lower("item_name"), "price").alias(half) for half in _HALVES]
+    listed = lines.where(F.col("item_name").isNotNull() & F.col("price").isNotNull()).select(*_SCAN, *item)
+    items = materialize(listed.distinct())
+    content = F.struct(*(F.bit_xor(half).alias(half) for half in _HALVES))
     scans = materialize(
-        hashed.groupBy(scan)
-        .agg(F.count("*").alias("size"), content.alias("content"), bands.alias("bands"))
-        .where(F.col("size") >= MIN_ITEMS)
+        items.groupBy(_SCAN).agg(F.count("*").alias("size"), content.alias("content")).where(F.col("size") >= MIN_ITEMS)
     )
-    kinds = materialize(
-        scans.groupBy("household_id", "content", "size", "bands").agg(
-            F.min("file_id").alias("file_id"), F.count("*").alias("copies")
-        )
+    kinds = scans.groupBy("household_id", "content", "size").agg(
+        F.min("file_id").alias("file_id"), F.count("*").alias("copies")
     )
+    signed = materialize(kinds.join(_signatures(listed), _SCAN))
 
     identical = kinds.where(F.col("copies") > 1).select(
         "household_id", "content", F.col("content").alias("other_content"), F.lit(1.0).alias("similarity")
     )
-    links = materialize(_verified(_candidates(kinds), items).unionByName(identical))
+    links = materialize(_verified(_candidates(signed), items).unionByName(identical))
 
     files = scans.select("household_id", "content", "file_id")
     other_files = files.toDF("household_id", "other_content", "other_file_id")
@@ -65,9 +62,21 @@ def rescanned_receipts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(kinds: DataFrame) -> DataFrame:
+def _signatures(listed: DataFrame) -> DataFrame:
+    """The ``bands`` of each scan, spread over a few rows. Repeated items do not change a minimum."""
+    minimums = [F.min(F.xxhash64("item", F.lit(seed))) for seed in range(_BANDS_PER_ROW * HASHES_PER_BAND)]
+    bands = F.array(*(F.xxhash64(*minimums[band::_BANDS_PER_ROW]) for band in range(_BANDS_PER_ROW)))
+    return (
+        listed.withColumn("row_no", F.explode(F.sequence(F.lit(1), F.lit(BANDS // _BANDS_PER_ROW))))
+        .withColumn("item", F.xxhash64("high", "row_no"))
+        .groupBy(*_SCAN, "row_no")
+        .agg(bands.alias("bands"))
+    )
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
     """Pairs of different scans that share a band and whose sizes allow the similarity."""
-    banded = kinds.select("household_id", F.explode("bands").alias("band"), "file_id", "size", "content")
+    banded = signed.select("household_id", F.explode("bands").alias("band"), "file_id", "size", "content")
     others = banded.toDF("household_id", "band", "other_file_id", "other_size", "other_content")
     sizes_fit = F.least("size", "other_size") / F.greatest("size", "other_size") >= MIN_SIMILARITY
     return (
@@ -82,8 +91,8 @@ def _verified(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """The candidates whose exact similarity is high enough."""
     shared = F.count("*")
     return (
-        items.join(candidates, ["household_id", "file_id"])
-        .join(items.withColumnRenamed("file_id", "other_file_id"), ["household_id", "other_file_id", "name", "price"])
+        items.join(candidates, _SCAN)
+        .join(items.withColumnRenamed("file_id", "other_file_id"), ["household_id", "other_file_id", *_HALVES])
         .groupBy(candidates.columns)
         .agg((shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)

@@ -7,7 +7,7 @@ is complete, so a failed write leaves the previous export as it was. Replaced ex
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillroll.storage.files import published
+from tillroll.storage.files import WITHOUT_CHECKSUM_FILES, published
 
 # RFC 4180 quoting, with text written as it is. Empty text and null both give an empty field.
 CSV_OPTIONS = {
@@ -17,6 +17,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A draft stays hidden until it is complete, so each task may put its own files in place. By default one thread
+# would move all of them, one by one, at the end.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 def current_export(export: str) -> str:
@@ -43,4 +46,4 @@ def read_export(spark: SparkSession, export: str, schema: str) -> DataFrame:
 
 def _publish(spark: SparkSession, writer: DataFrameWriter, export: str) -> None:
     with published(spark, current_export(export)) as draft:
-        writer.options(**CSV_OPTIONS).csv(draft)
+        writer.options(**CSV_OPTIONS, **WITHOUT_CHECKSUM_FILES, **_TASKS_COMMIT).csv(draft)

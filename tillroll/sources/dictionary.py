@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import TABLES
 from tillroll.sinks.tables import StoredTable
-from tillroll.storage.files import published
+from tillroll.storage.files import WITHOUT_CHECKSUM_FILES, published
 
 ENTRY_COLUMNS = ["entry_no", "category", "type", "keywords"]
 ENTRIES_PER_JSON_FILE = 100_000
@@ -37,4 +37,4 @@ def write_json_dictionary(entries: DataFrame, path: str) -> None:
     lines = F.array_join(F.sort_array(F.collect_list(line))["text"], ",\n  ")
     arrays = entries.groupBy(file_no).agg(F.concat(F.lit("[\n  "), lines, F.lit("\n]")).alias("value"))
     with published(entries.sparkSession, path) as draft:
-        arrays.select("value").write.option("maxRecordsPerFile", 1).text(draft)
+        arrays.select("value").write.options(maxRecordsPerFile=1, **WITHOUT_CHECKSUM_FILES).text(draft)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import TABLES
-from tillroll.sources.tables import spread_if_small
+from tillroll.sources.tables import read_spread, spread_if_small, table_path
 from tillroll.sources.uploads import CSV, JSON, MIME_TYPES
 from tillroll.storage.files import Files, published
 
@@ -128,6 +128,15 @@ class LandingFolder:
         return _as_uploads(listed.withColumns(described))
 
 
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``landing_files`` of a folder of input tables; of any other folder, the receipt files in it."""
+    files = Files(spark, folder)
+    if files.exists(folder) and not files.exists(table_path(folder, "landing_files")):
+        landing = LandingFolder(spark, folder)
+        return landing.read(landing.listing())
+    return read_spread(spark, folder, "landing_files")
+
+
 def stream_options(files_per_batch: int | None) -> dict[str, object]:
     """Options of a file stream. By default Spark would skip a file that is a week older than the newest."""
     return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})

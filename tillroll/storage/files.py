@@ -6,6 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Writer options for files that people open. On a mounted file system Hadoop would put a checksum file beside each,
+# and refuse to read the file once it has been edited.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Files:
     """The Hadoop file system (local, HDFS, object store) on which ``location`` lies."""

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     # A batch then uploads only the keys that it changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a progress metric would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A mounted file system renames atomically and Hadoop keeps checksums for it already. Spark's defaults would start
 # some twenty helper processes there for every file of state.
