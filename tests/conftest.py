@@ -11,8 +11,14 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def checkpoint_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("checkpoints"))
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoint_dir):
     settings = {
+        "spark.checkpoint.dir": checkpoint_dir,
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
@@ -27,6 +33,17 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def large_table_plans(spark):
+    """Keep Spark from merging small partitions and broadcasting small tables, which it cannot do with large ones."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory) -> str:
     """The smallest sample tables together with the odd rows."""

@@ -11,7 +11,9 @@ from tests.stops import stopped_at
 from tests.tables import HEADING, discount, header, sale
 from tillroll.cli import main
 from tillroll.plans.intake import ingest
+from tillroll.plans.intake.files import scan_csv_receipts, scan_json_receipts
 from tillroll.plans.intake.ingest import RunLog, SpendingStore, ingest_receipts
+from tillroll.plans.intake.monitoring import upload_error_report
 from tillroll.plans.spending.normalize import Rules
 from tillroll.schemas import SPENDING_COLUMNS
 from tillroll.sinks.sheet import Sheet
@@ -78,6 +80,15 @@ def test_a_run_exports_appends_quarantines_and_archives(home):
     assert home.archived() == {"a [1] 100%.JSON", "b,{ż}.csv", "cut.json"}
 
 
+def test_a_folder_of_files_can_be_looked_at_without_changing_it(spark, home):
+    home.land({"a.json": RECEIPT_A, "b.csv": RECEIPT_B, "reordered.csv": RECEIPT_B.replace("time,date", "date,time")})
+    assert sorted(row.kind for row in scan_json_receipts(spark, str(home.landing)).collect()) == ["discount", "sell"]
+    assert scan_csv_receipts(spark, str(home.landing)).select("item_name", "price").collect() == [("Apples", 2.5)]
+    errors = upload_error_report(spark, str(home.landing)).select("file_name", "reason")
+    assert errors.collect() == [("reordered.csv", "bad_header")]
+    assert len(home.waiting()) == 3
+
+
 def test_the_table_grows_while_the_export_is_replaced(home):
     home.land({"a.json": RECEIPT_A})
     home.run(single_file=True)

@@ -45,43 +45,30 @@ class CurrentSpending:
         return self.lines.read().drop("month")
 
     def merge(self, versions: DataFrame, lines: DataFrame) -> None:
-        """Bring in uploads, given as their ``uploaded_versions`` and their purchased lines, in any order."""
-        winners = materialize(self._winners(versions))
-        current_files = winners.select(*RECEIPT_NAME, "version.file_id")
-        arriving = with_month(lines.join(current_files, current_files.columns, "left_semi").select(lines.columns))
-        if self.lines.exists():
-            self._replace_lines(winners, arriving)
-        else:
+        """Bring in the files that ``uploaded_versions`` lists, in any order. ``lines`` has all of their lines."""
+        newer = materialize(self._newer_than_stored(versions))
+        files = newer.select(*RECEIPT_NAME, "version.file_id")
+        arriving = with_month(lines.join(files, files.columns, "left_semi").select(lines.columns))
+        if not self.lines.exists():
             self.lines.replace(arriving)
-        self.versions.append(winners.where("is_new").drop("is_new"))
+        elif not newer.isEmpty():
+            self._replace_receipts(newer, materialize(arriving))
+        self.versions.append(newer)
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        """Per receipt the newest offered version, unless a newer one is stored."""
-        candidates = versions.select(*RECEIPT_NAME, F.struct("uploaded_at", "file_id").alias("offered"))
+    def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
+        """Per receipt the newest offered ``version``, unless it or a newer one is stored."""
+        offered = versions.groupBy(RECEIPT_NAME).agg(F.max(F.struct("uploaded_at", "file_id")).alias("version"))
         if not self.versions.exists():
-            return candidates.groupBy(RECEIPT_NAME).agg(F.max("offered").alias("version"), F.lit(True).alias("is_new"))
-        offered, stored = F.max("offered"), F.max("version")
-        return (
-            candidates.unionByName(self.versions.read(), allowMissingColumns=True)
-            .groupBy(RECEIPT_NAME)
-            .agg(
-                F.when(stored.isNull() | (offered >= stored), offered).alias("version"),
-                (~offered.eqNullSafe(stored)).alias("is_new"),
-            )
-            .where(F.col("version").isNotNull())
-        )
-
-    def _replace_lines(self, winners: DataFrame, arriving: DataFrame) -> None:
-        # Only files that have won before can have lines in the table already.
-        affected = self.lines.read().join(winners, RECEIPT_NAME)
-        outdated = F.col("file_id") != F.col("version.file_id")
-        affected = materialize(affected.select(*LINE_KEY, "month", outdated.alias("outdated")))
-        added = materialize(arriving.join(affected, LINE_KEY, "left_anti"))
-        removed = affected.where("outdated")
-        months = months_of(added.select("month").union(removed.select("month")))
-        if months:
-            kept = self.lines.read(months).join(removed, LINE_KEY, "left_anti")
-            self.lines.replace(kept.unionByName(added).select(arriving.columns), months)
+            return offered
+        stored = self.versions.read().groupBy(RECEIPT_NAME).agg(F.max("version").alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.col("version") > F.col("stored"))
+        return offered.join(stored, RECEIPT_NAME, "left").where(is_newer).drop("stored")
+
+    def _replace_receipts(self, receipts: DataFrame, arriving: DataFrame) -> None:
+        stored_in = self.lines.read().select(*RECEIPT_NAME, "month").distinct().join(receipts, RECEIPT_NAME)
+        months = months_of(arriving.select("month").union(stored_in.select("month")))
+        kept = self.lines.read(months).join(receipts, RECEIPT_NAME, "left_anti")
+        self.lines.replace(arriving.unionByName(kept), months)
 
 
 def monthly_totals(lines: DataFrame, *also_by: str) -> DataFrame:
@@ -128,8 +115,9 @@ def upsert_replaced_files(
     columns = [*LINE_KEY, "household_id", "file_name", "day", "cents", "category"]
     lines = materialize(read_classified_purchases(spark, data_dir).select(*columns, "uploaded_at"))
     early = F.col("uploaded_at") < first_load_before
-    for uploads in (early, ~early):
-        table.merge(versions.where(uploads), lines.where(uploads).select(columns))
+    table.merge(versions.where(early), lines.where(early).select(columns))
+    # A file may have been uploaded in parts, so a late one can have early lines too.
+    table.merge(versions.where(~early), lines.select(columns))
     return table.read()
 
 
