@@ -45,7 +45,9 @@ def test_matches_come_best_first(spark, monkeypatch, way, entries):
         monkeypatch.setattr(keywords, "INLINE_KEYWORDS", 0)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "TILE_PAIRS", 10)
-    dictionary = Dictionary(frame(spark, "category_map", entries), rows if way == "frequent names first" else None)
+    dictionary = Dictionary(frame(spark, "category_map", entries))
+    if way == "frequent names first":
+        dictionary = dictionary.expecting(rows)
 
     expected = {name: matches_of(name, entries) for name in ITEM_NAMES}
     listed = dictionary.with_matches(rows).select("item_name", "matches.entry_no", "matches.keyword_no")
@@ -59,7 +61,7 @@ def test_matches_come_best_first(spark, monkeypatch, way, entries):
 
 def test_a_keyword_is_found_at_the_end_of_a_very_long_name(spark):
     rows = spark.range(1).select(F.concat(F.repeat(F.lit("mi"), 200_000), F.lit("lk")).alias("item_name"))
-    dictionary = Dictionary(frame(spark, "category_map", [entry(1, "Dairy", "Milk")]), rows)
+    dictionary = Dictionary(frame(spark, "category_map", [entry(1, "Dairy", "Milk")])).expecting(rows)
     assert dictionary.classify(rows).first().category == "Dairy"
 
 

@@ -7,7 +7,6 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, rows_of
 from tests.tables import entry, frame, read_rows
@@ -90,7 +89,8 @@ def test_own_shopping_lists_beat_one_list_for_everyone(spark, larger_data_dir):
     query = "SELECT household_id, type, day < '2025-10-01' FROM {} WHERE day NOTNULL AND cents > 0 AND type <> 'Other'"
     bought = defined(larger_data_dir, "spending_lines", query)
     later = {(who, kind) for who, kind, early in bought if not early}
-    households, popular = {who for who, _, early in bought if early}, Counter(kind for _, kind, early in bought if early)
+    households = {who for who, _, early in bought if early}
+    popular = Counter(kind for _, kind, early in bought if early)
 
     lists = defaultdict(list)
     for row in sorted(shopping_lists.predict_next_purchases(spark, larger_data_dir).collect()):

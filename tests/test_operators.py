@@ -42,22 +42,28 @@ def small_tiles(monkeypatch):
 
 
 def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
 
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_spreads_a_hot_key(table, skewed, small_tiles, monkeypatch, broadcast_bytes, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     counts = Counter(key for key, _, _ in skewed if key != "a")
     lookup = table.where("NOT key <=> 'a'").groupBy("key").count()
     joined = joins.lookup_join(table, lookup, ["key"], "count", how)
-    assert_same_rows(joined, [(*row, counts.get(row[0])) for row in skewed if how == "left" or row[0] in counts])
-    assert largest_share(joined) < 0.4
+    expected = {
+        "inner": [(*row, counts[row[0]]) for row in skewed if row[0] in counts],
+        "left": [(*row, counts.get(row[0])) for row in skewed],
+        "left_semi": [row for row in skewed if row[0] in counts],
+        "left_anti": [row for row in skewed if row[0] not in counts],
+    }
+    assert_same_rows(joined, expected[how])
+    assert largest_share(joined) * len(expected[how]) < 0.6 * counts["hot"]
 
 
 def test_tiled_join_gives_each_pair_once_and_spreads_them(table, skewed, small_tiles):
@@ -79,11 +85,9 @@ def test_precedence_join_pairs_only_earlier_with_later_days(spark, draw):
 def test_rows_are_numbered_and_summed_across_slices(table, skewed):
     in_order = sorted(skewed, key=lambda row: (row[0] is not None, row[0] or "", row[1]))
     totals = accumulate(value or 0 for _, _, value in in_order)
-    assert_same_rows(
-        ordering.number_rows(table, ["key", "id"], {"total": "value"}),
-        [(*row, number, next(totals)) for number, row in enumerate(in_order, start=1)],
-    )
-    assert largest_share(ordering.number_rows(table, ["key", "id"])) < 0.25
+    numbered = ordering.number_rows(table, ["key", "id"], {"total": "value"})
+    assert_same_rows(numbered, [(*row, number, next(totals)) for number, row in enumerate(in_order, start=1)])
+    assert largest_share(numbered) < 0.2
 
 
 def test_running_values_continue_where_a_group_spans_slices(table, skewed):

@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows
 from tests.plain_files import accepted, csv_lines, document
 from tests.stops import stopped_at
 from tillroll.plans.intake import files as jobs
+from tillroll.plans.intake import ingest
 from tillroll.plans.intake.ingest import SpendingStore, receipts_to_spending
 from tillroll.plans.intake.monitoring import file_lineage, gate_scheduled_runs, upload_error_report
 from tillroll.sinks.tables import StoredTable
@@ -132,7 +133,9 @@ def test_every_upload_is_accounted_for(spark, data_dir, files, spending_rows):
     assert_same_rows(file_lineage(spark, data_dir), expected)
 
 
-def test_uploads_become_the_spending_table_once(spark, data_dir, spending_rows, output):
+@pytest.mark.parametrize("many_receipts", [1, ingest.MANY_RECEIPTS])
+def test_uploads_become_the_spending_table_once(spark, data_dir, spending_rows, output, monkeypatch, many_receipts):
+    monkeypatch.setattr(ingest, "MANY_RECEIPTS", many_receipts)
     assert_same_rows(receipts_to_spending(spark, data_dir, output), [row[3:] for row in spending_rows])
     assert receipts_to_spending(spark, data_dir, output).isEmpty()
     assert_same_rows(SpendingStore(spark, output).spending.read(), spending_rows)

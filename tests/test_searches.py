@@ -38,7 +38,8 @@ def test_an_unknown_spelling_takes_the_labels_of_the_nearest_known_one(spark, da
     known = {name.lower(): labels for name, *labels in matched}
     expected = []
     for name in spellings.keys() - known.keys():
-        sources = [(hops, other, *known[other]) for other, hops in hops_from(name, neighbours).items() if other in known]
+        reached = hops_from(name, neighbours)
+        sources = [(hops, other, *known[other]) for other, hops in reached.items() if other in known]
         expected.append((name, *min(sources, default=(None, None, "Other", "Other"))))
     assert any(hops for _, hops, *_ in expected)
     assert_same_rows(spread_categories(spark, data_dir), expected)

@@ -116,6 +116,8 @@ def test_a_restarted_append_sends_each_batch_once(spark, output):
         [(10, 0, 1.0), (11, 0, 1.0), (12, 0, 1.0), (13, 1, 2.0), (14, 1, 3.0), (15, 1, 4.0), (16, 2, 5.0)],
     )
     assert_same_rows(sheet.read().where("delivery IS NULL").select(existing.columns), rows_of(existing))
+    sheet.append(rows.where("cost = 5"), ["cost"], "april")
+    assert sheet.delivered("april").select("row_no", "batch_no").collect() == [(17, 0)]
 
 
 def test_the_json_dictionary_can_be_edited_by_hand(spark, tmp_path):

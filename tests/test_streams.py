@@ -11,7 +11,9 @@ from tests.comparison import assert_matches_definition, assert_same_rows, rows_o
 from tests.stops import stopped_at
 from tests.tables import UPLOADED, line, read_rows, upload, write_file
 from tillroll.catalog import JOBS
+from tillroll.operators.filters import without_copies
 from tillroll.storage.files import Files
+from tillroll.streaming.runner import read_stream
 
 STREAMED = ["landing_files", "receipts_a", "receipt_lines_b"]
 
@@ -81,6 +83,17 @@ def test_receipts_seen_before_a_stop_are_still_known_after_it(arrivals, data_dir
         assert by_file[file_id] == (rows[0]["household_id"], file_id, first_date, len(totals), sum(totals))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
+    distinct = [line(1), line(1, 1), line(2**62), line(2**62 + 1)]
+    write_file(tmp_path / "lines" / "1.parquet", "receipt_lines_b", distinct * 500)
+    lines = read_stream(spark, str(tmp_path / "lines"), "receipt_lines_b")
+    writer = without_copies(lines, ["file_id", "line_no"]).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=output)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (4, 0)
+
+
 def test_late_lines_move_and_withdraw_a_budget_alert(arrivals):
     # The household's budget is 15.00.
     for file_id, (day, price, crossed_on) in enumerate([(20, 16.0, [20]), (5, 15.01, [5]), (1, -20.0, [])]):

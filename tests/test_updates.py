@@ -98,8 +98,8 @@ def test_reclassifying_changes_only_labels_and_only_once(spark, tables, output):
     assert_same_rows(changes.select("old_category", "new_category"), [("Hot drinks", "Other"), ("Other", "Bakery")])
     table = monthly_table(spark, f"{output}/spending_lines")
     categories = {"Tea": "Other", "Roll": "Bakery", "Milk 1l": "Dairy"}
-    lines = defined(tables, "purchases", "SELECT item_name, cents FROM {}")
-    assert_same_rows(table.read().select("item_name", "cents", "category"), [(*row, categories[row[0]]) for row in lines])
+    lines = [(*row, categories[row[0]]) for row in defined(tables, "purchases", "SELECT item_name, cents FROM {}")]
+    assert_same_rows(table.read().select("item_name", "cents", "category"), lines)
 
     parts = table.parts()
     assert maintenance.reclassify_spending(spark, tables, output).isEmpty()

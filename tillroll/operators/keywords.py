@@ -5,12 +5,14 @@ matches nothing, an empty one every non-null name. The best match is the longest
 earliest in the dictionary.
 """
 
+import copy
 import json
 import re
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
 from os.path import commonprefix
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +48,23 @@ class Dictionary:
     """A keyword dictionary (``entry_no``, ``category``, ``type``, ``keywords``), applied to a column ``item_name``.
 
     A dictionary within the inline bounds becomes one expression, so classifying needs no shuffle, cannot be
-    skewed and works on streams. ``expected_names``, any table with a column ``item_name``, only makes that
-    faster: its most frequent names are matched once and broadcast, and other names are matched on their row.
-
-    A larger dictionary is joined to the distinct names instead, with the same results; that needs batch input.
+    skewed and works on streams. A larger one is joined to the distinct names instead, with the same results; that
+    needs batch input.
     """
 
-    def __init__(self, entries: DataFrame, expected_names: DataFrame | None = None):
-        self._keywords = keyword_rows(entries)
-        self._expected_names = expected_names
-        self._inline = _fetch_if_small(self._keywords)
+    def __init__(self, entries: DataFrame):
+        self.keywords = keyword_rows(entries)
+        self._inline = _fetch_if_small(self.keywords)
+        self._expected_names: DataFrame | None = None
+
+    def expecting(self, names: DataFrame) -> Self:
+        """The same dictionary, several times faster on rows that repeat the ``item_name`` values of ``names``.
+
+        The most frequent of those are matched once and broadcast. Any other name is still matched on its row.
+        """
+        prepared = copy.copy(self)
+        prepared._expected_names = names
+        return prepared
 
     def with_matches(self, rows: DataFrame) -> DataFrame:
         """Add ``matches``: an array of the matching ``keyword_rows``, best first; empty if there are none."""
@@ -99,16 +108,16 @@ class Dictionary:
         """The keyword's row for an element of ``_found``."""
         if self._inline is None:
             return found
-        return F.get(constant([row for _, row in self._inline], ArrayType(self._keywords.schema)), found)
+        return F.get(constant([row for _, row in self._inline], ArrayType(self.keywords.schema)), found)
 
     def _search_by_join(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("this dictionary is too large to apply to a stream; classify inside foreachBatch")
         names = rows.groupBy("item_name").agg(F.count("*").alias("_rows"))
-        match = F.struct(*self._keywords.columns)
+        match = F.struct(*self.keywords.columns)
         ranked = F.struct(-F.length("keyword"), "entry_no", "keyword_no", match.alias("match"))
         found = (
-            join_keywords(names.select("item_name"), self._keywords)
+            join_keywords(names.select("item_name"), self.keywords)
             .groupBy("item_name")
             .agg(F.sort_array(F.collect_list(ranked))["match"].alias("_found"))
         )

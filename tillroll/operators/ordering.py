@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.constants import constant
 from tillroll.functions.text import fingerprint
+from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.storage.scratch import materialize
 
 ROW_ID = "_row_id"
@@ -50,7 +51,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], running_sums: Mapping[
     added = {"seq_no": before_slice("seq_no") + F.col("_position") + 1}
     for name, column in sums.items():
         added[name] = before_slice(name) + F.coalesce(F.sum(column).over(_so_far()), F.lit(0))
-    return sliced.withColumns(added).drop("_slice", "_position")
+    return (_for_windows(sliced) if sums else sliced).withColumns(added).drop("_slice", "_position")
 
 
 def number_in_groups(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
@@ -76,7 +77,7 @@ def number_runs(rows: DataFrame, order_by: Sequence[str], alike: Sequence[str])
     """
     starts_run = ~F.col("_alike").eqNullSafe(F.lag("_alike").over(Window.partitionBy("_slice").orderBy("_position")))
     sliced = materialize(
-        _slices(rows, order_by)
+        _for_windows(_slices(rows, order_by))
         .withColumn("_alike", fingerprint(*alike))
         .withColumn("_start", F.max(F.when(starts_run, F.col("_position"))).over(_so_far()))
     )
@@ -118,7 +119,8 @@ def _running(
         .where(F.col("_carried").isNotNull())
     )
     return (
-        sliced.withColumn(name, aggregate(value).over(_so_far(*group_by)))
+        _for_windows(sliced)
+        .withColumn(name, aggregate(value).over(_so_far(*group_by)))
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
     )
@@ -134,6 +136,11 @@ def _slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     )
 
 
+def _for_windows(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own. A window would hash the slices, and several would fall to the same task."""
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), "_slice")
+
+
 def _so_far(*group_by: str) -> Window:
     window = Window.partitionBy("_slice", *group_by).orderBy("_position")
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,8 +16,9 @@ def element_pairs(rows: DataFrame, members: str) -> DataFrame:
     Meant for sets drawn from the dictionary, whose size does not grow with the data. Merge equal sets first.
     """
     later = F.slice(members, F.col("_index") + 2, F.size(members))
+    # From an inner generator Spark would infer a filter, push it down, and compute the sets on the unmerged rows too.
     return (
-        rows.select("*", F.posexplode(members).alias("_index", "first"))
+        rows.select("*", F.posexplode_outer(members).alias("_index", "first"))
         .withColumn("second", F.explode(later))
         .drop(members, "_index")
     )

@@ -111,5 +111,5 @@ def classify_with_custom_entries(spark: SparkSession, data_dir: str) -> DataFram
 def classify_as_of_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each line would have got from the dictionary in force when its file was uploaded."""
     entries, edits = read_table(spark, data_dir, "category_map"), read_table(spark, data_dir, "category_edits")
-    versions = entry_versions(entries, edits)
-    return classify_at_upload(read_purchases(spark, data_dir), Dictionary(versions, read_item_names(spark, data_dir)))
+    versions = Dictionary(entry_versions(entries, edits)).expecting(read_item_names(spark, data_dir))
+    return classify_at_upload(read_purchases(spark, data_dir), versions)

@@ -26,8 +26,8 @@ def keyword_problems(entries: DataFrame) -> DataFrame:
     same_text = F.lower("inner.keyword") == F.lower("item_name")
     overlaps = (
         Dictionary(entries)
-        .with_matches(outer)
-        .select("place", "item_name", F.explode("matches").alias("inner"))
+        .with_each_match(outer)
+        .withColumnRenamed("match", "inner")
         .groupBy("inner.entry_no", "inner.keyword_no")
         .agg(
             F.bool_or(same_text & (F.col("place") < F.struct("inner.entry_no", "inner.keyword_no"))).alias("repeated"),
@@ -69,7 +69,7 @@ def apply_edits(table: StoredTable, edits: DataFrame) -> None:
 def reclassify(table: StoredTable, entries: DataFrame) -> DataFrame:
     """Classify stored spending lines anew, rewrite the months in which any label changes, and return the changes."""
     stored = table.read()
-    dictionary = Dictionary(entries, expected_names=stored)
+    dictionary = Dictionary(entries).expecting(stored)
     before = stored.withColumnsRenamed({"category": "old_category", "type": "old_type"})
     changes = materialize(
         dictionary.classify(before)
@@ -78,7 +78,7 @@ def reclassify(table: StoredTable, entries: DataFrame) -> DataFrame:
         .select(*LINE_KEY, "old_category", "old_type", "new_category", "new_type", "cents", "month")
     )
     if months := months_of(changes):
-        table.replace(dictionary.classify(table.read(months)), months)
+        table.update(dictionary.classify, months)
     return changes.drop("month")
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import plain_name
-from tillroll.operators.keywords import Dictionary, keyword_rows, labels
+from tillroll.operators.keywords import Dictionary, labels
 from tillroll.operators.ordering import top_per_group
 from tillroll.operators.sets import element_pairs
-from tillroll.plans.spending.purchases import read_item_names, read_purchases, read_shared_dictionary
-from tillroll.sources.tables import read_table
+from tillroll.plans.spending.purchases import read_purchases, read_shared_dictionary
 
 TOP_UNMATCHED = 100
 
@@ -38,10 +37,10 @@ def conflicting_entries(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
-def usage_by_keyword(lines: DataFrame, entries: DataFrame, expected_names: DataFrame | None = None) -> DataFrame:
+def usage_by_keyword(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """For every keyword: the lines, names and households that it matches, and the lines that it wins."""
     key = ["entry_no", "keyword_no"]
-    matched = Dictionary(entries, expected_names).with_each_match(lines.select("household_id", "item_name"))
+    matched = dictionary.with_each_match(lines.select("household_id", "item_name"))
     usage = (
         matched.where(F.col("match_no").isNotNull())
         .groupBy("match.entry_no", "match.keyword_no")
@@ -52,7 +51,7 @@ def usage_by_keyword(lines: DataFrame, entries: DataFrame, expected_names: DataF
             F.count_if(F.col("match_no") == 0).alias("won_lines"),
         )
     )
-    return keyword_rows(entries).select(*key, "keyword").join(usage, key, "left").fillna(0)
+    return dictionary.keywords.select(*key, "keyword").join(usage, key, "left").fillna(0)
 
 
 def overstatement(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -95,8 +94,7 @@ def keyword_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword matches and wins, to find dead and overly broad ones."""
-    entries = read_table(spark, data_dir, "category_map")
-    return usage_by_keyword(read_purchases(spark, data_dir), entries, read_item_names(spark, data_dir))
+    return usage_by_keyword(read_purchases(spark, data_dir), read_shared_dictionary(spark, data_dir))
 
 
 def double_counted_spend(spark: SparkSession, data_dir: str) -> DataFrame:

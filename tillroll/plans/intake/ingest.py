@@ -35,6 +35,9 @@ from tillroll.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+# From about this many receipts on, matching their frequent names ahead saves more than the extra pass costs.
+MANY_RECEIPTS = 20_000
+
 
 class SpendingStore:
     """The spending table and the quarantine in an output folder, which take each batch of uploads exactly once."""
@@ -52,9 +55,12 @@ class SpendingStore:
         if rules.fail_fast and (example := rejected.select("file_name", "reason").first()):
             raise ValueError(f"{example.file_name} cannot be used: {example.reason}")
         self.quarantine.append(rejected.hint("rebalance"), label)
-        if inspected.where(uploads.is_accepted()).isEmpty():
-            log.info("%s holds no usable receipt", label)
+        receipts = inspected.where(uploads.is_accepted()).count()
+        log.info("%s holds %d usable receipts", label, receipts)
+        if not receipts:
             return
+        if receipts >= MANY_RECEIPTS:
+            dictionary = dictionary.expecting(uploads.likely_names(inspected))
 
         rows = united_rows(uploads.store_a_receipts(inspected), uploads.store_b_lines(inspected), dictionary, rules)
         # CSV cannot tell empty text from null, and the table should hold what the export does.

@@ -17,6 +17,7 @@ from tillroll.sources.uploads import (
     inspect_once,
     is_accepted,
     is_receipt_file,
+    likely_names,
     store_a_receipts,
     store_b_lines,
 )
@@ -70,6 +71,7 @@ def file_outcomes(files: DataFrame, dictionary: Dictionary) -> DataFrame:
     That is 'loaded', or why it adds nothing: its route, its reason for quarantine, 'undated' or 'no_sales'.
     """
     inspected = inspect_once(files)
+    dictionary = dictionary.expecting(likely_names(inspected))
     added = (
         united_rows(store_a_receipts(inspected), store_b_lines(inspected), dictionary)
         .groupBy("file_id")

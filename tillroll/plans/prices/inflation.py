@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import pack_kg, without_pack_size
 from tillroll.functions.times import month_text
+from tillroll.operators.filters import where_computed
 from tillroll.operators.joins import precedence_join
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.prices.shelf import PRODUCT, daily_prices, prices_by_day, prices_by_month
@@ -23,11 +24,14 @@ def chained_index(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
     history = Window.partitionBy(PRODUCT).orderBy(start)
     before = F.when(F.lag(start).over(history) == F.add_months(start, -1), F.lag(price).over(history))
     comparable = (price > 0) & (price <= F.col("before") * MAX_PRICE_JUMP) & (F.col("before") <= price * MAX_PRICE_JUMP)
-    log_ratio = F.when(comparable, F.log(price / F.col("before")))
+    change = F.struct(start, F.when(comparable, F.log(price / F.col("before"))).alias("log_ratio"))
+    # A product's months travel in one row, so that its name is classified once.
+    products = prices_by_month(daily).withColumn("before", before).groupBy(PRODUCT)
     links = (
-        dictionary.classify(prices_by_month(daily).withColumn("before", before))
+        dictionary.classify(products.agg(F.collect_list(change).alias("months")))
+        .select("category", F.inline("months"))
         .groupBy("category", start)
-        .agg(F.count(log_ratio).alias("products"), F.coalesce(F.avg(log_ratio), F.lit(0.0)).alias("log_link"))
+        .agg(F.count("log_ratio").alias("products"), F.coalesce(F.avg("log_ratio"), F.lit(0.0)).alias("log_link"))
     )
     return links.select(
         "category",
@@ -65,9 +69,9 @@ def shrunken_packs(daily: DataFrame) -> DataFrame:
 def change_by_cause(lines: DataFrame, dictionary: Dictionary, years: tuple[int, int] = COMPARED_YEARS) -> DataFrame:
     """Split each category's change in spending between two years into price, volume, new and dropped products."""
     year = F.year("day")
+    is_compared = year.isin(*years) & (F.col("cents") > 0) & (F.col("amount_ps") > 0)
     products = (
-        lines.where(year.isin(*years) & F.col("item_name").isNotNull())
-        .where((F.col("cents") > 0) & (F.col("amount_ps") > 0))
+        where_computed(lines.where(F.col("item_name").isNotNull()), is_compared)
         .groupBy(PRODUCT)
         .agg(
             *(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import array_median, is_whole
+from tillroll.operators.filters import where_computed
 from tillroll.operators.quantiles import value_at_percent, with_positions
-from tillroll.plans.spending.purchases import read_purchases, with_day
+from tillroll.plans.spending.purchases import read_purchases
 
 PRODUCT = ["place", "item_name"]
 
@@ -16,10 +17,10 @@ PRODUCT = ["place", "item_name"]
 def prices_by_day(lines: DataFrame) -> DataFrame:
     """Per product sold by the piece and day: the lower median of its piece prices before discount, and its sales."""
     gross, quantity = F.col("cents") + F.col("saved_cents"), F.col("quantity")
+    measured = lines.withColumns({"gross": gross, "pieces": F.when(is_whole(quantity), quantity.try_cast("bigint"))})
+    shows_a_price = F.col("day").isNotNull() & (F.col("gross") > 0) & (F.col("pieces") > 0)
     histogram = (
-        with_day(lines)
-        .withColumns({"gross": gross, "pieces": F.when(is_whole(quantity), quantity.try_cast("bigint"))})
-        .where(F.col("item_name").isNotNull() & (F.col("gross") > 0) & (F.col("pieces") > 0))
+        where_computed(measured.where(F.col("item_name").isNotNull()), shows_a_price)
         .groupBy(*PRODUCT, "day", F.expr("gross div pieces").alias("price"))
         .agg(
             F.count("*").alias("lines"),

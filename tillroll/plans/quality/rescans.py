@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import tiled_join
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_spread
 from tillroll.storage.scratch import materialize
 
 MIN_ITEMS = 5
@@ -102,4 +102,4 @@ def _verified(candidates: DataFrame, items: DataFrame) -> DataFrame:
 
 def near_duplicate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store B receipts that a household scanned twice, although the readings differ in some lines or the date."""
-    return rescanned_receipts(read_table(spark, data_dir, "receipt_lines_b"))
+    return rescanned_receipts(read_spread(spark, data_dir, "receipt_lines_b"))

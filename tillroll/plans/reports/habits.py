@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import array_median
 from tillroll.functions.times import date_text, first_instant, iana_zone, time_text, utc_clock, utc_moment
 from tillroll.operators.sessions import time_slot, with_session
-from tillroll.plans.spending.purchases import (
-    BOTH_STORES,
-    read_classified_purchases,
-    read_purchases,
-    with_day,
-    with_known_type,
-)
+from tillroll.plans.spending.purchases import BOTH_STORES, read_classified_purchases, read_purchases, with_known_type
 from tillroll.sources.tables import read_table
 
 TRIP_GAP = timedelta(minutes=90)

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mass_a, pieces_a, pieces_b, weighed_kg
 from tillroll.functions.money import paid_and_saved, to_cents
 from tillroll.functions.numbers import finite
 from tillroll.functions.times import first_instant, hour_minute, iso_day, month_text, time_text, utc_clock
+from tillroll.operators.filters import without_copies
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.spending.receipts import receipt_parts, sale_lines
 from tillroll.schemas import STORE_A, STORE_B, UNCLASSIFIED
@@ -30,7 +31,7 @@ SPENDING_LINE_COLUMNS = [*LINE_KEY, "household_id", "item_name", *_MEASURES, "ca
 
 def purchases_a(receipts: DataFrame) -> DataFrame:
     """The sales of store A, dated in UTC by the first valid instant in the header. Works on streams too."""
-    once = receipt_parts(receipts).dropDuplicates(["file_id"])
+    once = without_copies(receipt_parts(receipts), ["file_id"])
     clock = F.col("clock")
     dated = once.withColumn("clock", utc_clock(first_instant(F.col("dates")))).withColumns(
         {"day": clock.cast("date"), "time": time_text(clock)}
@@ -47,7 +48,7 @@ def purchases_a(receipts: DataFrame) -> DataFrame:
 
 def purchases_b(lines: DataFrame) -> DataFrame:
     """The lines of store B; an invalid date or time becomes null. Works on streams too."""
-    once = lines.dropDuplicates(["file_id", "line_no"]).withColumns(
+    once = without_copies(lines, ["file_id", "line_no"]).withColumns(
         {
             "quantity": finite(F.col("quantity")),
             "gross": to_cents(F.col("price")),
@@ -106,8 +107,8 @@ def read_item_names(spark: SparkSession, data_dir: str, places: Sequence[str] =
 
 def read_shared_dictionary(spark: SparkSession, data_dir: str, places: Sequence[str] = BOTH_STORES) -> Dictionary:
     """The shared dictionary, prepared for the lines of ``places``. Pass none to classify rows aggregated by name."""
-    expected_names = read_item_names(spark, data_dir, places) if places else None
-    return Dictionary(read_table(spark, data_dir, "category_map"), expected_names)
+    dictionary = Dictionary(read_table(spark, data_dir, "category_map"))
+    return dictionary.expecting(read_item_names(spark, data_dir, places)) if places else dictionary
 
 
 def read_classified_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup_join
 from tillroll.plans.spending.purchases import (
     LINE_KEY,
     monthly_table,
@@ -47,17 +48,19 @@ class CurrentSpending:
     def merge(self, versions: DataFrame, lines: DataFrame) -> None:
         """Bring in the files that ``uploaded_versions`` lists, in any order. ``lines`` has all of their lines."""
         newer = materialize(self._newer_than_stored(versions))
-        files = newer.select(*RECEIPT_NAME, "version.file_id")
-        arriving = with_month(lines.join(files, files.columns, "left_semi").select(lines.columns))
+        files = newer.select(*RECEIPT_NAME, "version.file_id", "rows")
+        arriving = with_month(lookup_join(lines, files, [*RECEIPT_NAME, "file_id"], "rows", "left_semi"))
         if not self.lines.exists():
             self.lines.replace(arriving)
         elif not newer.isEmpty():
-            self._replace_receipts(newer, materialize(arriving))
-        self.versions.append(newer)
+            self._replace_receipts(newer.select(RECEIPT_NAME), materialize(arriving))
+        self.versions.append(newer.drop("rows"))
 
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
-        """Per receipt the newest offered ``version``, unless it or a newer one is stored."""
-        offered = versions.groupBy(RECEIPT_NAME).agg(F.max(F.struct("uploaded_at", "file_id")).alias("version"))
+        """Per receipt the newest offered ``version``, unless it or a newer one is stored, and its source ``rows``."""
+        offered = versions.groupBy(RECEIPT_NAME).agg(
+            F.max(F.struct("uploaded_at", "file_id")).alias("version"), F.count("*").alias("rows")
+        )
         if not self.versions.exists():
             return offered
         stored = self.versions.read().groupBy(RECEIPT_NAME).agg(F.max("version").alias("stored"))
@@ -65,9 +68,10 @@ class CurrentSpending:
         return offered.join(stored, RECEIPT_NAME, "left").where(is_newer).drop("stored")
 
     def _replace_receipts(self, receipts: DataFrame, arriving: DataFrame) -> None:
-        stored_in = self.lines.read().select(*RECEIPT_NAME, "month").distinct().join(receipts, RECEIPT_NAME)
-        months = months_of(arriving.select("month").union(stored_in.select("month")))
-        kept = self.lines.read(months).join(receipts, RECEIPT_NAME, "left_anti")
+        stored = self.lines.read().groupBy(*RECEIPT_NAME, "month").count()
+        outdated = materialize(stored.join(receipts, RECEIPT_NAME))
+        months = months_of(arriving.select("month").union(outdated.select("month")))
+        kept = lookup_join(self.lines.read(months), outdated, [*RECEIPT_NAME, "month"], "count", "left_anti")
         self.lines.replace(arriving.unionByName(kept), months)
 
 

@@ -47,28 +47,35 @@ class Sheet:
 
         ``max_batches`` stops early; the next call with the same rows and delivery goes on from there.
         """
-        last_row_no, batches_sent = self._progress(delivery)
+        last_row_no, batches_sent = self._last_row_no(), self._batches_sent(delivery)
         due = number_batches(rows, order_by, batch_rows).where(F.col("batch_no") >= batches_sent)
         if max_batches is not None:
             due = due.where(F.col("batch_no") < batches_sent + max_batches)
-        self._table.append(
-            due.select(
-                (F.col("seq_no") + (last_row_no - batches_sent * batch_rows)).alias("row_no"),
-                "household_id",
-                *(F.col(name).cast("string") for name in SPENDING_COLUMNS),
-                F.lit(delivery).alias("delivery"),
-                "batch_no",
-            )
+        appended = due.select(
+            (F.col("seq_no") + (last_row_no - batches_sent * batch_rows)).alias("row_no"),
+            "household_id",
+            *(F.col(name).cast("string") for name in SPENDING_COLUMNS),
+            F.lit(delivery).alias("delivery"),
+            "batch_no",
         )
+        self._table.append(appended, f"{delivery}#{len(self._parts_of(delivery))}")
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that ``delivery`` appended, with their cells in the spending table's types."""
         cells = (F.col(name).cast(kind) for name, kind in SPENDING_FIELDS.items())
-        return self.read().where(F.col("delivery") == delivery).select("row_no", "batch_no", *cells)
-
-    def _progress(self, delivery: str) -> tuple[int, int]:
-        if not self._table.exists():
-            return 0, 0
-        sent = F.when(F.col("delivery") == delivery, F.col("batch_no") + 1)
-        last_row_no, batches_sent = self.read().agg(F.max("row_no"), F.max(sent)).first()
-        return last_row_no or 0, batches_sent or 0
+        return self._table.read(self._parts_of(delivery)).select("row_no", "batch_no", *cells)
+
+    def _parts_of(self, delivery: str) -> list[str]:
+        return [label for label in self._table.parts() if label.rpartition("#")[:2] == (delivery, "#")]
+
+    def _batches_sent(self, delivery: str) -> int:
+        last_batch_no = self._largest("batch_no", self._parts_of(delivery))
+        return 0 if last_batch_no is None else last_batch_no + 1
+
+    def _last_row_no(self) -> int:
+        """It lies in the newest part that has rows, so an append does not read the sheet's history."""
+        largest = (self._largest("row_no", [label]) for label in reversed(self._table.parts()))
+        return next((row_no for row_no in largest if row_no is not None), 0)
+
+    def _largest(self, column: str, parts: list[str]) -> int | None:
+        return self._table.read(parts).agg(F.max(column)).first()[0] if parts else None

@@ -6,7 +6,7 @@ up the table, so a reader sees the table either before the change or after it. O
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +43,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Let ``rows`` take the place of the named parts, or of the whole table. Other parts are not rewritten."""
-        latest = self._latest()
-        kept = {name: path for name, path in latest["parts"].items() if parts is not None and name not in parts}
-        self._commit(latest, rows, kept, self._write(rows, "all"))
+        # Rebalancing gives a small partition one file and splits a large one among many tasks.
+        self._replace(rows.hint("rebalance", self._partition_by) if self._partition_by else rows, parts)
+
+    def update(self, change: Callable[[DataFrame], DataFrame], parts: Collection[str]) -> None:
+        """Rewrite the named parts with a ``change`` that leaves each row in its part. This needs no shuffle."""
+        self._replace(change(self.read(parts)), parts)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` as a new part. Repeating an append under the same label adds nothing."""
@@ -71,14 +74,14 @@ class StoredTable:
             return {"version": 0, "parts": {}}
         return json.loads(self._files.read_text(f"{self.path}/_commits/{commits[-1]}"))
 
+    def _replace(self, rows: DataFrame, parts: Collection[str] | None) -> None:
+        latest = self._latest()
+        kept = {name: path for name, path in latest["parts"].items() if parts is not None and name not in parts}
+        self._commit(latest, rows, kept, self._write(rows, "all"))
+
     def _write(self, rows: DataFrame, label: str) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
-        if self._partition_by:
-            # Rebalancing gives a small partition one file and splits a large one among many tasks.
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         return self._parts_in(folder, label)
 
     def _parts_in(self, folder: str, label: str) -> dict[str, str]:

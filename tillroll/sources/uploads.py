@@ -78,6 +78,12 @@ def store_b_lines(inspected: DataFrame) -> DataFrame:
     return csv_receipts.read_lines(_accepted(inspected, CSV, "content"))
 
 
+def likely_names(inspected: DataFrame) -> DataFrame:
+    """The ``item_name`` of most lines, found without parsing CSV, for ``Dictionary.expecting``."""
+    first_fields = F.regexp_extract_all("content", F.lit(r"\n([^,\n]*+)[^\n]*+"), 1)
+    return inspected.select(F.explode(F.coalesce("body.sellLine.name", first_fields)).alias("item_name"))
+
+
 def _accepted(inspected: DataFrame, reader: str, *columns: str) -> DataFrame:
     files = inspected.where((F.col("route") == reader) & F.col("reason").isNull())
     return files.select("file_id", "household_id", "file_name", "uploaded_at", *columns)

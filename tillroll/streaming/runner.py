@@ -53,7 +53,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, output: str) -> DataF
         files = MIN_BATCHES * max(rows.rdd.getNumPartitions(), MIN_FILES_PER_BATCH)
         if not Files(spark, folder).exists(folder):
             with published(spark, folder) as draft:
-                rows.repartition(files).write.parquet(draft)
+                rows.repartition(files, "file_id").write.parquet(draft)
     return read_stream(spark, folder, table, batch_size(files))
 
 
