@@ -1,8 +1,11 @@
 """The command line, apart from the landing-folder commands."""
 
+from datetime import date
+
 import pytest
 
 from tests.comparison import assert_matches_definition
+from tests.tables import line, write_tables
 from tillroll.catalog import JOBS
 from tillroll.cli import main
 from tillroll.definitions import has_definition
@@ -20,10 +23,24 @@ def test_run_saves_a_result(spark, data_dir, output):
     assert_matches_definition(spark.read.parquet(output), data_dir, "pack_sizes")
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "column", "smallest"),
+    [
+        ("forecast_weekly_spend", ["--start", "2025-04-07"], "week_start", date(2025, 4, 7)),
+        ("backfill_late_months", ["--closed-at", "2025-03-10T12:00"], "late_lines", 1),
+        ("spend_change_split", ["--year", "2026"], "dropped_cents", 399),
+        ("unified_spending", ["--single-file", "--places", "A"], "cost", None),
+    ],
+)
+def test_run_passes_a_jobs_own_options_on(spark, tmp_path, output, job, options, column, smallest):
+    main(["run", job, write_tables(tmp_path, receipt_lines_b=[line(1)]), "--save", output, *options])
+    assert spark.read.parquet(output).agg({column: "min"}).first()[0] == smallest
+
+
 def test_run_refuses_an_output_folder_for_a_job_that_stores_nothing(data_dir, output, capsys):
     with pytest.raises(SystemExit):
         main(["run", "pack_sizes", data_dir, "--output", output])
-    assert "keeps no tables" in capsys.readouterr().err
+    assert "unrecognized arguments: --output" in capsys.readouterr().err
 
 
 def test_reports_from_the_stored_lines_equal_those_from_the_source_tables(spark, data_dir, output):

@@ -1,10 +1,12 @@
 """From receipts to the twelve columns, on hand-worked examples and under each rule."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined
 from tests.tables import PRINTED, discount, entry, frame, header, line, note, receipt, sale
 from tillroll.operators.keywords import Dictionary
+from tillroll.plans.spending.exports import corrected_spending
 from tillroll.plans.spending.normalize import Rules, united_rows
 from tillroll.schemas import SPENDING_COLUMNS, SPENDING_FIELDS
 
@@ -64,10 +66,22 @@ def test_a_receipt_repeats_for_each_date_and_vanishes_without_one_unless_kept(no
     assert_same_rows(normalize(receipts, keep_undated=True).select("file_id", "date"), [*dated, (2, None)])
 
 
+def test_the_first_valid_date_alone_can_be_asked_for(normalize):
+    headers = [header("smudged", PRINTED, "2024-01-01T00:00:00Z"), header("smudged", "torn"), header()]
+    receipts = [receipt(file_id, sale(), header=dates) for file_id, dates in enumerate(headers)]
+    assert_same_rows(normalize(receipts, every_date=False).select("file_id", "date"), [(0, "03/02/2025"), (1, None)])
+
+
 def test_a_missing_discount_value_zeroes_the_cost_unless_it_is_taken_for_zero(normalize):
-    lines = [line(1, price=7.5, discount_value=None)]
-    assert normalize(lines=lines).first().cost == 0
-    assert normalize(lines=lines, missing_discount_is_zero=True).first().cost == 7.5
+    stores = [receipt(1, sale(total=750), discount(None))], [line(1, price=7.5, discount_value=None)]
+    assert [row.cost for row in normalize(*stores).collect()] == [0, 0]
+    assert [row.cost for row in normalize(*stores, missing_discount_is_zero=True).collect()] == [7.5, 7.5]
+
+
+def test_the_corrected_export_adds_up_to_what_was_paid(spark, larger_data_dir):
+    exported = corrected_spending(spark, larger_data_dir).groupBy("place").agg(F.count("*"), F.sum("cost"))
+    paid = defined(larger_data_dir, "purchases", "SELECT place, count(*), sum(cents) / 100 FROM {} GROUP BY place")
+    assert_same_rows(exported, paid)
 
 
 def test_place_currency_rate_and_zone_are_parameters(normalize):

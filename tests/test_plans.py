@@ -4,6 +4,9 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from tillroll.catalog import JOBS
 from tillroll.operators.ordering import number_rows
 from tillroll.plans.spending.normalize import united_rows
 from tillroll.plans.spending.purchases import read_shared_dictionary
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_spread, read_table
 from tillroll.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path, shared_folder
 
 
@@ -45,6 +48,13 @@ def test_scans_read_only_the_fields_that_a_job_uses(spark, data_dir, capsys):
     assert not re.findall("item_name|file_name|noteLine|headerText", read)
 
 
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (16, False)])
+def test_a_file_is_spread_over_the_cores_only_if_spark_cannot_split_it(spark, tmp_path, capsys, row_groups, shuffled):
+    ids = np.random.default_rng(1).integers(2**62, size=2_000_000)
+    pq.write_table(pa.table({"file_id": ids}), tmp_path / "receipts_a.parquet", len(ids) // row_groups)
+    assert ("Exchange" in plan_of(read_spread(spark, str(tmp_path), "receipts_a"), capsys)) == shuffled
+
+
 def test_a_json_file_is_parsed_once(spark, data_dir, capsys):
     assert plan_of(JOBS["scan_json_receipts"](spark, data_dir), capsys).count("from_json(") == 1
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, defined, rows_of
 from tests.stops import stopped_at
-from tests.tables import entry, frame, line, sheet_row, write_tables
+from tests.tables import entry, frame, line, sheet_row, write_file, write_tables
 from tillroll.plans.spending.exports import export_household_files, unified_spending
 from tillroll.schemas import SPENDING, SPENDING_COLUMNS
 from tillroll.sinks.csv_export import read_export, write_export
@@ -85,6 +85,14 @@ def test_the_exported_files_hold_every_row_in_sort_order(spark, data_dir, output
     assert [(record["date"], record["time"]) for record in exported] == minutes
 
 
+@pytest.mark.parametrize("places", [["B"], []])
+def test_the_export_needs_no_table_for_a_store_that_is_left_out(spark, tmp_path, output, places):
+    write_file(tmp_path / "receipt_lines_b.parquet", "receipt_lines_b", [line(1)])
+    write_file(tmp_path / "category_map.parquet", "category_map", [])
+    assert [row.place for row in unified_spending(spark, str(tmp_path), output, True, places).collect()] == places
+    assert [[record["place"] for record in records] for records in csv_files(Path(output, "current"))] == [places]
+
+
 def test_each_households_files_hold_its_lines_in_order(spark, data_dir, output, tmp_path, large_table_plans):
     export_household_files(spark, write_tables(tmp_path / "old", receipt_lines_b=[line(1, household_id=-1)]), output)
     described = export_household_files(spark, data_dir, output)

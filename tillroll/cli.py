@@ -5,10 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from tillroll.catalog import JOBS, SUBJECTS
+from tillroll.catalog import JOBS, SUBJECTS, Job
 from tillroll.plans.intake.ingest import ingest_receipts
 from tillroll.plans.publishing import REPORTS, publish_reports
 from tillroll.plans.spending.normalize import DEFAULT_RULES, Rules
@@ -18,13 +19,10 @@ from tillroll.streaming.uploads import keep_spending_table
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure is raised, so that a scheduler sees a non-zero exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "list":
         _list_jobs()
         return
-    if args.command == "run" and args.output and "output" not in inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} keeps no tables of its own; use --save to store its result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
@@ -48,7 +46,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = JOBS[args.job](spark, args.data_dir, **({"output": args.output} if args.output else {}))
+    job = JOBS[args.job]
+    result = job(spark, args.data_dir, **{option.name: getattr(args, option.name) for option in _options(job)})
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -82,11 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(handler=_stream)
 
     run = commands.add_parser("run", help="run one job over a folder of input tables")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
-    run.add_argument("data_dir", help="the folder that holds <table>.parquet for each input table")
-    run.add_argument("--output", help="where the job keeps its tables and state; by default a new scratch folder")
-    run.add_argument("--save", help="a new folder to write the result to, as Parquet")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to print without --save")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job", help="a name that 'list' shows")
+    for name, job in JOBS.items():
+        _add_job_arguments(jobs.add_parser(name, description=inspect.getdoc(job)), job)
     run.set_defaults(handler=_run)
 
     publish = commands.add_parser("publish", help="compute reports from the table that spending_lines stored")
@@ -97,6 +94,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options(job: Job) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the folder of the tables."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.add_argument("data_dir", help="the folder that holds <table>.parquet for each input table")
+    parser.add_argument("--save", help="a new folder to write the result to, as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to print without --save")
+    readers = {
+        bool: {"action": "store_true"},
+        int: {"type": int},
+        date: {"type": date.fromisoformat},
+        datetime: {"type": _instant},
+        Sequence[str]: {"nargs": "*"},
+    }
+    meanings = {"output": "where the job keeps its tables and state; by default a new scratch folder"}
+    for option in _options(job):
+        flag, meaning = f"--{option.name.replace('_', '-')}", meanings.get(option.name, "by default %(default)s")
+        parser.add_argument(flag, default=option.default, help=meaning, **readers.get(option.annotation, {}))
+
+
 def _add_landing_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("landing", help="the folder in which receipt files arrive")
     parser.add_argument("dictionary", help="the keyword dictionary: a .json file, a stored table or Parquet")
@@ -109,7 +133,7 @@ def _add_landing_arguments(parser: argparse.ArgumentParser) -> None:
     rules.add_argument("--time-zone", default=DEFAULT_RULES.time_zone, help="the zone in which instants are shown")
     switches = {
         "--keep-undated": "keep JSON receipts whose header has no date",
-        "--missing-discount-is-zero": "let a CSV line without a discount value cost its price, not 0",
+        "--missing-discount-is-zero": "let a line whose discount has no value cost its full price, not 0",
         "--fail-fast": "fail on an unusable file or date",
     }
     for switch, meaning in switches.items():
@@ -117,3 +141,6 @@ def _add_landing_arguments(parser: argparse.ArgumentParser) -> None:
     rules.add_argument(
         "--longest-match", dest="every_match", action="store_false", help="one row per line, not per matching keyword"
     )
+    rules.add_argument(
+        "--first-date", dest="every_date", action="store_false", help="one row per line, not per date in the header"
+    )

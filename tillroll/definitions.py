@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs, for checking results with a second engine (DuckDB).
 
 A job whose result SQL can state has a file ``<job>.sql`` beside its code. A line ``-- uses: a, b`` names the
-other definitions that it reads as tables.
+other definitions that it reads as tables. A line ``-- input: table = c`` lets the definition ``c`` stand in for an
+input table.
 """
 
 import re
@@ -10,6 +11,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INPUT = re.compile(r"^-- input: (\w+) = (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -31,5 +33,7 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement over the input tables that computes ``name``."""
-    steps = TopologicalSorter(_dependencies(name)).static_order()
-    return "WITH " + ",\n".join(f"{step} AS (\n{_files()[step]})" for step in steps) + f"\nSELECT * FROM {name}"
+    steps = {step: _files()[step] for step in TopologicalSorter(_dependencies(name)).static_order()}
+    inputs = {table: definition(source) for text in steps.values() for table, source in _INPUT.findall(text)}
+    tables = ",\n".join(f"{table} AS (\n{text})" for table, text in (inputs | steps).items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

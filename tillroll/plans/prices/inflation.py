@@ -15,7 +15,7 @@ from tillroll.storage.scratch import materialize
 
 # A larger jump from one month to the next is taken for a misreading.
 MAX_PRICE_JUMP = 3
-COMPARED_YEARS = (2024, 2025)
+COMPARED_YEAR = 2025
 
 
 def chained_index(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -66,7 +66,7 @@ def shrunken_packs(daily: DataFrame) -> DataFrame:
     )
 
 
-def change_by_cause(lines: DataFrame, dictionary: Dictionary, years: tuple[int, int] = COMPARED_YEARS) -> DataFrame:
+def change_by_cause(lines: DataFrame, dictionary: Dictionary, years: tuple[int, int]) -> DataFrame:
     """Split each category's change in spending between two years into price, volume, new and dropped products."""
     year = F.year("day")
     is_compared = year.isin(*years) & (F.col("cents") > 0) & (F.col("amount_ps") > 0)
@@ -105,6 +105,7 @@ def pack_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return shrunken_packs(prices_by_day(read_purchases(spark, data_dir, [STORE_A])))
 
 
-def spend_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's change in spending from 2024 to 2025, by prices, quantities, new and dropped products."""
-    return change_by_cause(read_purchases(spark, data_dir), read_shared_dictionary(spark, data_dir, places=()))
+def spend_change_split(spark: SparkSession, data_dir: str, year: int = COMPARED_YEAR) -> DataFrame:
+    """Each category's change in spending on the year before, by prices, quantities, new and dropped products."""
+    dictionary = read_shared_dictionary(spark, data_dir, places=())
+    return change_by_cause(read_purchases(spark, data_dir), dictionary, (year - 1, year))

@@ -1,18 +1,18 @@
--- uses: attach_discounts, store_a_sales, header_dates, store_b_values, classify_longest
+-- uses: purchases, attach_discounts, store_b_values, classify_longest
 WITH lines AS (
-    SELECT 'A' AS place, store_a_sales.item_name, cost, amount_ps, mass_kg, discount, date, time
-    FROM attach_discounts
-    JOIN store_a_sales USING (file_id, line_no)
-    JOIN header_dates USING (file_id)
+    SELECT place, purchases.item_name, cents / 100 AS cost, amount_ps, mass_kg, discount, day, time
+    FROM purchases
+    JOIN attach_discounts USING (file_id, line_no)
+    WHERE place = 'A'
     UNION ALL
     SELECT
         'B', item_name, coalesce(price - abs(coalesce(discount_value, 0)), 0), coalesce(floor(quantity), 0),
-        if(quantity <> floor(quantity), quantity, 0), discount, strftime(day, '%m/%d/%Y'), time
+        if(quantity <> floor(quantity), quantity, 0), discount, day, time
     FROM (SELECT DISTINCT * FROM store_b_values)
 )
 SELECT
     cost, amount_ps, mass_kg, nullif(discount, '') AS discount, 'PLN' AS currency, 1 AS ex_rate, cost AS amount_pln,
     nullif(coalesce(category, 'Other'), '') AS category, nullif(coalesce(type, 'Other'), '') AS type,
-    date, nullif(time, '') AS time, place
+    strftime(day, '%m/%d/%Y') AS date, nullif(time, '') AS time, place
 FROM lines
 LEFT JOIN classify_longest USING (item_name)

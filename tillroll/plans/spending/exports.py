@@ -10,6 +10,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import ROW_ID, number_in_groups, number_rows, with_row_id
 from tillroll.plans.spending.normalize import SUMMABLE_RULES, read_united_rows, united_rows
 from tillroll.plans.spending.purchases import (
+    BOTH_STORES,
     LINE_KEY,
     SPENDING_LINE_COLUMNS,
     read_classified_purchases,
@@ -74,16 +75,21 @@ def export_by_household(classified: DataFrame, export: str, rows_per_file: int =
 
 
 def unified_spending(
-    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    single_file: bool = False,
+    places: Sequence[str] = BOTH_STORES,
 ) -> DataFrame:
     """Unite both stores' spending rows, sort them by date and time, and write the CSV export."""
-    return export_with_ranks(read_united_rows(spark, data_dir), output or scratch_path(spark, "export"), single_file)
+    rows = read_united_rows(spark, data_dir, places)
+    return export_with_ranks(rows, output or scratch_path(spark, "export"), single_file)
 
 
 def corrected_spending(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Export the twelve columns in calendar order, without repeated fetches, repeats per keyword or lost lines."""
+    """Export the twelve columns in calendar order with each purchase once, so that they add up to what was paid."""
     export = output or scratch_path(spark, "corrected-export")
     receipts_a = read_spread(spark, data_dir, "receipts_a").dropDuplicates(["file_id"])
     lines_b = read_spread(spark, data_dir, "receipt_lines_b").dropDuplicates(["file_id", "line_no"])

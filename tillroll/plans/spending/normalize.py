@@ -4,6 +4,7 @@ These rows mirror what a household sees in its sheet: a repeated upload repeats,
 keyword that it contains. To add money up, use ``purchases`` instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,10 @@ from tillroll.functions.money import discount_flag, shown_cents_a, shown_cost_b
 from tillroll.functions.numbers import finite
 from tillroll.functions.times import date_text, iso_day, iso_instant, time_text, utc_clock
 from tillroll.operators.keywords import Dictionary
-from tillroll.plans.spending.purchases import read_shared_dictionary
+from tillroll.plans.spending.purchases import BOTH_STORES, STORE_TABLES, read_shared_dictionary
 from tillroll.plans.spending.receipts import receipt_parts, sale_lines
 from tillroll.schemas import HOME_CURRENCY, SPENDING_FIELDS, STORE_A, STORE_B
-from tillroll.sources.tables import read_spread
+from tillroll.sources.tables import empty_table, read_spread
 
 LINEAGE = ["file_id", "line_no", "household_id"]
 
@@ -34,17 +35,19 @@ class Rules:
     time_zone: str = "UTC"
     # One row for every matching keyword, rather than one for the longest.
     every_match: bool = True
+    # Repeat a store A receipt for every date in its header, rather than date it by the first valid one.
+    every_date: bool = True
     # Keep a store A receipt whose header has no date.
     keep_undated: bool = False
-    # Let a store B line without a discount value cost its price, rather than 0.
+    # Let a line whose discount has no value cost its full price, rather than 0.
     missing_discount_is_zero: bool = False
     # Fail on an unreadable date or file, rather than leave the date null or quarantine the file.
     fail_fast: bool = False
 
 
 DEFAULT_RULES = Rules()
-# Under these rules no purchase is left out, shown as free, or repeated for a second keyword.
-SUMMABLE_RULES = Rules(every_match=False, keep_undated=True, missing_discount_is_zero=True)
+# Under these rules no purchase is left out, shown as free, or repeated for a second keyword or date.
+SUMMABLE_RULES = Rules(every_match=False, every_date=False, keep_undated=True, missing_discount_is_zero=True)
 
 
 def with_date_and_time(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,11 +60,10 @@ def with_date_and_time(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def store_a_rows(receipts: DataFrame, dictionary: Dictionary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``LINEAGE`` and the twelve columns for each sale, header date and matching keyword."""
-    each_date = F.explode_outer if rules.keep_undated else F.explode
-    dated = with_date_and_time(receipt_parts(receipts).withColumn("printed_date", each_date("dates")), rules)
+    dated = with_date_and_time(receipt_parts(receipts).withColumn("printed_date", _each_date(rules)), rules)
     quantity, discounted = F.col("quantity"), F.col("discounted")
     measures = {
-        "cost": shown_cents_a(F.col("total"), discounted, F.col("discount_value")) / 100,
+        "cost": shown_cents_a(F.col("total"), discounted, _saving(F.col("discount_value"), rules)) / 100,
         "amount_ps": pieces_a(quantity),
         "mass_kg": mass_a(F.col("item_name"), quantity),
         "discount": discount_flag(discounted),
@@ -72,11 +74,9 @@ def store_a_rows(receipts: DataFrame, dictionary: Dictionary, rules: Rules = DEF
 
 def store_b_rows(lines: DataFrame, dictionary: Dictionary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``LINEAGE`` and the twelve columns for each line and matching keyword. ``price`` is the whole line's amount."""
-    quantity, saving = finite(F.col("quantity")), F.col("discount_value")
-    if rules.missing_discount_is_zero:
-        saving = F.coalesce(finite(saving), F.lit(0.0))
+    quantity = finite(F.col("quantity"))
     measures = {
-        "cost": shown_cost_b(F.col("price"), saving),
+        "cost": shown_cost_b(F.col("price"), _saving(finite(F.col("discount_value")), rules)),
         "amount_ps": pieces_b(quantity),
         "mass_kg": weighed_kg(quantity),
         "date": date_text(_checked(iso_day(F.col("date")), F.col("date"), rules)),
@@ -91,6 +91,18 @@ def united_rows(
     return store_a_rows(receipts_a, dictionary, rules).unionByName(store_b_rows(lines_b, dictionary, rules))
 
 
+def _each_date(rules: Rules) -> Column:
+    dates = F.col("dates")
+    if not rules.every_date:
+        valid = F.filter(dates, lambda printed: iso_instant(printed).isNotNull())
+        dates = F.slice(F.concat(valid, dates), 1, 1)
+    return F.explode_outer(dates) if rules.keep_undated else F.explode(dates)
+
+
+def _saving(discount_value: Column, rules: Rules) -> Column:
+    return F.coalesce(discount_value, F.lit(0)) if rules.missing_discount_is_zero else discount_value
+
+
 def _checked(parsed: Column, text: Column, rules: Rules) -> Column:
     if not rules.fail_fast:
         return parsed
@@ -107,9 +119,13 @@ def _spending_rows(lines: DataFrame, dictionary: Dictionary, rules: Rules, place
     return dictionary.classify(lines, rules.every_match).withColumns(shared).select(*LINEAGE, *SPENDING_FIELDS)
 
 
-def read_united_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    receipts_a, lines_b = read_spread(spark, data_dir, "receipts_a"), read_spread(spark, data_dir, "receipt_lines_b")
-    return united_rows(receipts_a, lines_b, read_shared_dictionary(spark, data_dir))
+def read_united_rows(spark: SparkSession, data_dir: str, places: Sequence[str] = BOTH_STORES) -> DataFrame:
+    """The rows of the stores ``places``. The table of any other store need not exist."""
+    stores = [
+        read_spread(spark, data_dir, table) if place in places else empty_table(spark, table)
+        for place, table in STORE_TABLES.items()
+    ]
+    return united_rows(*stores, read_shared_dictionary(spark, data_dir, places))
 
 
 def normalize_store_a(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import TABLES
-from tillroll.sources.tables import read_spread, spread_if_small, table_path
+from tillroll.sources.tables import read_spread, spread_if_needed, table_path
 from tillroll.sources.uploads import CSV, JSON, MIME_TYPES
 from tillroll.storage.files import Files, published
 
@@ -70,7 +70,7 @@ class LandingFolder:
             uploads = uploads.unionByName(_as_uploads(self._spark.read.format("binaryFile").load(loose)))
         if (empty := self._empty_uploads(files)) is not None:
             uploads = uploads.unionByName(empty)
-        return spread_if_small(uploads, self._path)
+        return spread_if_needed(uploads, self._path)
 
     def bundled_ids(self) -> DataFrame | None:
         """The ``file_id`` of every upload in a bundle; None if the folder does not exist."""

@@ -1,6 +1,7 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schemas import TABLES
 from tillroll.storage.files import Files
@@ -19,15 +20,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for jobs that do much work per row before their first shuffle."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread_if_needed(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
-    """Hand ``rows`` out to all cores, by their first column, if the files at ``location`` are too small to split.
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet()
 
-    A large input is returned as it is and never shuffled.
+
+def spread_if_needed(rows: DataFrame, location: str) -> DataFrame:
+    """Hand ``rows`` out to all cores, by their first column, if reading ``location`` would leave most of them idle.
+
+    That happens with a few files that are small or have few row groups. Any other input is returned unshuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    small = len(rows.inputFiles()) < cores and Files(spark, location).size(location) < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, rows.columns[0]) if small else rows
+    too_few = cores // 2
+    if len(rows.inputFiles()) > too_few:
+        return rows
+    is_small = Files(spark, location).size(location) <= too_few * _SMALLEST_SPLIT_BYTES
+    if is_small or rows.select(F.spark_partition_id()).distinct().count() <= too_few:
+        return rows.repartition(cores, rows.columns[0])
+    return rows
