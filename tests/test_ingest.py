@@ -153,6 +153,7 @@ def test_a_broken_dictionary_fails_the_run(home):
 
 
 def test_the_stream_takes_each_file_once_however_old_it_is(home):
+    assert keep_spending_table(home.spark, *home.paths).isEmpty()
     home.land({"a.json": RECEIPT_A, "bad.csv": "no receipt"})
     with stopped_at(SpendingStore, "add", after=True):
         keep_spending_table(home.spark, *home.paths)
@@ -166,14 +167,16 @@ def test_the_stream_takes_each_file_once_however_old_it_is(home):
         main(["stream", *home.paths, "--files-per-batch", "1"])
         assert home.places() == ["A", "A", "B"]
     assert home.store.quarantine.read().count() == 1
-    assert {"a.json", "bad.csv"} <= home.archived()
+    assert home.archived() == {"a.json", "bad.csv", "old.csv", "copy.json"}
+    assert home.waiting() == set()
 
 
 def test_the_stream_takes_a_file_that_lands_again_under_its_name(home):
     for runs in (1, 2):
-        home.land({"receipt.json": RECEIPT_A})
-        keep_spending_table(home.spark, *home.paths)
-        assert home.places() == ["A"] * runs
+        home.land({"delivery-note.json": RECEIPT_A, "household_id=7/b [1] 100%.csv": RECEIPT_B, "empty.csv": ""})
+        table = keep_spending_table(home.spark, *home.paths)
+        assert sorted(table.select("place", "household_id").collect()) == [("A", 0)] * runs + [("B", 7)] * runs
+        assert home.store.quarantine.read().select("file_name", "reason").collect() == [("empty.csv", "empty")] * runs
 
 
 def test_the_command_line_passes_its_rules_on(home):

@@ -59,6 +59,19 @@ def test_matches_come_best_first(spark, monkeypatch, way, entries):
         )
 
 
+def test_each_owner_gets_only_its_own_keywords_whether_it_has_few_or_many(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "FEW_KEYWORDS", 10)
+    listed = {(1, word) for word in ["", *WORDS[:5]]} | {(2, word) for word in ["", *WORDS[5:]]}
+    bought = {(owner, name) for owner in (1, 2, 3) for name in ITEM_NAMES}
+    found = keywords.join_own_keywords(
+        spark.createDataFrame(bought, "owner int, item_name string"),
+        spark.createDataFrame(listed, "owner int, keyword string"),
+        "owner",
+    )
+    pairs = [(owner, name, word) for owner, name in bought for other, word in listed if owner == other]
+    assert_same_rows(found, [pair for pair in pairs if pair[1] is not None and pair[2].lower() in pair[1].lower()])
+
+
 def test_a_keyword_is_found_at_the_end_of_a_very_long_name(spark):
     rows = spark.range(1).select(F.concat(F.repeat(F.lit("mi"), 200_000), F.lit("lk")).alias("item_name"))
     dictionary = Dictionary(frame(spark, "category_map", [entry(1, "Dairy", "Milk")])).expecting(rows)

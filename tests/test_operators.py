@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import hops_from, jaccard, neighbours_in, one_edit_pairs
 from tests.comparison import assert_same_rows
-from tillroll.operators import itemsets, joins, ordering
+from tillroll.operators import copies, itemsets, joins, ordering
 from tillroll.operators.graph import connected_components, nearest_sources
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.similarity import jaccard_pairs, one_edit_cliques
@@ -82,6 +82,16 @@ def test_precedence_join_pairs_only_earlier_with_later_days(spark, draw):
     )
 
 
+@pytest.mark.parametrize("bitmap_words", [1, copies.BITMAP_WORDS])
+def test_rare_copies_are_dropped_however_full_the_bitmap_is(spark, draw, monkeypatch, bitmap_words):
+    monkeypatch.setattr(copies, "BITMAP_WORDS", bitmap_words)
+    lines = [(file_id, line_no, None) for file_id in range(-100, 100) for line_no in (-1, 0, 63, 64, 2**31 - 1)]
+    rows = spark.createDataFrame(lines + draw.sample(lines, 60) + lines[1:2] * 500, "file_id long, line_no int, x int")
+    assert_same_rows(copies.without_rare_copies(rows), lines)
+    files = copies.without_rare_copies(rows.where("line_no = 0").drop("line_no"))
+    assert_same_rows(files, [(file_id, None) for file_id in range(-100, 100)])
+
+
 def test_rows_are_numbered_and_summed_across_slices(table, skewed):
     in_order = sorted(skewed, key=lambda row: (row[0] is not None, row[0] or "", row[1]))
     totals = accumulate(value or 0 for _, _, value in in_order)
@@ -118,7 +128,8 @@ def test_quantiles_are_exact_also_for_crowded_and_negative_values(spark, draw):
     }
     wanted = {"least": 0.0, "p25": 0.25, "median": 0.5, "p99": 0.99, "most": 1.0}
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value double")
-    found = {key: values for key, *values in exact_quantiles(rows, ["key"], "value", wanted).collect()}
+    counts = rows.groupBy("key", "value").count()
+    found = {key: values for key, *values in exact_quantiles(counts, ["key"], "value", wanted).collect()}
     for key, values in groups.items():
         assert found[key] == pytest.approx([len(values), *np.quantile(values, list(wanted.values()))], rel=1e-12)
 

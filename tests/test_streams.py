@@ -11,7 +11,7 @@ from tests.comparison import assert_matches_definition, assert_same_rows, rows_o
 from tests.stops import stopped_at
 from tests.tables import UPLOADED, line, read_rows, upload, write_file
 from tillroll.catalog import JOBS
-from tillroll.operators.filters import without_copies
+from tillroll.operators.copies import without_copies
 from tillroll.storage.files import Files
 from tillroll.streaming.runner import read_stream
 
@@ -87,7 +87,7 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, ou
     distinct = [line(1), line(1, 1), line(2**62), line(2**62 + 1)]
     write_file(tmp_path / "lines" / "1.parquet", "receipt_lines_b", distinct * 500)
     lines = read_stream(spark, str(tmp_path / "lines"), "receipt_lines_b")
-    writer = without_copies(lines, ["file_id", "line_no"]).writeStream.trigger(availableNow=True)
+    writer = without_copies(lines).writeStream.trigger(availableNow=True)
     query = writer.start(format="noop", checkpointLocation=output)
     query.awaitTermination()
     (state,) = query.lastProgress.stateOperators

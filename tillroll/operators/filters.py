@@ -1,8 +1,5 @@
-"""Filters that stay cheap and balanced where the plain ones would not."""
+"""Filtering on columns that are costly to compute."""
 
-from collections.abc import Sequence
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +10,3 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     Spark would push a plain filter below them, and so parse a text once more for each mention of its value.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
-
-
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One of the rows that agree in ``keys``, from a table or a stream.
-
-    On a table, Spark drops copies in each task before the shuffle. On a stream it would send them all to the one
-    task that holds their key, so they are first thinned out where they are read. Only the keys pass through Python.
-    """
-
-    def is_first_in_batch(batch: pd.DataFrame) -> pd.Series:
-        return ~batch.duplicated()
-
-    if rows.isStreaming:
-        rows = rows.where(F.pandas_udf(is_first_in_batch, "boolean").asNondeterministic()(F.struct(*keys)))
-    return rows.dropDuplicates(list(keys))

@@ -22,6 +22,7 @@ from tillroll.functions.constants import constant
 from tillroll.functions.text import character_grams
 from tillroll.operators.joins import lookup_join
 from tillroll.schemas import UNCLASSIFIED
+from tillroll.storage.scratch import materialize
 
 # Bounds on a dictionary that travels inside the query plan.
 INLINE_KEYWORDS = 2_000
@@ -29,6 +30,8 @@ INLINE_KEYWORD_CHARACTERS = 1_000
 # Bounds on the broadcast table of names that are matched ahead of their lines.
 FREQUENT_NAMES = 200_000
 FREQUENT_NAME_CHARACTERS = 100
+# The most keywords of one owner that are tried on a name one by one.
+FEW_KEYWORDS = 100
 
 _ANCHOR_CHARACTERS = 4
 
@@ -155,6 +158,23 @@ def join_keywords(names: DataFrame, keywords: DataFrame, scope: Sequence[str] =
     )
 
 
+def join_own_keywords(names: DataFrame, keywords: DataFrame, owner: str) -> DataFrame:
+    """``join_keywords`` where each ``owner`` has a dictionary of its own, and most of these are short or empty.
+
+    A short one meets its owner's names in a plain join. Only the names of the other owners are cut into pieces.
+    """
+    keywords = materialize(keywords)
+    with_many = keywords.groupBy(owner).count().where(F.col("count") > FEW_KEYWORDS)
+    tried = (
+        names.withColumn("_text", F.lower("item_name"))
+        .join(keywords.join(with_many, owner, "left_anti").withColumn("_needle", F.lower("keyword")), owner)
+        .where(F.col("_text").contains(F.col("_needle")))
+        .drop("_text", "_needle")
+    )
+    their_names, their_keywords = (side.join(with_many, owner, "left_semi") for side in (names, keywords))
+    return tried.unionByName(join_keywords(their_names, their_keywords, [owner]))
+
+
 def _fetch_if_small(keywords: DataFrame) -> list[tuple[str, dict]] | None:
     """Lower-cased keywords with their rows, best first; None for a dictionary beyond the inline bounds."""
     record = F.to_json(F.struct(F.lower("keyword").alias("needle"), F.struct("*").alias("row")))

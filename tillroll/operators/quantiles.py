@@ -28,15 +28,17 @@ def value_at_percent(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("last_position") * 100 >= F.col("group_size") * percent, F.col(value)))
 
 
-def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """``group_size`` and the linearly interpolated quantiles ``{column: p}`` of the non-null ``value`` per group.
+def exact_quantiles(
+    counts: DataFrame, group_by: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """``group_size`` and the linearly interpolated quantiles ``{column: p}`` per group, from a ``count`` per ``value``.
 
     Counts per narrow band of values show in which band each wanted position lies. Only the distinct values of
-    those bands are then sorted. The group columns must not be null.
+    those bands are then sorted. ``counts`` is read twice, so store it first; it must hold no nulls.
     """
     number = F.col(value)
     band = F.signum(number) * F.floor(F.log2(F.abs(number) + 1) * BANDS_PER_DOUBLING)
-    histogram = rows.groupBy(*group_by, value).agg(F.count("*").alias("_count")).withColumn("_band", band)
+    histogram = counts.select(*group_by, value, F.col("count").alias("_count"), band.alias("_band"))
 
     places = {name: (F.col("group_size") - 1) * p for name, p in quantiles.items()}
 

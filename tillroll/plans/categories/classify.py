@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.keywords import Dictionary, join_keywords, keyword_rows, labels
+from tillroll.operators.keywords import Dictionary, join_own_keywords, keyword_rows, labels
 from tillroll.plans.spending.purchases import LINE_KEY, read_item_names, read_purchases, read_shared_dictionary
 from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize
@@ -42,9 +42,8 @@ def classify_per_household(lines: DataFrame, custom_entries: DataFrame, shared:
         .groupBy("household_id", "keyword")
         .agg(F.min(F.struct((-F.length("keyword")).alias("brevity"), "custom_id", "category", "type")).alias("own"))
     )
-    own_matches = (
-        join_keywords(bought.select(key), own_keywords, ["household_id"]).groupBy(key).agg(F.min("own").alias("own"))
-    )
+    matching = join_own_keywords(bought.select(key), own_keywords, "household_id")
+    own_matches = matching.groupBy(key).agg(F.min("own").alias("own"))
 
     own, common = F.col("own"), F.col("match")
     source = F.when(own.isNotNull(), "custom").when(common.isNotNull(), "shared").otherwise("none")

@@ -9,7 +9,7 @@ from tillroll.operators.keywords import Dictionary, labels
 from tillroll.operators.ordering import number_rows
 from tillroll.operators.similarity import one_edit_cliques
 from tillroll.plans.spending.purchases import read_shared_dictionary
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_once
 from tillroll.storage.scratch import materialize
 
 # Shorter names are too easily one edit from a different product.
@@ -19,9 +19,7 @@ MIN_NAME_LENGTH = 8
 def spellings(lines: DataFrame) -> DataFrame:
     """Each long enough ``name`` with its number of ``lines``, and an ``id``: its rank by that, then by code point."""
     counted = (
-        lines.select("file_id", "line_no", "item_name")
-        .distinct()
-        .groupBy(F.lower("item_name").alias("name"))
+        lines.groupBy(F.lower("item_name").alias("name"))
         .agg(F.count("*").alias("lines"))
         .where(F.length("name") >= MIN_NAME_LENGTH)
     )
@@ -55,10 +53,10 @@ def inherited_categories(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misread spellings of store B's item names, gathered into groups with one standard spelling each."""
-    return variant_groups(read_table(spark, data_dir, "receipt_lines_b"))
+    return variant_groups(read_once(spark, data_dir, "receipt_lines_b"))
 
 
 def spread_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories for misread store B names that no keyword matches, from the nearest spelling that has one."""
     dictionary = read_shared_dictionary(spark, data_dir, places=())
-    return inherited_categories(read_table(spark, data_dir, "receipt_lines_b"), dictionary)
+    return inherited_categories(read_once(spark, data_dir, "receipt_lines_b"), dictionary)

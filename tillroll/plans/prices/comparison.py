@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_text
+from tillroll.operators.filters import where_computed
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.plans.names.across_stores import match_names_across_stores
 from tillroll.plans.prices.shelf import daily_prices, prices_by_month
@@ -16,12 +17,17 @@ def kilogram_prices(classified: DataFrame) -> DataFrame:
     """Per store, category and type: the mean and the exact quartiles of what a kilogram cost after discount."""
     group = ["place", "category", "type"]
     cents, mass = F.col("cents"), F.col("mass_kg")
-    weighed = materialize(classified.where(cents > 0).select(*group, cents, mass)).where(mass > 0)
-    totals = weighed.groupBy(group).agg(
-        F.count("*").alias("lines"), F.sum(mass).alias("total_kg"), (F.sum(cents) / 100 / F.sum(mass)).alias("mean_pln")
+    prices = materialize(
+        where_computed(classified, (cents > 0) & (mass > 0))
+        .groupBy(*group, (cents / 100 / mass).alias("price"))
+        .agg(F.count("*").alias("count"), F.sum(cents).alias("cents"), F.sum(mass).alias("mass_kg"))
     )
-    wanted = {"p25_pln": 0.25, "median_pln": 0.5, "p75_pln": 0.75}
-    quartiles = exact_quantiles(weighed.withColumn("price", cents / 100 / mass), group, "price", wanted)
+    totals = prices.groupBy(group).agg(
+        F.sum("count").alias("lines"),
+        F.sum(mass).alias("total_kg"),
+        (F.sum(cents) / 100 / F.sum(mass)).alias("mean_pln"),
+    )
+    quartiles = exact_quantiles(prices, group, "price", {"p25_pln": 0.25, "median_pln": 0.5, "p75_pln": 0.75})
     return totals.join(quartiles, group).drop("group_size")
 
 

@@ -8,7 +8,7 @@ from tillroll.functions.times import is_hour_minute, iso_day, month_text, utc_da
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schemas import CSV_FIELDS
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_once, read_table
 from tillroll.storage.scratch import materialize
 
 OUTLIER_FACTOR = 5
@@ -49,8 +49,9 @@ def misread_prices(
     lines: DataFrame, factor: float = OUTLIER_FACTOR, min_lines: int = MIN_LINES_FOR_MEDIAN
 ) -> DataFrame:
     """Lines whose unit price is more than ``factor`` times above or below the exact median of their item."""
-    priced = materialize(with_unit_price(lines).select("file_id", "line_no", "item_name", "unit_price").distinct())
-    medians = exact_quantiles(priced, ["item_name"], "unit_price", {"median_price": 0.5})
+    priced = materialize(with_unit_price(lines).select("file_id", "line_no", "item_name", "unit_price"))
+    counts = materialize(priced.groupBy("item_name", "unit_price").count())
+    medians = exact_quantiles(counts, ["item_name"], "unit_price", {"median_price": 0.5})
     price, median = F.col("unit_price"), F.col("median_price")
     return (
         lookup_join(priced, medians.where(F.col("group_size") >= min_lines), ["item_name"], "group_size")
@@ -66,4 +67,4 @@ def profile_store_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store B lines whose price was probably misread, going by the item's usual price."""
-    return misread_prices(read_table(spark, data_dir, "receipt_lines_b"))
+    return misread_prices(read_once(spark, data_dir, "receipt_lines_b"))

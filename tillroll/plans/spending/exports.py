@@ -20,7 +20,7 @@ from tillroll.plans.spending.purchases import (
 from tillroll.schemas import SPENDING, SPENDING_COLUMNS
 from tillroll.sinks.csv_export import read_export, write_export, write_export_folders
 from tillroll.sinks.sheet import BATCH_ROWS
-from tillroll.sources.tables import read_spread
+from tillroll.sources.tables import read_once
 from tillroll.storage.scratch import materialize, scratch_path
 
 # The export is ordered by text, as a spreadsheet would order it: 01/02/2025 precedes 12/31/2024.
@@ -91,8 +91,7 @@ def corrected_spending(
 ) -> DataFrame:
     """Export the twelve columns in calendar order with each purchase once, so that they add up to what was paid."""
     export = output or scratch_path(spark, "corrected-export")
-    receipts_a = read_spread(spark, data_dir, "receipts_a").dropDuplicates(["file_id"])
-    lines_b = read_spread(spark, data_dir, "receipt_lines_b").dropDuplicates(["file_id", "line_no"])
+    receipts_a, lines_b = read_once(spark, data_dir, "receipts_a"), read_once(spark, data_dir, "receipt_lines_b")
     rows = materialize(united_rows(receipts_a, lines_b, read_shared_dictionary(spark, data_dir), SUMMABLE_RULES))
     write_export(in_export_order(rows, LINE_KEY, chronological=True), export, single_file)
     return read_export(spark, export, SPENDING)

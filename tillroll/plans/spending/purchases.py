@@ -10,12 +10,11 @@ from tillroll.functions.measures import mass_a, pieces_a, pieces_b, weighed_kg
 from tillroll.functions.money import paid_and_saved, to_cents
 from tillroll.functions.numbers import finite
 from tillroll.functions.times import first_instant, hour_minute, iso_day, month_text, time_text, utc_clock
-from tillroll.operators.filters import without_copies
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.spending.receipts import receipt_parts, sale_lines
 from tillroll.schemas import STORE_A, STORE_B, UNCLASSIFIED
 from tillroll.sinks.tables import StoredTable
-from tillroll.sources.tables import read_spread, read_table
+from tillroll.sources.tables import read_once, read_table
 from tillroll.storage.scratch import scratch_path
 
 BOTH_STORES = (STORE_A, STORE_B)
@@ -29,11 +28,10 @@ _COLUMNS = [*LINE_KEY, *_UPLOAD, "item_name", "quantity", *_MEASURES]
 SPENDING_LINE_COLUMNS = [*LINE_KEY, "household_id", "item_name", *_MEASURES, "category", "type"]
 
 
-def purchases_a(receipts: DataFrame) -> DataFrame:
-    """The sales of store A, dated in UTC by the first valid instant in the header. Works on streams too."""
-    once = without_copies(receipt_parts(receipts), ["file_id"])
+def purchases_a(parts: DataFrame) -> DataFrame:
+    """The sales in store A's ``receipt_parts``, dated in UTC by the first valid instant. Works on streams too."""
     clock = F.col("clock")
-    dated = once.withColumn("clock", utc_clock(first_instant(F.col("dates")))).withColumns(
+    dated = parts.withColumn("clock", utc_clock(first_instant(F.col("dates")))).withColumns(
         {"day": clock.cast("date"), "time": time_text(clock)}
     )
     quantity = F.col("quantity")
@@ -48,7 +46,7 @@ def purchases_a(receipts: DataFrame) -> DataFrame:
 
 def purchases_b(lines: DataFrame) -> DataFrame:
     """The lines of store B; an invalid date or time becomes null. Works on streams too."""
-    once = without_copies(lines, ["file_id", "line_no"]).withColumns(
+    amounts = lines.withColumns(
         {
             "quantity": finite(F.col("quantity")),
             "gross": to_cents(F.col("price")),
@@ -64,7 +62,7 @@ def purchases_b(lines: DataFrame) -> DataFrame:
         "mass_kg": weighed_kg(quantity),
         **paid_and_saved(F.col("gross"), F.col("saving")),
     }
-    return once.withColumns(measures).select(_COLUMNS)
+    return amounts.withColumns(measures).select(_COLUMNS)
 
 
 def with_day(lines: DataFrame) -> DataFrame:
@@ -92,9 +90,12 @@ def monthly_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def read_purchases(spark: SparkSession, data_dir: str, places: Sequence[str] = BOTH_STORES) -> DataFrame:
-    """The stores' purchased lines with their upload, without categories."""
-    convert = {STORE_A: purchases_a, STORE_B: purchases_b}
-    stores = [convert[place](read_spread(spark, data_dir, STORE_TABLES[place])) for place in places]
+    """Each line that was purchased in the stores once, with its upload and without categories."""
+    stores = []
+    if STORE_A in places:
+        stores.append(purchases_a(read_once(spark, data_dir, STORE_TABLES[STORE_A], receipt_parts)))
+    if STORE_B in places:
+        stores.append(purchases_b(read_once(spark, data_dir, STORE_TABLES[STORE_B])))
     return reduce(DataFrame.unionByName, stores)
 
 

@@ -11,12 +11,12 @@ from tillroll.plans.spending.normalize import with_date_and_time
 from tillroll.plans.spending.purchases import LINE_KEY, read_purchases, read_shared_dictionary
 from tillroll.plans.spending.receipts import printed_dates, receipt_parts, sale_lines
 from tillroll.schemas import STORE_A, STORE_B
-from tillroll.sources.tables import read_spread, read_table
+from tillroll.sources.tables import read_once, read_spread, read_table
 
 
-def discounted_sales(receipts: DataFrame) -> DataFrame:
-    """Each store A sale once, with the discount that was taken off it and the cost that results."""
-    sales = sale_lines(receipt_parts(receipts).dropDuplicates(["file_id"]), ["file_id"])
+def discounted_sales(parts: DataFrame) -> DataFrame:
+    """Each sale in ``receipt_parts`` with the discount that was taken off it and the cost that results."""
+    sales = sale_lines(parts, ["file_id"])
     total, discounted, value = F.col("total"), F.col("discounted"), F.col("discount_value")
     return sales.select(
         "file_id",
@@ -78,7 +78,7 @@ def spending_bridge(receipts_a: DataFrame, lines_b: DataFrame, dictionary: Dicti
 
 def attach_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store A sale with the discount printed directly after it, and what the line cost in the end."""
-    return discounted_sales(read_spread(spark, data_dir, "receipts_a"))
+    return discounted_sales(read_once(spark, data_dir, "receipts_a", receipt_parts))
 
 
 def header_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ It may hold, at any depth, two kinds of file:
 * bundles, ``*.parquet`` with the columns of the ``landing_files`` table. No file system copes with billions of
   two-kilobyte files, so large volumes should arrive this way.
 
-Other files, and names that start with a dot or an underscore, are left alone.
+Other files, and names that start with a dot or an underscore, are left alone. So write an upload under such a
+name, and rename it when it is complete.
 """
 
 import re
@@ -27,7 +28,8 @@ from tillroll.storage.files import Files, published
 
 _LOOSE = "*.[jJ][sS][oO][nN],*.[cC][sS][vV]"
 _BUNDLES = "*.parquet"
-_DELIVERY = "delivery-"
+# The name of any delivery, both as a glob and as a regular expression.
+_DELIVERY = "delivery-" + "[0-9a-f]" * 32
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _MOVES_AT_ONCE = 16
 
@@ -48,7 +50,7 @@ class LandingFolder:
 
     def new_delivery(self) -> str:
         """A subfolder that has never been used, for files that land together."""
-        return f"{self._path}/{_DELIVERY}{uuid.uuid4().hex}"
+        return f"{self._path}/delivery-{uuid.uuid4().hex}"
 
     def listing(self) -> set[LandedFile]:
         """Every loose receipt and bundle. No content is read."""
@@ -57,8 +59,9 @@ class LandingFolder:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = reader.load(self._path, pathGlobFilter=f"{{{_LOOSE},{_BUNDLES}}}")
         filled = set(map(LandedFile._make, found.select("path", F.unix_millis("modificationTime"), "length").collect()))
-        # Spark lists a file of no bytes, but gives no row for it.
-        empty = {unquote(uri.replace(":///", ":/", 1)) for uri in found.inputFiles()} - {file.path for file in filled}
+        # Spark lists a file of no bytes, but gives no row for it. A bundle of no bytes is still being written.
+        loose = {unquote(uri.replace(":///", ":/", 1)) for uri in found.inputFiles() if not _is_bundle(uri)}
+        empty = loose - {file.path for file in filled}
         return filled | {LandedFile(path, self._files.modified_millis(path), 0) for path in empty}
 
     def read(self, files: Collection[LandedFile]) -> DataFrame:
@@ -79,24 +82,24 @@ class LandingFolder:
         reader = self._spark.read.schema("file_id bigint")
         return reader.parquet(self._path, recursiveFileLookup=True, pathGlobFilter=_BUNDLES)
 
-    def stream(self, archive: str, files_per_batch: int | None = None) -> DataFrame:
-        """The uploads that have landed, as a stream. A file goes to ``archive`` some time after its batch is committed.
+    def gather(self) -> set[LandedFile]:
+        """Put the files that lie outside any delivery into a new one, and list the files of all deliveries.
 
-        Spark knows a streamed file by its path alone and would skip one that lands again under its name. So the
-        stream watches only deliveries, and files that lie outside any are first gathered into a new one.
+        Spark knows a streamed file by its path alone, and would otherwise skip one that lands again under its name.
         """
-        self._files.make_folder(self._path)
-        self._gather([file for file in self.listing() if not file.path.startswith(f"{self._path}/{_DELIVERY}")])
-        options = {
-            "recursiveFileLookup": True,
-            "cleanSource": "archive",
-            "sourceArchiveDir": archive,
-            **stream_options(files_per_batch),
-        }
+        landed = self.listing()
+        strays = {file for file in landed if not re.match(f"/{_DELIVERY}/", file.path.removeprefix(self._path))}
+        if (empty := self._empty_uploads(strays)) is not None:
+            with published(self._spark, self.new_delivery()) as draft:
+                empty.coalesce(1).write.parquet(draft)
+        return (landed - strays) | self._move(strays, self.new_delivery())
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The uploads in the deliveries, as a stream."""
 
         def watch(file_format: str, schema: str, names: str) -> DataFrame:
-            source = self._spark.readStream.options(pathGlobFilter=f"{{{names}}}", **options)
-            return source.load(f"{self._path}/{_DELIVERY}*", file_format, schema)
+            options = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{names}}}", **stream_options(files_per_batch)}
+            return self._spark.readStream.load(f"{self._path}/{_DELIVERY}", file_format, schema, **options)
 
         bundles = watch("parquet", TABLES["landing_files"], _BUNDLES)
         return bundles.unionByName(_as_uploads(watch("binaryFile", _BINARY_FILE, _LOOSE)))
@@ -105,22 +108,18 @@ class LandingFolder:
         """Move the listed files to the same relative paths below ``archive``."""
         self._move(files, archive)
 
-    def _gather(self, files: Collection[LandedFile]) -> None:
-        if (empty := self._empty_uploads(files)) is not None:
-            with published(self._spark, self.new_delivery()) as draft:
-                empty.coalesce(1).write.parquet(draft)
-        self._move(files, self.new_delivery())
-
-    def _move(self, files: Collection[LandedFile], folder: str) -> None:
-        def move(file: LandedFile) -> None:
-            self._files.move(file.path, folder + file.path.removeprefix(self._path))
+    def _move(self, files: Collection[LandedFile], folder: str) -> set[LandedFile]:
+        def moved(file: LandedFile) -> LandedFile:
+            target = folder + file.path.removeprefix(self._path)
+            self._files.move(file.path, target)
+            return file._replace(path=target)
 
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move, files))
+            return set(pool.map(moved, files))
 
     def _empty_uploads(self, files: Collection[LandedFile]) -> DataFrame | None:
         """The loose files of no bytes, described from the listing so that they reach the quarantine."""
-        empty = [file for file in files if not file.size and not _is_bundle(file.path)]
+        empty = [file for file in files if not file.size]
         if not empty:
             return None
         listed = self._spark.createDataFrame(empty, "path string, modified_millis bigint, size bigint")

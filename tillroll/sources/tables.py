@@ -1,13 +1,18 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a Parquet file or a folder of them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.copies import without_copies, without_rare_copies
 from tillroll.schemas import TABLES
 from tillroll.storage.files import Files
 
 # Spark does not cut files into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+# With one file in a hundred fetched twice, a larger table has so many copies that marking them saves nothing.
+_FEW_COPIES_BYTES = 512 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +28,20 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_if_needed(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
+def read_once(
+    spark: SparkSession, data_dir: str, name: str, project: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """A store's table without the copies that repeated fetches left in it, spread like ``read_spread``.
+
+    ``project`` picks the nested fields that are needed. Spark cannot leave out the others once copies are dropped.
+    """
+    rows, location = read_table(spark, data_dir, name), table_path(data_dir, name)
+    spread = spread_if_needed(rows, location)
+    if spread is rows and Files(spark, location).size(location) <= _FEW_COPIES_BYTES:
+        return without_rare_copies(project(rows))
+    return without_copies(project(spread))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet()
 
@@ -30,7 +49,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def spread_if_needed(rows: DataFrame, location: str) -> DataFrame:
     """Hand ``rows`` out to all cores, by their first column, if reading ``location`` would leave most of them idle.
 
-    That happens with a few files that are small or have few row groups. Any other input is returned unshuffled.
+    That happens with a few files that are small or have few row groups. Any other input is returned as it is.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

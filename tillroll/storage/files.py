@@ -45,9 +45,6 @@ class Files:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith("."))
 
-    def make_folder(self, folder: str) -> None:
-        self._system.mkdirs(self._path(folder))
-
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
         destination = self._path(target)

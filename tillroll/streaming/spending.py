@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import array_total
 from tillroll.functions.text import fingerprint
 from tillroll.functions.times import month_text
+from tillroll.operators.copies import without_copies
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.spending.purchases import purchases_a, purchases_b, read_shared_dictionary, with_day
-from tillroll.plans.spending.receipts import printed_dates
+from tillroll.plans.spending.receipts import printed_dates, receipt_parts
 from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import scratch_path
 from tillroll.streaming.runner import append_available, replay, upsert_available
@@ -16,7 +17,8 @@ from tillroll.streaming.runner import append_available, replay, upsert_available
 
 def dated_purchases(receipts_a: DataFrame, lines_b: DataFrame) -> DataFrame:
     """The dated lines of both streams. The state remembers every key, so a row that comes again counts once."""
-    return with_day(purchases_a(receipts_a).unionByName(purchases_b(lines_b)))
+    store_a, store_b = purchases_a(without_copies(receipt_parts(receipts_a))), purchases_b(without_copies(lines_b))
+    return with_day(store_a.unionByName(store_b))
 
 
 def keep_daily_spend(receipts_a: DataFrame, lines_b: DataFrame, dictionary: Dictionary, output: str) -> DataFrame:

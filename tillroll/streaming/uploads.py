@@ -35,8 +35,10 @@ def keep_spending_table(
     Unusable files go to ``<output>/quarantine``; landed files go to ``<output>/archive`` once their rows are committed.
     """
     store, keywords = SpendingStore(spark, output), Dictionary(read_dictionary(spark, dictionary))
-    uploads = LandingFolder(spark, landing).stream(f"{output}/archive", files_per_batch)
+    folder = LandingFolder(spark, landing)
+    landed, uploads = folder.gather(), folder.stream(files_per_batch)
     run_available(uploads, output, lambda files, batch_no: store.add(files, keywords, f"batch-{batch_no:06d}", rules))
+    folder.archive(landed, f"{output}/archive")
     if store.spending.exists():
         return store.spending.read()
     return spark.createDataFrame([], f"file_id bigint, line_no int, household_id bigint, {SPENDING}")
