@@ -1,5 +1,7 @@
 """The column rules, on hand-worked examples."""
 
+import random
+import re
 from datetime import date
 from math import inf, nan
 
@@ -89,6 +91,29 @@ def test_rule_gives_the_worked_results(spark, rule):
     assert [result for (result,) in results] == [example[-1] for example in examples]
 
 
+def test_pack_sizes_are_the_leftmost_match_of_the_plain_patterns(spark):
+    def kilograms(number: str, unit: str) -> float:
+        return float(number.replace(",", ".")) / (1000 if unit in ("g", "ml") else 1)
+
+    draw, name = random.Random(1), F.col("name")
+    names = spark.createDataFrame([("".join(draw.choices("0125.,x gkmlLż", k=12)),) for _ in range(3000)], ["name"])
+    sizes = names.select(name, measures.pack_kg(name), measures.lenient_pack_kg(name), measures.without_pack_size(name))
+    for printed, *found in sizes.collect():
+        strict = re.search(measures.PACK_SIZE, printed)
+        lenient = re.search(measures.LENIENT_PACK_SIZE.replace(r"\p{L}", "[a-zż]"), printed.lower())
+        assert found == [
+            strict and kilograms(*strict.groups()),
+            lenient and int(lenient[1] or 1) * kilograms(lenient[2], lenient[3]),
+            re.sub(measures.PACK_SIZE, "", printed, count=1),
+        ]
+
+
+def test_a_pack_size_is_found_after_a_million_digits(spark):
+    name = F.concat(F.repeat(F.col("id").cast("string"), 1_000_000), F.lit(" 250g"))
+    sizes = [measures.pack_kg(name), measures.lenient_pack_kg(name), F.length(measures.without_pack_size(name))]
+    assert spark.range(1).select(sizes).first() == (0.25, 0.25, 1_000_001)
+
+
 def test_character_grams_count_code_points(spark):
     grams = text.character_grams(F.lit("a\N{GRAPES}\nż"), 2)
     assert spark.range(1).select(grams).first()[0] == ["a\N{GRAPES}", "\N{GRAPES}\n", "\nż"]

@@ -136,6 +136,13 @@ def test_a_rerun_after_a_stop_loses_and_repeats_nothing(home, owner, function, c
     assert home.waiting() == set()
 
 
+def test_a_csv_file_wrapped_in_prose_can_be_recovered_on_the_way_in(home):
+    home.land({"wrapped.csv": f"Here it is:\n```\n{RECEIPT_B.replace(',', ';')}```\n", "memo.csv": "buy apples"})
+    main(["ingest", *home.paths, "--single-file", "--recover-csv"])
+    assert home.exported() == [[SPENDING_COLUMNS, ROW_B]]
+    assert home.store.quarantine.read().select("file_name").collect() == [("memo.csv",)]
+
+
 def test_fail_fast_leaves_every_file_where_it_is(home):
     home.land({"a.json": RECEIPT_A, "bad.json": "{"})
     with pytest.raises(ValueError, match="bad.json cannot be used: malformed"):

@@ -134,6 +134,7 @@ def _add_landing_arguments(parser: argparse.ArgumentParser) -> None:
     switches = {
         "--keep-undated": "keep JSON receipts whose header has no date",
         "--missing-discount-is-zero": "let a line whose discount has no value cost its full price, not 0",
+        "--recover-csv": "read CSV files with reordered columns, semicolons or text around the data",
         "--fail-fast": "fail on an unusable file or date",
     }
     for switch, meaning in switches.items():

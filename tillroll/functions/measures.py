@@ -9,6 +9,8 @@ from tillroll.functions.numbers import comma_to_point, is_whole
 PACK_SIZE = r"(\d+(?:[.,]\d+)?)(g|kg|ml|l)"
 # The same with an optional multipack count and space, where the unit does not begin a longer word.
 LENIENT_PACK_SIZE = r"(?:(\d+)x)?(\d+(?:[.,]\d+)?) ?(g|kg|ml|l)(?!\p{L})"
+# The first size never starts inside a number. Trying there too would take quadratic time on a long run of digits.
+_NOT_IN_NUMBER = r"(?<!\d)"
 
 
 def _kilograms(size: Column) -> Column:
@@ -20,19 +22,19 @@ def _kilograms(size: Column) -> Column:
 
 def pack_kg(item_name: Column) -> Column:
     """The first pack size in a name, by the strict rule: ``450G`` has none and ``4x100g`` weighs 0.1."""
-    return _kilograms(F.regexp_substr(item_name, F.lit(PACK_SIZE)))
+    return _kilograms(F.regexp_substr(item_name, F.lit(_NOT_IN_NUMBER + PACK_SIZE)))
 
 
 def lenient_pack_kg(item_name: Column) -> Column:
     """The first pack size in a name, in any case, with multipacks: ``4x100g`` weighs 0.4."""
-    size = F.regexp_substr(F.lower(item_name), F.lit(LENIENT_PACK_SIZE))
+    size = F.regexp_substr(F.lower(item_name), F.lit(_NOT_IN_NUMBER + LENIENT_PACK_SIZE))
     packs = F.when(size.contains("x"), F.substring_index(size, "x", 1).try_cast("double")).otherwise(1.0)
     return packs * _kilograms(F.substring_index(size, "x", -1))
 
 
 def without_pack_size(item_name: Column) -> Column:
     """The name with the size that ``pack_kg`` reads cut out."""
-    return F.regexp_replace(item_name, rf"(?s)\A(.*?){PACK_SIZE}", "$1")
+    return F.regexp_replace(item_name, rf"(?s)\A(.*?){_NOT_IN_NUMBER}{PACK_SIZE}", "$1")
 
 
 def pieces_a(quantity: Column) -> Column:

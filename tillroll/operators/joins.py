@@ -19,7 +19,7 @@ _DAY_BITS = 22
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
-    """Attach to each row the values that ``lookup`` holds for its key.
+    """Join ``rows`` with the values that ``lookup`` holds for their keys; ``how`` is 'inner' or any left join.
 
     ``lookup`` has one row per key, and its column ``weight`` tells about how many of ``rows`` have that key.
     It is measured first. A small one is broadcast, so ``rows`` are not shuffled at all; otherwise the rows of

@@ -26,7 +26,8 @@ from tillroll.storage.scratch import materialize
 
 # Bounds on a dictionary that travels inside the query plan.
 INLINE_KEYWORDS = 2_000
-INLINE_KEYWORD_CHARACTERS = 1_000
+INLINE_KEYWORD_CHARACTERS = 10_000
+INLINE_CHARACTERS = 500_000
 # Bounds on the broadcast table of names that are matched ahead of their lines.
 FREQUENT_NAMES = 200_000
 FREQUENT_NAME_CHARACTERS = 100
@@ -178,10 +179,11 @@ def join_own_keywords(names: DataFrame, keywords: DataFrame, owner: str) -> Data
 def _fetch_if_small(keywords: DataFrame) -> list[tuple[str, dict]] | None:
     """Lower-cased keywords with their rows, best first; None for a dictionary beyond the inline bounds."""
     record = F.to_json(F.struct(F.lower("keyword").alias("needle"), F.struct("*").alias("row")))
-    fetched = keywords.select(F.when(F.length(record) <= INLINE_KEYWORD_CHARACTERS, record)).take(INLINE_KEYWORDS + 1)
-    if len(fetched) > INLINE_KEYWORDS or any(text is None for (text,) in fetched):
+    bounded = keywords.select(F.when(F.length(record) <= INLINE_KEYWORD_CHARACTERS, record))
+    texts = [text for (text,) in bounded.take(INLINE_KEYWORDS + 1)]
+    if len(texts) > INLINE_KEYWORDS or None in texts or sum(map(len, texts)) > INLINE_CHARACTERS:
         return None
-    pairs = [(parsed["needle"], parsed["row"]) for parsed in (json.loads(text) for (text,) in fetched)]
+    pairs = [(parsed["needle"], parsed["row"]) for parsed in map(json.loads, texts)]
     return sorted(pairs, key=lambda pair: (-len(pair[1]["keyword"]), pair[1]["entry_no"], pair[1]["keyword_no"]))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.spending.receipts import printed_dates
 from tillroll.sinks.tables import StoredTable
-from tillroll.sources import csv_receipts, uploads
+from tillroll.sources import uploads
 from tillroll.sources.landing import LandingFolder, read_uploads
 from tillroll.sources.tables import read_table
 from tillroll.storage.files import published
@@ -67,13 +67,9 @@ def recover_from(quarantine: StoredTable, recovered: StoredTable) -> None:
     The lines are committed first and a file is never stored twice, so a stopped run can be repeated.
     """
     held = quarantine.read()
-    candidate = F.col("reason") == "bad_header"
-    waiting = held.where(candidate).select("file_id", *_UPLOAD_DETAILS, "content")
-    if recovered.exists():
-        waiting = waiting.join(recovered.read(), "file_id", "left_anti")
-    recovered.append(csv_receipts.recover_lines(waiting))
-    hopeless = csv_receipts.with_true_heading(held.where(candidate)).where(F.col("heading_no") == 0)
-    quarantine.replace(held.where(~candidate).unionByName(hopeless.drop("heading_no")))
+    waiting = held.join(recovered.read(), "file_id", "left_anti") if recovered.exists() else held
+    recovered.append(uploads.recovered_lines(waiting))
+    quarantine.replace(uploads.beyond_recovery(held))
 
 
 def read_inspected(spark: SparkSession, data_dir: str) -> DataFrame:

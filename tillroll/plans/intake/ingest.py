@@ -51,18 +51,21 @@ class SpendingStore:
         if label in self.spending.parts():
             return
         inspected = uploads.inspect_once(files)
-        rejected = uploads.rejected(inspected)
+        rejected, lines_b = uploads.rejected(inspected), uploads.store_b_lines(inspected)
+        if rules.recover_csv:
+            lines_b = lines_b.unionByName(uploads.recovered_lines(rejected))
+            rejected = uploads.beyond_recovery(rejected)
         if rules.fail_fast and (example := rejected.select("file_name", "reason").first()):
             raise ValueError(f"{example.file_name} cannot be used: {example.reason}")
         self.quarantine.append(rejected.hint("rebalance"), label)
         receipts = inspected.where(uploads.is_accepted()).count()
-        log.info("%s holds %d usable receipts", label, receipts)
-        if not receipts:
+        log.info("%s holds %d valid receipts", label, receipts)
+        if not receipts and lines_b.isEmpty():
             return
         if receipts >= MANY_RECEIPTS:
             dictionary = dictionary.expecting(uploads.likely_names(inspected))
 
-        rows = united_rows(uploads.store_a_receipts(inspected), uploads.store_b_lines(inspected), dictionary, rules)
+        rows = united_rows(uploads.store_a_receipts(inspected), lines_b, dictionary, rules)
         # CSV cannot tell empty text from null, and the table should hold what the export does.
         texts = {name: empty_as_null(F.col(name)) for name, kind in SPENDING_FIELDS.items() if kind == "string"}
         self.spending.append(rows.withColumns(texts), label)

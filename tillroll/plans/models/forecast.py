@@ -1,60 +1,63 @@
-"""Weekly spending forecasts: the average of a category's recent level and its linear trend over the last year.
+"""Weekly spending forecasts, top down: the recent total over all categories, divided among them by their shares.
 
-The level alone lags behind inflation and is noisy; the trend alone is slow to notice a change.
+The total moves with prices and the number of households, so only recent weeks tell its level. A category's recent
+share is noisy and drifts back, so it is averaged with its share over the last year and in the same weeks a year ago.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.spending.purchases import read_classified_purchases, with_day
+from tillroll.storage.scratch import materialize
 
 FIRST_FORECAST_MONDAY = date(2025, 11, 3)
 HORIZON_WEEKS = 8
-LEVEL_WEEKS = 8
-TREND_WEEKS = 52
+RECENT_WEEKS = 8
+YEAR_WEEKS = 52
 
 
 def weekly_forecast(
     classified: DataFrame, start: date = FIRST_FORECAST_MONDAY, weeks: int = HORIZON_WEEKS
 ) -> DataFrame:
     """Per category and week from ``start``: the forecast from earlier days only, and what was really spent."""
-    week, cents = F.col("week"), F.col("cents")
-    # Weeks are numbered from ``start``, so training weeks are negative. A week without lines adds 0 to every sum.
-    weekly = (
+    week = F.col("week")
+
+    def spent(first: int, last: int) -> Column:
+        return F.sum(F.when(week.between(first, last), F.col("cents")).otherwise(0))
+
+    # Weeks are numbered from ``start``, so the weeks to learn from are negative.
+    periods = {
+        "recent": spent(-RECENT_WEEKS, -1),
+        "last_year": spent(-YEAR_WEEKS, -1),
+        "same_season": spent(-YEAR_WEEKS, min(weeks, YEAR_WEEKS) - YEAR_WEEKS - 1),
+    }
+    categories = materialize(
         with_day(classified)
-        .groupBy("category", F.floor(F.datediff("day", F.lit(start)) / 7).alias("week"))
-        .agg(F.sum(cents).alias("cents"))
-    )
-    in_trend = week.between(-TREND_WEEKS, -1)
-    sums = (
-        weekly.groupBy("category")
+        .withColumn("week", F.floor(F.datediff("day", F.lit(start)) / 7))
+        .groupBy("category")
         .agg(
             (-F.min(week)).alias("weeks_known"),
-            F.sum(F.when(week.between(-LEVEL_WEEKS, -1), cents).otherwise(0)).alias("recent"),
-            F.sum(F.when(in_trend, cents).otherwise(0)).alias("total"),
-            F.sum(F.when(in_trend, cents * week).otherwise(0)).alias("moment"),
-            F.array(*(F.sum(F.when(week == ahead, cents).otherwise(0)) for ahead in range(weeks))).alias("actuals"),
+            *(F.greatest(cents, F.lit(0)).alias(name) for name, cents in periods.items()),
+            F.array(*(spent(ahead, ahead) for ahead in range(weeks))).alias("actuals"),
         )
         .where(F.col("weeks_known") > 0)
     )
+    totals = categories.agg(F.max("weeks_known").alias("weeks"), *(F.sum(name).alias(name) for name in periods)).first()
 
-    level = F.col("recent") / F.least("weeks_known", F.lit(LEVEL_WEEKS))
-    # Least squares over the weeks -n to -1, in closed form.
-    n = F.least("weeks_known", F.lit(TREND_WEEKS))
-    middle = -(n + 1) / 2
-    slope = (F.col("moment") - middle * F.col("total")) / (n * (n * n - 1) / 12)
-    trend = F.col("total") / n + slope * (week - middle)
-    forecast = F.when(n >= 2 * LEVEL_WEEKS, (level + trend) / 2).otherwise(level)
-    return sums.select("*", F.posexplode("actuals").alias("week", "actual_cents")).select(
+    forecast = F.lit(0.0)
+    if totals.recent:
+        shares = [F.col(name) / totals[name] for name in periods if totals[name]]
+        forecast = sum(shares) / len(shares) * totals.recent / min(totals.weeks, RECENT_WEEKS)
+    return categories.select("*", F.posexplode("actuals").alias("week", "actual_cents")).select(
         "category",
         F.date_add(F.lit(start), week * 7).alias("week_start"),
         "actual_cents",
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_cents"),
+        forecast.alias("forecast_cents"),
     )
 
 
 def forecast_weekly_spend(spark: SparkSession, data_dir: str, start: date = FIRST_FORECAST_MONDAY) -> DataFrame:
-    """Each category's forecast spending for the eight weeks from ``start``, beside what was spent."""
+    """Each category's forecast spending for the next eight weeks, beside what was spent."""
     return weekly_forecast(read_classified_purchases(spark, data_dir), start)

@@ -51,7 +51,7 @@ def repeated_blocks(sheet: DataFrame) -> DataFrame:
 def append_to_sheet(
     spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "receipts"
 ) -> DataFrame:
-    """Append both stores' spending rows after the sheet's last row, in batches of 500, once per ``delivery``."""
+    """Append both stores' spending rows after the sheet's last row, in batches of 500, once per named delivery."""
     sheet = Sheet(spark, output or scratch_path(spark, "sheet"))
     sheet.start_from(read_table(spark, data_dir, "sheet_rows"))
     sheet.append(read_united_rows(spark, data_dir), APPEND_ORDER, delivery)

@@ -55,7 +55,8 @@ def ledger(lines: DataFrame) -> DataFrame:
 def export_by_household(classified: DataFrame, export: str, rows_per_file: int = BATCH_ROWS) -> DataFrame:
     """Write each household's lines in time order to its own folder, and describe every file written."""
     batch = ["household_id", "batch_no"]
-    numbered = number_in_groups(classified.select(SPENDING_LINE_COLUMNS), ["household_id"], LEDGER_ORDER)
+    # A sort reads its input twice, the first time to choose its ranges.
+    numbered = number_in_groups(materialize(classified.select(SPENDING_LINE_COLUMNS)), ["household_id"], LEDGER_ORDER)
     # A task gets whole batches in order, so the writer starts a new file exactly where a batch ends, and a
     # household's file names sort like its batches. A large household is written by many tasks.
     batched = materialize(

@@ -41,6 +41,8 @@ class Rules:
     keep_undated: bool = False
     # Let a line whose discount has no value cost its full price, rather than 0.
     missing_discount_is_zero: bool = False
+    # Read a CSV file with reordered columns, semicolons or text around the data, rather than quarantine it.
+    recover_csv: bool = False
     # Fail on an unreadable date or file, rather than leave the date null or quarantine the file.
     fail_fast: bool = False
 

@@ -9,6 +9,7 @@ from tillroll.storage.scratch import materialize
 
 JSON, CSV = "json", "csv"
 MIME_TYPES = {JSON: "application/json", CSV: "text/csv"}
+_LINEAGE = ["file_id", "household_id", "file_name", "uploaded_at"]
 
 
 def route() -> Column:
@@ -78,6 +79,18 @@ def store_b_lines(inspected: DataFrame) -> DataFrame:
     return csv_receipts.read_lines(_accepted(inspected, CSV, "content"))
 
 
+def recovered_lines(rejected_files: DataFrame) -> DataFrame:
+    """Like ``store_b_lines``, for the rejected CSV files whose true heading can be found."""
+    return csv_receipts.recover_lines(rejected_files.where(_has_bad_header()).select(*_LINEAGE, "content"))
+
+
+def beyond_recovery(rejected_files: DataFrame) -> DataFrame:
+    """The rejected files that ``recovered_lines`` cannot read."""
+    searched = csv_receipts.with_true_heading(rejected_files.where(_has_bad_header()))
+    hopeless = searched.where(F.col("heading_no") == 0).drop("heading_no")
+    return rejected_files.where(~_has_bad_header()).unionByName(hopeless)
+
+
 def likely_names(inspected: DataFrame) -> DataFrame:
     """The ``item_name`` of most lines, found without parsing CSV, for ``Dictionary.expecting``."""
     first_fields = F.regexp_extract_all("content", F.lit(r"\n([^,\n]*+)[^\n]*+"), 1)
@@ -86,4 +99,8 @@ def likely_names(inspected: DataFrame) -> DataFrame:
 
 def _accepted(inspected: DataFrame, reader: str, *columns: str) -> DataFrame:
     files = inspected.where((F.col("route") == reader) & F.col("reason").isNull())
-    return files.select("file_id", "household_id", "file_name", "uploaded_at", *columns)
+    return files.select(*_LINEAGE, *columns)
+
+
+def _has_bad_header() -> Column:
+    return F.col("reason") == "bad_header"
