@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of distinct names is seconds of matching, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share most of their stages. This lets them share the compiled code for those too.
     "spark.sql.codegen.cache.maxEntries": "2000",
