@@ -56,11 +56,18 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], running_sums: Mapping[
 
 def number_in_groups(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Add ``seq_no``, from 1 within each group in the given order."""
+    return sum_so_far(rows, group_by, order_by, "seq_no", F.lit(1))
+
+
+def sum_so_far(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str, value: Column
+) -> DataFrame:
+    """Add the column ``name``: the sum of the non-null ``value`` in the group up to and including each row."""
 
     def add(own: Column, before: Column) -> Column:
         return own + F.coalesce(before, F.lit(0))
 
-    return _running(rows, group_by, order_by, "seq_no", F.lit(1), F.sum, add)
+    return _running(rows, group_by, order_by, name, value, F.sum, add)
 
 
 def least_so_far(
