@@ -28,8 +28,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id``, ``text`` with null as empty, and ``more``. Other columns, whatever their names, stay behind."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
+    """``doc_id``, ``text`` and ``more``; other columns stay behind. Null is empty, and broken UTF-8 becomes U+FFFD."""
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -82,7 +82,7 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, packing: Packing = Packing
                 next_id += len(sequences)
 
     pooled = texts_of(docs).withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
-    return in_blocks(pooled, "pool", ["doc_id", "text"]).mapInArrow(pack, SEQUENCES)
+    return in_blocks(pooled, "pool").sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack, SEQUENCES)
 
 
 def plan_steps(lengths: Sequence[int], packing: Packing) -> list[Step]:
@@ -118,12 +118,12 @@ def attention_cost(window: list[Piece]) -> int:
     return sum(piece.length**2 for piece in window)
 
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the CRC-32 of the ids that its sequence holds at its place."""
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece, with the ``ids`` that its sequence holds at its place."""
     pieces = sequences.select("sequence_id", "step_id", "context", "ids", F.inline("pieces"))
     ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
     place = ["sequence_id", "offset", "context", "step_id", "copy"]
-    return pieces.select("doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", *place)
+    return pieces.select("doc_id", "start", "length", ids.alias("ids"), "doc_tokens", *place)
 
 
 def training_encoder() -> Encoder:
@@ -132,7 +132,8 @@ def training_encoder() -> Encoder:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of up to 1,024 tokens, and report where each piece of each document lies."""
-    return piece_digests(pack_sequences(read_corpus(spark, data_dir, "documents"), training_encoder()))
+    pieces = sequence_pieces(pack_sequences(read_corpus(spark, data_dir, "documents"), training_encoder()))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def _cut(pieces: list[Piece], size: int) -> list[Piece]:

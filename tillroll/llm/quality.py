@@ -49,7 +49,8 @@ def ngram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
     spellings = words.hashes()
     ends = _KINDS[words.data[words.starts]] << 8 | _KINDS[words.data[words.starts + words.lengths - 1]]
-    shapes = mix(ends << 8 | np.minimum(words.lengths // 2, 6).view(np.uint64) << 1 | (spellings == previous(spellings)))
+    lengths = np.minimum(words.lengths // 2, 6).view(np.uint64)
+    shapes = mix(ends << 8 | lengths << 1 | (spellings == previous(spellings)))
     ngrams = [ngram for tokens in (spellings, shapes) for ngram in (tokens, tokens + previous(tokens) * GOLDEN)]
     return [(ngram >> (64 - BUCKET_BITS)).view(np.int64) for ngram in ngrams], words.offsets
 

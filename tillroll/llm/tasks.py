@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets_of, run_offsets
@@ -59,28 +59,35 @@ def gathered[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) ->
         yield held
 
 
-def in_blocks(rows: DataFrame, block: str, order_by: Sequence[str | Column] = ()) -> DataFrame:
-    """Deal numbered blocks of rows out to the tasks in turn, sorted. Hashing would give some tasks several more."""
+def in_blocks(rows: DataFrame, block: str) -> DataFrame:
+    """Deal numbered blocks of rows out in turn, each to one ``task``. Hashing would give some tasks several more."""
     tasks = shuffle_tasks(rows.sparkSession)
-    return rows.repartitionById(tasks, F.pmod(block, F.lit(tasks)).cast("int")).sortWithinPartitions(block, *order_by)
+    return rows.withColumn("task", F.pmod(block, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
 
 
-def map_blocks(rows: DataFrame, block: str, work: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
+def map_blocks(rows: DataFrame, block: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to all rows of each numbered block at once. The caller keeps the blocks small."""
 
-    def run(batches: Batches) -> Batches:
-        held = []
-        for batch in batches:
-            bounds = run_offsets(batch[block].to_numpy())
-            for start, length in zip(bounds, np.diff(bounds), strict=False):
-                if held and held[0][block][0] != batch[block][start]:
-                    yield from work(pa.concat_batches(held))
-                    held = []
-                held.append(batch.slice(start, length))
-        if held:
-            yield from work(pa.concat_batches(held))
-
-    return in_blocks(rows, block).mapInArrow(run, schema)
+    def run(table: pa.Table) -> pa.Table:
+        return pa.table(work(as_batch(table)))
+
+    return in_blocks(rows, block).groupBy("task", block).applyInArrow(run, schema)
+
+
+def as_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+
+
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Rows that are sorted by ``key``, in batches that divide no group. The caller keeps the groups small."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        last_group = run_offsets(batch[key].to_numpy())[-2]
+        if last_group:
+            yield batch.slice(0, last_group)
+        held = [batch.slice(last_group)]
+    yield from held
 
 
 def sum_over_tasks(rows: DataFrame, add: Callable[[Batches, np.ndarray], None], shape: Sequence[int]) -> np.ndarray:
