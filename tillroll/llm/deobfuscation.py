@@ -7,6 +7,7 @@ or more single characters.
 """
 
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,14 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "i", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il",
 }
-# The channel's natural log probabilities: of a letter in leetspeak, a separator within a word, a character that
-# merely doubles the one before or prolongs a longer run, and of one digit out of the ten.
-LOG_LEET, LOG_SEPARATOR, LOG_DOUBLED, LOG_PROLONGED, LOG_DIGIT = -1.5, -1.5, -7.0, -0.5, -2.3
+# The channel's natural log probabilities: of a letter in leetspeak, and of one digit out of the ten.
+LOG_LEET, LOG_DIGIT = -1.5, -2.3
+# A character stands alone, doubles the one before, prolongs a run of three or more, or recurs at every second place.
+ALONE, DOUBLED, PROLONGED, ALTERNATING = PATTERNS = range(4)
+# By pattern: that any character is a mere repetition, and that a sign ends a word or only interrupts it.
+LOG_REPEATED = {DOUBLED: -7.0, PROLONGED: -0.5}
+LOG_ENDS = {ALTERNATING: -6.0}
+LOG_INTERRUPTS = {ALONE: -1.5, DOUBLED: -3.0, PROLONGED: -3.0}
 # A longer unit is decoded in parts of this size.
 UNIT_BYTES = 256
 
@@ -52,9 +58,9 @@ class Deobfuscator:
         self._log_probabilities = log_probabilities.astype(np.float32).ravel()
         self._classes = character_classes()
         self._cache = SpanCache()
-        arcs = [readings(kind, repetition) for kind in range(_OTHER_SIGN + 1) for repetition in range(3)]
+        arcs = [readings(kind, pattern) for kind in range(_OTHER_SIGN + 1) for pattern in PATTERNS]
         self._arc_offsets = offsets_of([len(options) for options in arcs])
-        self._arc_outputs, self._arc_scores = map(np.array, zip(*(arc for options in arcs for arc in options)))
+        self._arc_outputs, self._arc_scores = map(np.array, zip(*chain(*arcs), strict=True))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text as plain lower-case words, with one space after each."""
@@ -84,7 +90,7 @@ class Deobfuscator:
             best = _best_of_each(places * _CONTEXTS + contexts, scores)
             trail.append((unfinished[parents[best]], places[best], outputs[best]))
             unfinished = np.flatnonzero(~is_last[places[best]])
-            places, contexts, scores = places[best[unfinished]] + 1, contexts[best[unfinished]], scores[best[unfinished]]
+            places, contexts, scores = (values[best[unfinished]] for values in (places + 1, contexts, scores))
 
         restored, path = np.zeros(len(points), "<u4"), np.empty(0, np.int64)
         for parents, places, outputs in reversed(trail):
@@ -99,31 +105,32 @@ class Deobfuscator:
         """Which list of readings applies to each character."""
         beyond_ascii = np.where(self._classes.take(points, mode="clip") > 0, _OTHER_LETTER, _OTHER_SIGN)
         kinds = np.where(points < 128, np.maximum(points, 1), beyond_ascii)
-        repeats = ~starts_run(points)
-        in_long_run = repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))
-        options = 3 * kinds + repeats + in_long_run
-        options[offsets[1:] - 1] = 0
-        return options
+        kinds[offsets[1:] - 1] = 0
+        # No pattern reaches beyond a unit, so a unit is read alike wherever it stands.
+        marked = np.pad(owners(np.diff(offsets)) << 32 | np.where(kinds > 0, points + 1, 0), 2, constant_values=-1)
+        back_two, back_one, ahead_one, ahead_two = (marked[at:][: len(points)] == marked[2:-2] for at in (0, 1, 3, 4))
+        cases = [back_one & (back_two | ahead_one), back_one, (back_two | ahead_two) & ~ahead_one]
+        return len(PATTERNS) * kinds + np.select(cases, [PROLONGED, DOUBLED, ALTERNATING], ALONE)
 
 
-def readings(kind: int, repetition: int) -> list[tuple[int, float]]:
+def readings(kind: int, pattern: int) -> list[tuple[int, float]]:
     """What a written character may stand for, with the channel's log probability.
 
-    ``kind`` is its ASCII code, or stands for any other letter or sign, or is 0 at the end of a unit. ``repetition``
-    is 1 for the second of two equal characters and 2 for those after the first in a longer run.
+    ``kind`` is its ASCII code, or stands for any other letter or sign, or is 0 at the end of a unit.
     """
     if kind == 0:
         return [(_SPACE, 0.0)]
     if kind == _OTHER_LETTER or chr(kind).isalnum():
-        plain = [(_ITSELF, LOG_DIGIT if chr(kind).isdigit() else 0.0)]
+        options = {_ITSELF: LOG_DIGIT if chr(kind).isdigit() else 0.0}
     else:
-        plain = [(_SPACE, 0.0), (_DROPPED, LOG_SEPARATOR)]
-    leet = [(ord(letter), LOG_LEET) for letter in LEET.get(chr(kind), "")]
-    return plain + leet + [[], [(_DROPPED, LOG_DOUBLED)], [(_DROPPED, LOG_PROLONGED)]][repetition]
+        options = {_SPACE: LOG_ENDS.get(pattern, 0.0), _DROPPED: LOG_INTERRUPTS.get(pattern, 0.0)}
+    if pattern in LOG_REPEATED:
+        options[_DROPPED] = max(LOG_REPEATED[pattern], options.get(_DROPPED, -np.inf))
+    return [*options.items(), *((ord(letter), LOG_LEET) for letter in LEET.get(chr(kind), ""))]
 
 
 def train_deobfuscator(docs: DataFrame) -> Deobfuscator:
-    """Count the character 4-grams of all texts. Most of a corpus is written plainly, so that is what the model likes."""
+    """Count the character 4-grams of all texts. Most are written plainly, so that is what the model prefers."""
     classes = character_classes()
 
     def count(batches: Batches, counts: np.ndarray) -> None:

@@ -96,7 +96,7 @@ def train_language_models(docs: DataFrame, vocabulary: Vocabulary, iterations: i
 def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``, for each row's whole text.
 
-    A text that is null or has no letter is ``UNDETERMINED`` with score 0, and so is any text if no language was learned.
+    A text that is null or has no letter is ``UNDETERMINED`` with score 0, as is any text if no language was learned.
     Ties go to the first language by code point. Repeated rows stay. Other columns are ignored; no rows give none.
     """
     if not models.languages:

@@ -169,7 +169,7 @@ def _with_components(rows: DataFrame, components: DataFrame, key: str) -> DataFr
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span components, with the bucket's ``rows`` and its largest component ``main``."""
+    """The members of the buckets that span components, with the bucket's ``rows`` and largest component ``main``."""
     members = materialize(members.select("bucket", "doc_id", "component"))
     parts = members.groupBy("bucket", "component").agg(_rows())
     main = F.max(F.struct("rows", "component")).alias("main")
@@ -211,8 +211,9 @@ def _tile_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarit
     tile = F.xxhash64("bucket", F.least("block", "opposite"), F.greatest("block", "opposite"))
     tiles = (
         members.join(candidates.drop("text"), "doc_id")
-        .select("bucket", "doc_id", "component", "n_shingles", "bitmap", block.alias("block"), opposite.alias("opposite"))
+        .withColumns({"block": block, "opposite": opposite})
         .withColumn("tile", tile)
+        .drop("main", "rows")
         .repartition(shuffle_tasks(members.sparkSession), "tile")
         .sortWithinPartitions("tile", "block", "doc_id")
     )

@@ -1,12 +1,13 @@
 """Toxicity scores that see through disguised spellings.
 
 Texts are first restored by ``deobfuscation``. The words and word stems that mark the toxic examples are the cues,
-and a sparse logistic regression on their density gives the score. No word list is built in, so it works in any
+and a logistic regression on their density gives the score. No word list is built in, so it works in any
 language that the labels cover.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log1p
 
 import numpy as np
 import pandas as pd
@@ -22,19 +23,24 @@ from tillroll.llm.tasks import Batches, record_batch, share, text_batches
 from tillroll.storage.scratch import materialize
 
 STEM_BYTES = range(4, 9)
-# A text's cues are set against its words plus this many, so that one slip does not condemn a very short text.
-EXTRA_WORDS = 60
-LENGTH_POWER = 0.75
-_STEPS = 400
+# Cues are set against a text's words plus this many, so that one slip does not condemn a very short text; and
+# against less than their full number, so that a long text cannot hide a toxic passage.
+EXTRA_WORDS, LENGTH_POWER = 45, 0.8
+# The weight that is expected of a cue which is surely no accident and occurs only in toxic texts.
+SURE_WEIGHT = 8.0
+_STEPS = 300
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The classifier is fitted on up to ``examples_per_label`` texts of each label, and weighs up to ``cues`` cues."""
+    """The classifier is fitted on up to ``examples_per_label`` texts of each label, and weighs up to ``cues`` cues.
+
+    ``penalty`` holds each weight to what the cue's own counts suggest.
+    """
 
     examples_per_label: int = 15_000
     cues: int = 512
-    penalty: float = 0.3
+    penalty: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings
     restored = restore_texts(labelled, deobfuscator)
     examples = materialize(restored.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    cues = _choose_cues(examples, settings.cues)
+    cues, expected = _choose_cues(examples, settings.cues)
 
     def describe(batches: Batches) -> Batches:
         for batch in text_batches(batches):
@@ -73,7 +79,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings
 
     table = examples.mapInArrow(describe, "toxic int, cues array<int>, values array<float>").toArrow()
     (columns, lengths), (values, _) = (from_lists(table[name].combine_chunks()) for name in ("cues", "values"))
-    fitted = _fit(owners(lengths), columns, values, table["toxic"].to_numpy(), len(cues), settings.penalty)
+    fitted = _fit(owners(lengths), columns, values, table["toxic"].to_numpy(), expected, settings.penalty)
     return ToxicityModel(deobfuscator, cues, fitted[:-1], fitted[-1])
 
 
@@ -115,7 +121,7 @@ def cue_densities(restored: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.nd
 
 
 def _forms(words: Spans) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct word the hashes of itself and of its stems, with 0 where it is too short; and each word's row."""
+    """A row for each distinct word, with the hashes of itself and its stems (0 if too short); and each word's row."""
     hashes, examples, places = distinct(words)
     forms = np.zeros((len(hashes), 1 + len(STEM_BYTES)), np.uint64)
     forms[:, 0] = ~hashes
@@ -126,8 +132,11 @@ def _forms(words: Spans) -> tuple[np.ndarray, np.ndarray]:
     return forms.view(np.int64), places
 
 
-def _choose_cues(examples: DataFrame, count: int) -> pd.Index:
-    """The forms that are most surprisingly common in toxic texts, by the log-likelihood ratio of their counts."""
+def _choose_cues(examples: DataFrame, count: int) -> tuple[pd.Index, np.ndarray]:
+    """The forms that are most surprisingly common in toxic texts, by log-likelihood ratio, and their expected weights.
+
+    Among n forms, chance alone gives a surprise of nearly log n. So only a greater one lets much be expected.
+    """
 
     def tally(batches: Batches) -> Batches:
         for batch in text_batches(batches):
@@ -143,30 +152,34 @@ def _choose_cues(examples: DataFrame, count: int) -> pd.Index:
     partial = examples.mapInArrow(tally, "form bigint, toxic bigint, clean bigint")
     counts = materialize(partial.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
-    usual = counts.agg((F.sum(toxic) + 1) / (F.sum(toxic + clean) + 2)).first()[0] or 0.5
+    usual, tried = counts.agg((F.sum(toxic) + 1) / (F.sum(toxic + clean) + 2), F.count_if(toxic + clean > 1)).first()
+    usual = usual or 0.5
     own = (toxic + usual) / (toxic + clean + 1)
     surprise = toxic * F.log(own / usual) + clean * F.log((1 - own) / (1 - usual))
+    expected = SURE_WEIGHT * own * own / (1 + F.exp(log1p(tried) - 2 - surprise))
     marked = counts.where((toxic > 1) & (own / (1 - own) > 4 * usual / (1 - usual)))
-    return pd.Index([row.form for row in marked.orderBy(surprise.desc(), "form").take(count)], np.int64)
+    chosen = marked.orderBy(surprise.desc(), "form").select("form", expected).limit(count).toArrow()
+    return pd.Index(chosen[0].to_numpy()), chosen[1].to_numpy()
 
 
 def _fit(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, cues: int, penalty: float
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, expected: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Logistic regression on a sparse matrix by projected Adam: non-negative weights under an L1 penalty, then the bias.
+    """Logistic regression on a sparse matrix by projected Adam: the non-negative weights, then the bias.
 
-    The penalty keeps the few cues that explain many texts, and drops those that merely occur beside them.
+    Held to zero instead of ``expected``, a cue that always came with others would get too little weight to act alone.
     """
-    fitted, mean, square = np.zeros((3, cues + 1))
+    fitted = np.append(expected, -SURE_WEIGHT / 2)
+    mean, square = np.zeros((2, len(fitted)))
     for step in range(1, _STEPS + 1):
-        errors = _sigmoid(fitted[-1] + np.bincount(rows, fitted[columns] * values, len(labels))) - labels
-        # The bias also learns from one text without cues that is taken to be clean.
-        gradient = np.append(np.bincount(columns, errors[rows] * values, cues) + penalty, errors.sum())
-        gradient[-1] += _sigmoid(fitted[-1])
+        weights, bias = fitted[:-1], fitted[-1]
+        errors = _sigmoid(bias + np.bincount(rows, weights[columns] * values, len(labels))) - labels
+        slopes = np.bincount(columns, errors[rows] * values, len(weights)) + penalty * (weights - expected)
+        gradient = np.append(slopes, errors.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient * gradient - square)
         fitted -= 0.3 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
-        np.maximum(fitted[:-1], 0, out=fitted[:-1])
+        np.maximum(weights, 0, out=weights)
     return fitted
 
 
