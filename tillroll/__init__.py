@@ -1,3 +1,10 @@
 """Tillroll turns grocery receipts into spending tables and reports, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the package's code with them, so that it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
