@@ -37,4 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if folder.rpartition("://")[2] not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a checkpoint's estimated size once it is beyond any real one.
+
+    A checkpoint keeps the estimate of the plan that made it, and a join's estimate is the product of its sides'. In a
+    loop the number's digits would multiply with every pass, until planning takes minutes.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 2**128:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
