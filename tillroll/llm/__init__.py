@@ -2,10 +2,3 @@
 
 Spark partitions and shuffles the work; inside a task, numpy works on a few megabytes of text at a time.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so that it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
