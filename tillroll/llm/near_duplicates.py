@@ -6,7 +6,8 @@ however large it is, and yet its pairs are never listed:
 1. Of equal texts only one takes part.
 2. Each text is checked against the smallest id of its buckets. That joins most of a group with one pair per text.
 3. A bucket within one component is done. A crowded one loses the texts that share too few shingles with any other
-   component, which are those that a common passage brought there.
+   component, which are those that a common passage brought there. Crowded buckets around the same text hold much
+   the same crowd, and are merged so that it is compared once and not in every band.
 4. The rest is compared across components, in tiles, on bitmaps that can rule a link out but never miss one.
    Each text puts forward its best few partners, and more of them only while its bucket is still not settled.
 
@@ -68,7 +69,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     links = _confirmed(_star_pairs(members), candidates, similarity)
     components = _components(links)
     members = _unsettled(_with_components(members, components, "doc_id"))
-    members = _without_bystanders(members, candidates, similarity)
+    members = _thinned_out(members, candidates, similarity)
     partners = 2
     while not members.isEmpty():
         proposed = materialize(_tile_pairs(members, candidates, similarity, partners))
@@ -171,14 +172,14 @@ def _with_components(rows: DataFrame, components: DataFrame, key: str) -> DataFr
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets that span components, with the bucket's ``rows`` and largest component ``main``."""
     members = materialize(members.select("bucket", "doc_id", "component"))
-    parts = members.groupBy("bucket", "component").agg(_rows())
-    main = F.max(F.struct("rows", "component")).alias("main")
+    parts = members.groupBy("bucket", "component").agg(_rows(), F.min("doc_id").alias("first"))
+    main = F.max(F.struct("rows", "component", "first")).alias("main")
     buckets = parts.groupBy("bucket").agg(main, F.sum("rows").alias("rows"))
     return lookup_join(members, buckets.where("rows > main.rows"), ["bucket"], "rows")
 
 
-def _without_bystanders(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of crowded buckets the texts of which all other components there together have too little for a link."""
+def _thinned_out(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the crowded buckets, less the texts of which all other components there have too little for a link."""
     is_crowded = F.col("rows") > BLOCK
     crowd = materialize(members.where(is_crowded).select("doc_id", "component").distinct())
     if crowd.isEmpty():
@@ -197,7 +198,8 @@ def _without_bystanders(members: DataFrame, candidates: DataFrame, similarity: S
     shared = lookup_join(shingles, spread.where("is_shared").drop("is_shared"), ["shingle"], "rows", "left_semi")
     possible = shared.groupBy("doc_id", "size").agg(_rows()).where(f"100 * rows >= {similarity.percent}L * size")
     staying = members.where(is_crowded).join(possible.select("doc_id"), "doc_id", "left_semi")
-    return _unsettled(members.where(~is_crowded).unionByName(staying))
+    merged = staying.select(F.xxhash64("main.first").alias("bucket"), "doc_id", "component").distinct()
+    return _unsettled(merged.union(members.where(~is_crowded).select(merged.columns)))
 
 
 def _tile_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
