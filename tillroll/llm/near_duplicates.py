@@ -45,6 +45,7 @@ from tillroll.llm.sketches import (
 from tillroll.llm.tasks import Batches, record_batch, text_batches, whole_groups
 from tillroll.operators.graph import connected_components
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.ordering import top_per_group
 from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.storage.scratch import materialize
 
@@ -73,16 +74,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     partners = 2
     while not members.isEmpty():
         proposed = materialize(_tile_pairs(members, candidates, similarity, partners))
-        found = _confirmed(proposed.dropna().select("doc_id", "other").distinct(), candidates, similarity)
-        if not found.isEmpty():
+        pairs = materialize(_best_pairs(proposed, partners))
+        found = _confirmed(pairs, candidates, similarity)
+        if confirmed := found.count():
             links = links.union(found)
             components = _components(links)
-        withheld = proposed.where(F.col("doc_id").isNull())
+        withheld = materialize(proposed.join(pairs, pairs.columns, "left_anti").select("bucket").distinct())
         if withheld.isEmpty():
             break
-        members = members.join(withheld.select("bucket"), "bucket", "left_semi").select("bucket", "doc_id")
+        members = members.join(withheld, "bucket", "left_semi").select("bucket", "doc_id")
         members = _unsettled(_with_components(members, components, "doc_id"))
-        partners *= 16
+        # Links that hold merge components, and so thin out the next pass. Refused pairs would come up again.
+        partners *= 16 if 2 * confirmed < pairs.count() else 2
 
     grouped = _with_components(sketched.select("doc_id", "n_shingles", "original"), components, "original")
     is_kept = F.col("doc_id").eqNullSafe(F.col("component"))
@@ -224,7 +227,7 @@ def _tile_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarit
         for batch in whole_groups(batches, "tile"):
             yield from _compare_tiles(batch, similarity, partners)
 
-    return tiles.mapInArrow(compare, "bucket bigint, doc_id bigint, other bigint")
+    return tiles.mapInArrow(compare, "bucket bigint, doc_id bigint, other bigint, differences bigint")
 
 
 def _compare_tiles(rows: pa.RecordBatch, similarity: Similarity, partners: int) -> Batches:
@@ -252,9 +255,18 @@ def _compare_tiles(rows: pa.RecordBatch, similarity: Similarity, partners: int)
             order = np.argsort(side, kind="stable")
             is_chosen[order[places_in_runs(side[order]) < partners]] = True
         chosen, withheld = possible[is_chosen], np.unique(bucket[ones[possible[~is_chosen]]])
-        yield record_batch(bucket=bucket[ones[chosen]], doc_id=doc_id[others[chosen]], other=doc_id[ones[chosen]])
-        nobody = pa.nulls(len(withheld), pa.int64())
-        yield record_batch(bucket=withheld, doc_id=nobody, other=nobody)
+        ones, others, unknown = ones[chosen], others[chosen], pa.nulls(len(withheld), pa.int64())
+        yield record_batch(bucket=withheld, doc_id=unknown, other=unknown, differences=unknown)
+        yield record_batch(
+            bucket=bucket[ones], doc_id=doc_id[others], other=doc_id[ones], differences=differences[chosen]
+        )
+
+
+def _best_pairs(proposed: DataFrame, partners: int) -> DataFrame:
+    """The pairs that are among the best of either of their texts, over all tiles."""
+    ends = proposed.drop("bucket").dropna().distinct().withColumn("end", F.explode(F.array("doc_id", "other")))
+    best = top_per_group(ends, ["end"], ["differences", "doc_id", "other"], partners)
+    return best.select("doc_id", "other").distinct()
 
 
 def _rows() -> Column:
