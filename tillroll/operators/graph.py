@@ -4,11 +4,11 @@ Every pass ends in a reliable checkpoint, so plans stay short and a lost executo
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import joins
 from tillroll.storage.scratch import materialize
 
 _PASSES_BY_ID = 3
@@ -58,19 +58,16 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 def nearest_sources(cliques: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` to the nearest ``source`` for each other node that ``sources`` (``id``, ``source``) can reach.
 
-    Among equally near sources the smallest value wins. This is a breadth-first search without a limit on depth,
-    in which each pass keeps only the nodes that are still unreached.
+    Among equally near sources the smallest value wins. This is a breadth-first search without a limit on depth.
+    The cliques are stored once, and a hop stores only the nodes that it reaches: as links go both ways, a neighbour
+    of the frontier is new unless it is in the frontier or the level before it.
     """
-    clique = F.unhex(F.md5(F.col("members").cast("string")))
-    members = cliques.select(clique.alias("clique"), F.explode("members").alias("id"))
-    state = members.join(sources, "id", "left")
-    is_reached = F.col("source").isNotNull()
-    levels = []
-    for hops in count(1):
-        offered = state.withColumn("offer", F.min("source").over(Window.partitionBy("clique"))).where(~is_reached)
-        best_offer = F.min("offer").over(Window.partitionBy("id"))
-        state = materialize(offered.select("clique", "id", best_offer.alias("source")))
-        levels.append(state.where(is_reached).select("id", F.lit(hops).alias("hops"), "source"))
-        if levels[-1].isEmpty():
-            break
-    return reduce(DataFrame.union, levels).distinct()
+    linked = materialize(cliques.select(F.explode("members").alias("id"), "members"))
+    levels = [materialize(sources.select("id", F.lit(0).alias("hops"), "source"))]
+    while size := joins.text_bytes(levels[-1]):
+        frontier = F.broadcast(levels[-1]) if size <= joins.BROADCAST_BYTES else levels[-1]
+        offers = linked.join(frontier, "id").select(F.explode("members"), F.col("hops") + 1, "source")
+        known = reduce(DataFrame.union, [*levels[-2:], offers])
+        nearest = known.groupBy("id").agg(F.min(F.struct("hops", "source")).alias("nearest")).select("id", "nearest.*")
+        levels.append(materialize(nearest.where(F.col("hops") == len(levels))))
+    return reduce(DataFrame.union, levels).where(F.col("hops") > 0)

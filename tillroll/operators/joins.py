@@ -18,6 +18,11 @@ TILE_WIDTH = 1_000
 _DAY_BITS = 22
 
 
+def text_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` written out as text, which is what decides if they may be broadcast; 0 without rows."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with the values that ``lookup`` holds for their keys; ``how`` is 'inner' or any left join.
 
@@ -26,8 +31,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     each hot key are salted over as many tasks as they need.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if text_bytes(lookup) <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(lookup), on, how)
     counts = lookup.select(F.xxhash64(*on).alias("_key"), F.col(weight).alias("left"), F.lit(1).alias("right"))
     return _join_in_tiles(rows, lookup, on, how, counts)

@@ -2,11 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join, tiled_join
-from tillroll.operators.partitioning import fan_out
+from tillroll.operators.partitioning import fan_out, shuffle_tasks
 from tillroll.storage.scratch import materialize
 
 _BITMAP_WORDS = 2
@@ -16,20 +16,15 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs ``left_id``, ``right_id`` whose Jaccard ``similarity`` is at least ``threshold``.
 
     ``sets`` has a unique ``id``, the flag ``is_left`` and an array of distinct ``tokens``; it is read several times.
-    Three filters, none of which can lose a pair, come before the exact comparison:
+    Sets meet only if they share a signature, and two more filters come before the exact comparison. None of the
+    three can lose a pair:
 
-    * prefix (Chaudhuri et al. 2006): with tokens ordered from rare to common, similar sets share an early one, so
-      the common tokens, which would pair everything, are never joined on;
-    * position (Xiao et al. 2008): enough tokens must remain after that first shared one;
+    * signature (Wang et al. 2016): with tokens ordered from rare to common and dealt into m classes, two of the first
+      m + 1 tokens that similar sets share are in one class. So sets are joined on such early pairs and on their size
+      bands, and never on common tokens, which would pair everything;
+    * position (Xiao et al. 2008): enough tokens must remain after that pair;
     * bitmap (Sandes et al. 2020): hashed into bits, the sets cannot differ in more bits than in tokens.
     """
-    prefixes = materialize(_prefix_tokens(sets, threshold))
-    details = prefixes.drop("is_left", "token").columns
-
-    def side(name: str) -> DataFrame:
-        rows = prefixes.where(F.col("is_left") == (name == "left"))
-        return rows.select("token", *(F.col(column).alias(f"{name}_{column}") for column in details))
-
     both_sizes = F.col("left_size") + F.col("right_size")
 
     def suffices(shared: Column) -> Column:
@@ -37,7 +32,7 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     differing = sum(F.expr(f"bit_count(left_bits{word} ^ right_bits{word})") for word in range(_BITMAP_WORDS))
     candidates = (
-        tiled_join(side("left"), side("right"), ["token"])
+        signature_pairs(sets, threshold)
         .where(suffices(F.least("left_remaining", "right_remaining")))
         .where(suffices(F.shiftright(both_sizes - differing, 1)))
         .select("left_id", "right_id", "left_size", "right_size")
@@ -52,27 +47,65 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _prefix_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rare tokens of each set, with its size, its bitmap and the number of tokens ``remaining`` from there on."""
+def signature_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each signature that a left and a right set share. Their number is what the search costs."""
+    signatures = materialize(_signatures(_ordered_tokens(sets), threshold))
+    details = signatures.drop("is_left", "signature").columns
+
+    def side(name: str) -> DataFrame:
+        rows = signatures.where(F.col("is_left") == (name == "left"))
+        return rows.select("signature", *(F.col(column).alias(f"{name}_{column}") for column in details))
+
+    return tiled_join(side("left"), side("right"), ["signature"])
+
+
+def _ordered_tokens(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, its bitmap and, rarest first, those of its hashed ``tokens`` that the other side has too."""
     tokens = sets.select("id", "is_left", F.explode("tokens").alias("token")).withColumn("token", F.xxhash64("token"))
-    frequencies = tokens.groupBy("token").agg(F.count("*").alias("sets"))
+    on_both_sides = F.min("is_left") != F.max("is_left")
+    frequencies = tokens.groupBy("token").agg(F.count("*").alias("sets"), on_both_sides.alias("is_shared"))
     bit = "shiftleft(1L, int(token & 63))"
     bitmap = [
         F.expr(f"bit_or(if(pmod(token >> 6, {_BITMAP_WORDS}) = {word}, {bit}, 0)) AS bits{word}")
         for word in range(_BITMAP_WORDS)
     ]
-    rarest_first = F.sort_array(F.collect_list(F.struct("sets", "token")))["token"]
+    rarest_first = F.sort_array(F.collect_list(F.when(F.col("is_shared"), F.struct("sets", "token"))))["token"]
     ordered = (
         lookup_join(tokens, frequencies, ["token"], "sets")
         .groupBy("id", "is_left")
         .agg(rarest_first.alias("tokens"), F.count("*").alias("size"), *bitmap)
     )
+    return fan_out(ordered)
+
+
+def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's signatures for each band of partners, whose sizes go from a power of two up to the next.
+
+    Longer sets have more classes, which keeps the number of signatures linear in a set's size. Where sets are so
+    small that they may share a single token, there are no classes, and each early token is a signature.
+    """
+    top, bottom = threshold.numerator, threshold.denominator
+
+    def band(size: str) -> str:
+        return f"(length(bin({size})) - 1)"
+
+    def least_shared(sizes: str) -> str:
+        return f"ceil(({sizes}) * {top} / {top + bottom})"
+
+    smallest_partner, own = f"ceil(size * {top} / {bottom})", band("size")
+    needed = least_shared(f"size + greatest(shiftleft(1L, band), {smallest_partner})")
+    same_class = "filter(slice(tokens, 1, position), other -> pmod(other, classes) = pmod(token, classes))"
     return (
-        fan_out(ordered)
-        .select("*", F.posexplode("tokens").alias("position", "token"))
-        .withColumn("remaining", F.col("size") - F.col("position"))
-        .where(F.col("remaining") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .drop("tokens", "position")
+        ordered.selectExpr("*", f"explode(sequence({band(smallest_partner)}, {band(f'size * {bottom} div {top}')})) band")
+        .withColumn("classes", F.expr(f"{least_shared(f'shiftleft(2L, least(band, {own}))')} div 4"))
+        .selectExpr("*", f"posexplode(slice(tokens, 1, int(greatest(size(tokens) - {needed} + classes + 1, 0))))")
+        .withColumnsRenamed({"pos": "position", "col": "token"})
+        .selectExpr("*", f"explode(if(classes = 0, array(token), {same_class})) earlier")
+        .selectExpr(
+            *ordered.drop("tokens").columns,
+            "size(tokens) - position + classes remaining",
+            f"xxhash64(earlier, token, if(is_left, band, {own}), if(is_left, {own}, band)) signature",
+        )
     )
 
 
@@ -81,15 +114,28 @@ def one_edit_cliques(names: DataFrame) -> DataFrame:
 
     Any two names that one insertion, deletion or replacement of a code point turns into each other share a group,
     and no pairs are formed. A group is the names that are equal once the same position is deleted, plus that
-    shorter text if it is a name too; so the alphabet bounds its size. Texts are compared by 128-bit hashes.
-    """
-
-    def hashed(text: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(half), text).alias(half) for half in ("high", "low")]
+    shorter text if it is a name too; so the alphabet bounds its size.
 
-    positions = fan_out(names).withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name"))))
-    shortened = positions.select("id", "position", *hashed(F.overlay("name", F.lit(""), "position", 1)))
-    whole = names.select(F.col("id").alias("shorter"), *hashed(F.col("name")))
+    A text is compared by the exclusive or of 128-bit hashes of each character with its place. A deletion moves the
+    later characters up by one, so two running values give the hashes of all shortened texts in one pass.
+    """
+    halves, name = ("high", "low"), Window.partitionBy("id").orderBy("position")
+    before, so_far = (name.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
+    whole_name = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def hashed(half: str, moved_by: int, part: Window) -> Column:
+        characters = F.bit_xor(F.xxhash64(F.lit(half), "character", F.col("position") - moved_by))
+        return F.coalesce(characters.over(part), F.lit(0))
+
+    def without_position(half: str) -> Column:
+        return hashed(half, 0, before).bitwiseXOR(hashed(half, 1, whole_name)).bitwiseXOR(hashed(half, 1, so_far))
+
+    by_name = names.select("id", "name").repartition(shuffle_tasks(names.sparkSession), "id")
+    characters = by_name.select("id", F.posexplode(F.split("name", "")).alias("position", "character"))
+    shortened = characters.select("id", "position", *(without_position(half).alias(half) for half in halves))
+    whole = characters.groupBy(F.col("id").alias("shorter")).agg(
+        *(F.bit_xor(F.xxhash64(F.lit(half), "character", "position")).alias(half) for half in halves)
+    )
     members, shorter = F.col("members"), F.col("shorter")
     return (
         shortened.join(whole, ["high", "low"], "left")
