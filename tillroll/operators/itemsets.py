@@ -1,13 +1,13 @@
-"""Frequent subsets of a column of sets, by level-wise count distribution (Agrawal and Shafer 1996).
+"""Frequent subsets of a column of sets, by level-wise counting on bitmaps (Agrawal and Shafer 1996, Zaki 2000).
 
-The sets are never shuffled, and no row is expanded into its pairs or subsets. A task turns a batch of rows into one
-bitmap per element and counts a subset by intersecting bitmaps, so a set of a hundred elements costs no more than
-ten sets of ten. Only the counts are shuffled. FP-growth would hold all rows with one element in one task's memory.
+The rows are stored once, in blocks with one bitmap per element. Each level's frequent subsets are joined to the
+blocks, in chunks, and a task counts their extensions by intersecting bitmaps. No row is expanded into its pairs or
+subsets, and no level leaves the cluster. FP-growth would hold all rows with one element in one task's memory.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,59 +15,72 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.constants import constant
+from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.storage.scratch import materialize
 
-# The most subsets that one pass over the rows extends; a level with more takes several passes.
-PREFIXES_PER_PASS = 20_000
+# About this many subsets are extended together.
+PREFIXES_PER_CHUNK = 5_000
 
 
 def frequent_subsets(rows: DataFrame, members: str, min_rows: int, max_size: int | None = None) -> DataFrame:
     """Each non-empty ``subset`` (sorted) that at least ``min_rows`` rows contain, with their exact ``count``.
 
-    ``members`` is an array of distinct non-null texts. ``rows`` are read once per subset size, so store them first.
+    ``members`` is an array of distinct non-null texts. ``rows`` are read twice, so store them first.
     """
     is_frequent = F.col("count") >= min_rows
     singles = rows.select(F.explode(members).alias("element")).groupBy(F.array("element").alias("subset")).count()
     levels = [materialize(singles.where(is_frequent))]
-    while len(levels) != max_size:
-        prefixes = (row.subset for row in levels[-1].toLocalIterator())
-        passes = [_extensions(rows.select(members), chunk) for chunk in batched(prefixes, PREFIXES_PER_PASS)]
-        if not passes:
-            break
-        levels.append(materialize(reduce(DataFrame.union, passes).where(is_frequent)))
+    blocks = rows.select(members).mapInArrow(_as_bitmaps, "elements array<string>, bitmaps binary")
+    blocks = materialize(blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    while len(levels) != max_size and (prefixes := levels[-1].count()):
+        levels.append(materialize(_extensions(blocks, levels[-1], prefixes).where(is_frequent)))
     return reduce(DataFrame.union, levels)
 
 
-def _extensions(sets: DataFrame, prefixes: Sequence[list[str]]) -> DataFrame:
+def _extensions(blocks: DataFrame, prefixes: DataFrame, count: int) -> DataFrame:
     """The ``count`` of every occurring ``subset`` that is one of ``prefixes`` and one larger element."""
+    tasks, chunk_count = shuffle_tasks(blocks.sparkSession), ceil(count / PREFIXES_PER_CHUNK)
+    chunks = prefixes.groupBy(F.pmod(F.xxhash64("subset"), F.lit(chunk_count)).alias("chunk")).agg(
+        F.sort_array(F.collect_list("subset")).alias("prefixes")
+    )
+    # Every chunk meets every block. The blocks are dealt into lanes, so that even one chunk keeps all tasks busy.
+    lanes = ceil(tasks / chunk_count)
+    chunk_tiles = F.sequence(F.col("chunk") * lanes, F.col("chunk") * lanes + lanes - 1)
+    block_tiles = F.sequence(F.pmod("block", F.lit(lanes)), F.lit(chunk_count * lanes - 1), F.lit(lanes))
+    sides = (chunks.withColumn("tile", F.explode(chunk_tiles)), blocks.withColumn("tile", F.explode(block_tiles)))
+    counts = (
+        DataFrame.join(*(side.repartition(tasks, "tile") for side in sides), "tile")
+        .mapInArrow(_count_extensions, "chunk bigint, prefix_no bigint, element string, count bigint")
+        .groupBy("chunk", "prefix_no", "element")
+        .agg(F.sum("count").alias("count"))
+    )
+    numbered = chunks.select("chunk", F.posexplode("prefixes").alias("prefix_no", "prefix"))
+    subset = F.array_append("prefix", F.col("element")).alias("subset")
+    return counts.join(numbered, ["chunk", "prefix_no"]).select(subset, "count")
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, row_numbers = batch.column(0).flatten(), pc.list_parent_indices(batch.column(0)).to_numpy()
-            elements = pc.unique(flat).sort()
+
+def _as_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one block: its sorted elements, and for each a bitmap of the rows that hold it."""
+    for batch in batches:
+        flat, row_numbers = batch.column(0).flatten(), pc.list_parent_indices(batch.column(0)).to_numpy()
+        if len(elements := pc.unique(flat).sort()):
             bitmaps = np.zeros((len(elements), batch.num_rows // 64 + 1), np.uint64)
             bits = np.uint64(1) << (row_numbers % 64).astype(np.uint64)
             np.bitwise_or.at(bitmaps, (pc.index_in(flat, elements).to_numpy(), row_numbers // 64), bits)
+            yield pa.record_batch({"elements": [elements.to_pylist()], "bitmaps": [bitmaps.tobytes()]})
 
-            places = {element: place for place, element in enumerate(elements.to_pylist())}
-            found = []
-            for number, prefix in enumerate(prefixes):
-                held = [places.get(element) for element in prefix]
-                if None not in held:
-                    start = held[-1] + 1
-                    both = bitmaps[start:] & np.bitwise_and.reduce(bitmaps[held])
-                    counts = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-                    hits = np.flatnonzero(counts)
-                    found.append((np.full(len(hits), number, np.int32), hits + start, counts[hits]))
-            if found:
-                numbers, added, counts = map(np.concatenate, zip(*found, strict=True))
-                yield pa.record_batch({"prefix_no": numbers, "element": elements.take(added), "count": counts})
 
-    prefix = F.get(constant(list(prefixes), "array<array<string>>"), F.col("prefix_no"))
-    return (
-        sets.mapInArrow(count_batches, "prefix_no int, element string, count bigint")
-        .groupBy("prefix_no", "element")
-        .agg(F.sum("count").alias("count"))
-        .select(F.array_append(prefix, F.col("element")).alias("subset"), "count")
-    )
+def _count_extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        elements, prefixes = tile["elements"].values, tile["prefixes"].values
+        bitmaps = np.frombuffer(tile["bitmaps"].as_py(), np.uint64).reshape(len(elements), -1)
+        places = pc.index_in(prefixes.flatten(), elements).fill_null(-1).to_numpy().reshape(len(prefixes), -1)
+        present = np.flatnonzero(places.min(axis=1) >= 0)
+        present = present[np.argsort(places[present, -1])]
+        holders = reduce(np.bitwise_and, (bitmaps[column] for column in places[present].T))
+        counts = np.zeros((len(present), len(elements)), np.int64)
+        for added, extensible in enumerate(np.searchsorted(places[present, -1], np.arange(len(elements)))):
+            counts[:extensible, added] = np.bitwise_count(holders[:extensible] & bitmaps[added]).sum(axis=1)
+        rows, added = np.nonzero(counts)
+        found = [pa.repeat(tile["chunk"], len(rows)), present[rows], elements.take(added), counts[rows, added]]
+        yield pa.record_batch(found, ["chunk", "prefix_no", "element", "count"])
