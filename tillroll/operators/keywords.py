@@ -165,10 +165,12 @@ def join_own_keywords(names: DataFrame, keywords: DataFrame, owner: str) -> Data
     A short one meets its owner's names in a plain join. Only the names of the other owners are cut into pieces.
     """
     keywords = materialize(keywords)
-    with_many = keywords.groupBy(owner).count().where(F.col("count") > FEW_KEYWORDS)
+    with_many = materialize(keywords.groupBy(owner).count().where(F.col("count") > FEW_KEYWORDS))
+    # Stored, so that it is shuffled afresh. Otherwise Spark could not divide a large owner's names among tasks.
+    short = materialize(keywords.join(with_many, owner, "left_anti").withColumn("_needle", F.lower("keyword")))
     tried = (
         names.withColumn("_text", F.lower("item_name"))
-        .join(keywords.join(with_many, owner, "left_anti").withColumn("_needle", F.lower("keyword")), owner)
+        .join(short, owner)
         .where(F.col("_text").contains(F.col("_needle")))
         .drop("_text", "_needle")
     )

@@ -25,7 +25,8 @@ def suggestions(lines: DataFrame, dictionary: Dictionary, count: int = SUGGESTIO
     names = materialize(dictionary.unmatched(totals_by_name(lines)))
     text = F.lower("item_name")
     opening = F.regexp_substr(text, F.lit(rf"\A\p{{L}}{{{KEYWORD_LETTERS}}}"))
-    candidates = names.select(opening.alias("keyword")).distinct()
+    # Stored, so that Spark can divide the names with a common run of letters among tasks.
+    candidates = materialize(names.select(opening.alias("keyword")).distinct())
     covers = (
         names.select("*", F.explode(F.array_distinct(character_grams(text, KEYWORD_LETTERS))).alias("keyword"))
         .join(candidates, "keyword", "left_semi")
