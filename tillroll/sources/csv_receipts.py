@@ -4,16 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import point_number
-from tillroll.functions.text import is_blank
-from tillroll.schemas import CSV_FIELDS, ddl
+from tillroll.functions.text import empty_as_null, is_blank
+from tillroll.schemas import CSV_FIELDS
 
 HEADING = ",".join(CSV_FIELDS)
 _CODE_FENCE = "```"
 _NUMBERS = [name for name, kind in CSV_FIELDS.items() if kind == "double"]
-# Fields are read as text, so Spark marks a line as corrupt only for having another number of them.
-_TEXT_FIELDS = ddl(dict.fromkeys([*CSV_FIELDS, "_corrupt"], "string"))
-# Spark's CSV parser fails the whole job on a line with more fields than this.
-_PARSER_FIELDS = 20_480
+# A field's quoted opening, in which quotes are doubled. If it is never closed, it takes the rest of the line.
+_QUOTED = '"((?:[^"]++|"")*+)"?+'
 
 
 def problem(content: Column) -> Column:
@@ -27,7 +25,8 @@ def read_lines(files: DataFrame) -> DataFrame:
     """Replace the ``content`` of usable files with their lines: ``line_no``, the seven fields and ``damaged``."""
     lines = _split_lines(F.col("content"))
     numbered = _number_lines(files.drop("content").columns, files, F.filter(lines, lambda _, index: index > 0))
-    return _typed(numbered.withColumn("_fields", _split_fields(",")).drop("_line"))
+    places = {name: F.lit(place) for place, name in enumerate(CSV_FIELDS)}
+    return _typed(numbered.withColumn("_fields", _split_fields(",")).drop("_line"), places)
 
 
 def with_true_heading(files: DataFrame) -> DataFrame:
@@ -57,11 +56,9 @@ def recover_lines(files: DataFrame) -> DataFrame:
     )
     numbered = _number_lines([*carried, "_heading", "_names"], located, F.slice(rest, 1, (fence_no - 1).cast("int")))
 
-    in_file_order = F.when(F.col("_heading").contains(";"), _split_fields(";")).otherwise(_split_fields(","))
-    by_name = F.map_from_arrays("_names", F.array(*(F.col("_fields")[name] for name in CSV_FIELDS)))
-    rebound = F.struct(*(by_name[name].alias(name) for name in CSV_FIELDS), "_fields._corrupt")
-    fields = numbered.withColumn("_fields", in_file_order).withColumn("_fields", rebound)
-    return _typed(fields.select(*carried, "line_no", "_fields"))
+    fields = F.when(F.col("_heading").contains(";"), _split_fields(";")).otherwise(_split_fields(","))
+    places = {name: (F.array_position("_names", name) - 1).cast("int") for name in CSV_FIELDS}
+    return _typed(numbered.select(*carried, "line_no", "_names", fields.alias("_fields")), places).drop("_names")
 
 
 def _split_lines(content: Column) -> Column:
@@ -73,18 +70,24 @@ def _number_lines(carried: list[str], files: DataFrame, lines: Column) -> DataFr
 
 
 def _split_fields(separator: str) -> Column:
-    """The fields of ``_line``. Surplus ones are dropped anyway, so a line that might have too many loses them first."""
-    line, field = F.col("_line"), f'(?:"[^"]*+")*+[^{separator}]*+'
-    without_surplus = F.regexp_replace(line, rf"(?s)\A((?:{field}{separator}){{{len(CSV_FIELDS)}}}).*", "$1")
-    options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": "_corrupt"}
-    readable = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(without_surplus)
-    return F.from_csv(readable, _TEXT_FIELDS, options)
-
-
-def _typed(lines: DataFrame) -> DataFrame:
-    fields = F.col("_fields")
-    values = {name: point_number(fields[name]) if name in _NUMBERS else fields[name] for name in CSV_FIELDS}
-    damaged = fields["_corrupt"].isNotNull()
-    for name in _NUMBERS:
-        damaged |= fields[name].isNotNull() & F.col(name).isNull()
-    return lines.withColumns(values).withColumn("damaged", damaged).drop("_fields")
+    """The fields of ``_line``, still quoted. Spark's CSV parser would fail the whole job on a line with very many."""
+    field = f"{separator}((?:{_QUOTED})?+[^{separator}]*+)"
+    return F.regexp_extract_all(F.concat(F.lit(separator), "_line"), F.lit(field), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))).otherwise(field)
+
+
+def _typed(lines: DataFrame, places: dict[str, Column]) -> DataFrame:
+    """Replace ``_fields`` with the seven values, which stand at these ``places``, and ``damaged``."""
+    texts = lines.withColumns({name: F.get("_fields", place) for name, place in places.items()})
+    for step in (_unquoted, empty_as_null):
+        texts = texts.withColumns({name: step(F.col(name)) for name in CSV_FIELDS})
+    filled = sum(F.col(name).isNotNull().cast("int") for name in _NUMBERS)
+    return (
+        texts.withColumns({"_filled": filled} | {name: point_number(F.col(name)) for name in _NUMBERS})
+        .withColumn("damaged", (F.size("_fields") != len(CSV_FIELDS)) | (filled < F.col("_filled")))
+        .drop("_fields", "_filled")
+    )

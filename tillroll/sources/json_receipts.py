@@ -1,14 +1,19 @@
 """Store A's files: one JSON object per receipt."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.schemas import RECEIPT_BODY, RECEIPT_HEADER
 
 # Spark's parser stops after the first value and ignores what follows. So the content is parsed as the first
-# element of a list: it is exactly one object only if the parser then reaches the closing marker.
-_OPENING, _CLOSING = '{"values": [', ', {"_closed": true}]}'
-_ENVELOPE = f"values array<struct<header: {RECEIPT_HEADER}, body: {RECEIPT_BODY}, _closed: boolean>>, _corrupt string"
+# element of a list: it is exactly one object only if the parser then reaches the closing marker. The list and the
+# marker have a name that is drawn at random, so no content can imitate either or clash with them.
+_SECRET = f"_{secrets.token_hex(16)}"
+_OPENING, _CLOSING = f'{{"{_SECRET}": [', f', {{"{_SECRET}": true}}]}}'
+_DOCUMENT = f"struct<header: {RECEIPT_HEADER}, body: {RECEIPT_BODY}, {_SECRET}: boolean>"
+_ENVELOPE = f"{_SECRET} array<{_DOCUMENT}>, _corrupt string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
@@ -23,13 +28,13 @@ def parse(content: Column) -> Column:
 
 def receipt(parsed: Column) -> Column:
     """The document as a struct with ``header`` and ``body``."""
-    return F.get(parsed["values"], 0)
+    return F.get(parsed[_SECRET], 0)
 
 
 def problem(parsed: Column) -> Column:
     """'malformed', 'no_data', or null for a usable file."""
-    values, document = parsed["values"], receipt(parsed)
-    one_object = (F.size(values) == 2) & document.isNotNull() & F.get(values, 1)["_closed"]
+    values, document = parsed[_SECRET], receipt(parsed)
+    one_object = (F.size(values) == 2) & document.isNotNull() & F.get(values, 1)[_SECRET]
     well_formed = parsed["_corrupt"].isNull() & one_object
     has_data = document["header"].isNotNull() | document["body"].isNotNull()
     return F.when(well_formed, F.when(~has_data, "no_data")).otherwise("malformed")
