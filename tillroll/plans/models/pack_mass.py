@@ -1,8 +1,8 @@
 """Pack sizes for names that do not state one.
 
-Within a product family, a dearer pack is a larger one. So log size is modelled as a common slope times log price,
-plus an offset for the family. A family with few known sizes leans on its category's offset, and a small category
-on the overall one. A family is the names that start alike and are, or are not, multipacks.
+Among like products, a dearer pack is a larger one. So log size is modelled as a common slope times log price, plus an
+offset that the whole name decides. Its traits are its category and every run of five characters, once the size is cut
+out. Each trait suggests the mean offset of the names that have it, and counts for more the better those names agree.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import pack_kg, without_pack_size
 from tillroll.functions.numbers import finite
+from tillroll.functions.text import character_grams
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.prices.shelf import prices_by_day
@@ -18,52 +19,55 @@ from tillroll.schemas import STORE_A
 from tillroll.storage.scratch import materialize
 
 HOLD_OUT_EVERY = 5
-FAMILY_CHARACTERS = 5
-# The coarser level's offset counts as this many names.
-PRIOR_NAMES = 2
+TRAIT_CHARACTERS = 5
+# The overall offset and its variance count as this many names with each trait.
+PRIOR_NAMES = 1
 
 
 def product_features(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Per name: ``known_kg``, and the ``log_price``, ``category`` and ``family`` that do not reveal it."""
-    size, stem = pack_kg(F.col("name")), F.col("item_name")
+    """Per name: ``known_kg``, and the ``log_price`` and ``traits`` that do not reveal it."""
+    size = pack_kg(F.col("name"))
     stems = (
         daily.groupBy(F.col("item_name").alias("name"))
         .agg((_exact_sum(F.log(F.greatest("unit_cents", F.lit(1)))) / F.count("*")).alias("log_price"))
         .withColumns({"known_kg": F.when(size > 0, size), "item_name": without_pack_size(F.col("name"))})
     )
-    multipack = F.when(stem.rlike(r"\d[xX]"), "*").otherwise("")
-    family = F.concat(F.lower(F.trim(stem)).substr(1, FAMILY_CHARACTERS), multipack)
-    return dictionary.classify(stems).select(
-        F.col("name").alias("item_name"), "known_kg", "log_price", "category", family.alias("family")
+    runs = character_grams(F.concat(F.lit(" "), F.lower(F.trim("item_name"))), TRAIT_CHARACTERS)
+    # A multipack states the size of one unit, so it is compared only with other multipacks.
+    is_multipack = F.col("item_name").rlike(r"\d[xX]")
+    traits = F.transform(F.array_append(runs, ""), lambda run: F.xxhash64("category", "is_multipack", run))
+    return (
+        dictionary.classify(stems)
+        .withColumn("is_multipack", is_multipack)
+        .select(F.col("name").alias("item_name"), "known_kg", "log_price", F.array_distinct(traits).alias("traits"))
     )
 
 
 def with_estimate(training: DataFrame, products: DataFrame) -> DataFrame:
     """Fit the model to ``training`` and add ``estimated_kg`` to ``products``. Without training it is 1 kg."""
     x, y, names = F.col("log_price"), F.log("known_kg"), F.col("names")
-    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y}
-    families = materialize(
-        training.where(finite(F.col("known_kg")).isNotNull())
-        .groupBy("category", "family")
-        .agg(F.count("*").alias("names"), *(_exact_sum(term).alias(name) for name, term in terms.items()))
-    )
-    sum_x, sum_y = F.col("x"), F.col("y")
-    overall = families.agg(
-        _exact_sum(F.col("xy") - sum_x * sum_y / names).alias("covariation"),
-        _exact_sum(F.col("xx") - sum_x * sum_x / names).alias("variation"),
-        (_exact_sum(sum_x) / F.sum(names)).alias("mean_x"),
-        (_exact_sum(sum_y) / F.sum(names)).alias("mean_y"),
-    ).fillna(0).first()
-    slope = overall.covariation / (overall.variation + 1)
-
-    offset = F.lit(overall.mean_y - slope * overall.mean_x)
-    columns = products.columns
-    for level, key in (("category", ["category"]), ("family", ["category", "family"])):
-        count, residual = f"{level}_names", f"{level}_residual"
-        sums = families.groupBy(key).agg(F.sum(names).alias(count), _exact_sum(sum_y - slope * sum_x).alias(residual))
-        products = lookup_join(products, sums, key, count, "left").fillna(0, [count, residual])
-        offset = (F.col(residual) + PRIOR_NAMES * offset) / (F.col(count) + PRIOR_NAMES)
-    return products.select(*columns, F.exp(offset + slope * x).alias("estimated_kg"))
+    training = training.where(finite(F.col("known_kg")).isNotNull())
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    sums = [F.count("*").alias("names"), *(_exact_sum(term).alias(name) for name, term in terms.items())]
+    by_trait = materialize(training.withColumn("trait", F.explode("traits")).groupBy("trait").agg(*sums))
+
+    def spread(one: str, other: str) -> Column:
+        return F.col(one + other) - F.col(one) * F.col(other) / names
+
+    slope = by_trait.agg(_exact_sum(spread("x", "y")) / (_exact_sum(spread("x", "x")) + 1)).first()[0] or 0.0
+    offsets = F.col("y") - slope * F.col("x")
+    scatter = spread("y", "y") - 2 * slope * spread("x", "y") + slope**2 * spread("x", "x")
+    usual, variance = training.agg(*sums).select(F.try_divide(offsets, names), (scatter + 1) / (names + 1)).first()
+    usual, variance = usual or 0.0, variance or 1.0
+
+    offset = (offsets + PRIOR_NAMES * usual) / (names + PRIOR_NAMES)
+    weight = F.pow((scatter / variance + PRIOR_NAMES) / names, -2)
+    suggested = by_trait.select("trait", "names", offset.alias("offset"), F.least(weight, F.lit(1e6)).alias("weight"))
+    traits = products.withColumn("trait", F.explode("traits")).drop("traits")
+    heard = lookup_join(traits, suggested, ["trait"], "names", "left")
+    mean_offset = F.try_divide(_exact_sum(F.col("weight") * F.col("offset")), _exact_sum(F.col("weight")))
+    estimate = F.exp(F.coalesce(mean_offset, F.lit(usual)) + slope * x)
+    return heard.groupBy(products.drop("traits").columns).agg(estimate.alias("estimated_kg"))
 
 
 def missing_sizes(daily: DataFrame, dictionary: Dictionary) -> DataFrame:
