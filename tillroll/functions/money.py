@@ -24,6 +24,11 @@ def shown_cost_b(price: Column, discount_value: Column) -> Column:
     return F.coalesce(finite(price) - F.abs(finite(discount_value)), F.lit(0.0))
 
 
+def shown_cents_b(price: Column, discount_value: Column) -> Column:
+    """``shown_cost_b`` in cents, from amounts that are each rounded first."""
+    return F.coalesce(F.try_subtract(to_cents(price), to_cents(F.abs(discount_value))), F.lit(0))
+
+
 def discount_flag(discounted: Column) -> Column:
     return F.when(discounted, "yes").otherwise("no")
 

@@ -5,10 +5,10 @@ WITH lines AS (
     JOIN attach_discounts USING (file_id, line_no)
     WHERE place = 'A'
     UNION ALL
-    SELECT
-        'B', item_name, coalesce(price - abs(coalesce(discount_value, 0)), 0), coalesce(floor(quantity), 0),
-        if(quantity <> floor(quantity), quantity, 0), discount, day, time
-    FROM (SELECT DISTINCT * FROM store_b_values)
+    SELECT place, purchases.item_name, cents / 100, amount_ps, mass_kg, discount, purchases.day, printed.time
+    FROM purchases
+    JOIN (SELECT DISTINCT * FROM store_b_values) AS printed USING (file_id, line_no)
+    WHERE place = 'B'
 )
 SELECT
     cost, amount_ps, mass_kg, nullif(discount, '') AS discount, 'PLN' AS currency, 1 AS ex_rate, cost AS amount_pln,

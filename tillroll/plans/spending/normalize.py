@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import mass_a, pieces_a, pieces_b, weighed_kg
-from tillroll.functions.money import discount_flag, shown_cents_a, shown_cost_b
+from tillroll.functions.money import discount_flag, shown_cents_a, shown_cents_b, shown_cost_b
 from tillroll.functions.numbers import finite
 from tillroll.functions.times import date_text, iso_day, iso_instant, time_text, utc_clock
 from tillroll.operators.keywords import Dictionary
@@ -41,6 +41,8 @@ class Rules:
     keep_undated: bool = False
     # Let a line whose discount has no value cost its full price, rather than 0.
     missing_discount_is_zero: bool = False
+    # Round store B's price and discount to whole cents first, so that no cost shows as 3.8499999999999996.
+    whole_cents: bool = False
     # Read a CSV file with reordered columns, semicolons or text around the data, rather than quarantine it.
     recover_csv: bool = False
     # Fail on an unreadable date or file, rather than leave the date null or quarantine the file.
@@ -49,7 +51,9 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 # Under these rules no purchase is left out, shown as free, or repeated for a second keyword or date.
-SUMMABLE_RULES = Rules(every_match=False, every_date=False, keep_undated=True, missing_discount_is_zero=True)
+SUMMABLE_RULES = Rules(
+    every_match=False, every_date=False, keep_undated=True, missing_discount_is_zero=True, whole_cents=True
+)
 
 
 def with_date_and_time(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -76,9 +80,9 @@ def store_a_rows(receipts: DataFrame, dictionary: Dictionary, rules: Rules = DEF
 
 def store_b_rows(lines: DataFrame, dictionary: Dictionary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``LINEAGE`` and the twelve columns for each line and matching keyword. ``price`` is the whole line's amount."""
-    quantity = finite(F.col("quantity"))
+    quantity, amounts = finite(F.col("quantity")), (F.col("price"), _saving(finite(F.col("discount_value")), rules))
     measures = {
-        "cost": shown_cost_b(F.col("price"), _saving(finite(F.col("discount_value")), rules)),
+        "cost": shown_cents_b(*amounts) / 100 if rules.whole_cents else shown_cost_b(*amounts),
         "amount_ps": pieces_b(quantity),
         "mass_kg": weighed_kg(quantity),
         "date": date_text(_checked(iso_day(F.col("date")), F.col("date"), rules)),
