@@ -104,7 +104,9 @@ def recover_csv_files(spark: SparkSession, data_dir: str, output: str | None = N
     """Recover the lines of quarantined CSV files with reordered columns, semicolons or text around the data."""
     output = output or scratch_path(spark, "recovery")
     quarantine, recovered = StoredTable(spark, f"{output}/quarantine"), StoredTable(spark, f"{output}/recovered")
-    if not quarantine.exists():
-        quarantine.replace(uploads.rejected(read_inspected(spark, data_dir).where(F.col("route") == uploads.CSV)))
+    rejected = uploads.rejected(read_inspected(spark, data_dir).where(F.col("route") == uploads.CSV))
+    for table in filter(StoredTable.exists, (quarantine, recovered)):
+        rejected = rejected.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+    quarantine.append(rejected)
     recover_from(quarantine, recovered)
     return recovered.read().drop(*_UPLOAD_DETAILS)
