@@ -18,6 +18,7 @@ from tillroll.storage.scratch import materialize
 ROW_ID = "_row_id"
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+_SAMPLED_PER_SLICE = 100
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:
@@ -59,15 +60,21 @@ def number_in_groups(rows: DataFrame, group_by: Sequence[str], order_by: Sequenc
     return sum_so_far(rows, group_by, order_by, "seq_no", F.lit(1))
 
 
+def number_stored_rows(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``seq_no``, from 1 within each group in ascending order, to rows that are cheap to read again.
+
+    Nothing is stored. A row's slice follows from its key alone, so one pass over the keys counts the slices, and one
+    shuffle then sorts and numbers them. The result is laid out in that order.
+    """
+    sliced = _slices_by_key(rows, [*group_by, *order_by])
+    return _running_in(sliced, group_by, order_by, "seq_no", F.lit(1), F.sum, _add).drop("_slice")
+
+
 def sum_so_far(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str, value: Column
 ) -> DataFrame:
     """Add the column ``name``: the sum of the non-null ``value`` in the group up to and including each row."""
-
-    def add(own: Column, before: Column) -> Column:
-        return own + F.coalesce(before, F.lit(0))
-
-    return _running(rows, group_by, order_by, name, value, F.sum, add)
+    return _running(rows, group_by, order_by, name, value, F.sum, _add)
 
 
 def least_so_far(
@@ -116,23 +123,57 @@ def _running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = materialize(_slices(rows, [*group_by, *order_by])).withColumn("_group", F.struct(*group_by))
+    sliced = materialize(_slices(rows, [*group_by, *order_by]))
+    return _running_in(sliced, group_by, ["_position"], name, value, aggregate, combine).drop("_slice", "_position")
+
+
+def _running_in(
+    sliced: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[str],
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    grouped = sliced.withColumn("_group", F.struct(F.lit(0), *group_by))
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can have begun in an earlier slice, so this has at most one row per slice.
     carried = (
-        sliced.groupBy("_group", "_slice")
+        grouped.groupBy("_group", "_slice")
         .agg(aggregate(value).alias("_total"))
         .select("_group", "_slice", aggregate(F.col("_total")).over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     return (
-        _for_windows(sliced)
-        .withColumn(name, aggregate(value).over(_so_far(*group_by)))
+        _for_windows(grouped)
+        .withColumn(name, aggregate(value).over(_so_far(group_by, order_by)))
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
+        .select(*sliced.columns, combine(F.col(name), F.col("_carried")).alias(name))
     )
 
 
+def _add(own: Column, before: Column) -> Column:
+    return own + F.coalesce(before, F.lit(0))
+
+
+def _slices_by_key(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add each row's slice, found by binary search among bounds that are sampled once and become part of the plan."""
+    slices, key = shuffle_tasks(rows.sparkSession), F.struct(*order_by)
+    keys = rows.select(key.alias("key"))
+    sample = keys.sample(min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1)), seed=0)
+    evenly_spaced = f"transform(sequence(1, {slices}), n -> get(keys, int(n / {slices} * size(keys))))"
+    sampled = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    bounds = F.from_json(F.lit(sampled.select(F.to_json(F.expr(evenly_spaced))).first()[0]), sampled.schema[0].dataType)
+
+    sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_reached = F.get(bounds, further - 1) <= F.col("_key")
+        sliced = sliced.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+    return sliced.drop("_key")
+
+
 def _slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sorted rows with their slice and position in it. The bounds are sampled, so store this before reusing it."""
     return (
@@ -148,8 +189,8 @@ def _for_windows(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), "_slice")
 
 
-def _so_far(*group_by: str) -> Window:
-    window = Window.partitionBy("_slice", *group_by).orderBy("_position")
+def _so_far(group_by: Sequence[str] = (), order_by: Sequence[str] = ("_position",)) -> Window:
+    window = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

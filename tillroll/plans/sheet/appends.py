@@ -8,6 +8,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import number_runs
 from tillroll.plans.sheet.rows import is_entry
 from tillroll.plans.spending.normalize import read_united_rows
+from tillroll.plans.spending.purchases import LINE_KEY
 from tillroll.schemas import SPENDING_COLUMNS
 from tillroll.sinks.sheet import Sheet
 from tillroll.sources.tables import read_table
@@ -49,13 +50,16 @@ def repeated_blocks(sheet: DataFrame) -> DataFrame:
 
 
 def append_to_sheet(
-    spark: SparkSession, data_dir: str, output: str | None = None, delivery: str = "receipts"
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str = "receipts"
 ) -> DataFrame:
-    """Append both stores' spending rows after the sheet's last row, in batches of 500, once per named delivery."""
+    """Append both stores' new spending rows after the sheet's last row, in batches of 500.
+
+    Returns all rows that the sheet has got from the named ``source``, in this run and in earlier ones.
+    """
     sheet = Sheet(spark, output or scratch_path(spark, "sheet"))
     sheet.start_from(read_table(spark, data_dir, "sheet_rows"))
-    sheet.append(read_united_rows(spark, data_dir), APPEND_ORDER, delivery)
-    return sheet.delivered(delivery)
+    deliveries = sheet.catch_up(read_united_rows(spark, data_dir), LINE_KEY, APPEND_ORDER, source)
+    return sheet.delivered(*deliveries).select("row_no", "batch_no", *SPENDING_COLUMNS)
 
 
 def sheet_repeated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

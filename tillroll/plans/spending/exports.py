@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import sheet_day
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordering import ROW_ID, number_in_groups, number_rows, with_row_id
+from tillroll.operators.ordering import ROW_ID, number_rows, number_stored_rows, with_row_id
 from tillroll.plans.spending.normalize import SUMMABLE_RULES, read_united_rows, united_rows
 from tillroll.plans.spending.purchases import (
     BOTH_STORES,
@@ -39,10 +39,11 @@ def in_export_order(rows: DataFrame, ties: Sequence[str], chronological: bool =
 
 def export_with_ranks(rows: DataFrame, export: str, single_file: bool = False) -> DataFrame:
     """Export the rows in order, and return them with ``sort_rank``: 1 plus the number of strictly earlier rows."""
-    numbered = number_rows(with_row_id(rows.select(SPENDING_COLUMNS)), [*EXPORT_ORDER, ROW_ID])
-    write_export(numbered.select(SPENDING_COLUMNS), export, single_file)
-    minutes = numbered.groupBy(EXPORT_ORDER).agg(F.min("seq_no").alias("sort_rank"), F.count("*").alias("rows"))
-    return lookup_join(numbered, minutes, EXPORT_ORDER, "rows").select("sort_rank", *SPENDING_COLUMNS)
+    stored = with_row_id(rows.select(SPENDING_COLUMNS))
+    write_export(in_export_order(stored, [ROW_ID]), export, single_file)
+    minutes = number_rows(stored.groupBy(EXPORT_ORDER).count(), EXPORT_ORDER, {"so_far": "count"})
+    ranks = minutes.select(*EXPORT_ORDER, "count", (F.col("so_far") - F.col("count") + 1).alias("sort_rank"))
+    return lookup_join(stored, ranks, EXPORT_ORDER, "count").select("sort_rank", *SPENDING_COLUMNS)
 
 
 def ledger(lines: DataFrame) -> DataFrame:
@@ -54,19 +55,15 @@ def ledger(lines: DataFrame) -> DataFrame:
 
 def export_by_household(classified: DataFrame, export: str, rows_per_file: int = BATCH_ROWS) -> DataFrame:
     """Write each household's lines in time order to its own folder, and describe every file written."""
-    batch = ["household_id", "batch_no"]
-    # A sort reads its input twice, the first time to choose its ranges.
-    numbered = number_in_groups(materialize(classified.select(SPENDING_LINE_COLUMNS)), ["household_id"], LEDGER_ORDER)
+    stored = materialize(classified.select(SPENDING_LINE_COLUMNS))
+    batched = number_stored_rows(stored, LEDGER_ORDER, ["household_id"]).withColumn(
+        "batch_no", F.expr(f"(seq_no - 1) div {rows_per_file}")
+    )
     # A task gets whole batches in order, so the writer starts a new file exactly where a batch ends, and a
     # household's file names sort like its batches. A large household is written by many tasks.
-    batched = materialize(
-        numbered.withColumn("batch_no", F.expr(f"(seq_no - 1) div {rows_per_file}"))
-        .repartitionByRange(*batch)
-        .sortWithinPartitions("household_id", "seq_no")
-    )
-    in_order = batched.sortWithinPartitions("household_id", "seq_no").select(SPENDING_LINE_COLUMNS)
-    write_export_folders(in_order, export, "household_id", rows_per_file)
-    return batched.groupBy(batch).agg(
+    in_order = batched.repartitionByRange("household_id", "batch_no").sortWithinPartitions("household_id", "seq_no")
+    write_export_folders(in_order.select(SPENDING_LINE_COLUMNS), export, "household_id", rows_per_file)
+    return batched.groupBy("household_id", "batch_no").agg(
         F.count("*").alias("row_count"),
         F.sum("cents").alias("cents"),
         F.min("day").alias("first_day"),

@@ -2,35 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import ROW_ID, number_rows, with_row_id
+from tillroll.operators.ordering import ROW_ID, number_stored_rows
 from tillroll.schemas import SPENDING_COLUMNS, SPENDING_FIELDS
 from tillroll.sinks.tables import StoredTable
+from tillroll.storage.scratch import materialize
 
 BATCH_ROWS = 500
-
-
-def number_batches(rows: DataFrame, order_by: Sequence[str], batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Add ``seq_no`` (from 1) and ``batch_no`` (from 0) to the rows that have at least one filled cell."""
-    filled = F.lit(False)
-    for name, kind in rows.select(SPENDING_COLUMNS).dtypes:
-        filled |= F.col(name) != "" if kind == "string" else F.col(name).isNotNull()
-    numbered = number_rows(with_row_id(rows).where(filled), [*order_by, ROW_ID]).drop(ROW_ID)
-    return numbered.withColumn("batch_no", F.expr(f"(seq_no - 1) div {batch_rows}"))
+# What an appended row remembers beside its cells. All of it is null in the rows that the sheet started with.
+ORIGIN = {"delivery": "string", "batch_no": "bigint", "file_id": "bigint", "line_no": "int"}
 
 
 class Sheet:
-    """A stored sheet. Appended rows remember their delivery and batch, which is what makes a restart safe."""
+    """A stored sheet, which gets each row of each named delivery exactly once.
+
+    A delivery's rows are first frozen in an outbox, and are numbered and sent from there. So a restart goes on with
+    the very same rows, whatever has happened to their source.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
+        self._outbox = StoredTable(spark, f"{path}/outbox")
 
     def start_from(self, sheet_rows: DataFrame) -> None:
         """Store the rows that the sheet holds already. Does nothing the second time."""
-        origin = {"delivery": F.lit(None).cast("string"), "batch_no": F.lit(None).cast("bigint")}
-        self._table.append(sheet_rows.withColumns(origin), "existing")
+        self._table.append(_with_origin(sheet_rows), "existing")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -43,39 +41,72 @@ class Sheet:
         batch_rows: int = BATCH_ROWS,
         max_batches: int | None = None,
     ) -> None:
-        """Append, after the last row, those batches of ``rows`` that the sheet has not yet got from ``delivery``.
+        """Append, after the last row, the batches that the sheet has not yet got from ``delivery``.
 
-        ``max_batches`` stops early; the next call with the same rows and delivery goes on from there.
+        ``rows`` count only when the delivery is new, and only those with a filled cell. ``max_batches`` stops early.
         """
-        last_row_no, batches_sent = self._last_row_no(), self._batches_sent(delivery)
-        due = number_batches(rows, order_by, batch_rows).where(F.col("batch_no") >= batches_sent)
+        self._outbox.append(rows.where(_is_filled(rows)).withColumn(ROW_ID, F.monotonically_increasing_id()), delivery)
+        frozen, sent_parts = self._outbox.read([delivery]), self._parts_of([delivery])
+        rows_sent = self._table.read(sent_parts).count() if sent_parts else 0
+        if sent_parts and rows_sent == frozen.count():
+            return
+        due = number_stored_rows(frozen, [*order_by, ROW_ID]).where(F.col("seq_no") > rows_sent)
         if max_batches is not None:
-            due = due.where(F.col("batch_no") < batches_sent + max_batches)
-        appended = due.select(
-            (F.col("seq_no") + (last_row_no - batches_sent * batch_rows)).alias("row_no"),
-            "household_id",
-            *(F.col(name).cast("string") for name in SPENDING_COLUMNS),
-            F.lit(delivery).alias("delivery"),
-            "batch_no",
-        )
-        self._table.append(appended, f"{delivery}#{len(self._parts_of(delivery))}")
-
-    def delivered(self, delivery: str) -> DataFrame:
-        """The rows that ``delivery`` appended, with their cells in the spending table's types."""
-        cells = (F.col(name).cast(kind) for name, kind in SPENDING_FIELDS.items())
-        return self._table.read(self._parts_of(delivery)).select("row_no", "batch_no", *cells)
-
-    def _parts_of(self, delivery: str) -> list[str]:
-        return [label for label in self._table.parts() if label.rpartition("#")[:2] == (delivery, "#")]
-
-    def _batches_sent(self, delivery: str) -> int:
-        last_batch_no = self._largest("batch_no", self._parts_of(delivery))
-        return 0 if last_batch_no is None else last_batch_no + 1
+            due = due.where(F.col("seq_no") <= rows_sent + max_batches * batch_rows)
+        numbers = {
+            "row_no": F.col("seq_no") + (self._last_row_no() - rows_sent),
+            "batch_no": F.expr(f"(seq_no - 1) div {batch_rows}"),
+            "delivery": F.lit(delivery),
+        }
+        self._table.append(_with_origin(due.withColumns(numbers)), f"{delivery}#{len(sent_parts)}")
+
+    def catch_up(self, rows: DataFrame, key: Sequence[str], order_by: Sequence[str], source: str) -> list[str]:
+        """Append what is new in all ``rows`` of a growing ``source``, and return the deliveries made from it so far.
+
+        A row is new if its ``key`` is, or if it is one more copy of a row that was sent. So a line that would look
+        different today, as under a changed dictionary, is not appended again.
+        """
+        deliveries = [name for name in self._outbox.parts() if name.rpartition("/")[0] == source]
+        if deliveries:
+            self.append(rows, order_by, deliveries[-1])
+            rows = materialize(_unsent(rows, self._outbox.read(deliveries).select(rows.columns), key))
+            if rows.isEmpty():
+                return deliveries
+        deliveries.append(f"{source}/{len(deliveries) + 1}")
+        self.append(rows, order_by, deliveries[-1])
+        return deliveries
+
+    def delivered(self, *deliveries: str) -> DataFrame:
+        """The rows that ``deliveries`` appended, with their cells in the spending table's types."""
+        cells = {name: F.col(name).cast(kind) for name, kind in SPENDING_FIELDS.items()}
+        return self._table.read(self._parts_of(deliveries)).withColumns(cells)
+
+    def _parts_of(self, deliveries: Sequence[str]) -> list[str]:
+        return [label for label in self._table.parts() if "#" in label and label.rpartition("#")[0] in deliveries]
 
     def _last_row_no(self) -> int:
         """It lies in the newest part that has rows, so an append does not read the sheet's history."""
-        largest = (self._largest("row_no", [label]) for label in reversed(self._table.parts()))
+        largest = (self._table.read([label]).agg(F.max("row_no")).first()[0] for label in reversed(self._table.parts()))
         return next((row_no for row_no in largest if row_no is not None), 0)
 
-    def _largest(self, column: str, parts: list[str]) -> int | None:
-        return self._table.read(parts).agg(F.max(column)).first()[0] if parts else None
+
+def _is_filled(rows: DataFrame) -> Column:
+    filled = F.lit(False)
+    for name, kind in rows.select(SPENDING_COLUMNS).dtypes:
+        filled |= F.col(name) != "" if kind == "string" else F.col(name).isNotNull()
+    return filled
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    cells = (F.col(name).cast("string") for name in SPENDING_COLUMNS)
+    origin = ((rows[name] if name in rows.columns else F.lit(None)).cast(ORIGIN[name]).alias(name) for name in ORIGIN)
+    return rows.select("row_no", "household_id", *cells, *origin)
+
+
+def _unsent(rows: DataFrame, sent: DataFrame, key: Sequence[str]) -> DataFrame:
+    both = rows.withColumn("_sent", F.lit(0)).union(sent.withColumn("_sent", F.lit(1)))
+    counts = both.groupBy(rows.columns).agg(F.sum("_sent").alias("_sent"), F.sum(1 - 2 * F.col("_sent")).alias("_more"))
+    surplus = materialize(counts.where(F.col("_more") > 0))
+    unknown = surplus.where(F.col("_sent") == 0).join(sent.select(*key).distinct(), list(key), "left_anti")
+    due = surplus.where(F.col("_sent") > 0).unionByName(unknown)
+    return due.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_more"))).select(rows.columns)
