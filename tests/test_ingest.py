@@ -16,8 +16,8 @@ from tillroll.plans.intake.ingest import RunLog, SpendingStore, ingest_receipts
 from tillroll.plans.intake.monitoring import upload_error_report
 from tillroll.plans.spending.normalize import Rules
 from tillroll.schemas import SPENDING_COLUMNS
+from tillroll.sinks.growing import GrowingTable
 from tillroll.sinks.sheet import Sheet
-from tillroll.sinks.tables import StoredTable
 from tillroll.sources.landing import LandingFolder
 from tillroll.streaming.uploads import keep_spending_table
 
@@ -115,7 +115,7 @@ def test_no_results_are_written_without_a_usable_file(home):
 @pytest.mark.parametrize(
     ("owner", "function", "call", "still_landed"),
     [
-        (StoredTable, "append", 2, True),
+        (GrowingTable, "append", 2, True),
         (ingest, "write_export", 1, True),
         (LandingFolder, "archive", 1, True),
         (RunLog, "close_run", 1, False),

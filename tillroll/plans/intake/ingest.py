@@ -5,12 +5,14 @@ Everything it writes lies in one output folder::
     spending/     the growing spending table, one part per run
     quarantine/   unusable files, with content and reason
     export/       current/ holds the latest run's rows as sorted CSV
-    archive/      the landed files of each finished run
-    runs/         the list of files that each run took, and a mark when it is done
+    archive/      the deliveries of each finished run
+    runs/         the deliveries that each run took, and a mark when it is done
 """
 
 import json
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,15 @@ from tillroll.functions.text import empty_as_null
 from tillroll.operators.keywords import Dictionary
 from tillroll.plans.intake.files import deliver
 from tillroll.plans.sheet.appends import APPEND_ORDER
-from tillroll.plans.spending.exports import in_export_order
+from tillroll.plans.spending.exports import EXPORT_ORDER, in_export_order
 from tillroll.plans.spending.normalize import DEFAULT_RULES, Rules, united_rows
-from tillroll.plans.spending.purchases import LINE_KEY
 from tillroll.schemas import SPENDING, SPENDING_FIELDS
 from tillroll.sinks.csv_export import read_export, write_export
+from tillroll.sinks.growing import GrowingTable
 from tillroll.sinks.sheet import Sheet
-from tillroll.sinks.tables import StoredTable
 from tillroll.sources import uploads
 from tillroll.sources.dictionary import read_dictionary
-from tillroll.sources.landing import LandedFile, LandingFolder
+from tillroll.sources.landing import LandingFolder
 from tillroll.sources.tables import read_spread, table_path
 from tillroll.storage.files import Files
 from tillroll.storage.scratch import scratch_path
@@ -43,12 +44,12 @@ class SpendingStore:
     """The spending table and the quarantine in an output folder, which take each batch of uploads exactly once."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spending = StoredTable(spark, f"{output}/spending")
-        self.quarantine = StoredTable(spark, f"{output}/quarantine")
+        self.spending = GrowingTable(spark, f"{output}/spending")
+        self.quarantine = GrowingTable(spark, f"{output}/quarantine")
 
     def add(self, files: DataFrame, dictionary: Dictionary, label: str, rules: Rules = DEFAULT_RULES) -> None:
         """Quarantine the unusable files and append the others' rows. Repeating a label adds nothing."""
-        if label in self.spending.parts():
+        if label in self.spending.labels():
             return
         inspected = uploads.inspect_once(files)
         rejected, lines_b = uploads.rejected(inspected), uploads.store_b_lines(inspected)
@@ -70,30 +71,60 @@ class SpendingStore:
         texts = {name: empty_as_null(F.col(name)) for name, kind in SPENDING_FIELDS.items() if kind == "string"}
         self.spending.append(rows.withColumns(texts), label)
 
+    def tidy(self) -> None:
+        """Call this only between runs: merged rows can no longer be read by their label."""
+        self.spending.tidy()
+        self.quarantine.tidy()
+
 
 class RunLog:
-    """Records the files that a run takes before it writes anything, so that a rerun finishes that very run."""
+    """Records what a run takes on before it writes anything, so that a rerun finishes that very run."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Files(spark, folder)
         self._folder = folder
 
-    def open_run(self, landed: set[LandedFile]) -> tuple[str, set[LandedFile]] | None:
-        """Label and files of the unfinished run, else of a new run over ``landed``; None if there is no work."""
-        names = self._files.names(self._folder)
-        label = f"run-{sum(name.endswith('.done') for name in names) + 1:06d}"
-        claim = f"{self._folder}/{label}.json"
-        if f"{label}.json" in names:
-            return label, set(map(LandedFile._make, json.loads(self._files.read_text(claim))))
-        if not landed:
-            return None
-        self._files.create_text(claim, json.dumps(sorted(landed)))
-        return label, landed
+    def finished(self) -> list[str]:
+        """The labels of the closed runs, oldest first."""
+        return [name.removesuffix(".done") for name in self._files.names(self._folder, "*.done")]
+
+    def claim_of(self, label: str) -> list[str]:
+        return json.loads(self._files.read_text(f"{self._folder}/{label}.json"))
+
+    def open_run(self, find_work: Callable[[], list[str]]) -> str | None:
+        """The label of the unfinished run, else of a new one that claims what ``find_work`` names; None if nothing."""
+        label = f"run-{len(self.finished()) + 1:06d}"
+        if not self._files.exists(f"{self._folder}/{label}.json"):
+            if not (work := find_work()):
+                return None
+            self._files.create_text(f"{self._folder}/{label}.json", json.dumps(work))
+        return label
 
     def close_run(self, label: str) -> None:
         self._files.create_text(f"{self._folder}/{label}.done", "")
 
 
+@dataclass(frozen=True)
+class Handover:
+    """How a run's rows reach people: as the CSV export in its output folder and, if one is named, on a stored sheet."""
+
+    single_file: bool = False
+    chronological: bool = False
+    sheet: str | None = None
+
+    def send(self, rows: DataFrame, output: str, run: str) -> None:
+        """Safe to repeat for the same run."""
+        spark, ties = rows.sparkSession, APPEND_ORDER[len(EXPORT_ORDER) :]
+        write_export(in_export_order(rows, ties, self.chronological), f"{output}/export", self.single_file)
+        if self.sheet:
+            Sheet(spark, self.sheet).append(rows, APPEND_ORDER, delivery_name(spark, output, run))
+
+
+def delivery_name(spark: SparkSession, output: str, run: str) -> str:
+    """What a sheet, which several jobs may share, knows this run by."""
+    return f"{Files(spark, output).qualified(output)}/{run}"
+
+
 def ingest_receipts(
     spark: SparkSession,
     landing: str,
@@ -112,24 +143,18 @@ def ingest_receipts(
     landed in between wait for the call after it.
     """
     folder, store, runs = LandingFolder(spark, landing), SpendingStore(spark, output), RunLog(spark, f"{output}/runs")
-    landed = folder.listing()
-    run = runs.open_run(landed)
-    if run is None:
+    label = runs.open_run(folder.gather)
+    if label is None:
         log.info("nothing has landed in %s", landing)
         return spark.createDataFrame([], SPENDING)
-    label, claimed = run
-
-    log.info("%s takes %d files", label, len(claimed))
-    # A file that was overwritten since it was claimed is a new upload, and belongs to a later run.
-    store.add(folder.read(claimed & landed), Dictionary(read_dictionary(spark, dictionary)), label, rules)
-    has_results = label in store.spending.parts()
-    if has_results:
-        rows = store.spending.read([label])
-        write_export(in_export_order(rows, LINE_KEY, chronological), f"{output}/export", single_file)
-        if sheet:
-            Sheet(spark, sheet).append(rows, APPEND_ORDER, f"{Files(spark, output).qualified(output)}/{label}")
-    folder.archive(claimed & folder.listing(), f"{output}/archive/{label}")
+
+    deliveries = runs.claim_of(label)
+    store.add(folder.read(deliveries), Dictionary(read_dictionary(spark, dictionary)), label, rules)
+    if has_results := label in store.spending.labels():
+        Handover(single_file, chronological, sheet).send(store.spending.read([label]), output, label)
+    folder.archive(deliveries, f"{output}/archive/{label}")
     runs.close_run(label)
+    store.tidy()
     return read_export(spark, f"{output}/export", SPENDING) if has_results else spark.createDataFrame([], SPENDING)
 
 

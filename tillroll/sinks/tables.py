@@ -6,6 +6,7 @@ up the table, so a reader sees the table either before the change or after it. O
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -24,6 +25,7 @@ class StoredTable:
         self._spark = spark
         self._partition_by = partition_by
         self._files = Files(spark, path)
+        self._version = 0
 
     def exists(self) -> bool:
         return self._latest()["version"] > 0
@@ -43,8 +45,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """Let ``rows`` take the place of the named parts, or of the whole table. Other parts are not rewritten."""
-        # Rebalancing gives a small partition one file and splits a large one among many tasks.
-        self._replace(rows.hint("rebalance", self._partition_by) if self._partition_by else rows, parts)
+        self._replace(self._balanced(rows), parts)
 
     def update(self, change: Callable[[DataFrame], DataFrame], parts: Collection[str]) -> None:
         """Rewrite the named parts with a ``change`` that leaves each row in its part. This needs no shuffle."""
@@ -69,19 +70,34 @@ class StoredTable:
         return [f"{self.path}/{path}" for path in sorted(folders - set(self.parts().values()))]
 
     def _latest(self) -> dict:
-        commits = self._files.names(f"{self.path}/_commits")
-        if not commits:
+        """Versions have no gaps, so the last is found by doubling and halving, without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        step = 1
+        while not is_free(self._version + step):
+            step *= 2
+        self._version += bisect_left(range(self._version + 1, self._version + step), True, key=is_free)
+        if not self._version:
             return {"version": 0, "parts": {}}
-        return json.loads(self._files.read_text(f"{self.path}/_commits/{commits[-1]}"))
+        return json.loads(self._files.read_text(self._commit_file(self._version)))
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
 
     def _replace(self, rows: DataFrame, parts: Collection[str] | None) -> None:
         latest = self._latest()
         kept = {name: path for name, path in latest["parts"].items() if parts is not None and name not in parts}
         self._commit(latest, rows, kept, self._write(rows, "all"))
 
-    def _write(self, rows: DataFrame, label: str) -> dict[str, str]:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and split a large one among many tasks."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+
+    def _write(self, rows: DataFrame, label: str, **options: int) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+        rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         return self._parts_in(folder, label)
 
     def _parts_in(self, folder: str, label: str) -> dict[str, str]:
@@ -95,8 +111,8 @@ class StoredTable:
         if clashes := kept.keys() & written.keys():
             raise ValueError(f"rows fall into parts that are not being replaced: {sorted(clashes)}")
         version = previous["version"] + 1
-        commit = {"version": version, "schema": rows.schema.jsonValue(), "parts": kept | written}
-        self._files.create_text(f"{self.path}/_commits/{version:010d}.json", json.dumps(commit))
+        commit = previous | {"version": version, "schema": rows.schema.jsonValue(), "parts": kept | written}
+        self._files.create_text(self._commit_file(version), json.dumps(commit))
 
 
 class KeyedTable:

@@ -7,39 +7,36 @@ It may hold, at any depth, two kinds of file:
 * bundles, ``*.parquet`` with the columns of the ``landing_files`` table. No file system copes with billions of
   two-kilobyte files, so large volumes should arrive this way.
 
-Other files, and names that start with a dot or an underscore, are left alone. So write an upload under such a
-name, and rename it when it is complete.
+Other files, names that start with a dot and folders that start with an underscore are left alone. So write an upload
+under such a name, and rename it when it is complete.
+
+Jobs claim and archive whole deliveries: subfolders, named as by ``new_delivery``, that appear complete and never
+change. That takes one rename however many files there are. Files that land outside any delivery are first listed
+and gathered into one by the executors.
 """
 
-import re
+import logging
 import uuid
-from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import TABLES
 from tillroll.sources.tables import read_spread, spread_if_needed, table_path
-from tillroll.sources.uploads import CSV, JSON, MIME_TYPES
+from tillroll.sources.uploads import CSV, JSON, MIME_TYPES, is_receipt_file
 from tillroll.storage.files import Files, published
+from tillroll.storage.trees import list_tree, move_files
+
+log = logging.getLogger(__name__)
 
-_LOOSE = "*.[jJ][sS][oO][nN],*.[cC][sS][vV]"
+_LOOSE = "{*.[jJ][sS][oO][nN],*.[cC][sS][vV]}"
 _BUNDLES = "*.parquet"
 # The name of any delivery, both as a glob and as a regular expression.
 _DELIVERY = "delivery-" + "[0-9a-f]" * 32
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_MOVES_AT_ONCE = 16
-
-
-class LandedFile(NamedTuple):
-    """One state of a file. If the file is overwritten, it is listed as another."""
-
-    path: str
-    modified_millis: int
-    size: int
+# Spark reads no file whose name starts with an underscore, so in a delivery it starts with this instead.
+_UNDERSCORE = "%5F"
 
 
 class LandingFolder:
@@ -52,28 +49,22 @@ class LandingFolder:
         """A subfolder that has never been used, for files that land together."""
         return f"{self._path}/delivery-{uuid.uuid4().hex}"
 
-    def listing(self) -> set[LandedFile]:
-        """Every loose receipt and bundle. No content is read."""
-        if not self._files.exists(self._path):
-            return set()
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(self._path, pathGlobFilter=f"{{{_LOOSE},{_BUNDLES}}}")
-        filled = set(map(LandedFile._make, found.select("path", F.unix_millis("modificationTime"), "length").collect()))
-        # Spark lists a file of no bytes, but gives no row for it. A bundle of no bytes is still being written.
-        loose = {unquote(uri.replace(":///", ":/", 1)) for uri in found.inputFiles() if not _is_bundle(uri)}
-        empty = loose - {file.path for file in filled}
-        return filled | {LandedFile(path, self._files.modified_millis(path), 0) for path in empty}
-
-    def read(self, files: Collection[LandedFile]) -> DataFrame:
-        """The uploads in the listed files."""
-        literal = sorted(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file.path) for file in files if file.size)
-        bundles = [path for path in literal if _is_bundle(path)]
-        uploads = self._spark.read.schema(TABLES["landing_files"]).parquet(*bundles)
-        if loose := [path for path in literal if not _is_bundle(path)]:
-            uploads = uploads.unionByName(_as_uploads(self._spark.read.format("binaryFile").load(loose)))
-        if (empty := self._empty_uploads(files)) is not None:
-            uploads = uploads.unionByName(empty)
-        return spread_if_needed(uploads, self._path)
+    def gather(self) -> list[str]:
+        """Put the uploads that lie outside any delivery into a new one, and return the names of all deliveries.
+
+        That also gives a file a path of its own, so that a stream does not skip one that lands again under its name.
+        """
+        if self._files.entry_count(self._path) > len(self._files.names(self._path, _DELIVERY)):
+            self._gather(self._visible_files(~F.col("path").rlike(rf"\A/{_DELIVERY}\z")))
+        return self._files.names(self._path, _DELIVERY)
+
+    def read(self, deliveries: Sequence[str]) -> DataFrame:
+        """The uploads in those of the named deliveries that are still here."""
+        return self._read([folder for name in deliveries if self._files.exists(folder := f"{self._path}/{name}")])
+
+    def read_all(self) -> DataFrame:
+        """Every upload, in a delivery or not. Nothing is moved."""
+        return self._read([self._path]).unionByName(self._empty_uploads(self._visible_files(F.lit(True))))
 
     def bundled_ids(self) -> DataFrame | None:
         """The ``file_id`` of every upload in a bundle; None if the folder does not exist."""
@@ -82,57 +73,71 @@ class LandingFolder:
         reader = self._spark.read.schema("file_id bigint")
         return reader.parquet(self._path, recursiveFileLookup=True, pathGlobFilter=_BUNDLES)
 
-    def gather(self) -> set[LandedFile]:
-        """Put the files that lie outside any delivery into a new one, and list the files of all deliveries.
-
-        Spark knows a streamed file by its path alone, and would otherwise skip one that lands again under its name.
-        """
-        landed = self.listing()
-        strays = {file for file in landed if not re.match(f"/{_DELIVERY}/", file.path.removeprefix(self._path))}
-        if (empty := self._empty_uploads(strays)) is not None:
-            with published(self._spark, self.new_delivery()) as draft:
-                empty.coalesce(1).write.parquet(draft)
-        return (landed - strays) | self._move(strays, self.new_delivery())
-
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The uploads in the deliveries, as a stream."""
 
         def watch(file_format: str, schema: str, names: str) -> DataFrame:
-            options = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{names}}}", **stream_options(files_per_batch)}
+            options = {"recursiveFileLookup": True, "pathGlobFilter": names, **stream_options(files_per_batch)}
             return self._spark.readStream.load(f"{self._path}/{_DELIVERY}", file_format, schema, **options)
 
         bundles = watch("parquet", TABLES["landing_files"], _BUNDLES)
         return bundles.unionByName(_as_uploads(watch("binaryFile", _BINARY_FILE, _LOOSE)))
 
-    def archive(self, files: Collection[LandedFile], archive: str) -> None:
-        """Move the listed files to the same relative paths below ``archive``."""
-        self._move(files, archive)
+    def archive(self, deliveries: Sequence[str], archive: str) -> None:
+        """Move those of the named deliveries that are still here into the folder ``archive``."""
+        for name in deliveries:
+            if self._files.exists(f"{self._path}/{name}"):
+                self._files.move(f"{self._path}/{name}", f"{archive}/{name}")
+
+    def _visible_files(self, enter: Column) -> DataFrame:
+        files = loose_files(self._spark, self._path, enter & ~F.col("path").rlike("/[._]"))
+        return files.withColumn("route", loose_route(F.col("file_name"))).where(F.col("route") != "hidden")
+
+    def _gather(self, strays: DataFrame) -> None:
+        # A bundle of no bytes is still being written.
+        is_bundle = F.col("file_name").rlike(r"\A[^_].*\.parquet\z") & (F.col("size_bytes") > 0)
+        if skipped := strays.where(~is_receipt_file() & ~is_bundle).count():
+            log.warning("%d files in %s are no receipts, and stay there", skipped, self._path)
+        if not (empty := self._empty_uploads(strays)).isEmpty():
+            with published(self._spark, self.new_delivery()) as draft:
+                empty.hint("rebalance").write.parquet(draft)
+        delivery = F.lit(self.new_delivery().removeprefix(self._path))
+        target = F.concat(delivery, F.replace("path", F.lit("/_"), F.lit(f"/{_UNDERSCORE}")))
+        move_files(strays.where(is_receipt_file() | is_bundle).select("path", target.alias("target")), self._path)
 
-    def _move(self, files: Collection[LandedFile], folder: str) -> set[LandedFile]:
-        def moved(file: LandedFile) -> LandedFile:
-            target = folder + file.path.removeprefix(self._path)
-            self._files.move(file.path, target)
-            return file._replace(path=target)
+    def _read(self, folders: list[str]) -> DataFrame:
+        def scan(file_format: str, schema: str, names: str) -> DataFrame:
+            return self._spark.read.load(folders, file_format, schema, recursiveFileLookup=True, pathGlobFilter=names)
 
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            return set(pool.map(moved, files))
+        bundles = scan("parquet", TABLES["landing_files"], _BUNDLES)
+        return spread_if_needed(bundles.unionByName(_as_uploads(scan("binaryFile", _BINARY_FILE, _LOOSE))), self._path)
+
+    def _empty_uploads(self, files: DataFrame) -> DataFrame:
+        """The loose files of no bytes, for which Spark gives no row, described so that they reach the quarantine."""
+        described = {
+            "path": F.concat(F.lit(self._path), "path"),
+            "modificationTime": F.timestamp_millis("modified_millis"),
+            "content": F.lit(""),
+        }
+        return _as_uploads(files.where(is_receipt_file() & (F.col("size_bytes") == 0)).withColumns(described))
 
-    def _empty_uploads(self, files: Collection[LandedFile]) -> DataFrame | None:
-        """The loose files of no bytes, described from the listing so that they reach the quarantine."""
-        empty = [file for file in files if not file.size]
-        if not empty:
-            return None
-        listed = self._spark.createDataFrame(empty, "path string, modified_millis bigint, size bigint")
-        described = {"modificationTime": F.timestamp_millis("modified_millis"), "content": F.lit("")}
-        return _as_uploads(listed.withColumns(described))
+
+def loose_files(spark: SparkSession, folder: str, enter: Column | None = None) -> DataFrame:
+    """``list_tree`` with each file's ``household_id`` and ``file_name``."""
+    return list_tree(spark, folder, enter).select("*", *_owner_and_name(F.col("path")))
+
+
+def loose_route(name: Column) -> Column:
+    """The reader that takes a loose file of this name, 'json' or 'csv', or why none does: 'hidden' or 'unsupported'."""
+    extension = F.regexp_substr(name, F.lit(rf"(?i)(?<=\.)(?:{JSON}|{CSV})\z"))
+    return F.when(name.startswith("."), "hidden").otherwise(F.coalesce(F.lower(extension), F.lit("unsupported")))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``landing_files`` of a folder of input tables; of any other folder, the receipt files in it."""
     files = Files(spark, folder)
     if files.exists(folder) and not files.exists(table_path(folder, "landing_files")):
-        landing = LandingFolder(spark, folder)
-        return landing.read(landing.listing())
+        return LandingFolder(spark, folder).read_all()
     return read_spread(spark, folder, "landing_files")
 
 
@@ -141,19 +146,19 @@ def stream_options(files_per_batch: int | None) -> dict[str, object]:
     return {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
 
-def _is_bundle(path: str) -> bool:
-    return path.endswith(".parquet")
+def _owner_and_name(path: Column) -> list[Column]:
+    household = F.regexp_substr(path, F.lit(r"(?<=/household_id=)-?\d+(?=/)")).try_cast("bigint")
+    name = F.regexp_replace(F.substring_index(path, "/", -1), rf"\A{_UNDERSCORE}", "_")
+    return [F.coalesce(household, F.lit(0)).alias("household_id"), name.alias("file_name")]
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
     """Describe loose files like bundled uploads. A file that lands again under its name gets a new id."""
     path = F.col("path")
-    household = F.regexp_substr(path, F.lit(r"(?<=/household_id=)-?\d+(?=/)")).try_cast("bigint")
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return files.select(
         F.xxhash64(path, "modificationTime").alias("file_id"),
-        F.coalesce(household, F.lit(0)).alias("household_id"),
-        F.substring_index(path, "/", -1).alias("file_name"),
+        *_owner_and_name(path),
         F.col("modificationTime").alias("uploaded_at"),
         F.when(F.lower(path).endswith(".csv"), MIME_TYPES[CSV]).otherwise(MIME_TYPES[JSON]).alias("mime_type"),
         F.lit(False).alias("trashed"),

@@ -19,6 +19,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -35,14 +36,20 @@ class Files:
         """Bytes in a file or below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def modified_millis(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+    def file_count(self, folder: str) -> int:
+        """Files below a folder, at any depth."""
+        return self._system.getContentSummary(self._path(folder)).getFileCount() if self.exists(folder) else 0
 
-    def names(self, folder: str) -> list[str]:
-        """Sorted names in a folder, without those that start with a dot; none if it is missing."""
+    def entry_count(self, folder: str) -> int:
+        """Files and folders directly in a folder."""
+        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """Sorted names in a folder that match a glob, without those that start with a dot; none if it is missing."""
         if not self.exists(folder):
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        matching = self._system.listStatus(self._path(folder), self._filter(pattern))
+        found = (status.getPath().getName() for status in matching)
         return sorted(name for name in found if not name.startswith("."))
 
     def move(self, source: str, target: str) -> None:

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from tillroll.operators.keywords import Dictionary
 from tillroll.operators.sessions import time_slot, with_session
 from tillroll.plans.intake.files import deliver
-from tillroll.plans.intake.ingest import SpendingStore
+from tillroll.plans.intake.ingest import Handover, RunLog, SpendingStore, delivery_name
 from tillroll.plans.intake.monitoring import run_window
-from tillroll.plans.spending.normalize import DEFAULT_RULES, Rules
-from tillroll.schemas import SPENDING
+from tillroll.plans.spending.normalize import DEFAULT_RULES, LINEAGE, Rules
+from tillroll.schemas import SPENDING, SPENDING_COLUMNS
+from tillroll.sinks.sheet import Sheet
 from tillroll.sources.dictionary import read_dictionary
 from tillroll.sources.landing import LandingFolder
-from tillroll.sources.tables import read_spread, table_path
+from tillroll.sources.tables import read_spread, read_table, table_path
 from tillroll.sources.uploads import is_receipt_file, with_route
+from tillroll.storage.files import Files
 from tillroll.storage.scratch import scratch_path
-from tillroll.streaming.runner import batch_size, replay, run_available, upsert_available
+from tillroll.streaming.runner import MIN_BATCHES, batch_size, replay, run_available, upsert_available
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -29,16 +31,30 @@ def keep_spending_table(
     output: str,
     rules: Rules = DEFAULT_RULES,
     files_per_batch: int | None = None,
+    handover: Handover | None = None,
 ) -> DataFrame:
     """Append the spending rows of every newly landed file exactly once, and return the whole table.
 
-    Unusable files go to ``<output>/quarantine``; landed files go to ``<output>/archive`` once their rows are committed.
+    With a ``handover``, the rows that are new since the last run are also exported and sent to its sheet; a run without
+    any changes neither. Unusable files go to ``<output>/quarantine``, and all go to ``<output>/archive`` at the end.
     """
     store, keywords = SpendingStore(spark, output), Dictionary(read_dictionary(spark, dictionary))
-    folder = LandingFolder(spark, landing)
-    landed, uploads = folder.gather(), folder.stream(files_per_batch)
+    folder, runs = LandingFolder(spark, landing), RunLog(spark, f"{output}/runs")
+    deliveries, uploads = folder.gather(), folder.stream(files_per_batch)
     run_available(uploads, output, lambda files, batch_no: store.add(files, keywords, f"batch-{batch_no:06d}", rules))
-    folder.archive(landed, f"{output}/archive")
+
+    def new_batches() -> list[str]:
+        labels = store.spending.labels()
+        if finished := runs.finished():
+            labels = labels[labels.index(runs.claim_of(finished[-1])[-1]) + 1 :]
+        return labels if labels and not store.spending.read(labels).isEmpty() else []
+
+    while run := runs.open_run(new_batches):
+        if handover:
+            handover.send(store.spending.read(runs.claim_of(run)), output, run)
+        runs.close_run(run)
+    folder.archive(deliveries, f"{output}/archive")
+    store.tidy()
     if store.spending.exists():
         return store.spending.read()
     return spark.createDataFrame([], f"file_id bigint, line_no int, household_id bigint, {SPENDING}")
@@ -93,10 +109,29 @@ def stream_ingest_receipts(spark: SparkSession, data_dir: str, output: str | Non
     output = output or scratch_path(spark, "stream-ingest")
     landing, dictionary = f"{output}/landing", table_path(data_dir, "category_map")
     deliver(read_spread(spark, data_dir, "landing_files"), landing, f"{output}/archive")
-    files_per_batch = batch_size(len(LandingFolder(spark, landing).listing()))
+    files_per_batch = batch_size(Files(spark, landing).file_count(landing))
     return keep_spending_table(spark, landing, dictionary, output, files_per_batch=files_per_batch)
 
 
+def stream_receipts_to_sheet(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = MIN_BATCHES
+) -> DataFrame:
+    """Take the uploaded files in several deliveries, and carry each one's rows through to the export and the sheet."""
+    output = output or scratch_path(spark, "stream-to-sheet")
+    landing, dictionary = f"{output}/landing", table_path(data_dir, "category_map")
+    handover = Handover(sheet=f"{output}/sheet")
+    sheet = Sheet(spark, handover.sheet)
+    sheet.start_from(read_table(spark, data_dir, "sheet_rows"))
+    uploads = read_spread(spark, data_dir, "landing_files")
+    for number in range(deliveries):
+        deliver(uploads.where(F.pmod(F.xxhash64("file_id"), F.lit(deliveries)) == number), landing, f"{output}/archive")
+        keep_spending_table(spark, landing, dictionary, output, handover=handover)
+
+    sent = sheet.delivered(*(delivery_name(spark, output, run) for run in RunLog(spark, f"{output}/runs").finished()))
+    run_no = F.substring_index("delivery", "-", -1).cast("bigint")
+    return sent.select("row_no", run_no.alias("run_no"), "batch_no", *LINEAGE, *SPENDING_COLUMNS)
+
+
 def stream_run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many files and bytes take each route in every eight-hour window."""
     output = output or scratch_path(spark, "run-summary")
