@@ -82,14 +82,21 @@ def test_precedence_join_pairs_only_earlier_with_later_days(spark, draw):
     )
 
 
-@pytest.mark.parametrize("bitmap_words", [1, copies.BITMAP_WORDS])
-def test_rare_copies_are_dropped_however_full_the_bitmap_is(spark, draw, monkeypatch, bitmap_words):
-    monkeypatch.setattr(copies, "BITMAP_WORDS", bitmap_words)
-    lines = [(file_id, line_no, None) for file_id in range(-100, 100) for line_no in (-1, 0, 63, 64, 2**31 - 1)]
-    rows = spark.createDataFrame(lines + draw.sample(lines, 60) + lines[1:2] * 500, "file_id long, line_no int, x int")
-    assert_same_rows(copies.without_rare_copies(rows), lines)
-    files = copies.without_rare_copies(rows.where("line_no = 0").drop("line_no"))
-    assert_same_rows(files, [(file_id, None) for file_id in range(-100, 100)])
+def test_bitmaps_tell_exactly_which_lines_were_seen(spark, draw):
+    lines = [(place, file_id, no) for place in "AB" for file_id in range(-20, 20) for no in (-1, 0, 63, 64, 2**31 - 1)]
+    seen, schema = draw.sample(lines, 150), "place string, file_id long, line_no int"
+    bitmaps = copies.line_bitmaps(spark.createDataFrame(seen + seen[:1] * 500, schema))
+    assert_same_rows(copies.unseen(spark.createDataFrame(lines, schema), bitmaps), set(lines) - set(seen))
+
+
+@pytest.mark.parametrize("group_by", [[], ["key"]])
+def test_stored_rows_are_numbered_in_even_slices_without_another_copy(table, skewed, monkeypatch, group_by):
+    monkeypatch.delattr(ordering, "materialize")
+    in_order = sorted(skewed, key=lambda row: [(row[place] is not None, row[place]) for place in (0, 2, 1)])
+    groups = groupby(in_order, key=lambda row: row[: len(group_by)])
+    numbered = ordering.number_stored_rows(table, ["key", "value", "id"][len(group_by) :], group_by)
+    assert numbered.collect() == [(*row, number) for _, rows in groups for number, row in enumerate(rows, start=1)]
+    assert largest_share(numbered) < 0.2
 
 
 def test_rows_are_numbered_and_summed_across_slices(table, skewed):
@@ -173,8 +180,8 @@ def test_cliques_link_exactly_the_names_one_edit_apart(spark, draw):
     assert linked == set(one_edit_pairs(names))
 
 
-def test_frequent_subsets_are_counted_exactly_over_several_passes(spark, draw, monkeypatch):
-    monkeypatch.setattr(itemsets, "PREFIXES_PER_PASS", 15)
+def test_frequent_subsets_are_counted_exactly_in_several_chunks(spark, draw, monkeypatch):
+    monkeypatch.setattr(itemsets, "PREFIXES_PER_CHUNK", 4)
     sets = [sorted(draw.sample(["", "a", "B", "ż", "ｚ", "\N{GRAPES}"], draw.randrange(6))) for _ in range(300)]
     counts = Counter(subset for members in sets for size in range(1, 6) for subset in combinations(members, size))
     assert_same_rows(

@@ -9,11 +9,10 @@ import pytest
 
 from tests.comparison import assert_matches_definition, assert_same_rows, rows_of
 from tests.stops import stopped_at
-from tests.tables import UPLOADED, line, read_rows, upload, write_file
+from tests.tables import UPLOADED, entry, line, read_rows, upload, write_file, write_tables
 from tillroll.catalog import JOBS
-from tillroll.operators.copies import without_copies
+from tillroll.sinks.tables import StoredTable
 from tillroll.storage.files import Files
-from tillroll.streaming.runner import read_stream
 
 STREAMED = ["landing_files", "receipts_a", "receipt_lines_b"]
 
@@ -83,15 +82,33 @@ def test_receipts_seen_before_a_stop_are_still_known_after_it(arrivals, data_dir
         assert by_file[file_id] == (rows[0]["household_id"], file_id, first_date, len(totals), sum(totals))
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, output):
-    distinct = [line(1), line(1, 1), line(2**62), line(2**62 + 1)]
-    write_file(tmp_path / "lines" / "1.parquet", "receipt_lines_b", distinct * 500)
-    lines = read_stream(spark, str(tmp_path / "lines"), "receipt_lines_b")
-    writer = without_copies(lines).writeStream.trigger(availableNow=True)
-    query = writer.start(format="noop", checkpointLocation=output)
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (4, 0)
+@pytest.mark.parametrize("job", ["stream_daily_spend", "stream_unmatched_names"])
+def test_a_stream_takes_a_dictionary_of_any_size(spark, data_dir, tmp_path, job):
+    tables = {table: read_rows(data_dir, table) for table in [*STREAMED, "category_map"]}
+    long_name = "very long " * 2_000
+    tables["receipt_lines_b"] += [line(-household, 0, long_name, household_id=household) for household in (71, 72, 73)]
+    tables["category_map"] += [entry(10**6 + number, "Bulk", f"{number}ml") for number in range(5_000)]
+    tables["category_map"] += [entry(10**7, "Long", long_name)]
+    all_tables = write_tables(tmp_path / "all", **tables)
+    assert_matches_definition(Arrivals(spark, tmp_path, all_tables).run_with_stops(job, all_tables), all_tables, job)
+
+
+def test_a_flood_of_copies_counts_once_and_leaves_one_entry_per_file(spark, arrivals, tmp_path):
+    arrivals.deliver(receipt_lines_b=[line(1), line(1, 1), line(2**62), line(2**62 + 1)] * 500)
+    assert arrivals.run("stream_daily_spend").select("lines", "cents").collect() == [(4, 4 * 399)]
+    seen = StoredTable(spark, str(tmp_path / "output" / "seen")).read()
+    assert dict(seen.select("file_id", "bits").collect()) == {1: 0b11, 2**62: 1, 2**62 + 1: 1}
+
+
+def test_a_late_sighting_moves_a_name_up_in_the_queue_without_counting_twice(arrivals):
+    def queue_after(*sightings: tuple[int, int]):
+        at = {household: UPLOADED + timedelta(days) for household, days in sightings}
+        arrivals.deliver(receipt_lines_b=[line(no, 0, "Qqq", household_id=no, uploaded_at=at[no]) for no in at])
+        queue = rows_of(arrivals.run("stream_unmatched_names"))
+        return [(households, (first - UPLOADED).days, (last - UPLOADED).days) for _, households, first, last in queue]
+
+    assert queue_after((1, 10), (2, 20), (3, 30), (4, 40)) == [(4, 10, 30)]
+    assert queue_after((4, 5), (1, 7), (5, 50)) == [(5, 5, 20)]
 
 
 def test_late_lines_move_and_withdraw_a_budget_alert(arrivals):

@@ -1,51 +1,30 @@
-"""Dropping the rows that repeat when a file is fetched twice."""
+"""Dropping the rows that repeat when a file is fetched twice. Rows are copies if ``file_id`` and ``line_no`` agree."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The fixed size of the broadcast bitmap of files with copies, in words of 64 bits.
-BITMAP_WORDS = 1 << 20
-
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """One of the rows that agree in ``file_id`` and, if they have one, ``line_no``; from a table or a stream.
-
-    On a table, Spark drops copies in each task before the shuffle. On a stream it would send them all to the one
-    task that holds their key, so they are first thinned out where they are read. Only the keys pass through Python.
-    """
-
-    def is_first_in_batch(batch: pd.DataFrame) -> pd.Series:
-        return ~batch.duplicated()
-
-    keys = [name for name in ("file_id", "line_no") if name in rows.columns]
-    if rows.isStreaming:
-        rows = rows.where(F.pandas_udf(is_first_in_batch, "boolean").asNondeterministic()(F.struct(*keys)))
-    return rows.dropDuplicates(keys)
-
-
-def without_rare_copies(rows: DataFrame) -> DataFrame:
-    """``without_copies`` for a stored table in which few files repeat. The other files' rows are not shuffled.
-
-    A pass over the keys marks the files with copies in a bitmap. A file that only shares its bit with one of them
-    is shuffled needlessly, so the result is exact however full the bitmap gets.
-    """
-    line_no = F.col("line_no") if "line_no" in rows.columns else F.lit(0)
-    file_hash = F.xxhash64("file_id")
-    word = F.pmod(F.shiftright(file_hash, 6), F.lit(BITMAP_WORDS))
-    bitmap = (
-        rows.groupBy("file_id", F.shiftright(line_no, 6))
-        .agg((F.count("*") > F.bit_count(F.bit_or(_bit(line_no)))).alias("has_copies"))
-        .where("has_copies")
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(_bit(file_hash)).alias("_bits"))
-    )
-    checked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(_bit(file_hash)) != 0
-    unmarked, marked = (checked.where(condition).select(rows.columns) for condition in (~is_marked, is_marked))
-    return unmarked.union(without_copies(marked))
-
-
-def _bit(number: Column) -> Column:
-    """A word in which only the bit ``number`` modulo 64 is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    """One of each set of copies; without ``line_no``, one row per file. Tasks drop most before the shuffle."""
+    return rows.dropDuplicates([name for name in ("file_id", "line_no") if name in rows.columns])
+
+
+def line_bitmaps(lines: DataFrame) -> DataFrame:
+    """Which lines there are: one row per ``place`` and file, or per ``word`` of 64 lines, with their ``bits`` set."""
+    return lines.groupBy("place", "file_id", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def unseen(lines: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The lines that are set in none of the stored ``bitmaps``. Those outside their range of files are not read."""
+    nearby = bitmaps.where(F.col("file_id").between(*lines.agg(F.min("file_id"), F.max("file_id")).first()))
+    same_word = F.expr("place = _place AND file_id = _file_id") & (F.col("_word") == _word())
+    is_set = F.col("_bits").bitwiseAND(_bit()) != 0
+    return lines.join(nearby.toDF("_place", "_file_id", "_word", "_bits"), same_word & is_set, "left_anti")
+
+
+def _word() -> Column:
+    return F.shiftright("line_no", 6)
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, line_no & 63)")

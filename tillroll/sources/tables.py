@@ -5,14 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.copies import without_copies, without_rare_copies
+from tillroll.operators.copies import without_copies
 from tillroll.schemas import TABLES
 from tillroll.storage.files import Files
 
 # Spark does not cut files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
-# With one file in a hundred fetched twice, a larger table has so many copies that marking them saves nothing.
-_FEW_COPIES_BYTES = 512 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,11 +33,7 @@ def read_once(
 
     ``project`` picks the nested fields that are needed. Spark cannot leave out the others once copies are dropped.
     """
-    rows, location = read_table(spark, data_dir, name), table_path(data_dir, name)
-    spread = spread_if_needed(rows, location)
-    if spread is rows and Files(spark, location).size(location) <= _FEW_COPIES_BYTES:
-        return without_rare_copies(project(rows))
-    return without_copies(project(spread))
+    return without_copies(project(read_spread(spark, data_dir, name)))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

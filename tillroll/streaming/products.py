@@ -14,9 +14,10 @@ from tillroll.plans.quality.store_b import with_unit_price
 from tillroll.plans.spending.purchases import read_shared_dictionary
 from tillroll.sinks.tables import KeyedTable
 from tillroll.storage.scratch import materialize, scratch_path
-from tillroll.streaming.runner import replay, run_available, upsert_available
+from tillroll.streaming.runner import Feed, replay, run_available, upsert_available
 
 HOUSEHOLDS_TO_QUEUE = 3
+_BUYERS = "name string, households bigint, earliest array<struct<seen_at timestamp, household_id bigint>>, batch_no int"
 
 
 def keep_latest_prices(lines_b: DataFrame, output: str) -> DataFrame:
@@ -33,34 +34,58 @@ def keep_latest_prices(lines_b: DataFrame, output: str) -> DataFrame:
     return upsert_available(prices, output, ["item_name"])
 
 
-def review_queue(sightings: DataFrame) -> DataFrame:
-    """The names that enough households have bought, from the time (``seen_at``) when each household first did."""
-    buyers = sightings.groupBy("name").agg(F.count("*").alias("households"), F.min("seen_at").alias("first_seen"))
-    earliest = top_per_group(sightings, ["name"], [F.asc("seen_at")], HOUSEHOLDS_TO_QUEUE)
-    queued = earliest.where(F.col("rank_no") == HOUSEHOLDS_TO_QUEUE).select("name", F.col("seen_at").alias("queued_at"))
-    return buyers.join(queued, "name")
+def unmatched_sightings(lines_b: DataFrame, dictionary: Dictionary, output: str) -> DataFrame:
+    """Take in what has arrived, and return a stream of when households bought names that no keyword matches."""
+    feed = Feed(lines_b.sparkSession, f"{output}/feed", "name string, household_id bigint, seen_at timestamp")
+
+    def sightings(lines: DataFrame) -> DataFrame:
+        bought = materialize(lines.groupBy("item_name", "household_id").agg(F.min("uploaded_at").alias("seen_at")))
+        unmatched = dictionary.expecting(bought).unmatched(bought)
+        return unmatched.select(plain_name(F.col("item_name")).alias("name"), "household_id", "seen_at").dropna()
+
+    needed = lines_b.select("item_name", "household_id", "uploaded_at")
+    run_available(needed, f"{output}/feed", lambda lines, batch_no: feed.add(batch_no, lambda: sightings(lines)))
+    return feed.stream()
+
+
+def updated_buyers(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per name, its number of ``households`` and the ``earliest`` few, once ``changes`` are applied to ``before``.
+
+    A change is a household's first sighting of a name, which either ``is_new`` or has moved earlier.
+    """
+    known = before.select("name", F.inline("earliest")).unionByName(changes.drop("is_new"))
+    first_sightings = known.groupBy("name", "household_id").agg(F.min("seen_at").alias("seen_at"))
+    leaders = top_per_group(first_sightings, ["name"], ["seen_at", "household_id"], HOUSEHOLDS_TO_QUEUE)
+    in_order = F.sort_array(F.collect_list(F.struct("seen_at", "household_id")))
+    counted = before.select("name", "households").union(changes.select("name", F.col("is_new").cast("bigint")))
+    counts = counted.groupBy("name").agg(F.sum("households").alias("households"))
+    return counts.join(leaders.groupBy("name").agg(in_order.alias("earliest")), "name")
 
 
 def keep_review_queue(lines_b: DataFrame, dictionary: Dictionary, output: str) -> DataFrame:
-    """The ``review_queue`` of names that no keyword matches. A batch renews only the names that occur in it."""
+    """The unmatched names that enough households have bought, with the time when the first and the last of those did.
+
+    The stored table has one row per name, which a batch updates from what it changes. No past sighting is read again.
+    """
     spark = lines_b.sparkSession
-    sightings = KeyedTable(spark, f"{output}/sightings", ["name", "household_id"])
-    queue = KeyedTable(spark, f"{output}/table", ["name"])
-    first_purchases = (
-        dictionary.unmatched(lines_b)
-        .withColumn("name", plain_name(F.col("item_name")))
-        .where(F.col("name").isNotNull())
+    buyers, nobody = KeyedTable(spark, f"{output}/table", ["name"]), spark.read.schema(_BUYERS).parquet()
+    first_sightings = (
+        unmatched_sightings(lines_b, dictionary, output)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("name", "household_id")
-        .agg(F.min("uploaded_at").alias("seen_at"))
+        .agg(F.min("seen_at").alias("seen_at"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def update(changes: DataFrame, batch_no: int) -> None:
         changes = materialize(changes)
-        sightings.upsert(changes, batch_no)
-        queue.upsert(review_queue(sightings.read(matching=changes.select("name").distinct())), batch_no)
-
-    run_available(first_purchases, output, update)
-    return queue.read() if queue.exists() else review_queue(spark.createDataFrame([], first_purchases.schema))
+        before = materialize(buyers.read(matching=changes.select("name").distinct())) if buyers.exists() else nobody
+        if before.where(F.col("batch_no") == batch_no).isEmpty():
+            buyers.upsert(updated_buyers(before, changes).withColumn("batch_no", F.lit(batch_no)), batch_no)
+
+    run_available(first_sightings, output, update)
+    queued = (buyers.read() if buyers.exists() else nobody).where(F.col("households") >= HOUSEHOLDS_TO_QUEUE)
+    first_seen, queued_at = F.array_min("earliest.seen_at"), F.array_max("earliest.seen_at")
+    return queued.select("name", "households", first_seen.alias("first_seen"), queued_at.alias("queued_at"))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

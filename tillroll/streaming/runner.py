@@ -85,6 +85,26 @@ def upsert_available(stream: DataFrame, output: str, keys: Sequence[str]) -> Dat
     return table.read() if table.exists() else stream.sparkSession.createDataFrame([], stream.schema)
 
 
+class Feed:
+    """A folder that gets the prepared rows of one stream's batches, each exactly once, and is itself a stream.
+
+    Preparing may use any batch operation, such as a join with a dictionary of any size, ahead of a stateful step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, schema
+
+    def add(self, batch_no: int, prepare: Callable[[], DataFrame]) -> None:
+        folder = f"{self._path}/batch-{batch_no:06d}"
+        if not Files(self._spark, folder).exists(folder):
+            with published(self._spark, folder) as draft:
+                prepare().write.parquet(draft)
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._schema).options(**stream_options(MAX_FILES_PER_BATCH))
+        return reader.parquet(f"{self._path}/batch-*")
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     is_mounted = Files(spark, output).qualified(output).startswith("file:")
     with _default_settings(spark, _STATE_SETTINGS | (_MOUNTED_SETTINGS if is_mounted else {})):

@@ -6,30 +6,54 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import array_total
 from tillroll.functions.text import fingerprint
 from tillroll.functions.times import month_text
-from tillroll.operators.copies import without_copies
+from tillroll.operators.copies import line_bitmaps, unseen
 from tillroll.operators.keywords import Dictionary
-from tillroll.plans.spending.purchases import purchases_a, purchases_b, read_shared_dictionary, with_day
+from tillroll.plans.spending.purchases import LINE_KEY, purchases_a, purchases_b, read_shared_dictionary, with_day
 from tillroll.plans.spending.receipts import printed_dates, receipt_parts
+from tillroll.schemas import UNCLASSIFIED
+from tillroll.sinks.growing import GrowingTable
 from tillroll.sources.tables import read_table
-from tillroll.storage.scratch import scratch_path
-from tillroll.streaming.runner import append_available, replay, upsert_available
+from tillroll.storage.scratch import materialize, scratch_path
+from tillroll.streaming.runner import Feed, append_available, replay, upsert_available
 
+_DAILY_KEY = ["household_id", "day", "category"]
+_TOTALS = "household_id bigint, day date, category string, lines bigint, cents bigint, saved_cents bigint"
 
-def dated_purchases(receipts_a: DataFrame, lines_b: DataFrame) -> DataFrame:
-    """The dated lines of both streams. The state remembers every key, so a row that comes again counts once."""
-    store_a, store_b = purchases_a(without_copies(receipt_parts(receipts_a))), purchases_b(without_copies(lines_b))
-    return with_day(store_a.unionByName(store_b))
+
+def new_spending(receipts_a: DataFrame, lines_b: DataFrame, dictionary: Dictionary | None, output: str) -> DataFrame:
+    """Take in what has arrived, and return a stream of what it adds per household, day and, if classified, category.
+
+    A line that comes again counts once. All that is remembered for that is one bitmap of seen lines per file.
+    """
+    spark = lines_b.sparkSession
+    feed, seen = Feed(spark, f"{output}/feed", _TOTALS), GrowingTable(spark, f"{output}/seen")
+
+    def totals(lines: DataFrame) -> DataFrame:
+        new = (unseen(lines, seen.read()) if seen.exists() else lines).withColumn("lines", F.lit(1))
+        if dictionary:
+            return _summed(dictionary.expecting(lines).classify(new))
+        return _summed(new.withColumn("category", F.lit(UNCLASSIFIED)))
+
+    def take_in(batch: DataFrame, batch_no: int) -> None:
+        lines = materialize(batch.dropDuplicates(LINE_KEY))
+        # In this order, a batch that is repeated after a stop never finds its own lines among the seen ones.
+        feed.add(batch_no, lambda: totals(lines))
+        seen.append(line_bitmaps(lines), f"batch-{batch_no:06d}")
+        seen.tidy()
+
+    purchases = with_day(purchases_a(receipt_parts(receipts_a)).unionByName(purchases_b(lines_b)))
+    needed = [*LINE_KEY, "household_id", "day", "cents", "saved_cents", *(["item_name"] if dictionary else [])]
+    run_available(purchases.select(needed), f"{output}/feed", take_in)
+    return feed.stream()
 
 
 def keep_daily_spend(receipts_a: DataFrame, lines_b: DataFrame, dictionary: Dictionary, output: str) -> DataFrame:
     """Lines, cents and savings per household, purchase day and category."""
-    key = ["household_id", "day", "category"]
-    totals = (
-        dictionary.classify(dated_purchases(receipts_a, lines_b))
-        .groupBy(key)
-        .agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"), F.sum("saved_cents").alias("saved_cents"))
-    )
-    return upsert_available(totals, output, key)
+    return upsert_available(_summed(new_spending(receipts_a, lines_b, dictionary, output)), output, _DAILY_KEY)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(_DAILY_KEY).agg(*(F.sum(name).alias(name) for name in ("lines", "cents", "saved_cents")))
 
 
 def keep_budget_alerts(receipts_a: DataFrame, lines_b: DataFrame, households: DataFrame, output: str) -> DataFrame:
@@ -40,7 +64,7 @@ def keep_budget_alerts(receipts_a: DataFrame, lines_b: DataFrame, households: Da
     """
     by_day = F.array(*(F.expr(f"sum(if(day_no = {number}, cents, NULL))") for number in range(1, 32)))
     months = (
-        dated_purchases(receipts_a, lines_b)
+        new_spending(receipts_a, lines_b, None, output)
         .withColumn("day_no", F.dayofmonth("day"))
         .groupBy("household_id", F.trunc("day", "month").alias("month_start"))
         .agg(by_day.alias("by_day"))
