@@ -5,15 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillroll.plans.baskets import contents
-from tillroll.plans.categories import classify, maintenance, review, suggestions
+from tillroll.plans.categories import agreement, classify, maintenance, review, suggestions
 from tillroll.plans.intake import files, ingest, monitoring
 from tillroll.plans.models import categories, forecast, pack_mass, segments, shopping_lists
 from tillroll.plans.names import across_stores, misreadings, sizes
 from tillroll.plans.prices import comparison, inflation, shelf
-from tillroll.plans.quality import delays, rescans, store_a, store_b
+from tillroll.plans.quality import dates, delays, rescans, store_a, store_b
 from tillroll.plans.reports import estimates, habits, households, stores
-from tillroll.plans.sheet import appends, rows
-from tillroll.plans.spending import exports, normalize, purchases, tracing, updates
+from tillroll.plans.sheet import appends, export, rows
+from tillroll.plans.spending import compaction, exports, normalize, purchases, tracing, updates
 from tillroll.streaming import products, spending, uploads
 
 Job = Callable[..., DataFrame]
@@ -40,6 +40,7 @@ SUBJECTS: dict[str, list[Job]] = {
         purchases.spending_lines,
         updates.upsert_replaced_files,
         updates.backfill_late_months,
+        compaction.compact_spending_table,
         tracing.attach_discounts,
         tracing.header_dates,
         tracing.line_measures,
@@ -47,6 +48,7 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "The sheet": [
         appends.append_to_sheet,
+        export.export_whole_sheet,
         appends.sheet_repeated_blocks,
         rows.clean_sheet_rows,
         rows.convert_sheet_amounts,
@@ -64,6 +66,7 @@ SUBJECTS: dict[str, list[Job]] = {
         review.double_counted_spend,
         review.top_unmatched_names,
         suggestions.suggest_keywords,
+        agreement.score_dictionary,
     ],
     "Data quality": [
         store_a.audit_discount_lines,
@@ -71,6 +74,7 @@ SUBJECTS: dict[str, list[Job]] = {
         store_a.duplicate_receipts,
         store_b.profile_store_b,
         store_b.price_outliers,
+        dates.repair_scan_dates,
         rescans.near_duplicate_scans,
         delays.upload_delays,
     ],
@@ -118,6 +122,7 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "Streams": [
         uploads.stream_ingest_receipts,
+        uploads.stream_receipts_to_sheet,
         uploads.stream_run_summary,
         uploads.stream_upload_sessions,
         spending.stream_daily_spend,

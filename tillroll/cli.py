@@ -10,10 +10,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from tillroll.catalog import JOBS, SUBJECTS, Job
-from tillroll.plans.intake.ingest import ingest_receipts
+from tillroll.plans.intake.ingest import Handover, ingest_receipts
+from tillroll.plans.intake.skipped import report_skipped_files
 from tillroll.plans.publishing import REPORTS, publish_reports
+from tillroll.plans.sheet.export import export_sheet
 from tillroll.plans.spending.normalize import DEFAULT_RULES, Rules
 from tillroll.session import build_session
+from tillroll.sinks.growing import ROWS_PER_FILE, GrowingTable
 from tillroll.streaming.uploads import keep_spending_table
 
 
@@ -42,7 +45,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    keep_spending_table(spark, args.landing, args.dictionary, args.output, _rules(args), args.files_per_batch)
+    handover = Handover(args.single_file, args.chronological, args.sheet)
+    keep_spending_table(spark, args.landing, args.dictionary, args.output, _rules(args), args.files_per_batch, handover)
+
+
+def _skipped(spark: SparkSession, args: argparse.Namespace) -> None:
+    report_skipped_files(spark, args.folder, args.output).show(args.rows, truncate=60)
+
+
+def _export_sheet(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_sheet(spark, args.sheet, args.export, args.single_file)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    GrowingTable(spark, args.table, partition_by="month").compact(args.max_rows)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,9 +86,6 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = commands.add_parser("ingest", help="turn the files in a landing folder into spending rows and a CSV")
     _add_landing_arguments(ingest)
-    ingest.add_argument("--sheet", help="a stored sheet to which the rows are appended too")
-    ingest.add_argument("--single-file", action="store_true", help="export one CSV file; for small runs")
-    ingest.add_argument("--chronological", action="store_true", help="sort by the calendar, not by the date's text")
     ingest.set_defaults(handler=_ingest)
 
     stream = commands.add_parser("stream", help="append newly landed files to the spending table, batch by batch")
@@ -80,6 +93,23 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most landed files to commit at once")
     stream.set_defaults(handler=_stream)
 
+    skipped = commands.add_parser("skipped", help="report the files in a folder that are not read, and absent stores")
+    skipped.add_argument("folder", help="a folder of loose uploads")
+    skipped.add_argument("--output", help="where the report is stored")
+    skipped.add_argument("--rows", type=int, default=20, help="how many notices to print")
+    skipped.set_defaults(handler=_skipped)
+
+    sheet = commands.add_parser("export-sheet", help="write a whole stored sheet as CSV, for people to open")
+    sheet.add_argument("sheet", help="the stored sheet")
+    sheet.add_argument("export", help="the folder whose current/ gets the files")
+    sheet.add_argument("--single-file", action="store_true", help="export one CSV file; for small sheets")
+    sheet.set_defaults(handler=_export_sheet)
+
+    compact = commands.add_parser("compact", help="merge the small files in each month of a growing spending table")
+    compact.add_argument("table", help="the --output of the job compact_spending_table")
+    compact.add_argument("--max-rows", type=int, default=ROWS_PER_FILE, help="the most rows in a file")
+    compact.set_defaults(handler=_compact)
+
     run = commands.add_parser("run", help="run one job over a folder of input tables")
     jobs = run.add_subparsers(dest="job", required=True, metavar="job", help="a name that 'list' shows")
     for name, job in JOBS.items():
@@ -125,6 +155,9 @@ def _add_landing_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("landing", help="the folder in which receipt files arrive")
     parser.add_argument("dictionary", help="the keyword dictionary: a .json file, a stored table or Parquet")
     parser.add_argument("output", help="the folder for the spending table, the quarantine and the archive")
+    parser.add_argument("--sheet", help="a stored sheet to which the rows are appended too")
+    parser.add_argument("--single-file", action="store_true", help="export one CSV file; for small runs")
+    parser.add_argument("--chronological", action="store_true", help="sort by the calendar, not by the date's text")
     rules = parser.add_argument_group("rules")
     rules.add_argument("--place-a", default=DEFAULT_RULES.place_a, help="the name shown for JSON receipts")
     rules.add_argument("--place-b", default=DEFAULT_RULES.place_b, help="the name shown for CSV receipts")
@@ -134,6 +167,7 @@ def _add_landing_arguments(parser: argparse.ArgumentParser) -> None:
     switches = {
         "--keep-undated": "keep JSON receipts whose header has no date",
         "--missing-discount-is-zero": "let a line whose discount has no value cost its full price, not 0",
+        "--whole-cents": "round a CSV line's price and discount to cents before subtracting",
         "--recover-csv": "read CSV files with reordered columns, semicolons or text around the data",
         "--fail-fast": "fail on an unusable file or date",
     }

@@ -36,6 +36,12 @@ def cell_number(text: Column) -> Column:
     return F.when(text.rlike(_CELL_NUMBER), comma_to_point(text).try_cast("double"))
 
 
+def plain_decimal(value: Column) -> Column:
+    """A number as people write it: rounded to six places, without exponent, trailing zeros or a minus before zero."""
+    fixed = F.coalesce(value.try_cast("decimal(38, 6)").cast("string"), F.format_string("%.6f", value))
+    return F.when(value.isNotNull(), F.rtrim(F.rtrim(fixed, F.lit("0")), F.lit(".")))
+
+
 def array_median(values: Column) -> Column:
     """Median of a short non-empty array; the mean of the middle two for an even count."""
     ordered, count = F.sort_array(values), F.size(values)
