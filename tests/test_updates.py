@@ -81,7 +81,7 @@ def test_a_backfill_rewrites_only_months_with_late_lines(spark, tables, output):
     totals = "SELECT household_id, strftime(day, '%Y-%m'), sum(cents) FROM {} WHERE day NOTNULL GROUP BY ALL"
     for _ in range(2):
         assert_matches_definition(backfill_late_months(spark, tables, output), tables, "backfill_late_months")
-        assert_same_rows(table.read().drop("closed_cents"), defined(tables, "purchases", totals))
+        assert_same_rows(table.read().drop("closed_lines", "closed_cents"), defined(tables, "purchases", totals))
     assert [month for month in closed if table.parts()[month] == closed[month]] == ["2024-12"]
 
 

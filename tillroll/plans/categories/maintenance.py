@@ -9,7 +9,7 @@ from tillroll.plans.spending.purchases import (
     monthly_table,
     months_of,
     read_classified_purchases,
-    store_spending_lines,
+    add_spending_lines,
 )
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources.dictionary import ENTRY_COLUMNS, read_dictionary, write_json_dictionary
@@ -104,6 +104,5 @@ def reclassify_spending(spark: SparkSession, data_dir: str, output: str | None =
     """Correct the categories of stored spending after the dictionary's edits, and report each changed line."""
     output = output or scratch_path(spark, "reclassified")
     table = monthly_table(spark, f"{output}/spending_lines")
-    if not table.exists():
-        store_spending_lines(read_classified_purchases(spark, data_dir), table.path)
+    add_spending_lines(read_classified_purchases(spark, data_dir), table.path)
     return reclassify(table, merge_category_edits(spark, data_dir, f"{output}/dictionary").drop("edits"))

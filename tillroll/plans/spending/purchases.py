@@ -15,7 +15,7 @@ from tillroll.plans.spending.receipts import receipt_parts, sale_lines
 from tillroll.schemas import STORE_A, STORE_B, UNCLASSIFIED
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources.tables import read_once, read_table
-from tillroll.storage.scratch import scratch_path
+from tillroll.storage.scratch import materialize, scratch_path
 
 BOTH_STORES = (STORE_A, STORE_B)
 STORE_TABLES = {STORE_A: "receipts_a", STORE_B: "receipt_lines_b"}
@@ -127,6 +127,18 @@ def store_spending_lines(classified: DataFrame, path: str) -> StoredTable:
     return table
 
 
+def add_spending_lines(classified: DataFrame, path: str) -> StoredTable:
+    """Store the lines that the table lacks. Those that it has stay as they are, and so do months without new ones."""
+    table = monthly_table(classified.sparkSession, path)
+    if not table.exists():
+        return store_spending_lines(classified, path)
+    stored = table.read()
+    new = materialize(with_month(classified).select(stored.columns).join(stored, LINE_KEY, "left_anti"))
+    if months := months_of(new):
+        table.replace(table.read(months).unionByName(new), months)
+    return table
+
+
 def spending_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each purchased line exactly once, with one category, a real date and exact money."""
     path = output or scratch_path(spark, "spending-lines")

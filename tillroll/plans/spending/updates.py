@@ -22,6 +22,7 @@ from tillroll.storage.scratch import materialize, scratch_path
 BOOKS_CLOSED_AT = datetime(2025, 7, 1, tzinfo=UTC)
 # Files that agree in these columns are versions of one receipt.
 RECEIPT_NAME = ["place", "household_id", "file_name"]
+_CLOSED = ["household_id", "month", "closed_lines", "closed_cents", "cents"]
 
 
 def uploaded_versions(receipts_a: DataFrame, lines_b: DataFrame) -> DataFrame:
@@ -82,31 +83,27 @@ def monthly_totals(lines: DataFrame, *also_by: str) -> DataFrame:
 
 
 def close_months(table: StoredTable, totals: DataFrame) -> None:
-    """Store ``monthly_totals``. ``closed_cents`` keeps the figure as closed, while ``cents`` may be restated."""
-    table.replace(totals.select("household_id", "month", F.col("cents").alias("closed_cents"), "cents"))
+    """Store ``monthly_totals``. The ``closed_`` columns keep the figures as closed, while ``cents`` may be restated."""
+    table.replace(totals.withColumns({"closed_lines": F.col("lines"), "closed_cents": F.col("cents")}).select(_CLOSED))
 
 
-def restate_months(table: StoredTable, late_totals: DataFrame) -> DataFrame:
-    """Restate the table from the totals of all lines that came since it was closed, and return the changes.
+def restate_months(table: StoredTable, totals: DataFrame) -> DataFrame:
+    """Restate the table from the ``monthly_totals`` of all lines known today, and return the changes.
 
-    Restating starts from the closed figures, so doing it twice gives the same table.
+    A line is late if the closed figures lack it, whenever it was uploaded. Restating twice gives the same table.
     """
-    late = materialize(late_totals.select("household_id", "month", "lines", F.col("cents").alias("late_cents")))
-    months = months_of(late)
-    restated = (
-        table.read(months)
-        .join(late, ["household_id", "month"], "full")
-        .fillna(0, ["closed_cents", "late_cents"])
-        .withColumn("cents", F.col("closed_cents") + F.col("late_cents"))
-    )
-    table.replace(restated.select("household_id", "month", "closed_cents", "cents"), months)
-    return restated.where(F.col("lines") > 0).select(
+    compared = table.read().drop("cents").join(totals, ["household_id", "month"], "full")
+    restated = materialize(compared.withColumn("cents", F.coalesce("cents", "closed_cents")).fillna(0))
+    changes = restated.where(F.col("lines") > F.col("closed_lines")).select(
         "household_id",
         "month",
-        F.col("lines").alias("late_lines"),
+        (F.col("lines") - F.col("closed_lines")).alias("late_lines"),
         F.col("closed_cents").alias("old_cents"),
         F.col("cents").alias("new_cents"),
     )
+    months = months_of(changes)
+    table.replace(restated.where(F.col("month").isin(months)).select(_CLOSED), months)
+    return changes
 
 
 def upsert_replaced_files(
@@ -134,4 +131,5 @@ def backfill_late_months(
     totals = materialize(monthly_totals(lines.withColumn("late", F.col("uploaded_at") >= closed_at), "late"))
     if not table.exists():
         close_months(table, totals.where(~F.col("late")))
-    return restate_months(table, totals.where("late"))
+    known = totals.groupBy("household_id", "month").agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"))
+    return restate_months(table, known)

@@ -36,6 +36,11 @@ class Files:
         """Bytes in a file or below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def version(self, path: str) -> str:
+        """A name that changes whenever the file is written anew."""
+        status = self._system.getFileStatus(self._path(path))
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
     def file_count(self, folder: str) -> int:
         """Files below a folder, at any depth."""
         return self._system.getContentSummary(self._path(folder)).getFileCount() if self.exists(folder) else 0

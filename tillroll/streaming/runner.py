@@ -44,16 +44,17 @@ def replay(spark: SparkSession, data_dir: str, table: str, output: str) -> DataF
     """A whole input table as a stream of several batches, to bring a new job up to date with history.
 
     A folder is read where it lies, so later runs pick up the files added to it. A stream cannot watch a single
-    file, so such a table is first divided, once, into a folder below ``output``.
+    file, so the rows of such a table that are new since the last run are first divided into files below ``output``.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if not Files(spark, folder).is_folder(folder):
-        folder = f"{output}/deliveries/{table}"
-        files = MIN_BATCHES * max(rows.rdd.getNumPartitions(), MIN_FILES_PER_BATCH)
-        if not Files(spark, folder).exists(folder):
-            with published(spark, folder) as draft:
-                rows.repartition(files, "file_id").write.parquet(draft)
+    files, source = len(rows.inputFiles()), Files(spark, folder)
+    if not source.is_folder(folder):
+        deliveries, version = f"{output}/deliveries/{table}", source.version(folder)
+        folder, files = f"{deliveries}/[0-9]*", MIN_BATCHES * max(rows.rdd.getNumPartitions(), MIN_FILES_PER_BATCH)
+        if version not in (earlier := Files(spark, output).names(deliveries, "[0-9]*")):
+            new = rows.exceptAll(spark.read.schema(rows.schema).parquet(folder)) if earlier else rows
+            with published(spark, f"{deliveries}/{version}") as draft:
+                new.repartition(files, "file_id").write.parquet(draft)
     return read_stream(spark, folder, table, batch_size(files))
 
 
