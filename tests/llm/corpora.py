@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "twice the same",
 ]
 # Ids that are negative, huge, null and repeated.
-ODD_ROWS = [*enumerate(ODD_TEXTS, start=-len(ODD_TEXTS)), (2**62, "far"), (None, "no id"), *[(9_999, "a row twice")] * 2]
+ODD_ROWS = [*enumerate(ODD_TEXTS, start=-len(ODD_TEXTS)), (2**62, "far"), (None, "no id"), *[(9_999, "row twice")] * 2]
 # Names that the operators give to columns of their own.
 CLASHING = "score key size rows row label group word count pool task shard rank component copies node _on _key".split()
 

@@ -35,7 +35,8 @@ def counted_scores(rows: list[tuple], training: list[tuple]) -> list[tuple]:
 def test_the_gradient_agrees_with_finite_differences(weights):
     random = np.random.default_rng(2)
     window = *random.integers(9, size=(2, 6, 5)), random.normal(size=(5, 4))
-    losses = [[NETWORK.loss_and_gradient(weights + nudge, *window)[0] for nudge in sign * 1e-6 * np.eye(len(weights))] for sign in (1, -1)]
+    nudges = 1e-6 * np.eye(len(weights))
+    losses = [[NETWORK.loss_and_gradient(weights + nudge, *window)[0] for nudge in sign * nudges] for sign in (1, -1)]
     assert NETWORK.loss_and_gradient(weights, *window)[1] == pytest.approx(np.subtract(*losses) / 2e-6, abs=1e-7)
 
 
@@ -47,9 +48,9 @@ def test_the_factored_softmax_sums_to_one(weights):
 def test_scoring_in_windows_beside_other_documents_equals_one_pass_over_each(weights, monkeypatch):
     monkeypatch.setattr(gru, "_SCORED_AT_ONCE", 8)
     texts = [np.append(np.random.default_rng(size).integers(1, 9, size), END) for size in (3, 0, 41, 17, 3)]
-    alone = [-len(text) * NETWORK.loss_and_gradient(weights, np.roll(text, 1)[:, None], text[:, None])[0] for text in texts]
+    alone = [-NETWORK.loss_and_gradient(weights, np.roll(text, 1)[:, None], text[:, None])[0] for text in texts]
     lengths = np.array([len(text) for text in texts])
-    assert NETWORK.log_likelihoods(weights, np.concatenate(texts), lengths) == pytest.approx(alone)
+    assert NETWORK.log_likelihoods(weights, np.concatenate(texts), lengths) == pytest.approx(lengths * alone)
 
 
 def test_counts_are_exact_and_the_network_beats_them_on_held_out_documents(spark, corpus_dir):
@@ -64,7 +65,7 @@ def test_counts_are_exact_and_the_network_beats_them_on_held_out_documents(spark
 
 def test_the_model_learns_word_order_which_counts_cannot_see(spark):
     model = train_language_model(documents(spark, [(number, "a b c d " * 30) for number in range(40)]))
-    ordered, jumbled = score_documents(documents(spark, [(1, "a b c d"), (2, "c a d b")]), model).sort("doc_id").collect()
+    ordered, jumbled = sorted(score_documents(documents(spark, [(1, "a b c d"), (2, "c a d b")]), model).collect())
     assert ordered.base_score == pytest.approx(jumbled.base_score)
     assert ordered.score > jumbled.score + 3
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, words_of
-from tests.plans import recorded_plans
+from tests.plans import recorded
 from tests.tables import read_rows
 from tillroll.llm.mixing import Recipe, mix_documents, mix_sources, plan_mix
 
@@ -37,10 +37,11 @@ def assert_meets_targets(plan: list, rows: list[tuple]) -> None:
 
 
 def test_the_corpus_is_mixed_to_its_targets_without_python(spark, corpus_dir):
-    with recorded_plans(spark) as plans:
+    with recorded(spark) as run:
         plan = mix_sources(spark, corpus_dir).collect()
-    assert not [plan for plan in plans if any(node in plan for node in ("Python", "Arrow", "Pandas"))]
-    assert_meets_targets(plan, [(row["doc_id"], row["text"], row["source"]) for row in read_rows(corpus_dir, "documents")])
+    assert run.found("Window") and not run.found("Python|Arrow|Pandas")
+    rows = read_rows(corpus_dir, "documents")
+    assert_meets_targets(plan, [(row["doc_id"], row["text"], row["source"]) for row in rows])
 
 
 def test_a_hot_source_and_odd_rows_are_mixed_alike_however_they_are_partitioned(spark, draw, large_table_plans):

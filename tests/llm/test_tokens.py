@@ -69,7 +69,7 @@ def test_the_stored_corpus_reads_back_in_order(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(("encoding", "written"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_odd_rows_survive_either_encoding_in_indexed_row_groups(spark, draw, output, large_table_plans, encoding, written):
+def test_odd_rows_survive_either_encoding_in_indexed_pages(spark, draw, output, large_table_plans, encoding, written):
     rows = [*ODD_ROWS, *((number, prose(draw, 150)) for number in range(400))]
     layout = Layout(encoding, row_group_bytes=4096, page_rows=4)
     write_tokens(documents(spark, rows), output, Encoder(vocabulary_file(WORDS), 2), layout)

@@ -35,7 +35,8 @@ def labels(spark, rows):
 def model(spark):
     draw, marks = random.Random(4), [(number, int(number % 5 == 0)) for number in range(300)]
     rows = [(number, " ".join([prose(draw, 60), *draw.choices(INSULTS, k=2 * toxic)])) for number, toxic in marks]
-    return train_toxicity_model(documents(spark, rows + ODD_ROWS), labels(spark, [*marks, (-1, None), (None, 1), (-11, 0)]))
+    marks += [(-1, None), (None, 1), (-11, 0)]
+    return train_toxicity_model(documents(spark, rows + ODD_ROWS), labels(spark, marks))
 
 
 def test_disguised_words_are_restored_and_plain_ones_kept(model):

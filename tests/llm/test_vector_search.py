@@ -13,7 +13,7 @@ from tillroll.llm.exact_search import PivotTable, choose_pivots, pivot_distances
 from tillroll.llm.graph_search import nearest_neighbours, search_approximately
 from tillroll.llm.neighbour_graph import Descent, build_neighbour_graph
 
-UNUSABLE = [(-1, None), (-2, [1.0, None, 0.0]), (-3, [math.nan, 1.0, 0.0]), (-4, [math.inf, 1.0, 0.0]), (None, [1.0] * 3)]
+UNUSABLE = [(-1, None), (-2, [1.0, None, 0.0]), (-3, [math.nan, 1.0]), (-4, [math.inf, 1.0]), (None, [1.0] * 3)]
 ZERO = [(-5, [0.0, -0.0, 0.0]), (-6, [])]
 
 
@@ -95,7 +95,8 @@ def test_queries_from_outside_find_their_way_over_several_shards(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 12])
 def test_few_vectors_and_copies_are_all_found_in_order(spark, count):
-    rows = [(0, [1.0, 2.0]), (1, [-1.0, 0.5, 3.0]), (2, [1e30, 1e29, 0.0]), *((9 + n, [0.0, 1.0, 1.0]) for n in range(9))]
+    rows = [(0, [1.0, 2.0]), (1, [-1.0, 0.5, 3.0]), (2, [1e30, 1e29, 0.0])]
+    rows += [(number, [0.0, 1.0, 1.0]) for number in range(9, 18)]
     table = embeddings(spark, rows[:count] * 2 + UNUSABLE + ZERO)
     found = nearest_neighbours(table, build_neighbour_graph(table), k=5)
     assert_same_rows(found, best_of_all(rows[:count], rows[:count], 5, cosine))

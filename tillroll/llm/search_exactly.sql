@@ -6,7 +6,8 @@ WITH vectors AS (
 SELECT
     query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
 FROM (
-    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.components, other.components)::BIGINT AS score
+    SELECT
+        query.vec_id AS query_id, other.vec_id, list_inner_product(query.components, other.components)::BIGINT AS score
     FROM vectors AS query
     JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
