@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests import odd_rows
+from tests import odd_rows, plans
 from tests.tables import read_rows, write_tables
 from tillroll.schemas import TABLES
 from tillroll.session import build_session
@@ -36,12 +36,9 @@ def spark(checkpoint_dir):
 @pytest.fixture
 def large_table_plans(spark):
     """Keep Spark from merging small partitions and broadcasting small tables, which it cannot do with large ones."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    chosen = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with plans.settings(spark, chosen):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,22 +1,64 @@
-"""Looking at everything that Spark runs for a job, also before its checkpoints and writes."""
+"""Looking at everything that Spark runs for a job, also before its checkpoints and writes, through the event log."""
 
+import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import SparkSession
 
+# Loops over all pairs, Python row by row, and a window without partitions.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\((?:\S+ (?:ASC|DESC)|specified)"
+
+
+class Run:
+    def __init__(self):
+        self.events: list[dict] = []
+
+    def found(self, pattern: str) -> set[str]:
+        """What matches ``pattern`` in any physical plan."""
+        return {text for event in self.events for text in re.findall(pattern, event.get("physicalPlanDescription", ""))}
+
+    @property
+    def written_rows(self) -> int:
+        return sum(task["Output Metrics"]["Records Written"] for task in self._tasks())
+
+    @property
+    def most_rows_shuffled_to_a_task(self) -> int:
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())
+
+    def _tasks(self) -> list[dict]:
+        return [event["Task Metrics"] for event in self.events if "Task Metrics" in event]
+
+
+@contextmanager
+def recorded(spark: SparkSession) -> Iterator[Run]:
+    """What Spark ran in the block; it is filled in when the block ends."""
+    run, context, jvm = Run(), spark._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        logger = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")
+        log = logger("events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield run
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        run.events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+
 
 @contextmanager
-def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, after the block, holds the final physical plan of each query that ran in it."""
-    store, plans = spark._jsparkSession.sharedState().statusStore(), []
-
-    def next_id() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        count = store.executionsCount()
-        return store.executionsList(count - 1, 1).head().executionId() + 1 if count else 0
-
-    first = next_id()
-    yield plans
-    executions = (store.execution(number) for number in range(first, next_id()))
-    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+def settings(spark: SparkSession, chosen: dict[str, str]) -> Iterator[None]:
+    for name, value in chosen.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in chosen:
+            spark.conf.unset(name)

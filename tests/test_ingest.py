@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.stops import stopped_at
 from tests.tables import HEADING, discount, header, sale
 from tillroll.cli import main
@@ -14,11 +15,14 @@ from tillroll.plans.intake import ingest
 from tillroll.plans.intake.files import scan_csv_receipts, scan_json_receipts
 from tillroll.plans.intake.ingest import RunLog, SpendingStore, ingest_receipts
 from tillroll.plans.intake.monitoring import upload_error_report
+from tillroll.plans.intake.skipped import report_skipped_files
 from tillroll.plans.spending.normalize import Rules
 from tillroll.schemas import SPENDING_COLUMNS
 from tillroll.sinks.growing import GrowingTable
 from tillroll.sinks.sheet import Sheet
+from tillroll.sinks.tables import StoredTable
 from tillroll.sources.landing import LandingFolder
+from tillroll.storage.files import Files
 from tillroll.streaming.uploads import keep_spending_table
 
 RECEIPT_A = json.dumps(
@@ -190,3 +194,41 @@ def test_the_command_line_passes_its_rules_on(home):
     home.land({"a.json": RECEIPT_A, "b.csv": RECEIPT_B})
     main(["ingest", *home.paths, "--single-file", "--chronological", "--place-a=Corner", "--time-zone=Europe/Warsaw"])
     assert home.exported() == [[SPENDING_COLUMNS, [*ROW_A[:-2], "11:15", "Corner"], ROW_B]]
+
+
+@pytest.mark.parametrize(("owner", "function"), [(ingest, "write_export"), (RunLog, "close_run")])
+def test_the_stream_fills_export_and_sheet_once_although_files_land_after_a_stop(home, owner, function):
+    command = ["stream", *home.paths, "--single-file", "--sheet", str(home.sheet)]
+    home.land({"a.json": RECEIPT_A})
+    with stopped_at(owner, function):
+        main(command)
+    assert home.archived() == set()
+    for landed in ({"_b.csv": RECEIPT_B}, {"bad.json": "{"}):
+        home.land(landed)
+        main(command)
+        assert home.exported() == [[SPENDING_COLUMNS, ROW_B]]
+    assert home.waiting() == set()
+
+    main(["export-sheet", str(home.sheet), str(home.output / "export"), "--single-file"])
+    plain_a, plain_b = ["1", ROW_A[0], "2", *ROW_A[2:]], ["2", ROW_B[0], "0", *ROW_B[2:]]
+    assert home.exported() == [[["row_no", *SPENDING_COLUMNS], plain_a, plain_b]]
+
+
+def test_many_files_are_claimed_and_archived_with_a_few_renames(home, monkeypatch):
+    moved, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda files, source, to: moved.append(source) or move(files, source, to))
+    home.land({f"household_id={number % 7}/{number}.csv": RECEIPT_B for number in range(60)})
+    assert home.run().count() == len(home.archived()) == 60
+    assert len(moved) < 10 and not [source for source in moved if source.endswith(".csv")]
+
+
+def test_skipped_files_and_absent_stores_are_reported_and_nothing_moves(spark, home, caplog):
+    assert report_skipped_files(spark, str(home.landing)).collect() == []
+    assert "no uploads" in caplog.text
+    home.land({"household_id=1/_a.JSON": "", "household_id=1/.b.csv": "ż", "household_id=1/old/c.csv ": "abc"})
+    home.land({"household_id=2/photo.png": "", "household_id=2/again/photo.png": ""})
+    main(["skipped", str(home.landing), "--output", str(home.output)])
+    skipped = [(1, "hidden", ".b.csv", 2), (1, "unsupported", "c.csv ", 3), *[(2, "unsupported", "photo.png", 0)] * 2]
+    absent = [(1, "no_store_b", None, None), (2, "no_store_a", None, None), (2, "no_store_b", None, None)]
+    assert_same_rows(StoredTable(spark, str(home.output)).read(), skipped + absent)
+    assert len(home.waiting()) == 4

@@ -166,6 +166,9 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_the_similarity_filters_lose_no_pair(spark, draw, threshold):
     sets = [(number, number % 2 == 0, draw.sample("abcdefghijklmn", draw.randrange(12))) for number in range(160)]
+    for number in range(160, 400):
+        size = draw.randrange(4, 70)
+        sets.append((number, number % 2 == 0, list(map(str, draw.sample(range(size + draw.randrange(size)), size)))))
     pairs = [(left[0], right[0], jaccard(set(left[2]), set(right[2]))) for left in sets[::2] for right in sets[1::2]]
     assert_same_rows(
         jaccard_pairs(spark.createDataFrame(sets, "id bigint, is_left boolean, tokens array<string>"), threshold),
@@ -180,6 +183,15 @@ def test_cliques_link_exactly_the_names_one_edit_apart(spark, draw):
     assert linked == set(one_edit_pairs(names))
 
 
+def test_very_long_names_are_linked_and_compared_in_linear_time(spark, draw):
+    name = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    names = [name, name[:70_000] + name[70_001:], name[::-1]]
+    cliques = one_edit_cliques(spark.createDataFrame(enumerate(names), "id bigint, name string"))
+    assert {frozenset(members) for (members,) in cliques.collect()} == {frozenset({0, 1})}
+    sets = spark.range(2).selectExpr("id", "id = 0 AS is_left", "sequence(3000 * id, 3000 * id + 8999) AS tokens")
+    assert jaccard_pairs(sets, Fraction(1, 2)).collect() == [(0, 1, 0.5)]
+
+
 def test_frequent_subsets_are_counted_exactly_in_several_chunks(spark, draw, monkeypatch):
     monkeypatch.setattr(itemsets, "PREFIXES_PER_CHUNK", 4)
     sets = [sorted(draw.sample(["", "a", "B", "ż", "ｚ", "\N{GRAPES}"], draw.randrange(6))) for _ in range(300)]

@@ -11,7 +11,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.plans import recorded, settings
+from tests.tables import line, write_tables
 from tillroll.catalog import JOBS
+from tillroll.operators import graph
 from tillroll.operators.ordering import number_rows
 from tillroll.plans.spending.normalize import united_rows
 from tillroll.plans.spending.purchases import read_shared_dictionary
@@ -31,6 +34,50 @@ def test_job_runs_on_empty_tables_without_loops_over_all_pairs(spark, empty_data
     assert len(result.collect()) == (2 * 7 * 24 if name == "shopping_hours" else 0)
 
 
+@pytest.mark.parametrize("name", ["unified_spending", "append_to_sheet", "export_household_files"])
+def test_a_sorted_sink_makes_one_intermediate_copy_of_its_rows(spark, tmp_path, monkeypatch, name):
+    def checkpoint(rows):
+        stored.append(original(rows))
+        return stored[-1]
+
+    stored, original = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+    with recorded(spark) as run:
+        JOBS[name](spark, write_tables(tmp_path, receipt_lines_b=[line(no // 9, no) for no in range(700)])).collect()
+    assert sum(rows.count() == 700 for rows in stored) + run.written_rows // 700 == 2
+
+
+def test_a_large_household_is_matched_by_many_tasks(spark, tmp_path, large_table_plans):
+    lines = [line(no, 0, f"item {no}", household_id=no % 600 * (no % 3 > 0)) for no in range(18_000)]
+    own = [{"custom_id": no, "household_id": no, "category": "Own", "keywords": ["7"]} for no in range(600)]
+    tables = write_tables(tmp_path, receipt_lines_b=lines, custom_categories=own)
+    # What counts as a large partition is scaled down with the table.
+    small = "advisoryPartitionSizeInBytes skewJoin.skewedPartitionThresholdInBytes skewJoin.skewedPartitionFactor"
+    with settings(spark, {f"spark.sql.adaptive.{name}": "2" for name in small.split()}), recorded(spark) as run:
+        matched = JOBS["classify_with_custom_entries"](spark, tables).where("source = 'custom'").count()
+    assert matched == sum("7" in row["item_name"] for row in lines)
+    assert 0 < run.most_rows_shuffled_to_a_task < sum(row["household_id"] == 0 for row in lines)
+
+
+def test_a_hop_of_the_graph_search_stores_only_its_frontier(spark, monkeypatch):
+    def counted(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    sizes = []
+    monkeypatch.setattr(graph, "materialize", counted)
+    chain = spark.range(6).selectExpr("array(id, id + 1) AS members")
+    graph.nearest_sources(chain, spark.range(1).selectExpr("id", "'start' AS source"))
+    assert sizes == [12, 1, 1, 1, 1, 1, 1, 1, 0]
+
+
+def test_size_estimates_stay_small_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**128 and rows.count() == 3
+
+
 def test_spending_rows_need_no_shuffle_join_or_window(spark, data_dir, capsys):
     stores = (read_table(spark, data_dir, table) for table in ("receipts_a", "receipt_lines_b"))
     rows = united_rows(*stores, read_shared_dictionary(spark, data_dir, places=()))

@@ -9,6 +9,7 @@ from tests import plain_files
 from tests.comparison import assert_same_rows
 from tests.plain_files import accepted, csv_lines, document
 from tests.stops import stopped_at
+from tests.tables import HEADING, upload, write_tables
 from tillroll.plans.intake import files as jobs
 from tillroll.plans.intake import ingest
 from tillroll.plans.intake.ingest import SpendingStore, receipts_to_spending
@@ -71,6 +72,24 @@ def test_csv_files_keep_and_mark_damaged_lines(spark, data_dir, files):
     assert_same_rows(jobs.scan_csv_receipts(spark, data_dir), expected)
 
 
+def test_content_cannot_pass_for_one_object_or_clash_with_the_check(spark, tmp_path):
+    # These files are made up to fool the check.
+    malformed = ['{"body":[]}, {"_closed": true}]} junk', '{}], "values": [{"body":[]}', '{"body":[]} {}']
+    contents = [*malformed, '{"body":[],"_closed":"x"}', '{"body":[],"_corrupt":"x","values":1}']
+    tables = write_tables(tmp_path, landing_files=[upload(no, "json", text) for no, text in enumerate(contents)])
+    verdicts = dict(jobs.quarantine_bad_files(spark, tables).select("file_id", "reason").collect())
+    assert verdicts == dict.fromkeys(range(len(malformed)), "malformed")
+
+
+def test_a_csv_line_splits_the_same_way_at_every_length(spark, tmp_path):
+    # These damaged lines are made up for the test.
+    forms = ['"open {},1,2,0,no,09:00,2025-01-02,x,y', '"a""{}"b,1,2,0,no,,', 'x"{},"1",2', "a,1,2,0,no,t,d{}"]
+    fillers = [sign * size for sign in "z," for size in (1, 30_000)]
+    content = "\n".join([HEADING, *(form.format(filler) for form in forms for filler in fillers)])
+    scanned = jobs.scan_csv_receipts(spark, write_tables(tmp_path, landing_files=[upload(1, "csv", content)]))
+    assert_same_rows(scanned.drop("file_id"), csv_lines(content))
+
+
 def test_recovery_survives_a_stop_and_leaves_hopeless_files_in_quarantine(spark, data_dir, files, output):
     with stopped_at(StoredTable, "append", after=True):
         jobs.recover_csv_files(spark, data_dir, output)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, defined, rows_of
 from tests.stops import stopped_at
 from tests.tables import entry, frame, line, sheet_row, write_file, write_tables
+from tillroll.cli import main
 from tillroll.plans.spending.exports import export_household_files, unified_spending
 from tillroll.schemas import SPENDING, SPENDING_COLUMNS
+from tillroll.sinks import growing
 from tillroll.sinks.csv_export import read_export, write_export
+from tillroll.sinks.growing import GrowingTable
 from tillroll.sinks.sheet import Sheet
 from tillroll.sinks.tables import KeyedTable, StoredTable
 from tillroll.sources.dictionary import read_dictionary, write_json_dictionary
@@ -128,6 +131,39 @@ def test_a_restarted_append_sends_each_batch_once(spark, output):
     assert sheet.delivered("april").select("row_no", "batch_no").collect() == [(17, 0)]
 
 
+def test_compaction_merges_only_crowded_months_and_survives_a_stop(spark, output):
+    def files_per_month() -> dict:
+        return dict(table.file_sizes().groupBy("partition").count().collect())
+
+    table = GrowingTable(spark, output, partition_by="month")
+    rows = spark.range(40).selectExpr("id", "if(id = 0, 'quiet', if(id < 9, 'a/b', 'busy')) AS month")
+    for number in range(5):
+        table.append(rows.where(f"id % 5 = {number}"), f"append-{number}")
+    quiet = {folder for folder in table.parts() if "quiet" in folder}
+    with stopped_at(Files, "create_text"):
+        table.compact(max_rows=10)
+    assert files_per_month() == {"quiet": 1, "a/b": 5, "busy": 5}
+
+    main(["compact", output, "--max-rows", "10"])
+    assert files_per_month() == {"quiet": 1, "a/b": 1, "busy": 4} and table.file_sizes().where("rows > 10").isEmpty()
+    compacted = table.parts()
+    table.compact(max_rows=10)
+    table.append(rows, "append-3")
+    assert table.parts() == compacted and quiet < compacted.keys()
+    table.append(rows.limit(1), "later")
+    assert_same_rows(table.read(), rows_of(rows) + rows_of(rows.limit(1)))
+
+
+def test_many_appends_are_merged_once_and_stay_known(spark, output, monkeypatch):
+    monkeypatch.setattr(growing, "UNMERGED_APPENDS", 2)
+    for number in (0, 1, 2, 3, 1):
+        table = GrowingTable(spark, output)
+        table.append(spark.range(number, number + 1), str(number))
+        table.tidy()
+    assert len(table.parts()) == 2
+    assert_same_rows(table.read(), [(0,), (1,), (2,), (3,)])
+
+
 def test_the_json_dictionary_can_be_edited_by_hand(spark, tmp_path):
     path, entries = tmp_path / "categories.json", [entry(7, "Nabiał", "Masło", None), entry(3, "Fruit", "apple")]
     write_json_dictionary(frame(spark, "category_map", entries), str(path))

@@ -92,11 +92,12 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     def least_shared(sizes: str) -> str:
         return f"ceil(({sizes}) * {top} / {top + bottom})"
 
-    smallest_partner, own = f"ceil(size * {top} / {bottom})", band("size")
+    smallest_partner, largest_partner = f"ceil(size * {top} / {bottom})", f"size * {bottom} div {top}"
+    own = band("size")
     needed = least_shared(f"size + greatest(shiftleft(1L, band), {smallest_partner})")
     same_class = "filter(slice(tokens, 1, position), other -> pmod(other, classes) = pmod(token, classes))"
     return (
-        ordered.selectExpr("*", f"explode(sequence({band(smallest_partner)}, {band(f'size * {bottom} div {top}')})) band")
+        ordered.selectExpr("*", f"explode(sequence({band(smallest_partner)}, {band(largest_partner)})) band")
         .withColumn("classes", F.expr(f"{least_shared(f'shiftleft(2L, least(band, {own}))')} div 4"))
         .selectExpr("*", f"posexplode(slice(tokens, 1, int(greatest(size(tokens) - {needed} + classes + 1, 0))))")
         .withColumnsRenamed({"pos": "position", "col": "token"})

@@ -37,5 +37,5 @@ def store_notices(files: DataFrame, output: str | None = None) -> DataFrame:
 
 
 def report_skipped_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Report the hidden and unsupported files and the absent stores in a folder of loose uploads, which stays as it is."""
+    """Report the hidden and unsupported files and the absent stores in a folder of loose uploads. No file moves."""
     return store_notices(loose_files(spark, folder), output)

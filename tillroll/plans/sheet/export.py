@@ -24,7 +24,7 @@ def readable_rows(sheet: DataFrame) -> DataFrame:
 
 
 def export_sheet(spark: SparkSession, sheet: str, export: str, single_file: bool = False) -> DataFrame:
-    """Write any stored sheet, in its order, as the CSV export ``export``, and return the rows as the files hold them."""
+    """Write any stored sheet, in its order, as the CSV export ``export``, and return the rows as written."""
     write_export(readable_rows(Sheet(spark, sheet).read().orderBy("row_no")), export, single_file)
     return read_export(spark, export, _EXPORTED)
 

@@ -77,7 +77,8 @@ def _split_fields(separator: str) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, rf"\A{_QUOTED}", ""))).otherwise(field)
+    after = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def _typed(lines: DataFrame, places: dict[str, Column]) -> DataFrame:
