@@ -22,8 +22,8 @@ def test_held_out_good_documents_are_kept_and_bad_ones_are_not(spark, larger_dat
 
 
 def test_the_top_keys_are_a_draw_in_proportion_to_the_weights(spark, monkeypatch):
-    weights = spark.range(20_000).selectExpr("id AS doc_id", "int(NULL) AS label", "ln(1 + id % 2 * 2) AS log_weight")
-    monkeypatch.setattr(quality, "importance_weights", lambda docs, labels: docs)
+    weights = spark.range(20_000).selectExpr("id AS doc_id", "ln(1 + id % 2 * 2) AS log_weight")
+    monkeypatch.setattr(quality, "importance_weights", lambda docs, target_ids: docs)
     drawn = resample_by_importance(weights, labels(spark, []), count=6_000).where("selected")
     left = {odd: 1 - count / 10_000 for odd, count in drawn.groupBy(F.col("doc_id") % 2).count().collect()}
     assert left[0] + left[1] == pytest.approx(1.4)

@@ -43,8 +43,14 @@ def uniform(purpose: str, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), "doc_id"), 12) + 0.5) / 2.0**52
 
 
+def sampled_ids(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` of the ``doc_id`` values, the same ones in every run. Their bounded number may be broadcast."""
+    ids, drawn = rows.select(F.col("doc_id").cast("bigint")).dropna().distinct(), uniform("sample", 0)
+    return ids.where(drawn * ids.count() < 2 * most).orderBy(drawn).limit(most)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs``, with all their columns, except those whose ``doc_id`` is in ``rejected``.
+    """``docs``, with all their columns, except those whose ``doc_id``, be it null, is in ``rejected``.
 
     The ids are measured first. While they are few enough to be broadcast, no text is shuffled.
     """

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import GOLDEN, mix, row_sums
-from tillroll.llm.corpus import in_fold, read_corpus, read_documents, texts_of, uniform
+from tillroll.llm.corpus import in_fold, read_corpus, read_documents, sampled_ids, texts_of, uniform
 from tillroll.llm.spans import split_words
 from tillroll.llm.tasks import Batches, share, sum_over_tasks, text_batches
-from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import number_rows
 from tillroll.storage.scratch import materialize
 
 BUCKET_BITS = 16
+TARGET_EXAMPLES = 500_000
 # The target model is mixed with this share of the raw one, so that what it never saw is unlikely but possible.
 RAW_SHARE = 0.05
 # A weight is that of this many words like the document's own. Otherwise length alone would decide the ranks.
@@ -55,21 +55,21 @@ def ngram_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     return [(ngram >> (64 - BUCKET_BITS)).view(np.int64) for ngram in ngrams], words.offsets
 
 
-def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, the ``label`` if any, and the ``log_weight`` of each row of ``docs``. Both models count all texts."""
-    known = labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
-        F.min("quality").cast("int").alias("label"), F.count("*").alias("rows")
-    )
-    texts = lookup_join(texts_of(docs), known.dropna(), ["doc_id"], "rows", "left").select("doc_id", "label", "text")
+def importance_weights(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``log_weight`` of each row of ``docs``, which are read twice and never shuffled.
+
+    The raw model counts all texts. The target model counts those of up to ``TARGET_EXAMPLES`` of ``target_ids``.
+    """
+    texts, examples = texts_of(docs), sampled_ids(target_ids, TARGET_EXAMPLES).withColumn("is_target", F.lit(True))
 
     def count(batches: Batches, counts: np.ndarray) -> None:
         for batch in text_batches(batches):
-            is_target = batch["label"].fill_null(0).to_numpy() == 1
+            is_target = batch["is_target"].is_valid().to_numpy(zero_copy_only=False)
             for row, chosen in zip(counts, (is_target, ~is_target), strict=True):
                 for buckets in ngram_buckets(batch["text"].filter(chosen))[0]:
                     row += np.bincount(buckets, minlength=len(row))
 
-    target, others = sum_over_tasks(texts, count, (2, 1 << BUCKET_BITS))
+    target, others = sum_over_tasks(texts.join(F.broadcast(examples), "doc_id", "left"), count, (2, 1 << BUCKET_BITS))
     log_ratios = share(docs.sparkSession, _log_ratios(target, target + others))
 
     def weigh(batches: Batches) -> Batches:
@@ -79,7 +79,7 @@ def importance_weights(docs: DataFrame, labels: DataFrame) -> DataFrame:
             weights = totals * EXAMPLE_WORDS / (np.diff(offsets) + NEUTRAL_WORDS)
             yield batch.drop_columns("text").append_column("log_weight", pa.array(weights, mask=np.diff(offsets) == 0))
 
-    return texts.mapInArrow(weigh, "doc_id bigint, label int, log_weight double")
+    return texts.mapInArrow(weigh, "doc_id bigint, log_weight double")
 
 
 def resample_by_importance(docs: DataFrame, labels: DataFrame, count: int | None = None, seed: int = 0) -> DataFrame:
@@ -92,10 +92,12 @@ def resample_by_importance(docs: DataFrame, labels: DataFrame, count: int | None
     of two for one id the worse counts. Repeated rows draw alike and take successive ranks; other ties go to the
     smaller ``doc_id``. Without good labels all weights are equal. Other columns are ignored; no rows give none.
     """
+    known = materialize(labels.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
     key = F.col("log_weight") - F.log(-F.log(uniform("quality", seed)))
-    drawn = materialize(importance_weights(docs, labels).withColumn("key", key))
+    drawn = materialize(importance_weights(docs, known.where(F.col("label") == 1)).withColumn("key", key))
+    count = _best_count(drawn.join(known, "doc_id", "left")) if count is None else count
     ranked = number_rows(drawn.withColumn("order", F.coalesce(-F.col("key"), F.lit(np.inf))), ["order", "doc_id"])
-    selected = F.col("key").isNotNull() & (F.col("seq_no") <= (_best_count(drawn) if count is None else count))
+    selected = F.col("key").isNotNull() & (F.col("seq_no") <= count)
     return ranked.select("doc_id", "log_weight", F.col("seq_no").alias("rank"), selected.alias("selected"))
 
 

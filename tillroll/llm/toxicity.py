@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_lists, owners, row_sums, to_lists
-from tillroll.llm.corpus import in_fold, read_corpus, read_documents, texts_of
+from tillroll.llm.corpus import in_fold, read_corpus, read_documents, sampled_ids, texts_of
 from tillroll.llm.deobfuscation import Deobfuscator, restore_texts, train_deobfuscator
 from tillroll.llm.spans import Spans, distinct, split_words
 from tillroll.llm.tasks import Batches, record_batch, share, text_batches
@@ -61,9 +61,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings
     Equal texts count as one example, which is toxic if any of them is. Without toxic examples nothing is predicted.
     """
     deobfuscator = train_deobfuscator(docs)
-    known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"))
     samples = [
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(settings.examples_per_label)
+        sampled_ids(labels.where(f"toxic = {label}"), settings.examples_per_label).withColumn("toxic", F.lit(label))
         for label in (0, 1)
     ]
     labelled = texts_of(docs).join(F.broadcast(reduce(DataFrame.union, samples)), "doc_id").select("toxic", "text")
