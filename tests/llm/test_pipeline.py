@@ -5,23 +5,23 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING
+from tests.stops import stopped_at
 from tests.tables import read_rows
 
 
 def run_on(spark, folder: Path, source: str, rows: list[dict]) -> dict[str, list[dict]]:
-    """The rows that each stage wrote."""
+    """The rows that each stage wrote, in a run that is stopped once and resumed."""
     schema = pq.read_schema(f"{source}/documents.parquet")
     for name in CLASHING:
         schema = schema.append(pa.field(name, pa.string()))
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     pq.write_table(pq.read_table(f"{source}/labels.parquet"), folder / "labels.parquet")
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "scratch_path", lambda spark, purpose: str(folder / "stages"))
-        corpus_pipeline.run(spark, str(folder))
+    with stopped_at(corpus_pipeline, "mix_documents"):
+        corpus_pipeline.run(spark, str(folder), str(folder / "stages"))
+    corpus_pipeline.run(spark, str(folder), str(folder / "stages"))
     written = {name: pq.read_table(folder / "stages" / name) for name, _ in corpus_pipeline.STAGES}
     assert all(table.column_names == schema.names for table in list(written.values())[:-1])
     return {name: table.to_pylist() for name, table in written.items()}
