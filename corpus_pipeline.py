@@ -5,6 +5,8 @@ the last return rows of ``documents``. ``run`` stores each stage's result as Par
 one starts from files and a lost executor never sends work back to an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tillroll.llm.near_duplicates import find_near_duplicates
 from tillroll.llm.packing import pack_sequences, sequence_pieces, training_encoder
 from tillroll.llm.quality import resample_by_importance
 from tillroll.llm.sketches import Similarity
+from tillroll.session import build_session
+from tillroll.storage.files import Files, published
 from tillroll.storage.scratch import scratch_path
 
 LEAST_LANGUAGE_SCORE = 0.65
@@ -57,11 +61,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``."""
-    docs, folder = read_documents(spark, sf_dir), scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the table ``documents``. A stage whose result is complete in ``output`` is not run again."""
+    docs, output = read_documents(spark, sf_dir), output or scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not Files(spark, output).exists(folder := f"{output}/{name}"):
+            with published(spark, folder) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; the same one resumes a stopped run")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.output)
