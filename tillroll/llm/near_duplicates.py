@@ -184,25 +184,44 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def _thinned_out(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge the crowded buckets, less the texts of which all other components there have too little for a link."""
     is_crowded = F.col("rows") > BLOCK
-    crowd = materialize(members.where(is_crowded).select("doc_id", "component").distinct())
-    if crowd.isEmpty():
+    is_main = F.col("component") == F.col("main.component")
+    crowd = members.where(is_crowded).groupBy("doc_id", "component").agg(F.bool_or(~is_main).alias("is_doubtful"))
+    if (crowd := materialize(crowd)).isEmpty():
         return members
+    possible = _sharing_enough(candidates.select("doc_id", "text").join(crowd, "doc_id"), similarity)
+    staying = members.where(is_crowded).join(possible.select("doc_id", "size"), "doc_id", "left")
+    staying = staying.where(is_main | F.col("size").isNotNull())
+    merged = staying.select(F.xxhash64("main.first").alias("bucket"), "doc_id", "component").distinct()
+    return _unsettled(merged.union(members.where(~is_crowded).select(merged.columns)))
 
-    def spell_out(batches: Batches) -> Batches:
+
+def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` and ``size`` of the doubtful texts of whose shingles other components have enough for a link."""
+
+    def per_component(batches: Batches) -> Batches:
         for batch in text_batches(batches):
             hashes, counts = shingle_hashes(batch["text"], similarity.words)
-            shingles = to_lists(hashes.view(np.int64), offsets_of(counts))
-            yield record_batch(doc_id=batch["doc_id"], component=batch["component"], shingles=shingles)
-
-    texts = candidates.select("doc_id", "text").join(crowd, "doc_id")
-    sets = materialize(texts.mapInArrow(spell_out, "doc_id bigint, component bigint, shingles array<bigint>"))
-    shingles = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"), _rows())
-    shared = lookup_join(shingles, spread.where("is_shared").drop("is_shared"), ["shingle"], "rows", "left_semi")
-    possible = shared.groupBy("doc_id", "size").agg(_rows()).where(f"100 * rows >= {similarity.percent}L * size")
-    staying = members.where(is_crowded).join(possible.select("doc_id"), "doc_id", "left_semi")
-    merged = staying.select(F.xxhash64("main.first").alias("bucket"), "doc_id", "component").distinct()
-    return _unsettled(merged.union(members.where(~is_crowded).select(merged.columns)))
+            used = pa.table({"shingle": hashes.view(np.int64), "component": batch["component"].take(owners(counts))})
+            yield from used.group_by(used.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches()
+
+    def per_text(batches: Batches) -> Batches:
+        for batch in text_batches(batches):
+            hashes, counts = shingle_hashes(batch["text"], similarity.words)
+            rows = owners(counts)
+            yield record_batch(shingle=hashes.view(np.int64), doc_id=batch["doc_id"].take(rows), size=counts[rows])
+
+    # A component's texts have mostly the same shingles, so they are brought together, in ranges, and summed first.
+    texts = texts.repartitionByRange("component", "doc_id")
+    widespread = (
+        texts.sortWithinPartitions("component")
+        .mapInArrow(per_component, "shingle bigint, component bigint, count_all bigint")
+        .groupBy("shingle")
+        .agg(F.sum("count_all").alias("rows"), (F.min("component") < F.max("component")).alias("is_shared"))
+        .where("is_shared")
+    )
+    doubtful = texts.where("is_doubtful").mapInArrow(per_text, "shingle bigint, doc_id bigint, size bigint")
+    shared = lookup_join(doubtful, widespread.drop("is_shared"), ["shingle"], "rows", "left_semi")
+    return shared.groupBy("doc_id", "size").agg(_rows()).where(f"100 * rows >= {similarity.percent} * size")
 
 
 def _tile_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
