@@ -12,15 +12,15 @@ from tests.stops import stopped_at
 from tests.tables import read_rows, write_tables
 from tillroll.catalog import JOBS
 from tillroll.definitions import has_definition
-from tillroll.plans.spending.purchases import SPENDING_LINE_COLUMNS
+from tillroll.plans.spending.purchases import SPENDING_LINE_COLUMNS, monthly_table
 from tillroll.schemas import TABLES
 from tillroll.sinks.sheet import Sheet
-from tillroll.sinks.tables import StoredTable
 
 # These return only what a run adds.
 ADDING = ["receipts_to_spending", "reclassify_spending"]
-# These number or pick rows by when they came.
-BY_ARRIVAL = ["append_to_sheet", "export_whole_sheet", "stream_receipts_to_sheet", "compact_spending_table"]
+# The results of these tell when rows came.
+BY_ARRIVAL = ["append_to_sheet", "export_whole_sheet", "stream_receipts_to_sheet"]
+BY_ARRIVAL += ["compact_spending_table", "backfill_late_months"]
 STORING = [name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters]
 
 
@@ -76,10 +76,19 @@ def test_streamed_runs_follow_each_other_on_the_sheet(spark, data_dir, half_dir,
         assert rows == sorted(rows, key=lambda row: (row.date or "", row.time or ""))
 
 
+def test_lines_that_were_missing_at_closing_are_restated_as_late(spark, data_dir, half_dir, output):
+    def stored_after(name: str, *folders: str) -> list[tuple]:
+        for folder in folders:
+            JOBS["backfill_late_months"](spark, folder, f"{output}/{name}")
+        return rows_of(monthly_table(spark, f"{output}/{name}").read().select("household_id", "month", "cents"))
+
+    assert_same_rows(stored_after("twice", half_dir, data_dir), stored_after("once", data_dir))
+
+
 def test_the_compacted_table_takes_later_lines_and_equals_the_spending_lines(spark, data_dir, half_dir, output):
     JOBS["compact_spending_table"](spark, half_dir, output, max_rows=200)
     months = JOBS["compact_spending_table"](spark, data_dir, output, max_rows=200).collect()
-    stored = StoredTable(spark, output, partition_by="month").read()
+    stored = monthly_table(spark, output).read()
     assert_matches_definition(stored.select(SPENDING_LINE_COLUMNS), data_dir, "spending_lines")
     totals = "count(*), sum(cents), count(DISTINCT date_trunc('quarter', uploaded_at))"
     query = f"SELECT coalesce(strftime(day, '%Y-%m'), 'unknown'), {totals} FROM {{}} GROUP BY 1"

@@ -14,7 +14,7 @@ from tillroll.schemas import UNCLASSIFIED
 from tillroll.sinks.growing import GrowingTable
 from tillroll.sources.tables import read_table
 from tillroll.storage.scratch import materialize, scratch_path
-from tillroll.streaming.runner import Feed, append_available, replay, upsert_available
+from tillroll.streaming.runner import Feed, append_available, replay, run_available, upsert_available
 
 _DAILY_KEY = ["household_id", "day", "category"]
 _TOTALS = "household_id bigint, day date, category string, lines bigint, cents bigint, saved_cents bigint"
