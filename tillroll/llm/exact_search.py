@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import to_lists
 from tillroll.llm.corpus import read_corpus
-from tillroll.llm.tasks import Batches, map_blocks, record_batch
+from tillroll.llm.tasks import Batches, map_blocks
 from tillroll.llm.vectors import as_matrix, block_count, count_and_width, every_fiftieth, finite_vectors, ranked
 
 # The pivots are chosen from this many rows. The choice affects only the speed.
