@@ -4,6 +4,7 @@ A plain window would sort all of it in one task. Here the rows are range-partiti
 each slice is worked on by itself, and only one summary per slice is handed on to the slices after it.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -164,13 +165,13 @@ def _slices_by_key(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     sample = keys.sample(min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1)), seed=0)
     evenly_spaced = f"transform(sequence(1, {slices}), n -> get(keys, int(n / {slices} * size(keys))))"
     sampled = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    bounds = F.from_json(F.lit(sampled.select(F.to_json(F.expr(evenly_spaced))).first()[0]), sampled.schema[0].dataType)
+    bounds = json.loads(sampled.select(F.to_json(F.expr(evenly_spaced))).first()[0])
 
     sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
     for bit in reversed(range((slices - 1).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_reached = F.get(bounds, further - 1) <= F.col("_key")
-        sliced = sliced.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+        middles = constant(bounds[(1 << bit) - 1 :: 2 << bit], sampled.schema["keys"].dataType)
+        in_upper_half = (F.get(middles, "_slice") <= F.col("_key")).eqNullSafe(True)
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + in_upper_half.cast("int"))
     return sliced.drop("_key")
 
 
