@@ -72,7 +72,9 @@ def without_neighbours(rows: DataFrame, width: int) -> DataFrame:
 
 
 def decode(codes: pa.Array) -> np.ndarray:
-    return from_binary(codes, np.float16)[0].reshape(len(codes), -1).astype(np.float32)
+    """Unit vectors again. In a tight cluster, the lengths' rounding errors would outweigh the angles."""
+    vectors = from_binary(codes, np.float16)[0].reshape(len(codes), -1).astype(np.float32)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(np.float16).tiny)
 
 
 def build_neighbour_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
@@ -162,6 +164,7 @@ def _meet(visitors: pa.RecordBatch) -> pa.RecordBatch:
         least_taken = np.sort(cosines)[:, :, -min(_OFFERS, guests.shape[1])]
         least = np.where(present, np.maximum(least_taken, np.nextafter(bars[guests[part]], 2)), np.inf)
         places = np.flatnonzero(cosines >= least[:, :, None])
+        places = places[places_in_runs(places // guests.shape[1]) < _OFFERS]
         host, one, other = np.unravel_index(places, cosines.shape)
         found.append((guests[part][host, one], nodes[guests[part][host, other]], cosines.take(places)))
     rows, near, cosines = map(np.concatenate, zip(*found, strict=True))
