@@ -68,7 +68,12 @@ def number_stored_rows(rows: DataFrame, order_by: Sequence[str], group_by: Seque
     shuffle then sorts and numbers them. The result is laid out in that order.
     """
     sliced = _slices_by_key(rows, [*group_by, *order_by])
-    return _running_in(sliced, group_by, order_by, "seq_no", F.lit(1), F.sum, _add).drop("_slice")
+    if group_by:
+        return _running_in(sliced, group_by, order_by, "seq_no", F.lit(1), F.sum, _add).drop("_slice")
+    sizes = dict(sorted(sliced.groupBy("_slice").count().collect()))
+    rows_before = _by_slice(dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False)))
+    seq_no = rows_before + F.row_number().over(_so_far((), order_by))
+    return _for_windows(sliced).withColumn("seq_no", seq_no).drop("_slice")
 
 
 def sum_so_far(
@@ -137,7 +142,7 @@ def _running_in(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    grouped = sliced.withColumn("_group", F.struct(F.lit(0), *group_by))
+    grouped = sliced.withColumn("_group", F.struct(*group_by))
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can have begun in an earlier slice, so this has at most one row per slice.
     carried = (
