@@ -110,7 +110,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_originals(sketched: DataFrame) -> DataFrame:
-    """Add ``original``, the smallest id of the rows with the very same words."""
+    """Add ``original``, the smallest id of the rows with the very same text, if it has words."""
     copies = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), _rows())
     original = F.when(F.col("first") < F.col("doc_id"), F.col("first")).otherwise(F.col("doc_id"))
     return lookup_join(sketched, copies.where("rows > 1"), ["digest"], "rows", "left").withColumn("original", original)
@@ -188,15 +188,14 @@ def _thinned_out(members: DataFrame, candidates: DataFrame, similarity: Similari
     crowd = members.where(is_crowded).groupBy("doc_id", "component").agg(F.bool_or(~is_main).alias("is_doubtful"))
     if (crowd := materialize(crowd)).isEmpty():
         return members
-    possible = _sharing_enough(candidates.select("doc_id", "text").join(crowd, "doc_id"), similarity)
-    staying = members.where(is_crowded).join(possible.select("doc_id", "size"), "doc_id", "left")
-    staying = staying.where(is_main | F.col("size").isNotNull())
+    hopeless = _sharing_too_little(candidates.select("doc_id", "text").join(crowd, "doc_id"), similarity)
+    staying = members.where(is_crowded).join(hopeless, "doc_id", "left_anti")
     merged = staying.select(F.xxhash64("main.first").alias("bucket"), "doc_id", "component").distinct()
     return _unsettled(merged.union(members.where(~is_crowded).select(merged.columns)))
 
 
-def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc_id`` and ``size`` of the doubtful texts of whose shingles other components have enough for a link."""
+def _sharing_too_little(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` of the doubtful texts of whose shingles the other components have too few for a link."""
 
     def per_component(batches: Batches) -> Batches:
         for batch in text_batches(batches):
@@ -220,8 +219,9 @@ def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .where("is_shared")
     )
     doubtful = texts.where("is_doubtful").mapInArrow(per_text, "shingle bigint, doc_id bigint, size bigint")
-    shared = lookup_join(doubtful, widespread.drop("is_shared"), ["shingle"], "rows", "left_semi")
-    return shared.groupBy("doc_id", "size").agg(_rows()).where(f"100 * rows >= {similarity.percent} * size")
+    private = lookup_join(doubtful, widespread.drop("is_shared"), ["shingle"], "rows", "left_anti")
+    counted = private.groupBy("doc_id", "size").agg(_rows())
+    return counted.where(f"100 * (size - rows) < {similarity.percent} * size").select("doc_id")
 
 
 def _tile_pairs(members: DataFrame, candidates: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
