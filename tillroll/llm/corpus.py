@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.spans import Spans, distinct
-from tillroll.llm.tasks import Batches, gathered, record_batch, text_batches
+from tillroll.llm.tasks import Batches, gathered, keep_transfers_small, record_batch, text_batches
 from tillroll.operators.joins import lookup_join
 from tillroll.sources.tables import spread_if_needed, table_path
 
@@ -29,6 +29,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, ``text`` and ``more``; other columns stay behind. Null is empty, and broken UTF-8 becomes U+FFFD."""
+    keep_transfers_small(docs.sparkSession)
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *more)
 

@@ -16,6 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Text is worked on in batches of about this size; the arrays made from one are some twenty times as large.
 TEXT_BYTES = 2 * 1024**2
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithCode:
@@ -33,6 +34,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def keep_transfers_small(spark: SparkSession) -> None:
+    """Unless the session has chosen otherwise. Spark's 64 MB are held several times over, outside the heap."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TEXT_BYTES)
+
+
 def record_batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """A batch for Spark, which takes byte strings with 32-bit offsets."""
     arrays = [values if isinstance(values, pa.Array) else pa.array(values) for values in columns.values()]
@@ -44,6 +51,8 @@ def text_batches(batches: Batches, size: int = TEXT_BYTES) -> Batches:
     for batch in batches:
         bounds = run_offsets(offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // size)
         yield from (batch.slice(start, length) for start, length in zip(bounds, np.diff(bounds), strict=False))
+    # Arrow would keep what it has freed to itself, and the worker's next task may need it for numpy.
+    pa.default_memory_pool().release_unused()
 
 
 def gathered[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
