@@ -9,7 +9,7 @@ however large it is, and yet its pairs are never listed:
    component, which are those that a common passage brought there. Crowded buckets around the same text hold much
    the same crowd, and are merged so that it is compared once and not in every band.
 4. The rest is compared across components, in tiles, on bitmaps that can rule a link out but never miss one.
-   Each text puts forward its best few partners, and more of them only while its bucket is still not settled.
+   Where that leaves many pairs, each text puts forward its best few, and more only while its bucket is unsettled.
 
 Every link is confirmed on the full sets of shingles.
 """
@@ -71,10 +71,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = _components(links)
     members = _unsettled(_with_components(members, components, "doc_id"))
     members = _thinned_out(members, candidates, similarity)
-    partners = 2
+    partners, candidate_count = 2, candidates.count()
     while not members.isEmpty():
         proposed = materialize(_tile_pairs(members, candidates, similarity, partners))
-        pairs = materialize(_best_pairs(proposed, partners))
+        pairs = _best_pairs(proposed, partners, affordable=partners * candidate_count)
         found = _confirmed(pairs, candidates, similarity)
         if confirmed := found.count():
             links = links.union(found)
@@ -269,7 +269,8 @@ def _compare_tiles(rows: pa.RecordBatch, similarity: Similarity, partners: int)
         possible = np.flatnonzero(similarity.is_reached((sizes - differences) // 2, sizes))
         possible = possible[np.argsort(differences[possible], kind="stable")]
 
-        is_chosen = np.zeros(len(possible), bool)
+        has_few = np.bincount(tile_of[ones[possible]], minlength=len(bounds) - 1) <= partners * BLOCK
+        is_chosen = has_few[tile_of[ones[possible]]]
         for side in (ones[possible], others[possible]):
             order = np.argsort(side, kind="stable")
             is_chosen[order[places_in_runs(side[order]) < partners]] = True
@@ -281,11 +282,14 @@ def _compare_tiles(rows: pa.RecordBatch, similarity: Similarity, partners: int)
         )
 
 
-def _best_pairs(proposed: DataFrame, partners: int) -> DataFrame:
-    """The pairs that are among the best of either of their texts, over all tiles."""
-    ends = proposed.drop("bucket").dropna().distinct().withColumn("end", F.explode(F.array("doc_id", "other")))
-    best = top_per_group(ends, ["end"], ["differences", "doc_id", "other"], partners)
-    return best.select("doc_id", "other").distinct()
+def _best_pairs(proposed: DataFrame, partners: int, affordable: int) -> DataFrame:
+    """The pairs to check now: all if they are ``affordable``, else those among the best of either of their texts."""
+    pairs = materialize(proposed.drop("bucket").dropna().distinct())
+    if pairs.count() > affordable:
+        ends = pairs.withColumn("end", F.explode(F.array("doc_id", "other")))
+        best = top_per_group(ends, ["end"], ["differences", "doc_id", "other"], partners)
+        pairs = materialize(best.select(pairs.columns).distinct())
+    return pairs.drop("differences")
 
 
 def _rows() -> Column:
