@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import defined, embeddings
 from tests.tables import read_rows
-from tillroll.llm import exact_search
+from tillroll.llm import exact_search, graph_search
 from tillroll.llm.exact_search import PivotTable, choose_pivots, pivot_distances, search_exactly, top_inner_products
 from tillroll.llm.graph_search import nearest_neighbours, search_approximately
 from tillroll.llm.neighbour_graph import Descent, build_neighbour_graph
@@ -90,7 +90,8 @@ def test_queries_from_outside_find_their_way_over_several_shards(spark):
     assert graph.shards > 1 and graph.nodes.count() == 3_000
     assert graph.nodes.where("size(links) > 24").isEmpty()
     found = nearest_neighbours(embeddings(spark, queries), graph, k=5, beam=24).collect()
-    assert recall(found, best_of_all(queries, rows, 5, cosine)) >= 0.9
+    measured = graph_search.recall(embeddings(spark, queries), graph, k=5, beam=24)
+    assert recall(found, best_of_all(queries, rows, 5, cosine)) == pytest.approx(measured) and measured >= 0.9
 
 
 @pytest.mark.parametrize("count", [0, 1, 12])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_lists, offsets_of, owners, starts_run, to_lists
 from tillroll.llm.corpus import read_corpus
+from tillroll.llm.exact_search import top_inner_products
 from tillroll.llm.neighbour_graph import (
     NeighbourGraph,
     bar,
@@ -31,8 +32,10 @@ from tillroll.llm.vectors import block_count, every_fiftieth, ranked
 from tillroll.operators.ordering import top_per_group
 from tillroll.storage.scratch import materialize
 
+# Enough for 50,000 vectors of pure noise in 64 dimensions. Real embeddings need less; ``recall`` tells how much.
+BEAM = 160
 # The beams of this many queries are updated together.
-QUERY_BLOCK = 128
+QUERY_BLOCK = 64
 # A search starts from the best of so many nodes in each of so many shards, and from its own node if it has one.
 ENTRY_NODES, ENTRY_SHARDS = 64, 4
 _QUESTIONS_AT_ONCE = 64
@@ -42,7 +45,7 @@ _BEAMS = (
 )
 
 
-def nearest_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int, beam: int = 64) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int, beam: int = BEAM) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and the exact cosine ``score`` of the ``k`` nearest rows found for each query.
 
     ``queries`` has ``vec_id`` and ``embedding``; a wider ``beam`` finds more of the true neighbours. Ties go to the
@@ -60,7 +63,9 @@ def nearest_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int, beam:
         beams = materialize(map_blocks(heard, "block", partial(_advance, shards=graph.shards, beam=beam), _BEAMS))
         searching = beams.where(~is_done)
         finished.append(beams.where(is_done))
-    reached = reduce(DataFrame.union, (part.select("node", "near") for part in finished))
+    # The codes' rounding can swap close neighbours, but hardly lifts one from far down the beam.
+    leading = F.slice("near", 1, 8 * (k + 1)).alias("near")
+    reached = reduce(DataFrame.union, (part.select("node", leading) for part in finished))
 
     # Only a node's first k + 1 rows can be among the best k that are not the query itself.
     rows = top_per_group(graph.rows.dropDuplicates(["vec_id", "node"]), ["node"], [F.col("vec_id")], k + 1)
@@ -76,6 +81,18 @@ def nearest_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int, beam:
     return ranked(pairs.select("query_id", "vec_id", cosine.alias("score")), k)
 
 
+def recall(queries: DataFrame, graph: NeighbourGraph, k: int, beam: int = BEAM) -> float | None:
+    """The share of the exact search's neighbours that this ``beam`` finds. A sample of the queries will do."""
+
+    def unit(rows: DataFrame) -> DataFrame:
+        measured = rows.withColumn("length", F.sqrt(_dot("embedding", "embedding")))
+        return measured.withColumn("embedding", F.transform("embedding", lambda x: x / F.col("length")))
+
+    truth = top_inner_products(unit(directions(queries)), unit(graph.rows), k, scale=2**30)
+    found = nearest_neighbours(queries, graph, k, beam).select("query_id", "vec_id", F.lit(1).alias("is_found"))
+    return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("is_found", F.lit(0)))).first()[0]
+
+
 def search_approximately(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every fiftieth embedding the five nearest by cosine, on a graph of all of them."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
