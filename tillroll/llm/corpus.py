@@ -55,9 +55,19 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The ids are measured first. While they are few enough to be broadcast, no text is shuffled.
     """
-    ids = rejected.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    return _by_ids(docs, rejected, "left_anti").select("row.*")
+
+
+def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs``, the same in every run, for each ``doc_id`` in ``chosen`` and each text that it has."""
+    first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return _by_ids(docs, chosen, "left_semi").groupBy("doc_id", F.sha2("row.text", 256)).agg(first).select("row.*")
+
+
+def _by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = listed.groupBy("doc_id").agg(F.count("*").alias("rows"))
     wrapped = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    return lookup_join(wrapped, ids, ["doc_id"], "rows", "left_anti").select("row.*")
+    return lookup_join(wrapped, ids, ["doc_id"], "rows", how)
 
 
 def count_words(texts: DataFrame, words_of: Callable[[pa.Array], Spans]) -> DataFrame:

@@ -32,7 +32,7 @@ from tillroll.llm.arrays import (
     to_binary,
     to_lists,
 )
-from tillroll.llm.corpus import read_documents, texts_of
+from tillroll.llm.corpus import once_each, read_documents, texts_of, without_documents
 from tillroll.llm.sketches import (
     Similarity,
     band_keys,
@@ -60,7 +60,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Per row: ``n_shingles``, the smallest ``doc_id`` that links lead to as ``component_id``, and if it is ``kept``.
 
     A row without words, text or ``doc_id`` is linked with nothing and kept. Long texts are compared whole. Rows that
-    share a ``doc_id`` all stay, and share a component. Other columns are ignored; no rows give none.
+    share a ``doc_id`` are all listed and share a component, except that an exact copy goes with its original. Other
+    columns are ignored; no rows give none.
     """
     texts = texts_of(docs)
     sketched = _with_originals(materialize(_sketch(texts, similarity)))
@@ -92,6 +93,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return grouped.select("doc_id", "n_shingles", F.col("component").alias("component_id"), is_kept.alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``find_near_duplicates`` keeps.
+
+    Rows that share a ``doc_id`` go if any of them does. Of those that also share their text, one stays.
+    """
+    by_id = find_near_duplicates(docs, similarity).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), _rows())
+    set_aside = materialize(by_id.where("NOT kept OR rows > 1"))
+    single, repeated = without_documents(docs, set_aside), set_aside.where("kept")
+    return single if repeated.isEmpty() else single.union(once_each(docs, repeated))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share four fifths of their word pairs, and keep the first of each group."""
     return find_near_duplicates(read_documents(spark, data_dir), Similarity(words=2))
