@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return rows of ``documents``. ``run`` stores each stage's result as Parquet in the shared folder, so the next
 one starts from files and a lost executor never sends work back to an earlier stage.
+
+Every stage reads whole texts, however long, and gives no rows for none. Further columns, whatever their names, pass
+through all stages but the last. To the filters, rows that share a ``doc_id``, be it null, are one document: they go if
+any of them is rejected.
 """
 
 import argparse
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import read_corpus, read_documents, without_documents
 from tillroll.llm.language_id import multilingual_vocabulary, predict_languages, train_language_models
 from tillroll.llm.mixing import Recipe, mix_documents
-from tillroll.llm.near_duplicates import find_near_duplicates
+from tillroll.llm.near_duplicates import without_near_duplicates
 from tillroll.llm.packing import pack_sequences, sequence_pieces, training_encoder
 from tillroll.llm.quality import resample_by_importance
 from tillroll.llm.sketches import Similarity
@@ -25,30 +29,51 @@ LEAST_LANGUAGE_SCORE = 0.65
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good."""
+    """Keep the documents that importance resampling draws towards those labelled good.
+
+    Texts that are null or have no word go, and without labels only those do. Repeated rows stay repeated, and equal
+    weights are ranked by a draw from ``doc_id``. Nulls in other columns do not matter.
+    """
     drawn = resample_by_importance(docs, read_corpus(spark, sf_dir, "labels"))
     return without_documents(docs, drawn.where(~F.col("selected")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the corpus's languages."""
-    predicted = predict_languages(docs, train_language_models(docs, multilingual_vocabulary()))
-    return without_documents(docs, predicted.where(F.col("score") < LEAST_LANGUAGE_SCORE))
+    """Keep the documents that are clearly in one of the corpus's languages.
+
+    Texts that are null, have no letter or tie between languages go. A row with a null ``lang`` is judged like any
+    other, but if no row has one there is nothing to judge by, and all stay. Repeated rows stay repeated.
+    """
+    models = train_language_models(docs, multilingual_vocabulary())
+    if not models.languages:
+        return docs
+    return without_documents(docs, predict_languages(docs, models).where(F.col("score") < LEAST_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
-    groups = find_near_duplicates(docs, Similarity(words=5, percent=80))
-    return without_documents(docs, groups.where(~F.col("kept")))
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    The smallest ``doc_id`` is the first. A row without words, text or ``doc_id`` is in no group and stays. Of
+    repeated rows one stays.
+    """
+    return without_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Null is a source like any other, and a null or empty text has no words. Repeated rows each count, and are taken or
+    left together.
+    """
     return mix_documents(docs, Recipe())
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its token ids and its place in a sequence and a step."""
+    """One row for each piece of a document, with its token ids and its place in a sequence and a step.
+
+    A null or empty text is just the end id, and a long one is cut into whole windows. Rows that share a ``doc_id``,
+    null included, are all packed and told apart by ``copy``.
+    """
     return sequence_pieces(pack_sequences(docs, training_encoder()))
 
 
