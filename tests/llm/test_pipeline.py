@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, words_of
 from tests.stops import stopped_at
 from tests.tables import read_rows
+from tillroll.operators import joins
 
 
 def run_on(spark, folder: Path, source: str, rows: list[dict]) -> dict[str, list[dict]]:
@@ -45,5 +47,65 @@ def test_every_stage_does_its_part_and_leaves_clean_documents_alone(spark, corpu
     assert Counter(piece["doc_id"] for piece in stages["packing"] if piece["start"] == 0) == ids["mixing"]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def through(request, spark, tmp_path, monkeypatch):
+    """Runs a stage without labels and counts the rows that it returns, also with no table small enough to broadcast."""
+    if request.param == "shuffled":
+        request.getfixturevalue("large_table_plans")
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(joins, "TILE_PAIRS", 4)
+    no_labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
+    pq.write_table(no_labels, tmp_path / "labels.parquet")
+
+    def run(stage, rows: list[tuple]) -> Counter:
+        docs = documents(spark, rows, "lang", "source")
+        result = stage(spark, docs, str(tmp_path))
+        kept = result.collect()
+        assert result.dtypes == docs.dtypes and {value for row in kept for value in row[4:]} == {"clash"}
+        return Counter(row[:4] for row in kept)
+
+    return run
+
+
+@pytest.fixture
+def odd_corpus(draw) -> list[tuple]:
+    plain = [(number, prose(draw, 30, lang), lang, "web") for number, lang in enumerate(["xa", "xb"] * 10)]
+    return plain + [(*row, None, None) for row in ODD_ROWS]
+
+
+def test_without_labels_the_quality_stage_drops_only_texts_without_words(through, odd_corpus):
+    expected = Counter(row for row in odd_corpus if words_of(row[1]))
+    assert through(corpus_pipeline.keep_good_quality, odd_corpus) == expected
+
+
+def test_the_language_stage_judges_unlabelled_rows_and_drops_texts_without_letters(through, odd_corpus):
+    clear = [(100, "kati moru sena puka", None, None)] * 2 + [row for row in odd_corpus if row[2] or row[0] == -3]
+    kept = through(corpus_pipeline.keep_known_languages, odd_corpus + clear[:2])
+    assert Counter(clear) <= kept and all(any(map(str.isalpha, text or "")) for _, text, _, _ in kept)
+
+
+def test_a_corpus_without_any_language_label_passes_the_language_stage(spark, corpus_dir):
+    docs = documents(spark, ODD_ROWS, "lang")
+    assert corpus_pipeline.keep_known_languages(spark, docs, corpus_dir).collect() == docs.collect()
+
+
+def test_of_repeated_rows_and_copies_one_passes_the_duplicate_stage(through, odd_corpus):
+    later_copies = {-7, -1}
+    expected = Counter({row for row in odd_corpus if row[0] not in later_copies})
+    assert through(corpus_pipeline.drop_near_duplicates, odd_corpus + odd_corpus[:1] * 20) == expected
+
+
+def test_the_mixing_stage_repeats_odd_rows_unchanged(through, odd_corpus):
+    given, mixed = Counter(odd_corpus), through(corpus_pipeline.mix_to_weights, odd_corpus)
+    assert given <= mixed <= given + given and all(mixed[row] == 2 for row in given if row[3] == "web")
+
+
+def test_the_packing_stage_packs_every_odd_row_whole(spark, corpus_dir):
+    pieces = corpus_pipeline.pack_for_training(spark, documents(spark, ODD_ROWS), corpus_dir).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+
+
 def test_no_documents_give_no_sequences(spark, corpus_dir, tmp_path):
     assert not any(run_on(spark, tmp_path, corpus_dir, []).values())
