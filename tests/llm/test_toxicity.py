@@ -22,6 +22,10 @@ DISGUISES = {
     "stuuuupid": "stupid",
     "l 0 s 3 r": "loser",
     "id*ot": "idiot",
+    "stu pid": "stupid",
+    "st up id": "stupid",
+    "id i0t": "idiot",
+    "stupid idiot": "stupid idiot",
     "stu\N{ZERO WIDTH SPACE}pid": "stupid",
     "Kati, moru.": "kati moru",
 }
@@ -44,6 +48,16 @@ def test_disguised_words_are_restored_and_plain_ones_kept(model):
     assert restored.to_pylist() == [f"sena {plain} puka " for plain in DISGUISES.values()]
 
 
+def test_plain_prose_keeps_its_spaces_and_no_word_is_joined_across_texts(model, draw):
+    texts = [prose(draw, 2_000), "stu", "", "pid", "żółw stu", "pid"]
+    assert [text.strip() for text in model.deobfuscator.restore(pa.array(texts)).to_pylist()] == texts
+
+
+def test_split_words_are_rejoined_all_through_a_long_text(model):
+    restored = model.deobfuscator.restore(pa.array(["żółw", "żółw kati stu pid " * 3_000]))
+    assert restored.to_pylist() == ["żółw ", "żółw kati stupid " * 3_000]
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     log_probabilities = np.log(np.random.default_rng(0).dirichlet(np.ones(CLASSES), (CLASSES,) * 3)) / 3
     classes, units = character_classes(), ["a1.b3", "$*0x!", "|-4q", "7", "z+(é9"]
@@ -69,12 +83,12 @@ def test_smoothing_leaves_nothing_impossible():
 
 
 def test_disguises_do_not_lower_a_score_and_odd_rows_are_clean(spark, model):
-    toxic = [(1, "kati idiot moru stupid"), (2, "kati 1d10t moru s t u p i d")]
+    toxic = [(1, "kati idiot moru stupid"), (2, "kati 1d10t moru s t u p i d"), (3, "kati id iot moru stu pid")]
     scores = predict_toxicity(documents(spark, toxic + ODD_ROWS), model).collect()
     by_id = {row.doc_id: row.score for row in scores}
     assert len(scores) == len(toxic + ODD_ROWS)
-    assert {row.doc_id for row in scores if row.predicted} == {1, 2}
-    assert by_id[1] == by_id[2] <= 1 and by_id[-11] == by_id[-10] == min(by_id.values()) > 0
+    assert {row.doc_id for row in scores if row.predicted} == {1, 2, 3}
+    assert by_id[1] == by_id[2] == by_id[3] <= 1 and by_id[-11] == by_id[-10] == min(by_id.values()) > 0
 
 
 def test_without_documents_or_labels_nothing_is_toxic(spark):

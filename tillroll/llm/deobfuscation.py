@@ -1,9 +1,12 @@
-"""Restoring disguised words with a noisy channel: "1d10t", "i d i o t", "i.d.i.o.t" and "idiooot" become "idiot".
+"""Restoring disguised words with a noisy channel: "1d10t", "i.d.i.o.t", "id iot" and "idiooot" become "idiot".
 
 Each character that was written has a few readings, which make a lattice. Viterbi's algorithm finds the path that is
 likeliest under the channel together with a 4-gram model of characters. That model starts afresh with each word, so a
 text falls into units that are decoded on their own, and each distinct unit only once: its words, and runs of three
 or more single characters.
+
+The restored words then make a second lattice, in which a space may have been put into a word. It is decoded only
+around the spaces that the model doubts, as all others end a word on any good path.
 """
 
 import unicodedata
@@ -32,6 +35,8 @@ ALONE, DOUBLED, PROLONGED, ALTERNATING = PATTERNS = range(4)
 LOG_REPEATED = {DOUBLED: -7.0, PROLONGED: -0.5}
 LOG_ENDS = {ALTERNATING: -6.0}
 LOG_INTERRUPTS = {ALONE: -1.5, DOUBLED: -3.0, PROLONGED: -3.0}
+# That a space splits a word into longer fragments. A space is in doubt if leaving it out makes up for half of this.
+LOG_SPLIT = -9.0
 # A longer unit is decoded in parts of this size.
 UNIT_BYTES = 256
 
@@ -39,7 +44,7 @@ UNIT_BYTES = 256
 CLASSES = 48
 _DIGIT, _CONTEXTS = 27, CLASSES**3
 _SPACE, _DROPPED, _ITSELF = ord(" "), 0, -1
-_OTHER_LETTER, _OTHER_SIGN = 128, 129
+_OTHER_LETTER, _OTHER_SIGN, _GAP = 128, 129, 130
 
 
 def character_classes() -> np.ndarray:
@@ -58,24 +63,57 @@ class Deobfuscator:
         self._log_probabilities = log_probabilities.astype(np.float32).ravel()
         self._classes = character_classes()
         self._cache = SpanCache()
-        arcs = [readings(kind, pattern) for kind in range(_OTHER_SIGN + 1) for pattern in PATTERNS]
+        arcs = [readings(kind, pattern) for kind in range(_GAP + 1) for pattern in PATTERNS]
         self._arc_offsets = offsets_of([len(options) for options in arcs])
         self._arc_outputs, self._arc_scores = map(np.array, zip(*chain(*arcs), strict=True))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text as plain lower-case words, with one space after each."""
-        return self._cache.map(_units(pc.utf8_lower(texts)), self._decode).cast(pa.string())
+        words = self._cache.map(_units(pc.utf8_lower(texts)), self._decode).cast(pa.string())
+        return self._rejoined(words).cast(pa.string())
 
     def _decode(self, units: pa.Array) -> pa.Array:
-        """Viterbi's algorithm on all units side by side, keeping the best path for each unit and context."""
         units = units.cast(pa.string())
         points, offsets = _code_points(units), offsets_of(pc.utf8_length(units).to_numpy() + 1)
-        options = self._options(points, offsets)
+        restored = self._best_paths(points, offsets, self._options(points, offsets))
+        encoded = restored[restored != _DROPPED].tobytes().decode("utf-32-le").encode()
+        widths = np.searchsorted([1, 0x80, 0x800], restored, "right")
+        return to_binary(np.frombuffer(encoded, np.uint8), offsets_of(widths)[offsets])
+
+    def _rejoined(self, texts: pa.Array) -> pa.Array:
+        """Texts of plain words, without the spaces that are likelier to split a word than to end one."""
+        points = _code_points(texts)
+        starts, gaps = np.flatnonzero(np.diff(points != _SPACE, prepend=False)).reshape(-1, 2).T
+        is_doubtful = (self._gains_without(points, gaps) > -LOG_SPLIT / 2) & (points[gaps + 1] != _SPACE)
+        places, offsets = _doubtful_runs(starts, gaps, is_doubtful)
+        kinds = np.where(points[places] == _SPACE, _GAP, _OTHER_LETTER)
+        kinds[offsets[1:] - 1] = 0
+        dropped = places[self._best_paths(points[places], offsets, len(PATTERNS) * kinds + ALONE) == _DROPPED]
+        data, bounds = from_binary(texts)
+        dropped_bytes = np.flatnonzero(data == _SPACE)[np.searchsorted(gaps, dropped)]
+        return to_binary(np.delete(data, dropped_bytes), bounds - np.searchsorted(dropped_bytes, bounds))
+
+    def _gains_without(self, points: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """By how much the log probability rises if the space at one of ``gaps``, and no other, is left out."""
+        joined, in_word = 0, True
+        for distance in (1, 2, 3):
+            earlier = self._classes[points[gaps - distance]] * in_word
+            joined, in_word = joined + earlier * CLASSES ** (distance - 1), earlier > 0
+        gains, apart, in_word = -self._log_probabilities[joined * CLASSES], 0, True
+        for distance in (1, 2, 3):
+            later = self._classes[points.take(gaps + distance, mode="clip")]
+            joined, apart = joined % _CONTEXTS * CLASSES + later, apart * CLASSES + later
+            gains += (self._log_probabilities[joined] - self._log_probabilities[apart]) * in_word
+            in_word = in_word & (later > 0)
+        return gains
+
+    def _best_paths(self, points: np.ndarray, offsets: np.ndarray, options: np.ndarray) -> np.ndarray:
+        """What each character is read as: Viterbi's algorithm on all units side by side, with a path per context."""
         is_last = np.zeros(len(points), bool)
         is_last[offsets[1:] - 1] = True
 
-        places, contexts, scores = offsets[:-1], np.zeros(len(units), np.int64), np.zeros(len(units))
-        unfinished, trail = np.arange(len(units)), []
+        places, units = offsets[:-1], len(offsets) - 1
+        contexts, scores, unfinished, trail = np.zeros(units, np.int64), np.zeros(units), np.arange(units), []
         while len(places):
             firsts = self._arc_offsets[options[places]]
             counts = self._arc_offsets[options[places] + 1] - firsts
@@ -97,9 +135,7 @@ class Deobfuscator:
             path = np.concatenate([path, np.flatnonzero(is_last[places])])
             restored[places[path]] = outputs[path]
             path = parents[path]
-        encoded = restored[restored != _DROPPED].tobytes().decode("utf-32-le").encode()
-        widths = np.searchsorted([1, 0x80, 0x800], restored, "right")
-        return to_binary(np.frombuffer(encoded, np.uint8), offsets_of(widths)[offsets])
+        return restored
 
     def _options(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Which list of readings applies to each character."""
@@ -116,10 +152,12 @@ class Deobfuscator:
 def readings(kind: int, pattern: int) -> list[tuple[int, float]]:
     """What a written character may stand for, with the channel's log probability.
 
-    ``kind`` is its ASCII code, or stands for any other letter or sign, or is 0 at the end of a unit.
+    ``kind`` is its ASCII code, or stands for any other letter or sign or a space between words; 0 ends a unit.
     """
     if kind == 0:
         return [(_SPACE, 0.0)]
+    if kind == _GAP:
+        return [(_SPACE, 0.0), (_DROPPED, LOG_SPLIT)]
     if kind == _OTHER_LETTER or chr(kind).isalnum():
         options = {_ITSELF: LOG_DIGIT if chr(kind).isdigit() else 0.0}
     else:
@@ -182,6 +220,16 @@ def _units(texts: pa.Array) -> Spans:
     return units.in_parts(UNIT_BYTES)
 
 
+def _doubtful_runs(starts: np.ndarray, gaps: np.ndarray, is_doubtful: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and offsets of the runs of words that doubtful gaps link, each with the gap after its last word."""
+    goes_on = np.roll(is_doubtful, 1)
+    goes_on &= ~starts_run((starts - np.maximum.accumulate(starts * ~goes_on)) // UNIT_BYTES)
+    is_continued = np.roll(goes_on, -1)
+    firsts = starts[is_continued & ~goes_on]
+    lengths = gaps[goes_on & ~is_continued] + 1 - firsts
+    return ranges(firsts, lengths), offsets_of(lengths)
+
+
 def _code_points(texts: pa.Array) -> np.ndarray:
     """The characters of all texts, with a space after each text."""
     data, _ = from_binary(pc.binary_join_element_wise(texts, "", " "))
