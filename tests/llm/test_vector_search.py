@@ -10,7 +10,7 @@ from tests.llm.corpora import defined, embeddings
 from tests.tables import read_rows
 from tillroll.llm import exact_search, graph_search
 from tillroll.llm.exact_search import PivotTable, choose_pivots, pivot_distances, search_exactly, top_inner_products
-from tillroll.llm.graph_search import nearest_neighbours, search_approximately
+from tillroll.llm.graph_search import nearest_at_recall, nearest_neighbours, search_approximately
 from tillroll.llm.neighbour_graph import Descent, build_neighbour_graph
 
 UNUSABLE = [(-1, None), (-2, [1.0, None, 0.0]), (-3, [math.nan, 1.0]), (-4, [math.inf, 1.0]), (None, [1.0] * 3)]
@@ -94,10 +94,21 @@ def test_queries_from_outside_find_their_way_over_several_shards(spark):
     assert recall(found, best_of_all(queries, rows, 5, cosine)) == pytest.approx(measured) and measured >= 0.9
 
 
+def test_a_beam_that_finds_too_little_is_widened_and_the_widest_one_warns(spark, monkeypatch):
+    vectors = list(enumerate(clustered(830, 24, 1, 30.0).tolist()))
+    queries, rows = embeddings(spark, vectors[:30]), vectors[30:]
+    expected = best_of_all(vectors[:30], rows, 5, cosine)
+    graph = build_neighbour_graph(embeddings(spark, rows), Descent(degree=8))
+    with monkeypatch.context() as narrow, pytest.warns(UserWarning, match="recall of 0"):
+        narrow.setattr(graph_search, "WIDEST_BEAM", 6)
+        assert recall(nearest_at_recall(queries, graph, k=5, beam=6).collect(), expected) < graph_search.LEAST_RECALL
+    assert recall(nearest_at_recall(queries, graph, k=5, beam=6).collect(), expected) >= graph_search.LEAST_RECALL
+
+
 @pytest.mark.parametrize("count", [0, 1, 12])
 def test_few_vectors_and_copies_are_all_found_in_order(spark, count):
     rows = [(0, [1.0, 2.0]), (1, [-1.0, 0.5, 3.0]), (2, [1e30, 1e29, 0.0])]
     rows += [(number, [0.0, 1.0, 1.0]) for number in range(9, 18)]
     table = embeddings(spark, rows[:count] * 2 + UNUSABLE + ZERO)
-    found = nearest_neighbours(table, build_neighbour_graph(table), k=5)
+    found = nearest_at_recall(table, build_neighbour_graph(table), k=5)
     assert_same_rows(found, best_of_all(rows[:count], rows[:count], 5, cosine))

@@ -5,6 +5,7 @@ nodes that have just entered its beam, and it is done when none of those gets in
 no list of visited nodes is needed. Nothing is broadcast or collected. The final beam is ranked on the original vectors.
 """
 
+import warnings
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -34,6 +35,12 @@ from tillroll.storage.scratch import materialize
 
 # Enough for 50,000 vectors of pure noise in 64 dimensions. Real embeddings need less; ``recall`` tells how much.
 BEAM = 160
+# A block of beams this wide, with their answers, still fits into a task.
+WIDEST_BEAM = 2_560
+# A search checks itself on this many queries. The recall asked of them leaves 0.9 three standard errors of room.
+CHECKED_QUERIES, LEAST_RECALL = 256, 0.93
+# Cosines that differ by less are ties to the exact search, which works in steps of one over this scale.
+_TIE, _EXACT_SCALE = 1e-6, 2**30
 # The beams of this many queries are updated together.
 QUERY_BLOCK = 64
 # A search starts from the best of so many nodes in each of so many shards, and from its own node if it has one.
@@ -83,20 +90,53 @@ def nearest_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int, beam:
 
 def recall(queries: DataFrame, graph: NeighbourGraph, k: int, beam: int = BEAM) -> float | None:
     """The share of the exact search's neighbours that this ``beam`` finds. A sample of the queries will do."""
+    return _share_found(_exact_bars(directions(queries), graph, k), nearest_neighbours(queries, graph, k, beam))
 
-    def unit(rows: DataFrame) -> DataFrame:
-        measured = rows.withColumn("length", F.sqrt(_dot("embedding", "embedding")))
-        return measured.withColumn("embedding", F.transform("embedding", lambda x: x / F.col("length")))
 
-    truth = top_inner_products(unit(directions(queries)), unit(graph.rows), k, scale=2**30)
-    found = nearest_neighbours(queries, graph, k, beam).select("query_id", "vec_id", F.lit(1).alias("is_found"))
-    return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("is_found", F.lit(0)))).first()[0]
+def nearest_at_recall(
+    queries: DataFrame, graph: NeighbourGraph, k: int, least_recall: float = LEAST_RECALL, beam: int = BEAM
+) -> DataFrame:
+    """``nearest_neighbours`` with a beam that is doubled until ``CHECKED_QUERIES`` of them reach ``least_recall``.
+
+    A fixed beam finds less as a table grows. The exact search only measures; every row returned is the graph's.
+    If even ``WIDEST_BEAM`` falls short, its result comes with a warning.
+    """
+    checked = materialize(directions(queries).orderBy(F.xxhash64("vec_id"), "node").limit(CHECKED_QUERIES))
+    bars = materialize(_exact_bars(checked, graph, k))
+    while True:
+        found = materialize(nearest_neighbours(queries, graph, k, beam))
+        reached = _share_found(bars, found.join(F.broadcast(bars), "query_id", "left_semi"))
+        if reached is None or reached >= least_recall:
+            return found
+        if beam >= WIDEST_BEAM:
+            warnings.warn(f"a beam of {beam} has a recall of {reached:.3f}; use a graph of higher degree", stacklevel=2)
+            return found
+        beam = min(2 * beam, WIDEST_BEAM)
 
 
 def search_approximately(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every fiftieth embedding the five nearest by cosine, on a graph of all of them."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    return nearest_neighbours(every_fiftieth(embeddings), build_neighbour_graph(embeddings), k=5)
+    return nearest_at_recall(every_fiftieth(embeddings), build_neighbour_graph(embeddings), k=5)
+
+
+def _exact_bars(queries: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
+    """For each query, how many neighbours are ``due``, and the cosine of the last of them as ``bar``."""
+
+    def unit(rows: DataFrame) -> DataFrame:
+        measured = rows.dropDuplicates(["vec_id", "node"]).withColumn("length", F.sqrt(_dot("embedding", "embedding")))
+        scaled = F.transform("embedding", lambda x: x / F.col("length"))
+        return materialize(measured.select("vec_id", scaled.alias("embedding")))
+
+    truth = top_inner_products(unit(queries), unit(graph.rows), k, _EXACT_SCALE)
+    return truth.groupBy("query_id").agg(F.count("*").alias("due"), (F.min("score") / _EXACT_SCALE**2).alias("bar"))
+
+
+def _share_found(bars: DataFrame, found: DataFrame) -> float | None:
+    """A row that ties with a true neighbour is as good as that one. None if no neighbour is due."""
+    hits = F.count_if(F.col("score") >= F.col("bar") - _TIE).alias("hits")
+    by_query = bars.join(found, "query_id", "left").groupBy("query_id", "due").agg(hits)
+    return by_query.agg(F.sum("hits") / F.sum("due")).first()[0]
 
 
 def _start(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
