@@ -1,6 +1,7 @@
 """Both searches against scoring every candidate for every query."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tillroll.llm import exact_search, graph_search
 from tillroll.llm.exact_search import PivotTable, choose_pivots, pivot_distances, search_exactly, top_inner_products
 from tillroll.llm.graph_search import nearest_at_recall, nearest_neighbours, search_approximately
 from tillroll.llm.neighbour_graph import Descent, build_neighbour_graph
+from tillroll.storage.scratch import Passes
 
 UNUSABLE = [(-1, None), (-2, [1.0, None, 0.0]), (-3, [math.nan, 1.0]), (-4, [math.inf, 1.0]), (None, [1.0] * 3)]
 ZERO = [(-5, [0.0, -0.0, 0.0]), (-6, [])]
@@ -112,3 +114,23 @@ def test_few_vectors_and_copies_are_all_found_in_order(spark, count):
     table = embeddings(spark, rows[:count] * 2 + UNUSABLE + ZERO)
     found = nearest_at_recall(table, build_neighbour_graph(table), k=5)
     assert_same_rows(found, best_of_all(rows[:count], rows[:count], 5, cosine))
+
+
+def test_a_pass_leaves_no_shuffle_files(spark):
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    before = {file for folder in folders for file in folder.glob("*/shuffle_*")}
+    with Passes() as passes:
+        rows = passes.store(spark.range(100).repartition(3).selectExpr("id % 7").distinct())
+        assert {file for folder in folders for file in folder.glob("*/shuffle_*")} <= before
+        assert rows.count() == 7
+
+
+def test_a_search_in_waves_finds_the_same_and_keeps_no_finished_pass(spark, checkpoint_dir, monkeypatch):
+    vectors, before = list(enumerate(clustered(210, 8, 1, 30.0).tolist())), set(Path(checkpoint_dir).glob("*/rdd-*"))
+    queries, rows = embeddings(spark, vectors[:10]), embeddings(spark, vectors[10:])
+    graph = build_neighbour_graph(rows, Descent(degree=12))
+    at_once = nearest_neighbours(queries, graph, k=5, beam=12).collect()
+    assert len(set(Path(checkpoint_dir).glob("*/rdd-*")) - before) <= 5
+    monkeypatch.setattr(graph_search, "WAVE_PLACES", 60)
+    monkeypatch.setattr(graph_search, "PLACES_PER_NODE", 0)
+    assert sorted(nearest_neighbours(queries, graph, k=5, beam=12).collect()) == sorted(at_once)

@@ -1,4 +1,4 @@
-"""Approximate cosine neighbours by greedy search on the neighbour graph, for all queries at once.
+"""Approximate cosine neighbours by greedy search on the neighbour graph, for many queries at once.
 
 A query keeps a beam of the nearest nodes that it has seen. In each hop it asks the shards about the links of the
 nodes that have just entered its beam, and it is done when none of those gets in. The bar for entering only rises, so
@@ -8,6 +8,7 @@ no list of visited nodes is needed. Nothing is broadcast or collected. The final
 import warnings
 from functools import partial, reduce
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import from_lists, offsets_of, owners, starts_run, to_lists
+from tillroll.llm.arrays import from_binary, from_lists, offsets_of, owners, starts_run, to_binary, to_lists
 from tillroll.llm.corpus import read_corpus
 from tillroll.llm.exact_search import top_inner_products
 from tillroll.llm.neighbour_graph import (
@@ -31,7 +32,7 @@ from tillroll.llm.neighbour_graph import (
 from tillroll.llm.tasks import Batches, in_blocks, map_blocks, record_batch
 from tillroll.llm.vectors import block_count, every_fiftieth, ranked
 from tillroll.operators.ordering import top_per_group
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import Passes, materialize
 
 # Enough for 50,000 vectors of pure noise in 64 dimensions. Real embeddings need less; ``recall`` tells how much.
 BEAM = 160
@@ -45,10 +46,14 @@ _TIE, _EXACT_SCALE = 1e-6, 2**30
 QUERY_BLOCK = 64
 # A search starts from the best of so many nodes in each of so many shards, and from its own node if it has one.
 ENTRY_NODES, ENTRY_SHARDS = 64, 4
+# The beams that are searched together have this many places in all, or so many for each node of a larger graph.
+WAVE_PLACES, PLACES_PER_NODE = 1_000_000, 8
 _QUESTIONS_AT_ONCE = 64
+# Links travel as byte strings of such numbers, which Spark copies whole rather than one by one.
+_LINK = ">i8"
 _BEAMS = (
     "node bigint, code binary, near array<bigint>, cosines array<float>, "
-    "questions array<struct<shard bigint, links array<bigint>>>"
+    "questions array<struct<shard bigint, asked binary>>"
 )
 
 
@@ -60,19 +65,14 @@ def nearest_neighbours(queries: DataFrame, graph: NeighbourGraph, k: int, beam:
     part. Repeated rows count once. Other columns are ignored; no rows on either side give none.
     """
     queries, beam = directions(queries).dropDuplicates(["vec_id", "node"]), max(beam, k + 1)
-    searching = materialize(_start(queries.select("node", "embedding").dropDuplicates(["node"]), graph))
-    is_done = F.size("questions") == 0
-    finished = [searching.limit(0)]
-    while count := searching.count():
-        blocks = block_count(queries.sparkSession, count, QUERY_BLOCK)
-        heard = searching.drop("questions").unionByName(_answers(searching, graph, beam), allowMissingColumns=True)
-        heard = heard.withColumn("block", shard_of("node", blocks))
-        beams = materialize(map_blocks(heard, "block", partial(_advance, shards=graph.shards, beam=beam), _BEAMS))
-        searching = beams.where(~is_done)
-        finished.append(beams.where(is_done))
+    sought = materialize(queries.select("node", "embedding").dropDuplicates(["node"]))
+    count = sought.count()
+    # A hop moves data for every place in a beam, and both the queries and their beams grow with the table.
+    waves = max(1, ceil(count * beam / max(WAVE_PLACES, PLACES_PER_NODE * graph.nodes.count())))
+    blocks = block_count(queries.sparkSession, ceil(count / waves), QUERY_BLOCK)
+    in_waves = (sought.where(F.pmod(F.xxhash64("node"), F.lit(waves)) == wave) for wave in range(waves))
     # The codes' rounding can swap close neighbours, but hardly lifts one from far down the beam.
-    leading = F.slice("near", 1, 8 * (k + 1)).alias("near")
-    reached = reduce(DataFrame.union, (part.select("node", leading) for part in finished))
+    reached = reduce(DataFrame.union, (_search(wave, graph, beam, blocks, 8 * (k + 1)) for wave in in_waves))
 
     # Only a node's first k + 1 rows can be among the best k that are not the query itself.
     rows = top_per_group(graph.rows.dropDuplicates(["vec_id", "node"]), ["node"], [F.col("vec_id")], k + 1)
@@ -103,15 +103,19 @@ def nearest_at_recall(
     """
     checked = materialize(directions(queries).orderBy(F.xxhash64("vec_id"), "node").limit(CHECKED_QUERIES))
     bars = materialize(_exact_bars(checked, graph, k))
+    tried = queries
     while True:
-        found = materialize(nearest_neighbours(queries, graph, k, beam))
+        found = materialize(nearest_neighbours(tried, graph, k, beam))
         reached = _share_found(bars, found.join(F.broadcast(bars), "query_id", "left_semi"))
         if reached is None or reached >= least_recall:
-            return found
+            break
         if beam >= WIDEST_BEAM:
             warnings.warn(f"a beam of {beam} has a recall of {reached:.3f}; use a graph of higher degree", stacklevel=2)
-            return found
+            break
+        # The first beam usually suffices. Wider ones are costly, so they are tried on the checked queries alone.
+        tried = checked if checked.count() == CHECKED_QUERIES else queries
         beam = min(2 * beam, WIDEST_BEAM)
+    return found if tried is queries else nearest_neighbours(queries, graph, k, beam)
 
 
 def search_approximately(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +129,7 @@ def _exact_bars(queries: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
 
     def unit(rows: DataFrame) -> DataFrame:
         measured = rows.dropDuplicates(["vec_id", "node"]).withColumn("length", F.sqrt(_dot("embedding", "embedding")))
-        scaled = F.transform("embedding", lambda x: x / F.col("length"))
+        scaled = F.zip_with("embedding", F.array_repeat("length", F.size("embedding")), lambda x, length: x / length)
         return materialize(measured.select("vec_id", scaled.alias("embedding")))
 
     truth = top_inner_products(unit(queries), unit(graph.rows), k, _EXACT_SCALE)
@@ -139,11 +143,23 @@ def _share_found(bars: DataFrame, found: DataFrame) -> float | None:
     return by_query.agg(F.sum("hits") / F.sum("due")).first()[0]
 
 
+def _search(queries: DataFrame, graph: NeighbourGraph, beam: int, blocks: int, leading: int) -> DataFrame:
+    """Each query's ``node`` with the ``leading`` nodes of its final beam as ``near``."""
+    advance = partial(_advance, shards=graph.shards, beam=beam)
+    with Passes() as hops:
+        beams = hops.store(_start(queries, graph))
+        while beams.where(F.size("questions") > 0).count():
+            heard = beams.drop("questions").unionByName(_answers(beams, graph, beam), allowMissingColumns=True)
+            heard = heard.withColumn("block", shard_of("node", blocks))
+            beams = hops.store(map_blocks(heard, "block", advance, _BEAMS))
+        return materialize(beams.select("node", F.slice("near", 1, leading).alias("near")))
+
+
 def _start(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
     """Empty beams with their first questions. One without nodes leaves the choice to the shard."""
-    own = F.struct(shard_of("node", graph.shards), F.array("node").alias("links"))
+    own = F.struct(shard_of("node", graph.shards), F.unhex(F.lpad(F.hex("node"), 16, "0")).alias("asked"))
     drawn = (shard_of(F.xxhash64("node", F.lit(draw)), graph.shards) for draw in range(ENTRY_SHARDS))
-    questions = F.array(own, *(F.struct(shard, F.col("near").alias("links")) for shard in drawn))
+    questions = F.array(own, *(F.struct(shard, F.lit(b"").alias("asked")) for shard in drawn))
     return without_neighbours(queries, graph.width).withColumn("questions", F.array_distinct(questions))
 
 
@@ -155,7 +171,7 @@ class _Shard:
 
     def answer(self, questions: pa.RecordBatch, most: int) -> pa.RecordBatch:
         """For each question, the nearest of the nodes asked about that beat its bar, with their links."""
-        queries, (asked, counts) = questions["node"].to_numpy(), from_lists(questions["links"])
+        queries, (asked, counts) = questions["node"].to_numpy(), _read_links(questions["asked"])
         starting = np.flatnonzero(counts == 0)
         entries = ((queries[starting, None] >> 20) + np.arange(ENTRY_NODES)) % len(self._places)
         rows = np.concatenate([owners(counts), np.repeat(starting, ENTRY_NODES)])
@@ -164,7 +180,9 @@ class _Shard:
         passed = np.flatnonzero((places >= 0) & (cosines > questions["bar"].to_numpy()[rows]))
         best = passed[best_distinct(rows[passed], self._places.to_numpy()[places[passed]], cosines[passed], most)]
         found = self._nodes.select(["node", "links"]).take(places[best])
-        return record_batch(node=queries[rows[best]], found=found["node"], cosine=cosines[best], links=found["links"])
+        linked, degrees = from_lists(found["links"])
+        links = to_binary(linked.astype(_LINK), offsets_of(degrees))
+        return record_batch(node=queries[rows[best]], found=found["node"], cosine=cosines[best], links=links)
 
 
 def _answers(searching: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
@@ -188,7 +206,7 @@ def _answers(searching: DataFrame, graph: NeighbourGraph, beam: int) -> DataFram
 
     questions = searching.select("node", "code", bar(beam), F.inline("questions"))
     rows = in_blocks(graph.nodes.unionByName(questions, allowMissingColumns=True), "shard")
-    schema = "node bigint, found bigint, cosine float, links array<bigint>"
+    schema = "node bigint, found bigint, cosine float, links binary"
     return rows.sortWithinPartitions("shard", F.col("bar").isNotNull()).mapInArrow(answer, schema)
 
 
@@ -201,11 +219,11 @@ def _advance(heard: pa.RecordBatch, shards: int, beam: int) -> pa.RecordBatch:
     best = best_distinct(rows, near, cosines, beam)
 
     entered = best[best >= len(kept)]
-    links, counts = from_lists(answers["links"].take(entered - len(kept)))
+    links, counts = _read_links(answers["links"].take(entered - len(kept)))
     asked = pd.DataFrame({"row": np.repeat(rows[entered], counts), "shard": links % shards, "node": links})
     row, shard, node = asked.drop_duplicates(["row", "node"]).sort_values(["row", "shard"]).to_numpy().T
     firsts = np.flatnonzero(starts_run(row, shard))
-    questions = record_batch(shard=shard[firsts], links=to_lists(node, np.append(firsts, len(node))))
+    questions = record_batch(shard=shard[firsts], asked=to_binary(node.astype(_LINK), np.append(firsts, len(node))))
 
     offsets = offsets_of(np.bincount(rows[best], minlength=len(beams)))
     return record_batch(
@@ -217,6 +235,11 @@ def _advance(heard: pa.RecordBatch, shards: int, beam: int) -> pa.RecordBatch:
     )
 
 
+def _read_links(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    nodes, offsets = from_binary(rows, _LINK)
+    return nodes.astype(np.int64), np.diff(offsets)
+
+
 def _dot(one: str, other: str) -> Column:
     products = F.zip_with(one, other, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -2,7 +2,8 @@
 
 A neighbour of a neighbour is likely a neighbour. In each pass, every node is host to the nodes that it lists and the
 nearest of those that list it. A join brings these guests' vectors to the host, where they are compared with each
-other, and each node keeps the best that it was offered. Every pass ends in a reliable checkpoint.
+other, and each node keeps the best that it was offered. Every pass ends in a reliable checkpoint, which takes the
+place of the one before.
 
 A node is a distinct vector, named by its hash, so any number of copies is one node; and a host has at most twice
 ``degree`` guests, however popular it is. Nodes lie in shards of bounded size, and a vector travels to a shard once,
@@ -22,7 +23,7 @@ from tillroll.llm.arrays import from_binary, from_lists, offsets_of, owners, pla
 from tillroll.llm.tasks import Batches, map_blocks, record_batch
 from tillroll.llm.vectors import as_matrix, block_count, count_and_width, finite_vectors
 from tillroll.operators.ordering import top_per_group
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import Passes, materialize
 
 # The vectors that the guests of one shard bring take at most about this much memory.
 SHARD_BYTES = 32 * 1024**2
@@ -90,17 +91,18 @@ def build_neighbour_graph(vectors: DataFrame, descent: Descent = Descent()) -> N
     host = F.explode(F.array(*(F.pmod(F.xxhash64("node", F.lit(visit)), F.lit(hosts)) for visit in range(visits))))
     guests = distinct.select(host.alias("host"), "node", F.lit(True).alias("is_new"))
     graph = without_neighbours(distinct, width)
-    for _ in range(descent.max_passes):
-        graph = materialize(_descend(graph, guests, shards, descent.degree))
-        guests = _guests(graph, descent.degree)
-        replaced = graph.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
-        if replaced <= descent.tolerance * descent.degree * count:
-            break
-
-    links = guests.groupBy("host").agg(F.collect_set("node").alias("links")).withColumnRenamed("host", "node")
-    linked = graph.join(links, "node", "left").withColumn("links", F.coalesce("links", "near"))
-    nodes = linked.select(shard_of("node", shards), "node", "code", "links")
-    return NeighbourGraph(materialize(nodes), rows, shards, width)
+    with Passes() as passes:
+        for _ in range(descent.max_passes):
+            graph = passes.store(_descend(graph, guests, shards, descent.degree))
+            guests = _guests(graph, descent.degree)
+            replaced = graph.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
+            if replaced <= descent.tolerance * descent.degree * count:
+                break
+
+        links = guests.groupBy("host").agg(F.collect_set("node").alias("links")).withColumnRenamed("host", "node")
+        linked = graph.join(links, "node", "left").withColumn("links", F.coalesce("links", "near"))
+        nodes = linked.select(shard_of("node", shards), "node", "code", "links")
+        return NeighbourGraph(materialize(nodes), rows, shards, width)
 
 
 def shard_of(node: str | Column, shards: int) -> Column:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,35 @@ def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     if plan.stats().sizeInBytes() < 2**128:
         return stored
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+
+
+class Passes:
+    """The results of a loop, of which only the latest takes up disk, and none once the ``with`` block has ended.
+
+    Spark keeps shuffle files and checkpoints until a garbage collection happens to find them, so a loop would need
+    room for all of its passes. Only what ``store`` itself has written is removed.
+    """
+
+    def __init__(self):
+        self._latest: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove_latest()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows in place of the previous result, which can no longer be read."""
+        stored = materialize(rows)
+        rows._jdf.queryExecution().executedPlan().execute().cleanShuffleDependencies(True)
+        self._remove_latest()
+        self._latest = stored
+        return stored
+
+    def _remove_latest(self) -> None:
+        if self._latest is not None:
+            spark, written = self._latest.sparkSession, self._latest._jdf.queryExecution().analyzed().rdd()
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written.getCheckpointFile().get())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._latest = None
