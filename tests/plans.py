@@ -25,6 +25,10 @@ class Run:
     def written_rows(self) -> int:
         return sum(task["Output Metrics"]["Records Written"] for task in self._tasks())
 
+    @property
+    def shuffled_rows(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._tasks())
+
     @property
     def most_rows_shuffled_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._tasks())

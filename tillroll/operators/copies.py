@@ -3,12 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.filters import sift
+
 
 def without_copies(rows: DataFrame) -> DataFrame:
     """One of each set of copies; without ``line_no``, one row per file. Tasks drop most before the shuffle."""
     return rows.dropDuplicates([name for name in ("file_id", "line_no") if name in rows.columns])
 
 
+def without_stored_copies(rows: DataFrame) -> DataFrame:
+    """``without_copies`` for rows that are cheap to read again. Only files whose keys show copies are shuffled."""
+    if "line_no" in rows.columns:
+        groups, distinct = rows.groupBy("file_id", _word()), F.coalesce(F.bit_count(F.bit_or(_bit())), F.lit(1))
+    else:
+        groups, distinct = rows.groupBy("file_id"), F.lit(1)
+    repeated = groups.agg((F.count("*") > distinct).alias("has_copies")).where("has_copies")
+    doubtful, single = sift(rows, repeated, ["file_id"])
+    return single.unionByName(without_copies(doubtful))
+
+
 def line_bitmaps(lines: DataFrame) -> DataFrame:
     """Which lines there are: one row per ``place`` and file, or per ``word`` of 64 lines, with their ``bits`` set."""
     return lines.groupBy("place", "file_id", _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))

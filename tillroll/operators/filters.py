@@ -1,8 +1,13 @@
-"""Filtering on columns that are costly to compute."""
+"""Filtering on columns that are costly to compute, and on keys that are too many to broadcast."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A filter has at most 2^18 words of 64 bits. With a million keys it lets about 2% of other rows through.
+_FILTER_WORD_BITS = 18
+
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)``, applied after the columns are computed.
@@ -10,3 +15,20 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     Spark would push a plain filter below them, and so parse a text once more for each mention of its value.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those that may agree with one of ``keys`` and those that do not.
+
+    The keys are broadcast as a Bloom filter of bounded size, so more keys only put more rows into the first part. The
+    columns ``on`` have the same types on both sides; nulls agree with each other. Each part reads ``rows`` anew.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = one.bitwiseOR(other)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_agree = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.where(may_agree).select(rows.columns), probed.where(~may_agree).select(rows.columns)

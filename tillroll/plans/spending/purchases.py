@@ -123,7 +123,7 @@ def store_spending_lines(classified: DataFrame, path: str) -> StoredTable:
     It also keeps each line's printed quantity and upload time, so that the reports can be computed from it.
     """
     table = monthly_table(classified.sparkSession, path)
-    table.replace(with_month(classified.select(*SPENDING_LINE_COLUMNS, "quantity", "uploaded_at")))
+    table.replace(with_month(classified.select(*SPENDING_LINE_COLUMNS, "quantity", "uploaded_at")), bulk=True)
     return table
 
 

@@ -7,7 +7,9 @@ up the table, so a reader sees the table either before the change or after it. O
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,12 @@ from pyspark.sql.types import StructType
 
 from tillroll.storage.files import Files
 
+# Rows that are read from more than this are too many to shuffle merely for the sake of fewer files.
+BULK_BYTES = 16 * 1024**2
+# A task writes to this many partitions at once. Only if it meets more does it sort its remaining rows.
+_OPEN_FILES = 48
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class StoredTable:
     """A table made of named parts: the values of the text column ``partition_by``, or the labels of appends."""
@@ -43,9 +51,12 @@ class StoredTable:
         folders = [f"{self.path}/{path}" for name, path in latest["parts"].items() if parts is None or name in parts]
         return self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
 
-    def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Let ``rows`` take the place of the named parts, or of the whole table. Other parts are not rewritten."""
-        self._replace(self._balanced(rows), parts)
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None, bulk: bool = False) -> None:
+        """Let ``rows`` take the place of the named parts, or of the whole table. Other parts are not rewritten.
+
+        ``bulk`` suits rows that come straight from files: beyond ``BULK_BYTES``, each task writes what it has read.
+        """
+        self._replace(self._balanced(rows, bulk), parts)
 
     def update(self, change: Callable[[DataFrame], DataFrame], parts: Collection[str]) -> None:
         """Rewrite the named parts with a ``change`` that leaves each row in its part. This needs no shuffle."""
@@ -91,13 +102,16 @@ class StoredTable:
         kept = {name: path for name, path in latest["parts"].items() if parts is not None and name not in parts}
         self._commit(latest, rows, kept, self._write(rows, "all"))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, bulk: bool = False) -> DataFrame:
         """Give a small partition one file, and split a large one among many tasks."""
-        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+        if not self._partition_by or (bulk and _is_bulky(rows)):
+            return rows
+        return rows.hint("rebalance", self._partition_by)
 
     def _write(self, rows: DataFrame, label: str, **options: int) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+        with _without_sorting(rows.sparkSession) if self._partition_by else nullcontext():
+            rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         return self._parts_in(folder, label)
 
     def _parts_in(self, folder: str, label: str) -> dict[str, str]:
@@ -147,3 +161,19 @@ class KeyedTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [F.max_by(name, "_sequence").alias(name) for name in changes.columns if name not in self._keys]
         return changes.groupBy(self._keys).agg(*values).select(changes.columns)
+
+
+def _is_bulky(rows: DataFrame) -> bool:
+    paths = map(unquote, rows.inputFiles())
+    return any(size > BULK_BYTES for size in accumulate(Files(rows.sparkSession, path).size(path) for path in paths))
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """By default a task sorts all of its rows by partition before it writes any, and spills them if they are many."""
+    chosen = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(chosen) or _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, chosen)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.copies import without_copies
+from tillroll.operators.copies import without_copies, without_stored_copies
 from tillroll.schemas import TABLES
 from tillroll.storage.files import Files
 
@@ -33,7 +33,10 @@ def read_once(
 
     ``project`` picks the nested fields that are needed. Spark cannot leave out the others once copies are dropped.
     """
-    return without_copies(project(read_spread(spark, data_dir, name)))
+    rows = read_table(spark, data_dir, name)
+    spread = spread_if_needed(rows, table_path(data_dir, name))
+    # Spreading has brought the copies together already.
+    return without_stored_copies(project(rows)) if spread is rows else without_copies(project(spread))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
