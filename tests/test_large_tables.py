@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.plans import Run, recorded
+from tests.plans import Run, recorded, settings
 from tests.tables import entry, line, receipt, sale, sheet_row, write_file, write_tables
 from tillroll.catalog import JOBS
-from tillroll.operators import copies
+from tillroll.operators import copies, partitioning
+from tillroll.plans.spending import exports
 from tillroll.schemas import TABLES
 from tillroll.sinks import tables
 
@@ -56,6 +57,7 @@ def many_files(tmp_path_factory) -> str:
 @pytest.fixture(autouse=True)
 def small_bounds(monkeypatch):
     monkeypatch.setattr(tables, "BULK_BYTES", 0)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1_300)
 
 
 def checked_run(spark, many_files: str, name: str, *output: str) -> Run:
@@ -73,3 +75,18 @@ def test_copies_with_odd_keys_are_dropped_too(spark):
     keys = [(file_id, line_no) for file_id in numbers for line_no in numbers]
     rows = spark.createDataFrame(keys + list(zip(numbers, numbers, strict=True)), "file_id long, line_no int")
     assert_same_rows(copies.without_stored_copies(rows), keys)
+
+
+def test_tasks_write_the_same_household_files_as_sparks_writer(spark, many_files, tmp_path, monkeypatch):
+    def exported(name: str) -> tuple[list, dict]:
+        described = sorted(exports.export_household_files(spark, many_files, str(tmp_path / name)).collect())
+        folders = Path(tmp_path, name, "current").glob("household_id=*")
+        return described, {folder.name: [file.read_bytes() for file in sorted(folder.iterdir())] for folder in folders}
+
+    expected = exported("few")
+    monkeypatch.setattr(exports, "MANY_FILES", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "333"}), recorded(spark) as run:
+        assert exported("many files") == expected
+    assert run.shuffled_rows < LINES / 4 and run.written_rows < 2 * LINES
+    monkeypatch.setattr(exports, "LARGE_HOUSEHOLD", 1_000)
+    assert exported("many files") == expected

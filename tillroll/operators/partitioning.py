@@ -1,7 +1,19 @@
-"""Partitioning for steps whose work is large compared with their input."""
+"""Partitioning for steps whose work is large compared with their input, and for moving very many rows."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+from math import ceil
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+# A task sorts this many rows of a few hundred bytes without spilling.
+ROWS_PER_TASK = 1_000_000
+# A task packs this much at once. Among more receivers than this, its parcels would be too small to gain anything.
+_PACKED_BYTES, _MOST_RECEIVERS = 64 * 1024**2, 2_000
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -10,3 +22,58 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out evenly to all tasks. Going by their size alone, Spark would leave them to very few."""
     return rows.repartition(shuffle_tasks(rows.sparkSession))
+
+
+def fits_a_task(count: int) -> bool:
+    return count <= ROWS_PER_TASK
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """Among how many tasks to divide ``count`` rows, so that each can sort its share in memory."""
+    if fits_a_task(count):
+        return shuffle_tasks(spark)
+    return max(spark.sparkContext.defaultParallelism, ceil(count / ROWS_PER_TASK))
+
+
+def to_tasks(rows: DataFrame, task: str, count: int) -> DataFrame:
+    """Send each of the ``count`` rows to the one of their ``tasks_for`` whose number is in the column ``task``.
+
+    Many rows travel in parcels that are compressed column by column, in a fraction of the room that single rows take.
+    """
+    tasks = tasks_for(rows.sparkSession, count)
+    if fits_a_task(count) or tasks > _MOST_RECEIVERS:
+        return rows.repartitionById(tasks, task)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            if (size := size + batch.nbytes) >= _PACKED_BYTES:
+                yield _parcels(held, task)
+                held, size = [], 0
+        if held:
+            yield _parcels(held, task)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                yield from pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).iter_batches(10_000, use_threads=False)
+
+    parcels = rows.mapInArrow(pack, "task int, parcel binary").repartitionById(tasks, "task")
+    return parcels.mapInArrow(unpack, rows.schema.toNullable())
+
+
+def runs_of(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The stretches of successive rows that are equal in ``column``."""
+    return (batch[start:end] for start, end in pairwise([0, *pc.run_end_encode(batch[column]).run_ends.to_pylist()]))
+
+
+def _parcels(batches: list[pa.RecordBatch], task: str) -> pa.RecordBatch:
+    receivers, parcels = [], []
+    for batch in pa.Table.from_batches(batches).combine_chunks().to_batches():
+        for rows in runs_of(batch.sort_by(task), task):
+            parcel = pa.BufferOutputStream()
+            pq.write_table(pa.table(rows), parcel, compression="zstd", write_statistics=False, store_schema=False)
+            receivers.append(rows[task][0].as_py())
+            parcels.append(parcel.getvalue().to_pybytes())
+    return pa.record_batch([pa.array(receivers, pa.int32()), pa.array(parcels, pa.binary())], ["task", "parcel"])

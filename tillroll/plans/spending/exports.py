@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import sheet_day
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import ROW_ID, number_rows, number_stored_rows, with_row_id
+from tillroll.operators.partitioning import tasks_for, to_tasks
 from tillroll.plans.spending.normalize import SUMMABLE_RULES, read_united_rows, united_rows
 from tillroll.plans.spending.purchases import (
     BOTH_STORES,
@@ -18,14 +21,22 @@ from tillroll.plans.spending.purchases import (
     read_shared_dictionary,
 )
 from tillroll.schemas import SPENDING, SPENDING_COLUMNS
-from tillroll.sinks.csv_export import read_export, write_export, write_export_folders
+from tillroll.sinks.csv_export import is_mounted, read_export, write_export, write_export_folders, write_mounted_folders
 from tillroll.sinks.sheet import BATCH_ROWS
 from tillroll.sources.tables import read_once
-from tillroll.storage.scratch import materialize, scratch_path
+from tillroll.storage.scratch import materialize, scratch_path, spool
 
 # The export is ordered by text, as a spreadsheet would order it: 01/02/2025 precedes 12/31/2024.
 EXPORT_ORDER = ["date", "time"]
 LEDGER_ORDER = ["day", "time", *LINE_KEY]
+# From this many files on, creating them costs Spark's writer more than filling them.
+MANY_FILES = 100
+# A household with more lines is sorted and written by many tasks.
+LARGE_HOUSEHOLD = 250_000
+_FILE_DESCRIPTION = pa.schema(
+    dict.fromkeys(["household_id", "batch_no", "row_count", "cents"], pa.int64())
+    | {"first_day": pa.date32(), "last_day": pa.date32(), "categories": pa.int64()}
+)
 
 
 def in_export_order(rows: DataFrame, ties: Sequence[str], chronological: bool = False) -> DataFrame:
@@ -55,10 +66,44 @@ def ledger(lines: DataFrame) -> DataFrame:
 
 def export_by_household(classified: DataFrame, export: str, rows_per_file: int = BATCH_ROWS) -> DataFrame:
     """Write each household's lines in time order to its own folder, and describe every file written."""
-    stored = materialize(classified.select(SPENDING_LINE_COLUMNS))
-    batched = number_stored_rows(stored, LEDGER_ORDER, ["household_id"]).withColumn(
-        "batch_no", F.expr(f"(seq_no - 1) div {rows_per_file}")
-    )
+    spark, stored = classified.sparkSession, spool(classified.select(SPENDING_LINE_COLUMNS))
+    size, sizes = F.col("count"), stored.groupBy("household_id").count()
+    large_ones = F.collect_list(F.when(size > LARGE_HOUSEHOLD, F.col("household_id")))
+    count, files, large = sizes.agg(F.sum(size), F.sum(F.ceil(size / rows_per_file)), large_ones).first()
+    if (files or 0) < MANY_FILES or not is_mounted(spark, export):
+        return _export_through_hadoop(_in_batches(stored, rows_per_file), export, rows_per_file)
+
+    # A household goes to one task whole, and is cut into files there. Only a large one is cut beforehand.
+    is_large = F.col("household_id").isin(large).eqNullSafe(True)
+    rows = stored.where(~is_large).withColumn("first_file", F.lit(0).cast("bigint"))
+    if large:
+        rows = rows.union(_in_batches(stored.where(is_large), rows_per_file).select(*stored.columns, "batch_no"))
+    task = F.pmod(F.hash("household_id", "first_file"), F.lit(tasks_for(spark, count)))
+    dealt = to_tasks(rows.withColumn("_task", task), "_task", count).drop("_task")
+    in_order = dealt.sortWithinPartitions("household_id", "first_file", *LEDGER_ORDER)
+    needed = ["household_id", "cents", "day", "category"]
+    return write_mounted_folders(in_order, export, "household_id", rows_per_file, _describe, needed, _FILE_DESCRIPTION)
+
+
+def _in_batches(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    numbered = number_stored_rows(stored, LEDGER_ORDER, ["household_id"])
+    return numbered.withColumn("batch_no", F.expr(f"(seq_no - 1) div {rows_per_file}"))
+
+
+def _describe(batch_no: int, lines: pa.Table) -> dict:
+    days = pc.min_max(lines["day"]).as_py()
+    return {
+        "household_id": lines["household_id"][0].as_py(),
+        "batch_no": batch_no,
+        "row_count": len(lines),
+        "cents": pc.sum(lines["cents"]).as_py(),
+        "first_day": days["min"],
+        "last_day": days["max"],
+        "categories": pc.count_distinct(lines["category"]).as_py(),
+    }
+
+
+def _export_through_hadoop(batched: DataFrame, export: str, rows_per_file: int) -> DataFrame:
     # A task gets whole batches in order, so the writer starts a new file exactly where a batch ends, and a
     # household's file names sort like its batches. A large household is written by many tasks.
     in_order = batched.repartitionByRange("household_id", "batch_no").sortWithinPartitions("household_id", "seq_no")

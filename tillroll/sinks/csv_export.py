@@ -5,9 +5,19 @@ is complete, so a failed write leaves the previous export as it was. Replaced ex
 ``<export>/previous``.
 """
 
+import os
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.storage.files import WITHOUT_CHECKSUM_FILES, published
+from tillroll.operators.partitioning import runs_of
+from tillroll.storage.files import WITHOUT_CHECKSUM_FILES, Files, published
+from tillroll.storage.scratch import materialize
 
 # RFC 4180 quoting, with text written as it is. Empty text and null both give an empty field.
 CSV_OPTIONS = {
@@ -20,6 +30,8 @@ CSV_OPTIONS = {
 # A draft stays hidden until it is complete, so each task may put its own files in place. By default one thread
 # would move all of them, one by one, at the end.
 _TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+# What Spark calls the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def current_export(export: str) -> str:
@@ -39,6 +51,55 @@ def write_export_folders(rows: DataFrame, export: str, folder_by: str, rows_per_
     _publish(rows.sparkSession, rows.write.partitionBy(folder_by).option("maxRecordsPerFile", rows_per_file), export)
 
 
+def is_mounted(spark: SparkSession, export: str) -> bool:
+    return Files(spark, export).qualified(export).startswith("file:")
+
+
+def write_mounted_folders(
+    rows: DataFrame,
+    export: str,
+    folder_by: str,
+    rows_per_file: int,
+    describe: Callable[[int, pa.Table], dict],
+    described_by: Sequence[str],
+    description: pa.Schema,
+) -> DataFrame:
+    """``write_export_folders`` for very many files on a mounted file system, where Hadoop starts processes for each.
+
+    Rows that agree in the integers ``folder_by`` and ``first_file`` lie together in one task, in order. They are cut
+    into files that are numbered on from ``first_file``. Returns what ``describe`` makes of each file's number and its
+    columns ``described_by``.
+    """
+    cells = [name for name in rows.columns if name not in (folder_by, "first_file")]
+    heading, options = ",".join(cells).encode(), {name: str(value) for name, value in CSV_OPTIONS.items()}
+    value = F.coalesce(F.col(folder_by).cast("bigint").cast("string"), F.lit(_NULL_FOLDER))
+    lines = rows.select(
+        *described_by,
+        F.concat_ws("/", value, "first_file").alias("_run"),
+        F.to_csv(F.struct(*cells), options).cast("binary").alias("_line"),
+    )
+    with published(rows.sparkSession, current_export(export)) as draft:
+        root = draft.removeprefix("file:")
+
+        def write_file(value: str, number: int, content: pa.Table) -> dict:
+            folder = f"{root}/{folder_by}={value}"
+            os.makedirs(folder, exist_ok=True)
+            # Another attempt of the same task may be writing the same file.
+            with open(f"{folder}/.draft-{uuid.uuid4().hex}", "wb") as file:
+                file.write(b"\n".join([heading, *content["_line"].to_numpy(), b""]))
+            os.replace(file.name, f"{folder}/part-{number:010d}.csv")
+            return describe(number, content)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for written in batched((write_file(*file) for file in _files(batches, rows_per_file)), 10_000):
+                yield pa.RecordBatch.from_pylist(written, description)
+
+        os.makedirs(root)
+        described = materialize(lines.mapInArrow(write, from_arrow_schema(description)))
+        open(f"{root}/_SUCCESS", "x").close()
+    return described
+
+
 def read_export(spark: SparkSession, export: str, schema: str) -> DataFrame:
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, lineSep="\n", mode="FAILFAST")
     return reader.csv(current_export(export))
@@ -47,3 +108,18 @@ def read_export(spark: SparkSession, export: str, schema: str) -> DataFrame:
 def _publish(spark: SparkSession, writer: DataFrameWriter, export: str) -> None:
     with published(spark, current_export(export)) as draft:
         writer.options(**CSV_OPTIONS, **WITHOUT_CHECKSUM_FILES, **_TASKS_COMMIT).csv(draft)
+
+
+def _files(batches: Iterator[pa.RecordBatch], rows_per_file: int) -> Iterator[tuple[str, int, pa.Table]]:
+    """The folder's value, the number and the rows of each file."""
+    pieces = (piece for batch in batches for piece in runs_of(batch, "_run"))
+    for run, of_run in groupby(pieces, key=lambda piece: piece["_run"][0].as_py()):
+        value, first_file = run.split("/")
+        number, held = int(first_file), []
+        for piece in of_run:
+            rest = pa.Table.from_batches([*held, piece])
+            while len(rest) > rows_per_file:
+                yield value, number, rest[:rows_per_file]
+                number, rest = number + 1, rest[rows_per_file:]
+            held = rest.to_batches()
+        yield value, number, rest

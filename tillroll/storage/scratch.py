@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark deals files out by their size, and larger ones, being compressed so well, would give a task too many rows.
+_SPOOLED_PER_FILE = 250_000
 
 
 @cache
@@ -41,6 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _without_runaway_estimate(rows.checkpoint())
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """``materialize`` for many plain rows. Parquet takes a fraction of the room, and is read column by column."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "spool")
+    rows.write.options(compression="zstd", maxRecordsPerFile=_SPOOLED_PER_FILE).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     """Forget a checkpoint's estimated size once it is beyond any real one.
 
