@@ -90,3 +90,11 @@ def test_tasks_write_the_same_household_files_as_sparks_writer(spark, many_files
     assert run.shuffled_rows < LINES / 4 and run.written_rows < 2 * LINES
     monkeypatch.setattr(exports, "LARGE_HOUSEHOLD", 1_000)
     assert exported("many files") == expected
+
+
+def test_appending_and_compacting_shuffle_the_lines_only_once(spark, many_files):
+    with recorded(spark) as run:
+        months = JOBS["compact_spending_table"](spark, many_files, max_rows=700).collect()
+    assert sum(month.lines for month in months) == LINES + 4
+    assert all(month.files_before >= month.appends and month.files_after == -(-month.lines // 700) for month in months)
+    assert run.shuffled_rows < 1.5 * LINES

@@ -24,9 +24,9 @@ def append_by_quarter(table: GrowingTable, classified: DataFrame) -> None:
         lines = lines.join(table.read(), LINE_KEY, "left_anti")
     # Divided by quarter first, so that each append reads only its own lines.
     waiting = StoredTable(spark, scratch_path(spark, "quarters"), partition_by="quarter")
-    waiting.replace(lines)
+    waiting.replace(lines, bulk=True)
     for quarter in sorted(waiting.parts()):
-        table.append(waiting.read([quarter]), f"{quarter}#{len(table.labels())}")
+        table.append(waiting.read([quarter]), f"{quarter}#{len(table.labels())}", bulk=True)
     if not table.exists():
         table.append(lines.limit(0), "empty")
 

@@ -25,11 +25,11 @@ class GrowingTable(StoredTable):
         latest = self._latest()
         return latest.get("labels", list(latest["parts"]))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless an append with this label has been made before."""
+    def append(self, rows: DataFrame, label: str, bulk: bool = False) -> None:
+        """Add ``rows``, unless an append with this label has been made before. ``bulk`` is as in ``replace``."""
         latest, labels = self._latest(), self.labels()
         if label not in labels:
-            written = self._write(self._balanced(rows), label)
+            written = self._write(self._balanced(rows, bulk), label)
             self._commit(latest | {"labels": [*labels, label]}, rows, latest["parts"], written)
 
     def file_sizes(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -54,7 +54,8 @@ class GrowingTable(StoredTable):
         rows_before = F.sum("rows").over(Window.partitionBy("partition").orderBy("file")) - F.col("rows")
         placed = self.read(replaced).select(F.struct("*").alias("row"), _file(), "_metadata.row_index")
         numbered = lookup_join(placed, sizes.withColumn("before", rows_before), ["file"], "rows")
-        rows = numbered.repartition("partition", F.expr(f"(before + row_index) div {max_rows}")).select("row.*")
+        new_file = F.hash("partition", F.expr(f"(before + row_index) div {max_rows}")).alias("_new_file")
+        rows = numbered.select("row.*", new_file).repartition("_new_file").drop("_new_file")
         kept = {name: folder for name, folder in latest["parts"].items() if name not in replaced}
         self._commit(latest, rows, kept, self._write(rows, f"merged-{latest['version']}", maxRecordsPerFile=max_rows))
 

@@ -110,8 +110,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, label: str, **options: int) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
+        writer = rows.write.options(compression="zstd", **options)
         with _without_sorting(rows.sparkSession) if self._partition_by else nullcontext():
-            rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
+            writer.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by)
         return self._parts_in(folder, label)
 
     def _parts_in(self, folder: str, label: str) -> dict[str, str]:
