@@ -7,10 +7,12 @@ import pytest
 
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.plans import Run, recorded, settings
-from tests.tables import entry, line, receipt, sale, sheet_row, write_file, write_tables
+from tests.tables import entry, frame, line, receipt, sale, sheet_row, write_file, write_tables
 from tillroll.catalog import JOBS
 from tillroll.operators import copies, partitioning
+from tillroll.plans.categories.maintenance import reclassify
 from tillroll.plans.spending import exports
+from tillroll.plans.spending.purchases import add_spending_lines, read_classified_purchases
 from tillroll.schemas import TABLES
 from tillroll.sinks import tables
 
@@ -98,3 +100,12 @@ def test_appending_and_compacting_shuffle_the_lines_only_once(spark, many_files)
     assert sum(month.lines for month in months) == LINES + 4
     assert all(month.files_before >= month.appends and month.files_after == -(-month.lines // 700) for month in months)
     assert run.shuffled_rows < 1.5 * LINES
+
+
+def test_reclassifying_neither_shuffles_nor_sorts_the_lines(spark, many_files, output):
+    with recorded(spark) as run:
+        table = add_spending_lines(read_classified_purchases(spark, many_files), output)
+        known = table.read().where("category != 'Other'").count()
+        changes = reclassify(table, frame(spark, "category_map", [entry(1, "Drinks", "milk")]))
+    assert changes.count() == known and {row.category for row in table.read().collect()} == {"Drinks", "Other"}
+    assert run.shuffled_rows < LINES / 4 and not run.found(r"month#\d+ ASC")

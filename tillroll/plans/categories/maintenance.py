@@ -14,7 +14,7 @@ from tillroll.plans.spending.purchases import (
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources.dictionary import ENTRY_COLUMNS, read_dictionary, write_json_dictionary
 from tillroll.sources.tables import read_table
-from tillroll.storage.scratch import materialize, scratch_path
+from tillroll.storage.scratch import scratch_path, spool
 
 
 def keyword_problems(entries: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def reclassify(table: StoredTable, entries: DataFrame) -> DataFrame:
     stored = table.read()
     dictionary = Dictionary(entries).expecting(stored)
     before = stored.withColumnsRenamed({"category": "old_category", "type": "old_type"})
-    changes = materialize(
+    changes = spool(
         dictionary.classify(before)
         .withColumnsRenamed({"category": "new_category", "type": "new_type"})
         .where((F.col("old_category") != F.col("new_category")) | (F.col("old_type") != F.col("new_type")))

@@ -15,7 +15,7 @@ from tillroll.plans.spending.receipts import receipt_parts, sale_lines
 from tillroll.schemas import STORE_A, STORE_B, UNCLASSIFIED
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources.tables import read_once, read_table
-from tillroll.storage.scratch import materialize, scratch_path
+from tillroll.storage.scratch import scratch_path, spool
 
 BOTH_STORES = (STORE_A, STORE_B)
 STORE_TABLES = {STORE_A: "receipts_a", STORE_B: "receipt_lines_b"}
@@ -133,9 +133,9 @@ def add_spending_lines(classified: DataFrame, path: str) -> StoredTable:
     if not table.exists():
         return store_spending_lines(classified, path)
     stored = table.read()
-    new = materialize(with_month(classified).select(stored.columns).join(stored, LINE_KEY, "left_anti"))
+    new = spool(with_month(classified).select(stored.columns).join(stored, LINE_KEY, "left_anti"))
     if months := months_of(new):
-        table.replace(table.read(months).unionByName(new), months)
+        table.replace(table.read(months).unionByName(new), months, bulk=True)
     return table
 
 
