@@ -1,5 +1,6 @@
 """What the jobs move about on large tables. What counts as large is scaled down to tables that a test can build."""
 
+import csv
 from datetime import datetime
 from pathlib import Path
 
@@ -62,9 +63,9 @@ def small_bounds(monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1_300)
 
 
-def checked_run(spark, many_files: str, name: str, *output: str) -> Run:
+def checked_run(spark, many_files: str, name: str, *arguments) -> Run:
     with recorded(spark) as run:
-        assert_matches_definition(JOBS[name](spark, many_files, *output), f"{many_files}/whole", name)
+        assert_matches_definition(JOBS[name](spark, many_files, *arguments), f"{many_files}/whole", name)
     return run
 
 
@@ -109,3 +110,15 @@ def test_reclassifying_neither_shuffles_nor_sorts_the_lines(spark, many_files, o
         changes = reclassify(table, frame(spark, "category_map", [entry(1, "Drinks", "milk")]))
     assert changes.count() == known and {row.category for row in table.read().collect()} == {"Drinks", "Other"}
     assert run.shuffled_rows < LINES / 4 and not run.found(r"month#\d+ ASC")
+
+
+def exported_records(export: Path) -> list[dict]:
+    texts = (file.read_text(encoding="utf-8") for file in sorted(export.glob("current/*.csv")))
+    return [record for text in texts for record in csv.DictReader(text.splitlines())]
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_the_sheet_is_numbered_and_exported_in_parcels(spark, many_files, output, single_file):
+    assert checked_run(spark, many_files, "export_whole_sheet", output, single_file).shuffled_rows < LINES / 4
+    numbers = [int(record["row_no"]) for record in exported_records(Path(output, "export"))]
+    assert len(numbers) > LINES and numbers == sorted(numbers)

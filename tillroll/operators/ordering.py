@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.constants import constant
 from tillroll.functions.text import fingerprint
-from tillroll.operators.partitioning import shuffle_tasks
+from tillroll.operators.partitioning import fits_a_task, shuffle_tasks, tasks_for, to_tasks
 from tillroll.storage.scratch import materialize
 
 ROW_ID = "_row_id"
@@ -67,13 +67,22 @@ def number_stored_rows(rows: DataFrame, order_by: Sequence[str], group_by: Seque
     Nothing is stored. A row's slice follows from its key alone, so one pass over the keys counts the slices, and one
     shuffle then sorts and numbers them. The result is laid out in that order.
     """
-    sliced = _slices_by_key(rows, [*group_by, *order_by])
+    spark, count = rows.sparkSession, rows.count()
+    sliced = _slices_by_key(rows, [*group_by, *order_by], count, tasks_for(spark, count))
     if group_by:
         return _running_in(sliced, group_by, order_by, "seq_no", F.lit(1), F.sum, _add).drop("_slice")
     sizes = dict(sorted(sliced.groupBy("_slice").count().collect()))
     rows_before = _by_slice(dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False)))
-    seq_no = rows_before + F.row_number().over(_so_far((), order_by))
-    return _for_windows(sliced).withColumn("seq_no", seq_no).drop("_slice")
+    seq_no = rows_before + F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK) + 1
+    return to_tasks(sliced, "_slice", count).sortWithinPartitions(*order_by).withColumn("seq_no", seq_no).drop("_slice")
+
+
+def sort_stored_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Lay out rows that are cheap to read again in ascending order. Many take far less disk than in ``orderBy``."""
+    if fits_a_task(count := rows.count()):
+        return rows.orderBy(*order_by)
+    sliced = _slices_by_key(rows, order_by, count, tasks_for(rows.sparkSession, count))
+    return to_tasks(sliced, "_slice", count).drop("_slice").sortWithinPartitions(*order_by)
 
 
 def sum_so_far(
@@ -163,11 +172,11 @@ def _add(own: Column, before: Column) -> Column:
     return own + F.coalesce(before, F.lit(0))
 
 
-def _slices_by_key(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _slices_by_key(rows: DataFrame, order_by: Sequence[str], count: int, slices: int) -> DataFrame:
     """Add each row's slice, found by binary search among bounds that are sampled once and become part of the plan."""
-    slices, key = shuffle_tasks(rows.sparkSession), F.struct(*order_by)
+    key = F.struct(*order_by)
     keys = rows.select(key.alias("key"))
-    sample = keys.sample(min(1.0, _SAMPLED_PER_SLICE * slices / max(rows.count(), 1)), seed=0)
+    sample = keys.sample(min(1.0, _SAMPLED_PER_SLICE * slices / max(count, 1)), seed=0)
     evenly_spaced = f"transform(sequence(1, {slices}), n -> get(keys, int(n / {slices} * size(keys))))"
     sampled = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     bounds = json.loads(sampled.select(F.to_json(F.expr(evenly_spaced))).first()[0])

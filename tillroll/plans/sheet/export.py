@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import plain_decimal
+from tillroll.operators.ordering import sort_stored_rows
 from tillroll.plans.sheet.appends import append_to_sheet
 from tillroll.schemas import SPENDING_COLUMNS, SPENDING_FIELDS, ddl
 from tillroll.sinks.csv_export import read_export, write_export
@@ -25,7 +26,8 @@ def readable_rows(sheet: DataFrame) -> DataFrame:
 
 def export_sheet(spark: SparkSession, sheet: str, export: str, single_file: bool = False) -> DataFrame:
     """Write any stored sheet, in its order, as the CSV export ``export``, and return the rows as written."""
-    write_export(readable_rows(Sheet(spark, sheet).read().orderBy("row_no")), export, single_file)
+    rows = Sheet(spark, sheet).read().select("row_no", "delivery", *SPENDING_COLUMNS)
+    write_export(readable_rows(sort_stored_rows(rows, ["row_no"])), export, single_file)
     return read_export(spark, export, _EXPORTED)
 
 
