@@ -10,7 +10,7 @@ from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.plans import Run, recorded, settings
 from tests.tables import entry, frame, line, receipt, sale, sheet_row, write_file, write_tables
 from tillroll.catalog import JOBS
-from tillroll.operators import copies, partitioning
+from tillroll.operators import copies, joins, partitioning
 from tillroll.plans.categories.maintenance import reclassify
 from tillroll.plans.spending import exports
 from tillroll.plans.spending.purchases import add_spending_lines, read_classified_purchases
@@ -122,3 +122,14 @@ def test_the_sheet_is_numbered_and_exported_in_parcels(spark, many_files, output
     assert checked_run(spark, many_files, "export_whole_sheet", output, single_file).shuffled_rows < LINES / 4
     numbers = [int(record["row_no"]) for record in exported_records(Path(output, "export"))]
     assert len(numbers) > LINES and numbers == sorted(numbers)
+
+
+def test_a_merge_shuffles_only_the_lines_of_replaced_files(spark, many_files, large_table_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    assert checked_run(spark, many_files, "upsert_replaced_files").shuffled_rows < LINES / 2
+
+
+def test_a_late_file_brings_its_early_lines_along(spark, tmp_path):
+    late, between = {"uploaded_at": datetime(2025, 9, 1)}, {"file_name": "1.csv", "uploaded_at": datetime(2025, 4, 1)}
+    folder = write_tables(tmp_path, receipt_lines_b=[line(1, 0), line(2, 0, **between), line(1, 1, **late)])
+    assert_same_rows(JOBS["upsert_replaced_files"](spark, folder).select("file_id", "line_no"), [(1, 0), (1, 1)])

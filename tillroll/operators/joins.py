@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.filters import sift
 from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.storage.scratch import materialize
 
@@ -37,6 +38,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     return _join_in_tiles(rows, lookup, on, how, counts)
 
 
+def without_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """An anti ``lookup_join`` for rows that are cheap to read again. Only those that may match are ever shuffled."""
+    lookup = materialize(lookup)
+    doubtful, unmatched = sift(rows, lookup, on)
+    return unmatched.unionByName(lookup_join(doubtful, lookup, on, weight, "left_anti"))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner many-to-many join in which the pairs of a hot key are cut into tiles for different tasks.
 

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.filters import sift
+from tillroll.operators.joins import without_keys
 from tillroll.plans.spending.purchases import (
     LINE_KEY,
     monthly_table,
@@ -17,7 +18,7 @@ from tillroll.plans.spending.purchases import (
 from tillroll.schemas import STORE_A, STORE_B
 from tillroll.sinks.tables import StoredTable
 from tillroll.sources.tables import read_table
-from tillroll.storage.scratch import materialize, scratch_path
+from tillroll.storage.scratch import materialize, scratch_path, spool
 
 BOOKS_CLOSED_AT = datetime(2025, 7, 1, tzinfo=UTC)
 # Files that agree in these columns are versions of one receipt.
@@ -47,21 +48,28 @@ class CurrentSpending:
         return self.lines.read().drop("month")
 
     def merge(self, versions: DataFrame, lines: DataFrame) -> None:
-        """Bring in the files that ``uploaded_versions`` lists, in any order. ``lines`` has all of their lines."""
+        """Bring in the files that ``uploaded_versions`` lists, in any order. ``lines`` has all of their lines.
+
+        The lines are read several times rather than shuffled, so they should be cheap to read.
+        """
         newer = materialize(self._newer_than_stored(versions))
-        files = newer.select(*RECEIPT_NAME, "version.file_id", "rows")
-        arriving = with_month(lookup_join(lines, files, [*RECEIPT_NAME, "file_id"], "rows", "left_semi"))
+        # Nearly all files win, so it is the others that the lines are held against.
+        file = [*RECEIPT_NAME, "file_id"]
+        winning = newer.select(F.struct(*RECEIPT_NAME, "version.file_id").alias("file"))
+        losing = lines.groupBy(file).count().join(winning, F.struct(*file) == F.col("file"), "left_anti")
+        arriving = with_month(without_keys(lines, losing, file, "count"))
         if not self.lines.exists():
-            self.lines.replace(arriving)
+            self.lines.replace(arriving, bulk=True)
         elif not newer.isEmpty():
-            self._replace_receipts(newer.select(RECEIPT_NAME), materialize(arriving))
-        self.versions.append(newer.drop("rows"))
+            self._replace_receipts(newer.select(RECEIPT_NAME), arriving)
+        self.versions.append(newer)
 
     def _newer_than_stored(self, versions: DataFrame) -> DataFrame:
-        """Per receipt the newest offered ``version``, unless it or a newer one is stored, and its source ``rows``."""
-        offered = versions.groupBy(RECEIPT_NAME).agg(
-            F.max(F.struct("uploaded_at", "file_id")).alias("version"), F.count("*").alias("rows")
-        )
+        """Per receipt the newest offered ``version``, unless it or a newer one is stored."""
+        # The largest struct is found by sorting, so the many rows of a file are merged first.
+        newest = F.max(F.struct("uploaded_at", "file_id")).alias("version")
+        offered = versions.groupBy(*RECEIPT_NAME, "file_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+        offered = offered.groupBy(RECEIPT_NAME).agg(newest)
         if not self.versions.exists():
             return offered
         stored = self.versions.read().groupBy(RECEIPT_NAME).agg(F.max("version").alias("stored"))
@@ -72,8 +80,8 @@ class CurrentSpending:
         stored = self.lines.read().groupBy(*RECEIPT_NAME, "month").count()
         outdated = materialize(stored.join(receipts, RECEIPT_NAME))
         months = months_of(arriving.select("month").union(outdated.select("month")))
-        kept = lookup_join(self.lines.read(months), outdated, [*RECEIPT_NAME, "month"], "count", "left_anti")
-        self.lines.replace(arriving.unionByName(kept), months)
+        kept = without_keys(self.lines.read(months), outdated, [*RECEIPT_NAME, "month"], "count")
+        self.lines.replace(arriving.unionByName(kept), months, bulk=True)
 
 
 def monthly_totals(lines: DataFrame, *also_by: str) -> DataFrame:
@@ -114,11 +122,14 @@ def upsert_replaced_files(
     receipts_a, lines_b = read_table(spark, data_dir, "receipts_a"), read_table(spark, data_dir, "receipt_lines_b")
     versions = uploaded_versions(receipts_a, lines_b)
     columns = [*LINE_KEY, "household_id", "file_name", "day", "cents", "category"]
-    lines = materialize(read_classified_purchases(spark, data_dir).select(*columns, "uploaded_at"))
+    lines = spool(read_classified_purchases(spark, data_dir).select(*columns, "uploaded_at"))
     early = F.col("uploaded_at") < first_load_before
     table.merge(versions.where(early), lines.where(early).select(columns))
     # A file may have been uploaded in parts, so a late one can have early lines too.
-    table.merge(versions.where(~early), lines.select(columns))
+    late = early.eqNullSafe(False)
+    files = versions.groupBy("place", "file_id").agg((F.bool_or(late) & F.bool_or(~late)).alias("in_parts"))
+    early_parts, _ = sift(lines.where(~late), files.where("in_parts"), ["place", "file_id"])
+    table.merge(versions.where(late), lines.where(late).union(spool(early_parts)).select(columns))
     return table.read()
 
 
