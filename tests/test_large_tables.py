@@ -12,6 +12,7 @@ from tests.tables import entry, frame, line, receipt, sale, sheet_row, write_fil
 from tillroll.catalog import JOBS
 from tillroll.operators import copies, joins, partitioning
 from tillroll.plans.categories.maintenance import reclassify
+from tillroll.plans.reports.stores import rollup
 from tillroll.plans.spending import exports
 from tillroll.plans.spending.purchases import add_spending_lines, read_classified_purchases
 from tillroll.schemas import TABLES
@@ -133,3 +134,12 @@ def test_a_late_file_brings_its_early_lines_along(spark, tmp_path):
     late, between = {"uploaded_at": datetime(2025, 9, 1)}, {"file_name": "1.csv", "uploaded_at": datetime(2025, 4, 1)}
     folder = write_tables(tmp_path, receipt_lines_b=[line(1, 0), line(2, 0, **between), line(1, 1, **late)])
     assert_same_rows(JOBS["upsert_replaced_files"](spark, folder).select("file_id", "line_no"), [(1, 0), (1, 1)])
+
+
+def test_the_rollup_does_not_shuffle_a_receipt_for_every_depth(spark):
+    columns = "id AS file_id; 1L AS household_id; DATE '2025-01-01' AS day; 2L AS cents; 0L AS saved_cents".split("; ")
+    lines = spark.range(1_000).selectExpr(*columns, "'A' AS place", "'Dairy' AS category", "'milk' AS type")
+    with recorded(spark) as run:
+        totals = rollup(lines).collect()
+    assert sorted((row.depth, *row[5:]) for row in totals) == [(depth, 1_000, 1_000, 1, 2_000, 0) for depth in range(5)]
+    assert run.shuffled_rows < 2_100

@@ -1,6 +1,6 @@
 """Spending over all households: totals with subtotals, and what discounts save."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.spending.purchases import read_classified_purchases, with_day, with_month
@@ -11,30 +11,50 @@ ROLLUP_LEVELS = ["year", "place", "category", "type"]
 def rollup(classified: DataFrame) -> DataFrame:
     """Totals by year, store, category and type at every depth, with exact counts of receipts and households.
 
-    The first aggregation leaves one row per cell and receipt, and one per cell and household; the second counts
-    them. That copies each line 10 times, where a rollup with two distinct counts would copy it 15 times.
+    The first aggregation leaves one row per finest cell and receipt, and one per finest cell and household. With such
+    a member's cells in order, each counts from the depth on at which it differs from the one before. So only the totals
+    of the finest cells are copied to the other depths, not the lines.
     """
     lines = classified.withColumns(
         {"year": F.coalesce(F.year("day").cast("string"), F.lit("unknown")), "store": F.col("place")}
     )
-    cells = [ROLLUP_LEVELS[:depth] for depth in range(len(ROLLUP_LEVELS) + 1)]
-    members = [["store", "file_id"], ["household_id"]]
+    member = ["store", "file_id", "household_id"]
     distinct_members = lines.groupingSets(
-        [cell + member for cell in cells for member in members], *ROLLUP_LEVELS, "store", "file_id", "household_id"
+        [[*ROLLUP_LEVELS, "store", "file_id"], [*ROLLUP_LEVELS, "household_id"]], *ROLLUP_LEVELS, *member
     ).agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"), F.sum("saved_cents").alias("saved_cents"))
 
+    in_order = Window.partitionBy(member).orderBy(ROLLUP_LEVELS)
+    counts_from = F.when(F.lag("year").over(in_order).isNull(), 0)
+    for depth, level in enumerate(ROLLUP_LEVELS, start=1):
+        counts_from = counts_from.when(F.lag(level).over(in_order) != F.col(level), depth)
+
     def total(name: str) -> Column:
         return F.sum(F.when(F.col("household_id").isNotNull(), F.col(name))).alias(name)
 
-    totals = distinct_members.groupBy(ROLLUP_LEVELS).agg(
+    def distinct(name: str) -> Column:
+        return F.sum(F.when(F.col("counts_from") <= F.col("depth"), F.col(name)).otherwise(0)).alias(name)
+
+    finest = distinct_members.withColumn("counts_from", counts_from).groupBy(*ROLLUP_LEVELS, "counts_from")
+    totals = finest.agg(
         total("lines"),
         F.count("file_id").alias("receipts"),
         F.count("household_id").alias("households"),
         total("cents"),
         total("saved_cents"),
     )
-    depth = sum(F.col(level).isNotNull().cast("int") for level in ROLLUP_LEVELS)
-    return totals.select(depth.alias("depth"), "*").fillna("*", ROLLUP_LEVELS)
+    shown = {level: F.when(F.col("depth") > no, F.col(level)).otherwise("*") for no, level in enumerate(ROLLUP_LEVELS)}
+    return (
+        totals.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(ROLLUP_LEVELS)))))
+        .withColumns(shown)
+        .groupBy("depth", *ROLLUP_LEVELS)
+        .agg(
+            F.sum("lines").alias("lines"),
+            distinct("receipts"),
+            distinct("households"),
+            F.sum("cents").alias("cents"),
+            F.sum("saved_cents").alias("saved_cents"),
+        )
+    )
 
 
 def savings(classified: DataFrame) -> DataFrame:
