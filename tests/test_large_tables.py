@@ -143,3 +143,9 @@ def test_the_rollup_does_not_shuffle_a_receipt_for_every_depth(spark):
         totals = rollup(lines).collect()
     assert sorted((row.depth, *row[5:]) for row in totals) == [(depth, 1_000, 1_000, 1, 2_000, 0) for depth in range(5)]
     assert run.shuffled_rows < 2_100
+
+
+def test_the_united_export_is_sorted_in_parcels(spark, many_files, output):
+    assert checked_run(spark, many_files, "unified_spending", output).shuffled_rows < LINES / 4
+    minutes = [(record["date"], record["time"]) for record in exported_records(Path(output))]
+    assert len(minutes) > LINES and minutes == sorted(minutes)

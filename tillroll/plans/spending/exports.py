@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import sheet_day
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordering import ROW_ID, number_rows, number_stored_rows, with_row_id
+from tillroll.operators.ordering import ROW_ID, number_rows, number_stored_rows, sort_stored_rows
 from tillroll.operators.partitioning import tasks_for, to_tasks
 from tillroll.plans.spending.normalize import SUMMABLE_RULES, read_united_rows, united_rows
 from tillroll.plans.spending.purchases import (
@@ -45,16 +45,29 @@ def in_export_order(rows: DataFrame, ties: Sequence[str], chronological: bool =
     ``ties`` orders rows of the same minute, which lets the sort share a crowded minute among tasks.
     """
     date = sheet_day(F.col("date")) if chronological else F.col("date")
-    return rows.withColumn("_date", date).orderBy("_date", "time", *ties).select(SPENDING_COLUMNS)
+    needed = rows.select(*dict.fromkeys([*SPENDING_COLUMNS, *ties]), date.alias("_date"))
+    return sort_stored_rows(needed, ["_date", "time", *ties]).select(SPENDING_COLUMNS)
 
 
 def export_with_ranks(rows: DataFrame, export: str, single_file: bool = False) -> DataFrame:
     """Export the rows in order, and return them with ``sort_rank``: 1 plus the number of strictly earlier rows."""
-    stored = with_row_id(rows.select(SPENDING_COLUMNS))
+    stored = spool(rows.select(*SPENDING_COLUMNS, F.monotonically_increasing_id().alias(ROW_ID)))
     write_export(in_export_order(stored, [ROW_ID]), export, single_file)
     minutes = number_rows(stored.groupBy(EXPORT_ORDER).count(), EXPORT_ORDER, {"so_far": "count"})
     ranks = minutes.select(*EXPORT_ORDER, "count", (F.col("so_far") - F.col("count") + 1).alias("sort_rank"))
-    return lookup_join(stored, ranks, EXPORT_ORDER, "count").select("sort_rank", *SPENDING_COLUMNS)
+
+    # With the ranks of an hour's minutes in one array, those of several years are few enough to broadcast.
+    time, hour = F.col("time"), ["date", "_hour"]
+    has_minute = time.rlike(r"\A\d\d:[0-5]\d")
+    clock = {
+        "_hour": F.when(has_minute, F.overlay(time, F.lit("00"), 4)).otherwise(time),
+        "_minute": F.when(has_minute, time.substr(4, 2).try_cast("int")).otherwise(0),
+    }
+    by_minute = F.map_from_entries(F.collect_list(F.struct("_minute", "sort_rank"))).alias("_ranks")
+    hours = ranks.withColumns(clock).groupBy(hour).agg(F.sum("count").alias("count"), by_minute)
+    listed = F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys("_ranks"))), lambda no: F.col("_ranks")[no])
+    ranked = lookup_join(stored.withColumns(clock), hours.withColumn("_ranks", listed), hour, "count")
+    return ranked.select(F.get("_ranks", "_minute").alias("sort_rank"), *SPENDING_COLUMNS)
 
 
 def ledger(lines: DataFrame) -> DataFrame:
