@@ -12,6 +12,7 @@ from tests.tables import entry, frame, line, receipt, sale, sheet_row, write_fil
 from tillroll.catalog import JOBS
 from tillroll.operators import copies, joins, partitioning
 from tillroll.plans.categories.maintenance import reclassify
+from tillroll.plans.quality.rescans import rescanned_receipts
 from tillroll.plans.reports.stores import rollup
 from tillroll.plans.spending import exports
 from tillroll.plans.spending.purchases import add_spending_lines, read_classified_purchases
@@ -149,3 +150,11 @@ def test_the_united_export_is_sorted_in_parcels(spark, many_files, output):
     assert checked_run(spark, many_files, "unified_spending", output).shuffled_rows < LINES / 4
     minutes = [(record["date"], record["time"]) for record in exported_records(Path(output))]
     assert len(minutes) > LINES and minutes == sorted(minutes)
+
+
+def test_only_scans_that_share_a_band_are_joined(spark, large_table_plans):
+    names = "string(if(id < 9, id + 10, id)) AS item_name"
+    lines = spark.range(LINES).selectExpr("1L AS household_id", "id div 10 AS file_id", names, "1D AS price")
+    with recorded(spark) as run:
+        assert rescanned_receipts(lines).collect() == [(1, 0, 1, 9 / 11)]
+    assert run.shuffled_rows < 7 * LINES

@@ -7,6 +7,7 @@ gathered into an array, and only scans that agree in a whole band are compared.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.filters import sift
 from tillroll.operators.joins import tiled_join
 from tillroll.sources.tables import read_spread
 from tillroll.storage.scratch import materialize
@@ -44,7 +45,7 @@ def rescanned_receipts(lines: DataFrame) -> DataFrame:
     identical = kinds.where(F.col("copies") > 1).select(
         "household_id", "content", F.col("content").alias("other_content"), F.lit(1.0).alias("similarity")
     )
-    links = materialize(_verified(_candidates(signed), items).unionByName(identical))
+    links = materialize(_verified(materialize(_candidates(signed)), items).unionByName(identical))
 
     files = scans.select("household_id", "content", "file_id")
     other_files = files.toDF("household_id", "other_content", "other_file_id")
@@ -77,6 +78,10 @@ def _signatures(listed: DataFrame) -> DataFrame:
 def _candidates(signed: DataFrame) -> DataFrame:
     """Pairs of different scans that share a band and whose sizes allow the similarity."""
     banded = signed.select("household_id", F.explode("bands").alias("band"), "file_id", "size", "content")
+    # Nearly every band occurs once. The counts tell which do not, so that only those are shuffled with their scans.
+    keyed = banded.withColumn("key", F.xxhash64("household_id", "band"))
+    shared, _ = sift(keyed, keyed.groupBy("key").count().where(F.col("count") > 1), ["key"])
+    banded = materialize(shared.drop("key"))
     others = banded.toDF("household_id", "band", "other_file_id", "other_size", "other_content")
     sizes_fit = F.least("size", "other_size") / F.greatest("size", "other_size") >= MIN_SIMILARITY
     return (
@@ -89,6 +94,8 @@ def _candidates(signed: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """The candidates whose exact similarity is high enough."""
+    paired = candidates.select("household_id", F.explode(F.array("file_id", "other_file_id")).alias("file_id"))
+    items = materialize(sift(items, paired, _SCAN)[0])
     shared = F.count("*")
     return (
         items.join(candidates, _SCAN)
