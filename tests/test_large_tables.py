@@ -19,7 +19,6 @@ from tillroll.plans.spending.purchases import add_spending_lines, read_classifie
 from tillroll.schemas import TABLES
 from tillroll.sinks import tables
 
-
 LINES = 6_000
 
 
@@ -158,3 +157,10 @@ def test_only_scans_that_share_a_band_are_joined(spark, large_table_plans):
     with recorded(spark) as run:
         assert rescanned_receipts(lines).collect() == [(1, 0, 1, 9 / 11)]
     assert run.shuffled_rows < 7 * LINES
+
+
+def test_the_corrected_export_needs_no_checkpoint_of_its_rows(spark, many_files, output, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    assert checked_run(spark, many_files, "corrected_spending", output).shuffled_rows < LINES / 4
+    minutes = [(record["date"][6:], record["date"], record["time"]) for record in exported_records(Path(output))]
+    assert len(minutes) > LINES and minutes == sorted(minutes)

@@ -24,7 +24,7 @@ from tillroll.schemas import SPENDING, SPENDING_COLUMNS
 from tillroll.sinks.csv_export import is_mounted, read_export, write_export, write_export_folders, write_mounted_folders
 from tillroll.sinks.sheet import BATCH_ROWS
 from tillroll.sources.tables import read_once
-from tillroll.storage.scratch import materialize, scratch_path, spool
+from tillroll.storage.scratch import scratch_path, spool
 
 # The export is ordered by text, as a spreadsheet would order it: 01/02/2025 precedes 12/31/2024.
 EXPORT_ORDER = ["date", "time"]
@@ -148,7 +148,7 @@ def corrected_spending(
     """Export the twelve columns in calendar order with each purchase once, so that they add up to what was paid."""
     export = output or scratch_path(spark, "corrected-export")
     receipts_a, lines_b = read_once(spark, data_dir, "receipts_a"), read_once(spark, data_dir, "receipt_lines_b")
-    rows = materialize(united_rows(receipts_a, lines_b, read_shared_dictionary(spark, data_dir), SUMMABLE_RULES))
+    rows = spool(united_rows(receipts_a, lines_b, read_shared_dictionary(spark, data_dir), SUMMABLE_RULES))
     write_export(in_export_order(rows, LINE_KEY, chronological=True), export, single_file)
     return read_export(spark, export, SPENDING)
 
